@@ -119,9 +119,9 @@ class Ordered:
     def over_rows(self, compute: Compute, behind: int = 0, ahead: int = 0) -> Ordered:
         """Apply ``compute(frame, window)``, which looks at most ``behind`` and ``ahead`` rows.
 
-        Rows well inside a block see all they need there. The rest are computed on the seams: the
-        first and last ``behind + ahead`` rows of every block of the series, laid end to end. That
-        also covers offsets that jump across several short blocks.
+        Rows well inside a block see all they need there. The rest are computed on the series'
+        seam, one more window partition that holds a copy of the first and last ``behind + ahead``
+        rows of every block. That also covers offsets that jump across several short blocks.
         """
         within = self._within_block()
         whole_block = within.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -129,11 +129,19 @@ class Ordered:
         marked = self.frame.withColumns(
             {"_before": position - 1, "_after": F.count("*").over(whole_block) - position}
         )
-        inside = (F.col("_before") >= behind) & (F.col("_after") >= ahead)
-        seams = marked.where(F.least("_before", "_after") < behind + ahead)
-        across = Window.partitionBy(*self.keys).orderBy(*self.order)
-        united = compute(marked, within).where(inside).union(compute(seams, across).where(~inside))
-        return replace(self, frame=united.drop("_before", "_after"))
+        before, after, seam = F.col("_before"), F.col("_after"), F.lit(None)
+        places = (
+            F.when(before + after < behind + ahead, F.array(seam))
+            .when(F.least(before, after) < behind + ahead, F.array(seam, _BLOCK))
+            .otherwise(F.array(_BLOCK))
+        )
+        computed = compute(
+            marked.withColumn("_place", F.explode(places)),
+            Window.partitionBy(*self.keys, "_place").orderBy(*self.order),
+        )
+        inside = (before >= behind) & (after >= ahead)
+        chosen = computed.where(inside == F.col("_place").isNotNull())
+        return replace(self, frame=chosen.drop("_before", "_after", "_place"))
 
     def over_clock(self, compute: Compute, behind_ms: int = 0, ahead_ms: int = 0) -> Ordered:
         """Apply ``compute(frame, window)``, which looks at most so many milliseconds each way.
