@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections.abc import Iterable
 from pathlib import Path
@@ -17,6 +18,8 @@ from tests.support import DAY, HOUR, MIDNIGHT
 from tickloom.operators.normalize import normalize_quotes
 from tickloom.sources import schemas
 
+_EPOCH = dt.datetime(1970, 1, 1)
+
 
 def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
     fields = to_arrow_schema(StructType.fromDDL(schema))
@@ -26,11 +29,14 @@ def arrow_table(rows: Iterable[tuple], schema: str) -> pa.Table:
 def frame(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
     """A DataFrame in which a ``ts bigint`` of epoch milliseconds becomes a timestamp."""
     built = spark.createDataFrame(arrow_table(rows, schema), schema)
-    return built.withColumn("ts", F.timestamp_millis("ts")) if ("ts", "bigint") in built.dtypes else built
+    if ("ts", "bigint") in built.dtypes:
+        return built.withColumn("ts", F.timestamp_millis("ts"))
+    return built
 
 
 def one_series(spark: SparkSession, rows: Iterable[tuple], schema: str) -> DataFrame:
-    return frame(spark, (("venue", "AAA", *row) for row in rows), f"exchange string, symbol string, {schema}")
+    keyed = [("venue", "AAA", *row) for row in rows]
+    return frame(spark, keyed, f"exchange string, symbol string, {schema}")
 
 
 def write_file(path: Path, rows: Iterable[tuple], schema: str) -> str:
@@ -89,3 +95,33 @@ def odd_ticks(seed: int, count: int, symbol: str = "AAA") -> list[tuple]:
         book = (0.0, 0.0, 0.0, 0.0) if rng.random() < 0.02 else (bid, ask, *sizes)
         rows.append(tick(ms, *book, rng.choice([number, number, number - 3, None]), symbol))
     return rows + rng.sample(rows, count // 20)
+
+
+def write_odd_tables(folder: Path, seed: int = 0) -> str:
+    """Tick and score tables full of ties, zeros and gaps, in which some series lack a table."""
+    rng = random.Random(seed)
+    lengths = {"AAA": 400, "BBB": 150, "CCC": 14, "DDD": 1}
+    quoted = [row for name, n in lengths.items() for row in odd_ticks(seed + n, n, name)]
+    moments = [(row[0], row[2]) for row in quoted if row[2] != "CCC"] + [(MIDNIGHT, "EEE")]
+
+    traded, changes, scores, u = [], [], {}, 0
+    for ms, symbol in sorted(moments, key=lambda moment: moment[::-1]):
+        made, notional = ms + rng.choice([-1, 0, 1, 200, 5000]), rng.choice([0, 12.5, 25, 50])
+        price = rng.choice([0.0, 99.5, 100.0, 100.5])
+        traded.append(trade(made, float(notional), rng.random() < 0.5, price, symbol, made + 9))
+
+        pu = u + rng.choices([1, 0, 4], [20, 1, 1])[0]
+        u = pu + rng.randint(0, 2)
+        for side in rng.choices(["bid", "ask"], k=3):
+            price, size = float(rng.randint(0, 15)), rng.choice([0.0, 1.0, 2.5])
+            changes.append(level(ms, side, price, size, rng.choice([u] * 9 + [None]), pu, symbol))
+
+        bar = _EPOCH + dt.timedelta(milliseconds=-(-ms // 200) * 200 + rng.choice([0] * 9 + [7]))
+        scores[bar, "venue", symbol] = rng.choices([None, 0.0, 0.3, 0.6, 0.65, 0.7, 1.0], k=2)
+
+    logged = [(*key, *probabilities) for key, probabilities in scores.items()]
+    write_file(folder / "tob_ticks.parquet", quoted, schemas.QUOTE_TICKS)
+    write_file(folder / "trade_ticks.parquet", traded, schemas.TRADE_TICKS)
+    write_file(folder / "depth_levels.parquet", changes, schemas.DEPTH_LEVELS)
+    write_file(folder / "signal_scores.parquet", logged + logged[::9], schemas.SIGNAL_SCORES)
+    return str(folder)

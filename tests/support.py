@@ -56,7 +56,7 @@ def to_pandas(rows: DataFrame | pa.Table | pd.DataFrame) -> pd.DataFrame:
 
 
 def assert_same_rows(actual, expected) -> None:
-    """Both hold the same columns and rows, in any order; doubles may differ in their last digits."""
+    """Both hold the same columns and rows, in any order; doubles may differ very slightly."""
     actual, expected = to_pandas(actual), to_pandas(expected)
     assert list(actual.columns) == list(expected.columns)
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
@@ -72,7 +72,7 @@ def assert_same_rows(actual, expected) -> None:
 
 
 def values(rows: DataFrame, *columns: str) -> list:
-    """Some columns as sorted tuples, or one column as a sorted list; times in epoch milliseconds."""
+    """Some columns as sorted tuples, or one column as a sorted list; times in epoch ms."""
     timed = [name for name, kind in rows.dtypes if kind == "timestamp"]
     plain = rows.selectExpr(*(f"unix_millis({c}) AS {c}" if c in timed else c for c in columns))
     collected = sorted(plain.collect(), key=lambda row: [(v is not None, v) for v in row])

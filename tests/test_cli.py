@@ -18,18 +18,22 @@ def run(spark, monkeypatch):
 
 def test_from_ticks_to_a_maker_grid_at_other_settings(spark, run, tmp_path, capsys):
     rows = odd_ticks(1, 400)
-    ticks = write_file(tmp_path / "ticks.parquet", rows + odd_ticks(2, 9, "BBB"), schemas.QUOTE_TICKS)
+    ticks = write_file(
+        tmp_path / "ticks.parquet", rows + odd_ticks(2, 9, "BBB"), schemas.QUOTE_TICKS
+    )
     sales = [trade(row[0], 40.0) for row in rows]
     trades = write_file(tmp_path / "trades.parquet", sales, schemas.TRADE_TICKS)
     bars = ["--width", "500ms", "--horizon", "3"]
 
-    run("quote-features", ticks, tmp_path / "quote", "--date", "*", "--series", "venue:aaa", *bars)
+    choice = ["--date", "*", "--series", "venue:aaa", "--preview"]
+    run("quote-features", ticks, tmp_path / "quote", *choice, *bars)
     assert "ret_3s" in capsys.readouterr().out
     run("trade-features", tmp_path / "quote", trades, tmp_path / "trade", *bars)
     run("evaluate", "maker", tmp_path / "trade", tmp_path / "metrics", "--folds", "3", *bars)
 
     grid = spark.read.csv(str(tmp_path / "metrics" / "maker_grid_latest"), header=True)
-    assert values(grid, "symbol", "resample", "fwd_secs", "n_folds") == [("AAA", "500ms", "3", "3")] * 27
+    cells = values(grid, "symbol", "resample", "fwd_secs", "n_folds")
+    assert cells == [("AAA", "500ms", "3", "3")] * 27
 
 
 def test_missing_input_ends_with_a_message(run, tmp_path, capsys):

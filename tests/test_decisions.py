@@ -28,7 +28,9 @@ RESULTS = "ts bigint, side int, net_bps double"
 
 def training_sets(folded):
     pairs = values(folds.training_rows(folded), "fold", "row_no")
-    return {fold: [row for _, row in rows] for fold, rows in itertools.groupby(pairs, lambda p: p[0])}
+    return {
+        fold: [row for _, row in rows] for fold, rows in itertools.groupby(pairs, lambda p: p[0])
+    }
 
 
 def test_purged_folds_keep_an_embargo(spark):
@@ -98,7 +100,9 @@ def test_a_fold_without_any_exit_makes_the_net_unknown(spark):
     rows = [(0, 1, 0.9, 0.0, 0.002, 1, 2.0, 4.0), (1, 2, 0.7, 0.0, 0.001, 1, 2.0, None)]
     scored = one_series(spark, rows, SCORED).withColumn("n_samples", F.lit(2))
     report = sweeps.grid_report(scored, Strategy.maker(gates=Gates((0.6, 0.8))))
-    assert values(report, "thr", "avg_gross_bps", "avg_net_bps") == [(0.6, 15.0, None), (0.8, 10.0, 6.0)]
+    assert values(report, "thr", "avg_gross_bps", "avg_net_bps") == [
+        (0.6, 15.0, None), (0.8, 10.0, 6.0)
+    ]
 
 
 @pytest.mark.parametrize("block_ms", [600, 5000, HOUR])
@@ -145,7 +149,9 @@ def test_isotonic_curve_equals_pooling_adjacent_violators(spark, small_tables):
 
 
 def test_calibration_copes_with_one_side_and_one_outcome(spark):
-    claimed = one_series(spark, [("up", 0.2, 1), ("up", 1.0, 1)], "side string, p double, outcome int")
+    claimed = one_series(
+        spark, [("up", 0.2, 1), ("up", 1.0, 1)], "side string, p double, outcome int"
+    )
     assert values(calibration.isotonic_curve(claimed), "calibrated") == [1.0, 1.0]
     assert values(calibration.ranking_quality(claimed), "auc", "average_precision") == [(None, 1.0)]
     assert values(calibration.reliability(claimed), "bin") == [2, 9]

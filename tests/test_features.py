@@ -18,7 +18,9 @@ SECOND_BARS = BarSpec(1000, 1)
 
 
 def test_widths_and_horizons():
-    assert [BarSpec.parse(w).resample for w in (100, " 300MS ", "1s")] == ["100ms", "300ms", "1000ms"]
+    assert [BarSpec.parse(w).resample for w in (100, " 300MS ", "1s")] == [
+        "100ms", "300ms", "1000ms"
+    ]
     assert (BarSpec(300, 2).horizon_rows, BarSpec(300, 2).exit_rows) == (6, 7)
     assert BarSpec(2000, 5).horizon_rows == 1
     for width in ("fast", "0ms", "1.5s"):
@@ -37,7 +39,9 @@ def test_buckets_are_closed_on_the_right(spark):
 
 
 def test_last_tick_goes_by_id_then_values(spark):
-    rows = [tick(10, bid=9.0), tick(10, bid=1.0, u=2), tick(10, bid=2.0, u=2), tick(9, bid=8.0, u=3)]
+    rows = [
+        tick(10, bid=9.0), tick(10, bid=1.0, u=2), tick(10, bid=2.0, u=2), tick(9, bid=8.0, u=3)
+    ]
     assert values(bars.quote_bars(quotes(spark, rows)), "bid") == [2.0]
 
 
@@ -52,7 +56,9 @@ def test_measures_of_ordinary_and_empty_books(spark):
 
 def test_labels_count_rows_and_treat_unknown_as_flat(spark):
     mids = {1000: 100.0, 2000: 101.0, MIDNIGHT: 101.0, MIDNIGHT + 9000: 99.0}
-    features = bars.quote_features(quotes(spark, [tick(t, m, m) for t, m in mids.items()]), SECOND_BARS)
+    features = bars.quote_features(
+        quotes(spark, [tick(t, m, m) for t, m in mids.items()]), SECOND_BARS
+    )
     assert [row[1:] for row in values(features, "ts", "ret_1s", "dir_1s", "date")] == [
         (approx(0.01), 1, "1970-01-01"),
         (0.0, 0, "1970-01-01"),
@@ -63,7 +69,9 @@ def test_labels_count_rows_and_treat_unknown_as_flat(spark):
 
 def test_times_of_every_kind_are_normalized(spark):
     def micros(time_column, times):
-        recorded = one_series(spark, [(t, 1.0, 2.0) for t in times], f"{time_column}, B double, a double")
+        recorded = one_series(
+            spark, [(t, 1.0, 2.0) for t in times], f"{time_column}, B double, a double"
+        )
         return values(normalize_quotes(recorded).selectExpr("unix_micros(ts) AS us"), "us")
 
     start = MIDNIGHT * 1000
@@ -71,7 +79,9 @@ def test_times_of_every_kind_are_normalized(spark):
     # This wall-clock time doesn't exist in the session's zone.
     skipped = dt.datetime(2025, 3, 9, 2, 30, 0, 7)
     assert micros("time timestamp_ntz", [skipped]) == [start + (5 * 86400 + 9000) * 10**6 + 7]
-    texts = ["2025-03-04T00:00:01.25", "2025-02-30 00:00:00", "2025-03-04", "2025-03-04 24:00:00", ""]
+    texts = [
+        "2025-03-04T00:00:01.25", "2025-02-30 00:00:00", "2025-03-04", "2025-03-04 24:00:00", ""
+    ]
     assert micros("event_time string", texts) == [None] * 4 + [start + 1_250_000]
 
 
@@ -157,8 +167,11 @@ def test_maker_falls_back_to_the_one_second_notional(spark):
 
 def test_baseline_replaces_outliers_and_keeps_the_label(spark):
     rows = [(1000 * i, 100.0, -20.0, -0.01, -1) for i in range(7)]
-    features = one_series(spark, rows, "ts bigint, mid double, spread_bps double, ret_1s double, dir_1s int")
-    assert values(samples.baseline_samples(features), "spread_bps", "ret_1s", "dir_1s") == [(15.0, 0.0, -1)]
+    features = one_series(
+        spark, rows, "ts bigint, mid double, spread_bps double, ret_1s double, dir_1s int"
+    )
+    cleaned = samples.baseline_samples(features)
+    assert values(cleaned, "spread_bps", "ret_1s", "dir_1s") == [(15.0, 0.0, -1)]
 
 
 def test_samples_are_the_same_from_bars_and_from_stored_features(spark):
@@ -178,4 +191,6 @@ def test_features_ignore_the_future_and_other_series(spark):
         return past.select("ts", *samples.ORDER_FLOW_FEATURES)
 
     known = [row for row in history if row[0] <= now]
-    assert_same_rows(features_so_far(known), features_so_far(odd_ticks(3, 99, "BBB") + history[::-1]))
+    assert_same_rows(
+        features_so_far(known), features_so_far(odd_ticks(3, 99, "BBB") + history[::-1])
+    )

@@ -58,9 +58,11 @@ def feed(spark, messages):
 def test_every_ticker_message_gets_its_verdict(spark):
     cases = [(verdict, text) for verdict, texts in TICKER_VERDICTS.items() for text in texts]
     messages = feed(spark, [text for _, text in cases])
-    judged = feeds.verdicts({"ticker": messages})
-    assert [row[1:] for row in values(judged, "ts_recv_ms", "verdict", "value")] == cases
-    decoded = values(feeds.decode_quotes(messages), "symbol", "bid_px", "bid_sz", "ask_px", "ask_sz")
+    screened = feeds.verdicts({"ticker": messages})
+    assert [row[1:] for row in values(screened, "ts_recv_ms", "verdict", "value")] == cases
+    decoded = values(
+        feeds.decode_quotes(messages), "symbol", "bid_px", "bid_sz", "ask_px", "ask_sz"
+    )
     assert decoded == [("AAA", 99.0, 3.0, 101.0, 1.0)] * len(TICKER_VERDICTS["accepted"])
 
 
@@ -90,8 +92,8 @@ def test_trades_need_a_real_boolean_and_plain_times(spark):
         (1003, False, 5.0, 5),
         (1004, True, 5.0, None),
     ]
-    judged = values(feeds.verdicts({"trade": messages}), "ts_recv_ms", "verdict")
-    assert [v for _, v in judged] == ["accepted"] * 2 + ["bad_field"] * 4 + ["other_type"] * 2
+    screened = values(feeds.verdicts({"trade": messages}), "ts_recv_ms", "verdict")
+    assert [v for _, v in screened] == ["accepted"] * 2 + ["bad_field"] * 4 + ["other_type"] * 2
 
 
 def test_bad_levels_are_skipped_singly(spark):
@@ -124,7 +126,9 @@ def test_rejected_messages_are_quarantined_unchanged(spark, tmp_path):
         ("AAA", "empty", 2),
         ("AAA", "not_object", 2),
     ]
-    kept = values(spark.read.parquet(str(tmp_path)), "ts_recv_ms", "symbol", "value", "feed", "verdict")
+    kept = values(
+        spark.read.parquet(str(tmp_path)), "ts_recv_ms", "symbol", "value", "feed", "verdict"
+    )
     assert kept == [(1, "aaa", None, "ticker", "empty")] * 2 + [
         (2, "aaa", "ping", "ticker", "not_object")
     ] * 2

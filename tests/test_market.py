@@ -67,7 +67,9 @@ def test_snapshots_equal_a_replay(spark, gap_rate):
 def test_as_of_equals_a_search(spark, block_ms):
     rows = odd_ticks(8, 200)
     sound = sorted(
-        (ms, -99 if u is None else u, bid, ask) for ms, _, _, u, bid, _, ask, _ in rows if 0 < bid <= ask
+        (ms, -99 if u is None else u, bid, ask)
+        for ms, _, _, u, bid, _, ask, _ in rows
+        if 0 < bid <= ask
     )
     instants = sorted({row[0] + offset for row in rows for offset in (-1, 0, 5000, 5001)})
 
@@ -83,7 +85,9 @@ def test_as_of_equals_a_search(spark, block_ms):
 def test_a_session_survives_a_gap_of_exactly_five_seconds(spark):
     received = [MIDNIGHT - 1, MIDNIGHT - 1, MIDNIGHT + 4999, MIDNIGHT + 10_000]
     made = [MIDNIGHT + offset for offset in (-2, -1, 0, 0, 4999, 5000, 10_000, 10_001)]
-    found = quality.collection_sessions(ticks(spark, map(tick, received)), trades(spark, map(trade, made)))
+    found = quality.collection_sessions(
+        ticks(spark, map(tick, received)), trades(spark, map(trade, made))
+    )
     assert values(found, "session_no", "ticks", "gap_before_ms", "trades") == [
         (1, 3, None, 4),
         (2, 1, 5001, 1),
@@ -91,7 +95,9 @@ def test_a_session_survives_a_gap_of_exactly_five_seconds(spark):
 
 
 def test_held_time_is_split_at_the_hour(spark):
-    rows = [tick(HOUR - 1000), tick(HOUR + 60_000), tick(HOUR + 60_300, bid=200.0), tick(HOUR + 61_000)]
+    rows = [
+        tick(HOUR - 1000), tick(HOUR + 60_000), tick(HOUR + 60_300, bid=200.0), tick(HOUR + 61_000)
+    ]
     profile = execution.liquidity_by_hour(quotes(spark, rows))
     assert values(profile, "hour_start", "covered_ms") == [(0, 1000), (HOUR, 4300)]
 
@@ -126,7 +132,9 @@ def test_latency_quantiles_are_close_in_rank(spark, medium_tables):
         GROUP BY ALL"""
     estimates = to_pandas(approx_feed_latency(spark, medium_tables))
     for row in estimates.merge(to_pandas(run_sql(medium_tables, exact)), how="outer").itertuples():
-        assert (row.n_messages, row.min_ms, row.max_ms) == (len(row.waits), row.waits[0], row.waits[-1])
+        assert (row.n_messages, row.min_ms, row.max_ms) == (
+            len(row.waits), row.waits[0], row.waits[-1]
+        )
         for estimate, q in ((row.p50_ms, 0.5), (row.p95_ms, 0.95), (row.p99_ms, 0.99)):
             assert_near_quantile(estimate, row.waits, q)
 

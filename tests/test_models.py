@@ -83,14 +83,18 @@ def assert_round_trips(report, rows, embargo, features, threshold):
 
 
 def test_baseline_evaluation(spark, small_tables):
-    report, rows = to_pandas(queries.baseline_cv(spark, small_tables)), stated(small_tables, "baseline_samples")
+    report, rows = to_pandas(queries.baseline_cv(spark, small_tables)), stated(
+        small_tables, "baseline_samples"
+    )
     assert_round_trips(report, rows, 10, BASELINE_FEATURES, 0.55)
 
 
 def test_logistic_evaluation(spark, small_tables):
     report = to_pandas(queries.tob_logistic_cv(spark, small_tables))
     assert set(report.thr) == {0.55, 0.60, 0.65, 0.70}
-    assert_round_trips(report, stated(small_tables, "tob_logistic_samples"), 20, ORDER_FLOW_FEATURES, 0.65)
+    assert_round_trips(
+        report, stated(small_tables, "tob_logistic_samples"), 20, ORDER_FLOW_FEATURES, 0.65
+    )
 
 
 def test_walk_forward_trains_on_the_past_only(spark, small_tables):
@@ -109,7 +113,8 @@ def test_live_signals_apply_the_saved_models(spark, small_tables):
     feed_ticks = f"WITH tob_ticks AS ({statement('ingest_book_ticker')})"
     live = run_sql(small_tables, f"{feed_ticks} FROM ({statement('stream_order_flow_features')})")
     live, training = to_pandas(live).dropna(), stated(small_tables, "tob_logistic_samples")
-    saved = to_pandas(queries.saved_direction_models(spark, small_tables)).set_index(KEY).sort_index()
+    saved = to_pandas(queries.saved_direction_models(spark, small_tables))
+    saved = saved.set_index(KEY).sort_index()
     assert len(saved) == 36 * (training.groupby(KEY).dir_1s.nunique() == 3).sum()
 
     expected, terms = [], [*ORDER_FLOW_FEATURES, "intercept"]
@@ -123,13 +128,17 @@ def test_live_signals_apply_the_saved_models(spark, small_tables):
             assert model["coefficient"].loc["intercept"].sum() == approx(0.0, abs=1e-9)
             down, flat, up = p.T
             signal = np.where(up >= down, 1, -1) * (np.maximum(up, down) >= 0.6)
-            expected.append(rows[[*KEY, "ts"]].assign(p_up=up, p_flat=flat, p_down=down, signal=signal))
+            expected.append(
+                rows[[*KEY, "ts"]].assign(p_up=up, p_flat=flat, p_down=down, signal=signal)
+            )
     assert_same_rows(stream_live_signals(spark, small_tables), pd.concat(expected))
 
 
 def test_a_refit_replaces_only_its_own_series(spark, tmp_path):
     root = str(tmp_path)
-    models.fit_direction_models(quote_bars(quotes(spark, odd_ticks(1, 200) + odd_ticks(2, 200, "BBB"))), root)
+    models.fit_direction_models(
+        quote_bars(quotes(spark, odd_ticks(1, 200) + odd_ticks(2, 200, "BBB"))), root
+    )
     before = data_files(root)
     models.fit_direction_models(quote_bars(quotes(spark, odd_ticks(3, 300, "BBB"))), root)
     assert ["symbol=AAA" in file for file in before & data_files(root)] == [True]
@@ -150,7 +159,9 @@ def test_boosted_scores_beat_chance_and_make_the_taker_grid(spark, medium_tables
 
     grid = to_pandas(queries.taker_grid(spark, medium_tables))
     assert len(grid) == 9 * len(scored.groupby(KEY))
-    trades = (scored[["p_up", "p_down"]].max(axis=1) >= 0.65) & (scored.micro_edge_bps.abs() >= 0.05)
+    trades = (scored[["p_up", "p_down"]].max(axis=1) >= 0.65) & (
+        scored.micro_edge_bps.abs() >= 0.05
+    )
     rates = scored.assign(trade_rate=trades).groupby([*KEY, "fold"]).trade_rate.mean()
     cell = grid.query("thr == 0.65 and edge == 0.05")[[*KEY, "trade_rate"]]
     assert_same_rows(cell, rates.groupby(KEY).mean().reset_index())
@@ -160,7 +171,8 @@ def test_boosted_scores_beat_chance_and_make_the_taker_grid(spark, medium_tables
 
 def test_maker_gates_only_ever_remove_trades(spark, medium_tables):
     grid = to_pandas(queries.maker_grid(spark, medium_tables))
-    cubes = grid.sort_values([*KEY, "thr", "edge", "fill_usdt"]).trade_rate.to_numpy().reshape(-1, 3, 3, 3)
+    rates = grid.sort_values([*KEY, "thr", "edge", "fill_usdt"]).trade_rate
+    cubes = rates.to_numpy().reshape(-1, 3, 3, 3)
     assert all((np.diff(cubes, axis=axis) <= 0).all() for axis in (1, 2, 3))
     assert list(grid.hit.isna()) == list(grid.trade_rate == 0)
     loosest = grid.query("thr == 0.6 and edge == 0 and fill_usdt == 25 and n_samples >= 500")
@@ -171,8 +183,12 @@ def test_pooled_model_holds_out_the_later_period(spark, medium_tables):
     scored = to_pandas(queries.pooled_boosted_holdout(spark, medium_tables))
     cutoff = queries.HOLDOUT_START.timestamp() * 1e6
     bars = stated(medium_tables, "tob_features").sort_values("ts")[[*KEY, "ts"]]
-    rows = stated(medium_tables, "taker_samples").merge(bars.assign(known=bars.groupby(KEY).ts.shift(-10)))
-    assert_same_rows(scored[[*KEY, "ts", "dir_2s"]], rows[rows.ts >= cutoff][[*KEY, "ts", "dir_2s"]])
+    rows = stated(medium_tables, "taker_samples").merge(
+        bars.assign(known=bars.groupby(KEY).ts.shift(-10))
+    )
+    assert_same_rows(
+        scored[[*KEY, "ts", "dir_2s"]], rows[rows.ts >= cutoff][[*KEY, "ts", "dir_2s"]]
+    )
     assert set(scored.n_train) == {(rows.known < cutoff).sum()}
     assert sign_accuracy(scored) > 0.58
 

@@ -73,7 +73,9 @@ def test_running_values_carry_across_blocks(rows, block_ms, include_current):
 
 
 def test_numbering_by_value_splits_heavy_ties(spark):
-    tied = spark.range(200_000).withColumn("x", F.when(F.col("id") % 3 > 0, F.hash("id")).otherwise(0))
+    tied = spark.range(200_000).withColumn(
+        "x", F.when(F.col("id") % 3 > 0, F.hash("id")).otherwise(0)
+    )
     ordered = Ordered.by_value(tied, (), ["x", "id"])
     assert ordered.frame.where("x = 0").select("_block").distinct().count() > 1
     numbered = ordered.numbered("position", count="n").rows().toPandas().sort_values(["x", "id"])
@@ -85,7 +87,9 @@ def test_numbering_by_value_splits_heavy_ties(spark):
 def test_parts_equal_ntile(spark, parts):
     positions = spark.range(1, 24).selectExpr("id AS n", "explode(sequence(0, id - 1)) AS position")
     tile = F.ntile(parts).over(Window.partitionBy("n").orderBy("position"))
-    cut = positions.withColumns({"tile": tile, "part": part_of(F.col("position"), F.col("n"), parts)})
+    cut = positions.withColumns(
+        {"tile": tile, "part": part_of(F.col("position"), F.col("n"), parts)}
+    )
     assert cut.where("tile != part").isEmpty()
     starts = cut.groupBy("n", "part").agg(F.min("position").alias("start"))
     assert starts.where(F.col("start") != part_start(F.col("part"), F.col("n"), parts)).isEmpty()
@@ -93,8 +97,12 @@ def test_parts_equal_ntile(spark, parts):
 
 def test_reach_counts_rows_not_folders(spark):
     counts = {1: 50, 2: 8, 3: 2, 5: 9, 6: 1, 7: 4, 8: 30}
-    sizes = frame(spark, [(k, *c) for k in "ab" for c in counts.items()], "k string, day int, count long")
-    reach = folders_in_reach(sizes, frame(spark, [("a", 4)], "k string, day int"), ["k"], ["day"], 10)
+    sizes = frame(
+        spark, [(k, *c) for k in "ab" for c in counts.items()], "k string, day int, count long"
+    )
+    reach = folders_in_reach(
+        sizes, frame(spark, [("a", 4)], "k string, day int"), ["k"], ["day"], 10
+    )
     assert values(reach.where("before AND NOT changed"), "k", "day") == [("a", 2), ("a", 3)]
     assert values(reach.where("after AND NOT changed"), "k", "day") == [("a", 5), ("a", 6)]
     assert values(reach.where("changed"), "k", "day") == [("a", 4)]

@@ -8,23 +8,49 @@ from pathlib import Path
 import pytest
 
 import tickloom.plans
+from tests.builders import write_odd_tables
 from tests.support import assert_same_rows, stated
 
-
-def queries_with_sql():
-    for path in sorted(Path(tickloom.plans.__file__).parent.glob("*/*.sql")):
-        module = importlib.import_module(f"tickloom.plans.{path.parent.name}.queries")
-        if hasattr(module, path.stem):
-            yield pytest.param(getattr(module, path.stem), id=path.stem)
-
-
-@pytest.mark.parametrize("query", list(queries_with_sql()))
-def test_query_matches_its_sql(spark, small_tables, query):
-    result = query(spark, small_tables)
-    expected = stated(small_tables, query.__name__)
+QUERIES = {
+    path.stem: getattr(module, path.stem)
+    for path in sorted(Path(tickloom.plans.__file__).parent.glob("*/*.sql"))
+    for module in [importlib.import_module(f"tickloom.plans.{path.parent.name}.queries")]
+    if hasattr(module, path.stem)
+}
+
+# Queries whose result turns on ties, zeros, constant columns or very short series.
+SENSITIVE_TO_ODD_ROWS = (
+    "cost_aware_thresholds",
+    "depth_pressure_features",
+    "feature_rank_correlation",
+    "fixed_grid_features",
+    "fold_standardize",
+    "label_horizon_audit",
+    "ofi_price_impact",
+    "quote_quality_report",
+    "score_auc",
+    "scored_maker_sweep",
+    "trade_candles",
+    "trade_markouts",
+)
+
+
+@pytest.fixture(scope="module")
+def odd_tables(spark, tmp_path_factory) -> str:
+    return write_odd_tables(tmp_path_factory.mktemp("odd"))
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_matches_its_sql(spark, small_tables, name):
+    result, expected = QUERIES[name](spark, small_tables), stated(small_tables, name)
     assert len(expected) > 0
     assert_same_rows(result, expected)
 
     plan = result._jdf.queryExecution().executedPlan().toString()
     for operator in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"):
         assert operator not in plan
+
+
+@pytest.mark.parametrize("name", SENSITIVE_TO_ODD_ROWS)
+def test_query_matches_its_sql_on_odd_rows(spark, odd_tables, name):
+    assert_same_rows(QUERIES[name](spark, odd_tables), stated(odd_tables, name))

@@ -15,6 +15,7 @@ from tickloom.operators import bars
 from tickloom.plans.storage.queries import tick_shard_compaction
 from tickloom.settings import DEPTH_BARS, BarSpec
 from tickloom.sources import schemas, store
+from tickloom.sources.features import FeatureStore
 from tickloom.sources.quotes import ALL_DATES, LATEST_DATE, scan_quotes
 from tickloom.sources.store import Store
 from tickloom.sources.ticks import QUOTES, TRADES
@@ -30,9 +31,13 @@ def dates_of(files: set[str]) -> set[str]:
 def mixed_store(spark, tmp_path):
     """AAA has shards on the 4th and flat files on the 3rd to 5th; BBB has shards on the 3rd."""
     root = tmp_path / "quotes"
-    QUOTES.append(ticks(spark, [tick(MIDNIGHT + 1), tick(MIDNIGHT - HOUR, symbol="BBB")]), str(root))
+    QUOTES.append(
+        ticks(spark, [tick(MIDNIGHT + 1), tick(MIDNIGHT - HOUR, symbol="BBB")]), str(root)
+    )
     late = "exchange=venue/symbol=AAA/date=2025-03-04/hour=23/tob_1.parquet"
-    write_file(root / late, [(*tick(MIDNIGHT + DAY - 199), "x")], f"{schemas.QUOTE_TICKS}, extra string")
+    write_file(
+        root / late, [(*tick(MIDNIGHT + DAY - 199), "x")], f"{schemas.QUOTE_TICKS}, extra string"
+    )
     for day in (3, 4, 5):
         file = root / f"exchange=venue/symbol=AAA/date=2025-03-0{day}/tob.parquet"
         write_file(file, [(dt.datetime(2025, 3, day, 23, 59, 59, 900_000), 1.0, 2.0, "x")], FLAT)
@@ -54,7 +59,9 @@ def test_a_chosen_date_opens_only_its_own_files(spark, mixed_store):
     assert values(newest, "symbol", "date") == [("AAA", "2025-03-05"), ("BBB", "2025-03-03")]
     assert len(newest.inputFiles()) == 2
     one = scan_quotes(spark, mixed_store, [("venue", "AAA")], "2025-03-05", lead_in_ms=200)
-    assert values(one, "ts", "layout") == [(MIDNIGHT + DAY - 199, "hourly"), (MIDNIGHT + 2 * DAY - 100, "flat")]
+    assert values(one, "ts", "layout") == [
+        (MIDNIGHT + DAY - 199, "hourly"), (MIDNIGHT + 2 * DAY - 100, "flat")
+    ]
 
 
 def test_missing_input_fails_clearly(spark, mixed_store, tmp_path):
@@ -77,7 +84,7 @@ def test_depth_falls_back_only_if_the_primary_has_no_files(spark, tmp_path):
     def built():
         sources, target = [str(tmp_path / "primary"), str(tmp_path / "old")], str(tmp_path / "out")
         features.build_depth_features(spark, sources, target)
-        return values(features.read_features(spark, target, DEPTH_BARS), "best_bid")
+        return values(FeatureStore(spark, target).bars(DEPTH_BARS), "best_bid")
 
     (tmp_path / "primary" / "exchange=venue").mkdir(parents=True)
     book("old", 1.0)
@@ -97,48 +104,56 @@ def test_rebuilding_a_date_leaves_other_dates_and_widths(spark, tmp_path):
     features.build_quote_features(spark, source, target, date="2025-03-04")
     [replaced] = before - data_files(target)
     assert "resample=200ms/date=2025-03-04" in replaced
-    assert values(features.read_features(spark, target), "symbol", "ts") == [
+    assert values(FeatureStore(spark, target).bars(), "symbol", "ts") == [
         ("007", ms) for ms in (MIDNIGHT - 200, MIDNIGHT, MIDNIGHT + DAY, MIDNIGHT + DAY + 200)
     ]
-    assert "ret_5s" in features.read_features(spark, target, BarSpec(1000, 5)).columns
+    assert "ret_5s" in FeatureStore(spark, target).bars(BarSpec(1000, 5)).columns
 
 
 def test_refresh_reaches_back_over_sparse_dates_and_no_further(spark, tmp_path):
     sizes = {0: 30, 1: 30, 2: 3, 3: 2, 5: 30, 6: 30}
-    old = [tick(MIDNIGHT + d * DAY + 200 * i, 90.0 + i + d / 8) for d, n in sizes.items() for i in range(n)]
+    old = [
+        tick(MIDNIGHT + day * DAY + 200 * i, 90.0 + i + day / 8)
+        for day, count in sizes.items()
+        for i in range(count)
+    ]
     new = [tick(MIDNIGHT + 4 * DAY, 50.0), tick(MIDNIGHT + 6 * DAY + 150, 1.0)]
     root = str(tmp_path / "features")
     source = write_file(tmp_path / "ticks.parquet", old, schemas.QUOTE_TICKS)
-    features.build_quote_features(spark, source, root, date=ALL_DATES)
+    built = features.build_quote_features(spark, source, root, date=ALL_DATES)
     before = data_files(root)
 
-    changes = features.refresh_quote_features(quotes(spark, new), root)
+    changes = features.refresh_quote_features(built, quotes(spark, new))
     assert values(changes, "change") == ["changed"] * 10 + ["new"]
-    assert_same_rows(features.read_features(spark, root), bars.quote_features(quotes(spark, old + new)))
+    assert_same_rows(built.bars(), bars.quote_features(quotes(spark, old + new)))
     after = data_files(root)
     assert dates_of(after - before) == {"2025-03-05", "2025-03-06", "2025-03-07", "2025-03-08"}
 
-    assert features.refresh_quote_features(quotes(spark, new), root).isEmpty()
+    assert features.refresh_quote_features(built, quotes(spark, new)).isEmpty()
     assert data_files(root) == after
 
 
 def test_successive_refreshes_equal_one_build(spark, tmp_path):
     rows, root = odd_ticks(4, 240), str(tmp_path / "features")
     source = write_file(tmp_path / "ticks.parquet", rows[::3], schemas.QUOTE_TICKS)
-    features.build_quote_features(spark, source, root, date=ALL_DATES)
+    built = features.build_quote_features(spark, source, root, date=ALL_DATES)
     for late in (rows[1::3], rows[2::3]):
-        features.refresh_quote_features(quotes(spark, late), root)
-    assert_same_rows(features.read_features(spark, root), bars.quote_features(quotes(spark, rows)))
+        features.refresh_quote_features(built, quotes(spark, late))
+    assert_same_rows(built.bars(), bars.quote_features(quotes(spark, rows)))
 
 
 def test_merge_moves_an_update_to_its_earliest_hour(spark, tmp_path):
     root = str(tmp_path)
     QUOTES.append(ticks(spark, [tick(HOUR + 5, u=1), tick(5 * HOUR, u=2), tick(5 * HOUR)]), root)
     [untouched] = [file for file in data_files(root) if "hour=05" in file]
-    capture = ticks(spark, [tick(HOUR - 5, u=1), tick(6 * HOUR, u=2), tick(5 * HOUR), tick(7 * HOUR)])
+    capture = ticks(
+        spark, [tick(HOUR - 5, u=1), tick(6 * HOUR, u=2), tick(5 * HOUR), tick(7 * HOUR)]
+    )
 
     changes = maintenance.merge_quote_ticks(capture, root)
-    assert values(changes, "ts_recv_ms", "action") == [(HOUR - 5, "updated"), (7 * HOUR, "inserted")]
+    assert values(changes, "ts_recv_ms", "action") == [
+        (HOUR - 5, "updated"), (7 * HOUR, "inserted")
+    ]
     stored = values(QUOTES.store(spark, root).read(), "hour", "u")
     assert stored == [("00", 1), ("05", None), ("05", 2), ("07", None)]
     merged = data_files(root)
@@ -167,7 +182,9 @@ def test_compaction_keeps_rows_and_sorts_files(spark, sharded_trades):
     assert files["00"] <= 2 and files["01"] == files["02"] == 1
     assert len(before & data_files(sharded_trades)) == 1
     for file in data_files(sharded_trades):
-        times = [row.ts_event_ms for row in spark.read.parquet(f"{sharded_trades}/{file}").collect()]
+        times = [
+            row.ts_event_ms for row in spark.read.parquet(f"{sharded_trades}/{file}").collect()
+        ]
         assert times == sorted(times)
 
 
@@ -212,7 +229,9 @@ def test_an_append_ignores_the_leftovers_of_a_killed_one(spark, tmp_path):
 @pytest.mark.parametrize("limit", [store.MAX_NAMED_FOLDERS, 1])
 def test_folders_are_read_by_name_or_by_join(spark, tmp_path, monkeypatch, limit):
     monkeypatch.setattr(store, "MAX_NAMED_FOLDERS", limit)
-    rows = TRADES.with_folders(trades(spark, [trade(h * HOUR, symbol="A/B:C") for h in range(1, 5)]))
+    rows = TRADES.with_folders(
+        trades(spark, [trade(h * HOUR, symbol="A/B:C") for h in range(1, 5)])
+    )
     stored = TRADES.store(spark, str(tmp_path))
     stored.append(rows.where(F.col("hour") != "04"))
     found = stored.read_folders(rows.where(F.col("hour") != "01"))
@@ -227,5 +246,7 @@ def test_compaction_report(spark, small_tables):
                min(ts_event_ms) AS first_ms, max(ts_event_ms) AS last_ms,
                sum(notional_usdt) AS notional_usdt
         FROM trade_ticks GROUP BY ALL"""
-    assert_same_rows(report.drop(columns=["files_before", "files_after"]), run_sql(small_tables, expected))
+    assert_same_rows(
+        report.drop(columns=["files_before", "files_after"]), run_sql(small_tables, expected)
+    )
     assert set(report.files_after) == {1} and report.files_before.max() > 1

@@ -9,11 +9,12 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
-from pyspark.sql import functions as F
 
-from tests.builders import tick, write_file
+from tests.builders import odd_ticks, quotes, tick, write_file
 from tests.support import DAY, HOUR, MIDNIGHT, assert_same_rows, data_files, run_sql, stated, values
 from tickloom.jobs.maintenance import compact
+from tickloom.jobs.models import fit_direction_models, load_direction_models
+from tickloom.operators.bars import quote_bars
 from tickloom.operators.feeds import decode_depth, decode_trades
 from tickloom.plans.inputs import feed_quotes
 from tickloom.sources import schemas
@@ -63,81 +64,111 @@ def inbox(tmp_path) -> Path:
     return tmp_path / "inbox"
 
 
+@pytest.fixture
+def root(tmp_path) -> str:
+    return str(tmp_path / "out")
+
+
+@pytest.fixture
+def configured(spark, inbox, root):
+    """A new job of the given name from the inbox to ``root``, as after a restart."""
+    return lambda name: JOBS[name](Tables(spark, str(inbox), streaming=True), root)
+
+
 def deliver(inbox: Path, name: str, rows: list[tuple], schema: str) -> None:
     folder = inbox / f"{name}.parquet"
     write_file(folder / f"{len(list(folder.glob('*')))}.parquet", rows, schema)
 
 
+def deliver_messages(inbox: Path, received: list[int], text: str | None = MESSAGE) -> None:
+    deliver(inbox, "ticker_feed", [(ms, "venue", "aaa", text) for ms in received], schemas.FEED)
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_restarts_and_late_rows_change_nothing(spark, deliveries, inbox, tmp_path, name):
+def test_restarts_and_late_rows_change_nothing(configured, deliveries, inbox, name):
     for number, delivery in enumerate(deliveries):
         for table, rows in delivery.items():
             (inbox / f"{table}.parquet").mkdir(parents=True, exist_ok=True)
             pq.write_table(rows, inbox / f"{table}.parquet" / f"{number}.parquet")
-        result = JOBS[name](Tables(spark, str(inbox), streaming=True), str(tmp_path / "out")).drain()
+        result = configured(name).drain()
     assert_same_rows(result, stated(str(inbox), name))
 
 
 @pytest.mark.parametrize("step", ["overwrite", "rewrite"])
-def test_a_replayed_batch_counts_nothing_twice(spark, inbox, tmp_path, monkeypatch, step):
-    def drain():
-        return JOBS["stream_tob_bars"](Tables(spark, str(inbox), True), str(tmp_path / "out")).drain()
-
+def test_a_replayed_batch_counts_nothing_twice(configured, inbox, monkeypatch, step):
     def write_then_crash(self, rows, write=getattr(Store, step)):
         write(self, rows)
         raise OSError("made-up crash")
 
-    deliver(inbox, "ticker_feed", [(100, "venue", "aaa", MESSAGE)], schemas.FEED)
-    drain()
-    deliver(inbox, "ticker_feed", [(ms, "venue", "aaa", MESSAGE) for ms in (150, HOUR)], schemas.FEED)
+    deliver_messages(inbox, [100])
+    configured("stream_tob_bars").drain()
+    deliver_messages(inbox, [150, HOUR])
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
         patched.setattr(Store, step, write_then_crash)
-        drain()
-    assert values(drain(), "ts", "n_ticks") == [(200, 2), (HOUR, 1)]
+        configured("stream_tob_bars").drain()
+    assert values(configured("stream_tob_bars").drain(), "ts", "n_ticks") == [(200, 2), (HOUR, 1)]
 
 
-def test_a_late_tick_rewrites_only_the_folders_in_its_reach(spark, inbox, tmp_path):
-    def drain():
-        return JOBS["stream_order_flow_features"](Tables(spark, str(inbox), True), str(root)).drain()
-
-    root, sizes = tmp_path / "out", {0: 20, 1: 4, 3: 3, 4: 20, 5: 20}
-    rows = [tick(h * HOUR + 200 * i, bid_sz=1.0 + i * h) for h, n in sizes.items() for i in range(n)]
+def test_a_late_tick_rewrites_only_the_folders_in_its_reach(configured, inbox, root):
+    name, sizes = "stream_order_flow_features", {0: 20, 1: 4, 3: 3, 4: 20, 5: 20}
+    rows = [
+        tick(hour * HOUR + 200 * i, bid_sz=1.0 + i * hour)
+        for hour, count in sizes.items()
+        for i in range(count)
+    ]
     deliver(inbox, "tob_ticks", rows, schemas.QUOTE_TICKS)
-    drain()
+    configured(name).drain()
     before = data_files(root)
     deliver(inbox, "tob_ticks", [tick(2 * HOUR, bid_sz=77.0)], schemas.QUOTE_TICKS)
-    assert_same_rows(drain(), stated(str(inbox), "stream_order_flow_features"))
+    assert_same_rows(configured(name).drain(), stated(str(inbox), name))
     written = {Path(file).parent.name for file in data_files(root) - before}
     assert written == {"hour=02", "hour=03", "hour=04"}
 
 
-def test_late_messages_withdraw_and_split_silences(spark, inbox, tmp_path):
+def test_late_messages_withdraw_and_split_silences(spark, inbox, root):
     def silences(*received):
-        deliver(inbox, "trade_feed", [(MIDNIGHT + ms, "venue", "aaa", None) for ms in received], schemas.FEED)
-        feeds = Tables(spark, str(inbox), streaming=True).feeds("trade")
-        found = outages.live_outages(feeds, str(tmp_path / "out")).drain()
-        return [(a - MIDNIGHT, b - MIDNIGHT) for a, b in values(found, "last_seen_ms", "resumed_ms")]
+        deliver_messages(inbox, [MIDNIGHT + ms for ms in received], text=None)
+        feeds = Tables(spark, str(inbox), streaming=True).feeds("ticker")
+        found = values(outages.live_outages(feeds, root).drain(), "last_seen_ms", "resumed_ms")
+        return [(last_seen - MIDNIGHT, resumed - MIDNIGHT) for last_seen, resumed in found]
 
     assert silences(-4000, 6000, 9 * DAY) == [(-4000, 6000), (6000, 9 * DAY)]
     assert silences(1000, 4 * DAY) == [(6000, 4 * DAY), (4 * DAY, 9 * DAY)]
 
 
+def test_signals_keep_their_models_across_a_restart(spark, inbox, root, tmp_path):
+    def models_of(seed):
+        saved = str(tmp_path / f"models-{seed}")
+        fit_direction_models(quote_bars(quotes(spark, odd_ticks(seed, 200))), saved)
+        return load_direction_models(spark, saved)
+
+    def drain(models, table):
+        stream = Tables(spark, str(inbox), streaming=True).quotes()
+        return signals.live_signals(stream, models, table).drain()
+
+    rows, first_models = odd_ticks(3, 80), models_of(1)
+    deliver(inbox, "tob_ticks", rows[::2], schemas.QUOTE_TICKS)
+    drain(first_models, root)
+    deliver(inbox, "tob_ticks", rows[1::2], schemas.QUOTE_TICKS)
+    resumed = drain(models_of(2), root)
+    assert not resumed.isEmpty()
+    assert_same_rows(resumed, drain(first_models, str(tmp_path / "at-once")))
+
+
 @pytest.mark.parametrize("name", ["ingest_book_ticker", "stream_tob_bars"])
-def test_a_feed_of_only_junk_gives_an_empty_table(spark, inbox, tmp_path, name):
-    deliver(inbox, "ticker_feed", [(1, "venue", "aaa", "ping")], schemas.FEED)
-    assert JOBS[name](Tables(spark, str(inbox), True), str(tmp_path / "out")).drain().isEmpty()
+def test_a_feed_of_only_junk_gives_an_empty_table(configured, inbox, name):
+    deliver_messages(inbox, [1], text="ping")
+    assert configured(name).drain().isEmpty()
 
 
-def test_a_live_run_ends_in_a_store_that_can_be_scanned_and_compacted(spark, inbox, tmp_path):
-    root, compacted = str(tmp_path / "out"), str(tmp_path / "compact")
+def test_a_live_run_can_be_scanned_and_compacted(spark, configured, inbox, root, tmp_path):
     received = [MIDNIGHT - DAY, MIDNIGHT - 100, MIDNIGHT + 1]
-    deliver(inbox, "ticker_feed", [(ms, "venue", "aaa", MESSAGE) for ms in received], schemas.FEED)
-    job.run([JOBS["ingest_book_ticker"](Tables(spark, str(inbox), True), root)], live_seconds=0.5)
+    deliver_messages(inbox, received)
+    job.run([configured("ingest_book_ticker")], live_seconds=0.5)
     assert not spark.streams.active
 
-    newest = scan_quotes(spark, root, date=LATEST_DATE, lead_in_ms=200)
-    assert values(newest.select(F.unix_millis("ts").alias("ms")), "ms") == received[1:]
+    assert values(scan_quotes(spark, root, date=LATEST_DATE, lead_in_ms=200), "ts") == received[1:]
     with pytest.raises(ValueError, match="written by a stream"):
         compact(spark, QUOTES, root)
-    compact(spark, QUOTES, root, compacted)
-    assert values(QUOTES.read(spark, compacted), "ts_recv_ms") == received
+    compact(spark, QUOTES, root, str(tmp_path / "compact"))
+    assert values(QUOTES.read(spark, str(tmp_path / "compact")), "ts_recv_ms") == received

@@ -1,7 +1,7 @@
 """Market-microstructure research on Apache Spark.
 
 Raw exchange messages become tick stores, ticks become labelled bars, and direction models trained
-on the bars are judged net of fees and spread. A *series* is one ``(exchange, symbol)``.
+on the bars are evaluated net of fees and spread. A *series* is one ``(exchange, symbol)``.
 """
 
 import sys

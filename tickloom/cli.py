@@ -16,6 +16,7 @@ from tickloom.operators.sweeps import Strategy
 from tickloom.session import build_session
 from tickloom.settings import DEPTH_BARS, LOGISTIC_FOLDS, BarSpec, Fees, Folds
 from tickloom.sources import reports, schemas
+from tickloom.sources.features import FeatureStore
 from tickloom.sources.quotes import LATEST_DATE, Series
 from tickloom.sources.tables import file_stream
 from tickloom.sources.ticks import DEPTH, QUOTES, TRADES
@@ -51,11 +52,13 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run([_INGESTORS[args.kind](feed, args.store)], args.seconds)
 
 
-def _quote_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+def _quote_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Build labelled top-of-book bars from quote ticks."""
     spec = _spec(args)
-    features.build_quote_features(spark, args.ticks, args.store, spec, args.date, args.series)
-    return preview(features.read_features(spark, args.store, spec, args.series), spec)
+    built = features.build_quote_features(
+        spark, args.ticks, args.store, spec, args.date, args.series
+    )
+    return preview(built.bars(spec, args.series), spec) if args.preview else None
 
 
 def _depth_features(spark: SparkSession, args: argparse.Namespace) -> None:
@@ -66,22 +69,21 @@ def _depth_features(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _trade_features(spark: SparkSession, args: argparse.Namespace) -> None:
     """Add trade flow to stored quote features."""
-    features.build_trade_features(
-        spark, args.features, args.trades, args.store, _spec(args), args.series
-    )
+    quote_store = FeatureStore(spark, args.features)
+    features.build_trade_features(quote_store, args.trades, args.store, _spec(args), args.series)
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Update stored quote features with new and late ticks."""
     quotes = normalize_quotes(QUOTES.read(spark, args.ticks))
-    changes = features.refresh_quote_features(quotes, args.store, _spec(args))
+    changes = features.refresh_quote_features(FeatureStore(spark, args.store), quotes, _spec(args))
     return changes.groupBy("change").count()
 
 
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cross-validate a model on stored features and publish its metrics."""
     spec = DEPTH_BARS if args.model == "baseline" else _spec(args)
-    rows, fees = features.read_features(spark, args.features, spec, args.series), _fees(args)
+    rows, fees = FeatureStore(spark, args.features).bars(spec, args.series), _fees(args)
     if args.model == "taker":
         grid = evaluation.evaluate_taker(rows, spec, fees, _folds(args, spec))
         return evaluation.publish_grid(grid, Strategy.taker(spec, fees), args.metrics)
@@ -101,7 +103,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and save a final logistic model per series."""
     spec = _spec(args)
-    rows = features.read_features(spark, args.features, spec, args.series)
+    rows = FeatureStore(spark, args.features).bars(spec, args.series)
     models.fit_direction_models(rows, args.store, spec.width_ms)
 
 
@@ -161,8 +163,9 @@ _OPTIONS = {
     "--maker-fee": {"type": float, "default": Fees().maker_bps, "help": "in basis points"},
     "--folds": {"type": int, "default": Folds().count, "help": "number of test blocks"},
     "--embargo": {"type": int, "help": "rows kept out of training around a test block"},
-    "--seconds": {"type": float, "default": 0.0, "help": "run live for this long; inf until stopped"},
+    "--seconds": {"type": float, "default": 0.0, "help": "run live this long, or inf"},
     "--files-per-batch": {"type": int, "help": "the most input files in one flush"},
+    "--preview": {"action": "store_true", "help": "show the store's first bars of each series"},
     "--into": {"help": "write a compact copy here instead of changing the store"},
 }
 
@@ -180,9 +183,10 @@ def _parser() -> argparse.ArgumentParser:
 
     bars = ("--width", "--horizon")
     study = (*bars, "--taker-fee", "--maker-fee", "--folds", "--embargo")
+    quote = ("--date", "--series", "--preview")
     depth = ("--fallback", "--series", "--width")
     add("ingest", _ingest, "kind", "feed", "store", "--seconds", "--files-per-batch")
-    add("quote-features", _quote_features, "ticks", "store", "--date", "--series", *bars)
+    add("quote-features", _quote_features, "ticks", "store", *quote, *bars)
     add("depth-features", _depth_features, "levels", "store", *depth, width=DEPTH_BARS.resample)
     add("trade-features", _trade_features, "features", "trades", "store", "--series", *bars)
     add("refresh", _refresh, "ticks", "store", *bars)

@@ -11,6 +11,11 @@ HOUR_MS = 60 * MINUTE_MS
 DAY_MS = 24 * HOUR_MS
 
 
+def quotient(value: Column, divisor: Column | int) -> Column:
+    """Integer division towards zero. Unlike ``/``, it is exact for all 64-bit values."""
+    return F.call_function("div", value, F.lit(divisor))
+
+
 def floor_to(value: Column, step: int) -> Column:
     """The greatest multiple of ``step`` that is not above an integer."""
     return value - F.pmod(value, F.lit(step))
@@ -22,13 +27,13 @@ def ceil_to(value: Column, step: int) -> Column:
 
 
 def floor_div(value: Column, step: int) -> Column:
-    """Integer division towards minus infinity, exact for all 64-bit values."""
-    return F.call_function("div", floor_to(value, step), F.lit(step))
+    """Integer division towards minus infinity."""
+    return quotient(floor_to(value, step), step)
 
 
 def ceil_div(value: Column, step: int) -> Column:
     """Integer division towards plus infinity."""
-    return F.call_function("div", ceil_to(value, step), F.lit(step))
+    return quotient(ceil_to(value, step), step)
 
 
 def bucket_end(ts: Column | str, width_ms: int) -> Column:

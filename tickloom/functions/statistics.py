@@ -9,7 +9,7 @@ from operator import and_
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import floor_div
+from tickloom.functions.clock import quotient
 
 
 def all_known(columns: Iterable[str]) -> Column:
@@ -17,6 +17,11 @@ def all_known(columns: Iterable[str]) -> Column:
     return reduce(and_, (F.col(name).isNotNull() for name in columns))
 
 
+def array_sum(values: Column | str) -> Column:
+    """The sum of an array of doubles, from left to right."""
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
 def sum_if(condition: Column, value: Column | str) -> Column:
     """The sum of ``value`` where ``condition`` holds; 0 if it never does."""
     value = F.col(value) if isinstance(value, str) else value
@@ -45,14 +50,13 @@ def part_start(part: Column | int, n_rows: Column, parts: int) -> Column:
 
     The first ``n_rows % parts`` runs are one row longer. Part ``parts + 1`` starts at ``n_rows``.
     """
-    before = F.lit(part) - 1
-    return before * floor_div(n_rows, parts) + F.least(before, n_rows % parts)
+    before = F.lit(part - 1)
+    return before * quotient(n_rows, parts) + F.least(before, n_rows % parts)
 
 
 def part_of(position: Column, n_rows: Column, parts: int) -> Column:
     """The run that holds ``position`` (from 0): ``ntile`` without a window."""
-    short, longer = floor_div(n_rows, parts), n_rows % parts
-    index = F.when(
-        position < longer * (short + 1), F.call_function("div", position, short + 1)
-    ).otherwise(F.call_function("div", position - longer, F.greatest(short, F.lit(1))))
-    return (index + 1).cast("int")
+    short = quotient(n_rows, parts)
+    if_all_long = quotient(position, short + 1)
+    past_the_long = quotient(position - n_rows % parts, F.greatest(short, F.lit(1)))
+    return F.greatest(if_all_long, past_the_long).cast("int") + 1

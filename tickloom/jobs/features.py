@@ -11,22 +11,15 @@ from pyspark.sql import functions as F
 
 from tickloom.functions.clock import utc_date
 from tickloom.operators import bars, depth, flow
+from tickloom.operators.frames import BAR_KEY, lookup
 from tickloom.operators.neighbours import folders_in_reach
 from tickloom.settings import DEPTH_BARS, SERIES, BarSpec
+from tickloom.sources.features import BY_WIDTH_AND_DATE, FeatureStore, at_width
 from tickloom.sources.quotes import ALL_DATES, LATEST_DATE, Series, only_series, scan_quotes
-from tickloom.sources.store import BY_WIDTH_AND_DATE, Store, feature_store
 from tickloom.sources.ticks import DEPTH, TRADES
 from tickloom.sources.workspace import materialize
 
 
-def read_features(
-    spark: SparkSession, root: str, spec: BarSpec = BarSpec(), series: Sequence[Series] = ()
-) -> DataFrame:
-    """All dates of a feature store at one bar width."""
-    rows = feature_store(spark, root).read(resample=spec.resample)
-    return only_series(rows, series).select(*SERIES, *rows.drop(*SERIES, "resample").columns)
-
-
 def build_quote_features(
     spark: SparkSession,
     source: str,
@@ -34,7 +27,7 @@ def build_quote_features(
     spec: BarSpec = BarSpec(),
     date: str = LATEST_DATE,
     series: Sequence[Series] = (),
-) -> None:
+) -> FeatureStore:
     """Store labelled bars for each series' ``latest`` date, one ``YYYY-MM-DD`` or all (``*``).
 
     A single date sees no later ticks, so its last bars have no returns. Its ticks also give a bar
@@ -47,20 +40,20 @@ def build_quote_features(
         chosen = quotes.withColumnRenamed("date", "chosen")
         features = bars.quote_features(chosen, spec, keys=(*SERIES, "chosen"))
         features = features.where(F.col("date") == F.col("chosen")).drop("chosen")
-    feature_store(spark, target).overwrite(_at_width(features, spec))
+    return FeatureStore(spark, target).replace_dates(at_width(features, spec))
 
 
 def build_quote_feature_widths(
     spark: SparkSession, source: str, target: str, specs: Sequence[BarSpec]
-) -> None:
-    """Store all dates at several bar widths, reading the ticks once.
+) -> FeatureStore:
+    """Store all dates at several bar widths of one horizon, reading the ticks once.
 
     The ticks are thinned to the last of each bucket that divides all the widths.
     """
     finest = math.gcd(*(spec.width_ms for spec in specs))
     thinned = bars.shown_ticks(bars.quote_bars(scan_quotes(spark, source), finest))
-    tables = [_at_width(bars.quote_features(thinned, spec), spec) for spec in dict.fromkeys(specs)]
-    feature_store(spark, target).overwrite(reduce(DataFrame.unionByName, tables))
+    tables = [at_width(bars.quote_features(thinned, spec), spec) for spec in dict.fromkeys(specs)]
+    return FeatureStore(spark, target).replace_dates(reduce(DataFrame.unionByName, tables))
 
 
 def build_depth_features(
@@ -69,61 +62,50 @@ def build_depth_features(
     target: str,
     spec: BarSpec = DEPTH_BARS,
     series: Sequence[Series] = (),
-) -> None:
+) -> FeatureStore:
     """Store best-quote bars from the depth changes of the first of ``sources`` that has files."""
-    levels = only_series(DEPTH.read(spark, *sources), series)
-    features = depth.depth_features(levels, spec.width_ms)
-    feature_store(spark, target).overwrite(_at_width(features, spec))
+    features = depth.depth_features(only_series(DEPTH.read(spark, *sources), series), spec.width_ms)
+    return FeatureStore(spark, target).replace_dates(at_width(features, spec))
 
 
 def build_trade_features(
-    spark: SparkSession,
-    quote_features: str,
+    quote_store: FeatureStore,
     trades: str,
     target: str,
     spec: BarSpec = BarSpec(),
     series: Sequence[Series] = (),
-) -> None:
+) -> FeatureStore:
     """Store the quote features with the trade flow that follows each bar."""
-    features = read_features(spark, quote_features, spec, series).drop(*bars.PROVENANCE)
-    ticks = only_series(TRADES.store(spark, trades).read(), series)
-    feature_store(spark, target).overwrite(_at_width(flow.trade_features(features, ticks, spec), spec))
+    quoted = quote_store.bars(spec, series).drop(*bars.PROVENANCE)
+    ticks = only_series(TRADES.store(quote_store.spark, trades).read(), series)
+    features = flow.trade_features(quoted, ticks, spec)
+    return FeatureStore(quote_store.spark, target).replace_dates(at_width(features, spec))
 
 
-def refresh_quote_features(quotes: DataFrame, root: str, spec: BarSpec = BarSpec()) -> DataFrame:
+def refresh_quote_features(
+    store: FeatureStore, quotes: DataFrame, spec: BarSpec = BarSpec()
+) -> DataFrame:
     """Bring a quote feature store up to date with new and late normalized quotes.
 
     A stored bar remembers its tick, so old ticks are not read again. Only dates with new quotes
     and those within one horizon of them are read, and only dates that differ are written. Returns
     the series and ``ts`` of the bars whose ``change`` is ``new`` or ``changed``.
     """
-    store = feature_store(quotes.sparkSession, root)
     store.recover()
     arrived = bars.quote_bars(quotes, spec.width_ms).withColumn("date", utc_date("ts"))
-    arrived = materialize(_at_width(arrived, spec))
+    arrived = materialize(at_width(arrived, spec))
     folders = materialize(_folders_to_read(store, arrived, spec))
     stored = store.read_folders(folders)
 
     ticks = bars.shown_ticks(stored).union(bars.shown_ticks(arrived))
-    rebuilt = _at_width(bars.quote_features(ticks, spec), spec)
+    rebuilt = at_width(bars.quote_features(ticks, spec), spec)
     # Folders after a change only lend their mids to earlier labels.
-    rebuilt = rebuilt.join(folders.where("changed OR before"), list(BY_WIDTH_AND_DATE), "left_semi")
-
-    values = F.struct(*dict.fromkeys([*bars.QUOTE, "ret_1s", spec.return_column]))
-    origin = F.struct(*bars.PROVENANCE)
-    before = stored.select(*SERIES, "ts", values.alias("old_values"), origin.alias("old_origin"))
-    change = F.when(F.col("old_values").isNull(), "new").when(values != F.col("old_values"), "changed")
-    compared = materialize(
-        rebuilt.join(before, [*SERIES, "ts"], "left")
-        .withColumns({"change": change, "differs": change.isNotNull() | (origin != F.col("old_origin"))})
-        .drop("old_values", "old_origin")
-    )
-    differing = compared.where("differs").select(*BY_WIDTH_AND_DATE).distinct()
-    store.rewrite(compared.join(differing, list(BY_WIDTH_AND_DATE), "left_semi").drop("change", "differs"))
+    compared = materialize(_compare(_within(rebuilt, folders.where("changed OR before")), stored))
+    store.rewrite(_within(compared, compared.where("differs")).drop("change", "differs"))
     return compared.where(F.col("change").isNotNull()).select(*SERIES, "ts", "change")
 
 
-def _folders_to_read(store: Store, arrived: DataFrame, spec: BarSpec) -> DataFrame:
+def _folders_to_read(store: FeatureStore, arrived: DataFrame, spec: BarSpec) -> DataFrame:
     """Counting rows per folder reads file footers only."""
     stored = store.read(resample=spec.resample)
     if spec.return_column not in stored.columns:
@@ -132,5 +114,18 @@ def _folders_to_read(store: Store, arrived: DataFrame, spec: BarSpec) -> DataFra
     return folders_in_reach(sizes, arrived, [*SERIES, "resample"], ["date"], spec.horizon_rows)
 
 
-def _at_width(features: DataFrame, spec: BarSpec) -> DataFrame:
-    return features.withColumn("resample", F.lit(spec.resample))
+def _within(features: DataFrame, folders: DataFrame) -> DataFrame:
+    names = list(BY_WIDTH_AND_DATE)
+    return features.join(folders.select(*names).distinct(), names, "left_semi")
+
+
+def _compare(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each bar's ``change``, and whether it ``differs`` at all, if only in its tick's time."""
+    returns = [name for name in rebuilt.columns if name.startswith("ret_")]
+    values, origin = F.struct(*bars.QUOTE, *returns), F.struct(*bars.PROVENANCE)
+    before = stored.select(*BAR_KEY, values.alias("old_values"), origin.alias("old_origin"))
+    old_values, old_origin = F.col("old_values"), F.col("old_origin")
+    change = F.when(old_values.isNull(), "new").when(values != old_values, "changed")
+    differs = change.isNotNull() | (origin != old_origin)
+    paired = lookup(rebuilt, before, BAR_KEY)
+    return paired.select(*rebuilt.columns, change.alias("change"), differs.alias("differs"))

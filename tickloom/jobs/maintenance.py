@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import ceil_div
+from tickloom.functions.clock import ceil_div, utc_date
 from tickloom.operators import feeds
 from tickloom.settings import SERIES
 from tickloom.sources import schemas
@@ -22,12 +22,13 @@ def audit_feeds(named_feeds: Mapping[str, DataFrame], quarantine: str) -> DataFr
     """Count messages by feed, series and verdict, and write the rejected ones to ``quarantine``.
 
     Messages are parsed once: accepted ones collapse into counts, and rejected ones keep their text.
+    A rerun replaces the quarantine folders of the same feed and date.
     """
-    judged = feeds.verdicts(named_feeds)
+    screened = feeds.verdicts(named_feeds)
     # Copies of a message are counted per input partition, which bounds what one row unpacks to.
     message = F.struct("ts_recv_ms", "value", F.spark_partition_id().alias("origin"))
     tallies = materialize(
-        judged.withColumn("rejected", F.when(F.col("verdict") != feeds.ACCEPTED, message))
+        screened.withColumn("rejected", F.when(F.col("verdict") != feeds.ACCEPTED, message))
         .groupBy("feed", *SERIES, "verdict", "rejected")
         .agg(
             F.count("*").alias("messages"),
@@ -37,8 +38,9 @@ def audit_feeds(named_feeds: Mapping[str, DataFrame], quarantine: str) -> DataFr
     )
     copies = F.explode(F.array_repeat(F.lit(True), F.col("messages").cast("int")))
     rejected = tallies.where(F.col("rejected").isNotNull()).select("*", "rejected.*", copies)
-    Store(judged.sparkSession, quarantine, ("feed", "verdict")).append(
-        rejected.select(*schemas.column_names(schemas.FEED), "feed", "verdict")
+    date = utc_date(F.timestamp_millis("ts_recv_ms")).alias("date")
+    Store(screened.sparkSession, quarantine, ("feed", "date"), ("ts_recv_ms",)).overwrite(
+        rejected.select(*schemas.column_names(schemas.FEED), "verdict", "feed", date)
     )
     return tallies.groupBy("feed", "exchange", F.upper("symbol").alias("symbol"), "verdict").agg(
         F.sum("messages").alias("messages"),
@@ -65,14 +67,15 @@ def merge_quote_ticks(capture: DataFrame, root: str) -> DataFrame:
     updates = candidates.groupBy("u", *SERIES, anonymous).agg(
         F.min(F.struct(*values, "is_new")).alias("tick"), F.bool_and("is_new").alias("was_missing")
     )
-    survivors = materialize(QUOTES.with_folders(updates.select(*SERIES, "u", "tick.*", "was_missing")))
+    survivors = updates.select(*SERIES, "u", "tick.*", "was_missing")
+    survivors = materialize(QUOTES.with_folders(survivors))
 
     before = stored.groupBy(*HOURLY).agg(F.count("*").alias("rows_before"))
     after = survivors.groupBy(*HOURLY).agg(
         F.count("*").alias("rows_after"), F.bool_or("is_new").alias("has_new")
     )
-    resized = ~F.col("rows_before").eqNullSafe(F.col("rows_after"))
-    affected = materialize(before.join(after, list(HOURLY), "full").where(resized | F.col("has_new")))
+    differs = F.col("has_new") | ~F.col("rows_before").eqNullSafe(F.col("rows_after"))
+    affected = materialize(before.join(after, list(HOURLY), "full").where(differs))
     store.rewrite(
         survivors.join(affected, list(HOURLY), "left_semi").select(*QUOTES.columns, "date", "hour"),
         emptied=affected.where(F.col("rows_after").isNull()),

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.jobs.evaluation import evaluate_maker, evaluate_taker, publish_grid
-from tickloom.jobs.features import build_quote_features, build_trade_features, read_features
+from tickloom.jobs.features import build_quote_features, build_trade_features
 from tickloom.operators.sweeps import Strategy, both_grids
 from tickloom.settings import BarSpec, Fees, Folds
 from tickloom.sources.quotes import ALL_DATES
@@ -31,15 +31,15 @@ def run_research(
     """
     spark = ticker_feed.sparkSession
     quotes, trades, metrics = f"{output}/quotes", f"{output}/trades", f"{output}/metrics"
-    quote_features, trade_features = f"{output}/quote_features", f"{output}/trade_features"
 
-    job.run([ingest_quotes(ticker_feed, quotes), ingest_trades(trade_feed, trades)], collect_seconds)
-    build_quote_features(spark, quotes, quote_features, spec, ALL_DATES)
-    build_trade_features(spark, quote_features, trades, trade_features, spec)
+    ingestion = [ingest_quotes(ticker_feed, quotes), ingest_trades(trade_feed, trades)]
+    job.run(ingestion, collect_seconds)
+    quote_store = build_quote_features(spark, quotes, f"{output}/quote_features", spec, ALL_DATES)
+    trade_store = build_trade_features(quote_store, trades, f"{output}/trade_features", spec)
 
     stamp = utc_stamp()
-    taker = evaluate_taker(read_features(spark, quote_features, spec), spec, fees, folds)
+    taker = evaluate_taker(quote_store.bars(spec), spec, fees, folds)
     taker = publish_grid(taker, Strategy.taker(spec, fees), metrics, stamp)
-    maker = evaluate_maker(read_features(spark, trade_features, spec), spec, fees, folds)
+    maker = evaluate_maker(trade_store.bars(spec), spec, fees, folds)
     maker = publish_grid(maker, Strategy.maker(spec, fees), metrics, stamp)
     return both_grids(taker, maker)

@@ -73,7 +73,9 @@ def with_label(bars: DataFrame, window: WindowSpec, spec: BarSpec) -> DataFrame:
     return returns.withColumn(spec.label_column, prices.direction(F.col(spec.return_column)))
 
 
-def label_bars(bars: DataFrame, spec: BarSpec = BarSpec(), keys: Sequence[str] = SERIES) -> DataFrame:
+def label_bars(
+    bars: DataFrame, spec: BarSpec = BarSpec(), keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Add returns and directions one second and one horizon ahead, and the bar's ``date``."""
 
     def both_labels(frame: DataFrame, window: WindowSpec) -> DataFrame:

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import prices
 from tickloom.functions.clock import HOUR_MS, SECOND_MS, floor_to
-from tickloom.functions.statistics import sum_if
+from tickloom.functions.statistics import share, sum_if
+from tickloom.functions.trading import CostModel, gross_bps
 from tickloom.operators.bars import last_ticks
 from tickloom.operators.ordered import AT_MS, TICK_BLOCK_MS, Ordered
-from tickloom.settings import SERIES, STALE_MS
+from tickloom.settings import SERIES, STALE_MS, BarSpec, Fees
 
 
 def sound_quotes(quotes: DataFrame) -> DataFrame:
@@ -59,12 +60,13 @@ def with_prevailing_quote(trades: DataFrame, quotes: DataFrame) -> DataFrame:
     Quotes are looked up per distinct instant and joined back, so a burst of trades in one
     millisecond is one lookup and an ordinary join that Spark can split.
     """
-    instant = [*SERIES, "ts_trade_ms"]
+    instant = ["ts_trade_ms", *SERIES]
     quoted = quote_as_of(trades.select(*instant).distinct(), F.col("ts_trade_ms"), quotes)
     side = F.when(F.col("is_buyer_maker"), -1).otherwise(1)
     mid = prices.mid(F.col("bid"), F.col("ask"))
     return trades.join(quoted, instant, "left").select(
-        *instant,
+        *SERIES,
+        "ts_trade_ms",
         "price",
         "qty",
         side.alias("side"),
@@ -108,6 +110,46 @@ def maker_markouts(
     )
 
 
+def delay_sensitivity(
+    signals: DataFrame,
+    quotes: DataFrame,
+    delays_ms: Sequence[int] = (0, 50, 200, 500, 1000),
+    spec: BarSpec = BarSpec(),
+    fees: Fees = Fees(),
+) -> DataFrame:
+    """Per series, what is left of its signals' result when the entry comes so much later.
+
+    A trade enters at the quote in force after the delay and leaves at that of the signal's horizon,
+    paying round-trip taker costs. Only signals that have all these quotes count, so every delay is
+    measured on the same trades.
+    """
+    offsets = sorted({*delays_ms, spec.horizon_ms})
+    probes = signals.distinct().withColumn("offset_ms", F.explode(F.lit(offsets)))
+    quoted = quote_as_of(probes, F.unix_millis("ts") + F.col("offset_ms"), quotes)
+    paths = (
+        quoted.where(F.col("bid").isNotNull())
+        .groupBy("ts", *SERIES, "side")
+        .agg(F.sort_array(F.collect_list(F.struct("offset_ms", "bid", "ask"))).alias("path"))
+        .where(F.size("path") == len(offsets))
+    )
+    leaves = F.col("path")[offsets.index(spec.horizon_ms)]
+    entry, leave = (F.col("bid"), F.col("ask")), (leaves["bid"], leaves["ask"])
+    trades = paths.select("*", F.inline("path")).withColumns(
+        {"spread_bps": prices.spread_bps(*entry), "exit_spread_bps": prices.spread_bps(*leave)}
+    )
+    gross = gross_bps(prices.growth(prices.mid(*leave), prices.mid(*entry)), F.col("side"))
+    return (
+        trades.where(F.col("offset_ms").isin(*delays_ms))
+        .groupBy(*SERIES, F.col("offset_ms").alias("delay_ms"))
+        .agg(
+            F.count("*").alias("n_trades"),
+            share(gross > 0).alias("hit"),
+            F.avg(gross).alias("avg_gross_bps"),
+            F.avg(gross - CostModel.ROUND_TRIP.cost_bps(fees)).alias("avg_net_bps"),
+        )
+    )
+
+
 def depth_agreement(depth_bars: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per series and date, how closely bars guessed from depth changes match the true quotes."""
     bid, ask = F.col("bid"), F.col("ask")

@@ -8,7 +8,6 @@ messages give ticks; repeated and late ones do too. Series and receive time come
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +15,7 @@ from pyspark.sql import functions as F
 from tickloom.functions import parsing
 from tickloom.functions.parsing import JsonField
 from tickloom.functions.statistics import all_known
+from tickloom.operators.frames import tagged_union, with_columns_once
 from tickloom.sources import schemas
 
 ACCEPTED = "accepted"
@@ -49,12 +49,13 @@ _DEPTH_EVENT = "depthUpdate"
 
 def decode_quotes(feed: DataFrame) -> DataFrame:
     """One quote tick per best-quote message. The update id is optional."""
-    return _accepted(_judge_quotes(feed)).select(*schemas.column_names(schemas.QUOTE_TICKS))
+    return _accepted(_screen_quotes(feed)).select(*schemas.column_names(schemas.QUOTE_TICKS))
 
 
 def decode_trades(feed: DataFrame, with_id: bool = False) -> DataFrame:
     """One trade tick per aggregate-trade message, with its optional ``trade_id`` if asked."""
-    trades = _accepted(_judge_trades(feed)).withColumn("notional_usdt", F.col("price") * F.col("qty"))
+    notional = F.col("price") * F.col("qty")
+    trades = _accepted(_screen_trades(feed)).withColumn("notional_usdt", notional)
     columns = schemas.column_names(schemas.TRADE_TICKS)
     return trades.select(*columns, "trade_id") if with_id else trades.select(*columns)
 
@@ -71,7 +72,7 @@ def decode_depth(feed: DataFrame) -> DataFrame:
         for index, name in enumerate(("price", "size"))
     }
     return (
-        _accepted(_judge_depth(feed))
+        _accepted(_screen_depth(feed))
         .select("*", F.inline(F.array(changes("bid"), changes("ask"))))
         .withColumn("level", F.explode("levels"))
         .withColumns(amounts)
@@ -87,64 +88,61 @@ def event_times(feed: DataFrame) -> DataFrame:
     return timed.where(F.col("ts_event_ms").isNotNull())
 
 
-def tagged_union(feeds: Mapping[str, DataFrame], tag: str = "feed") -> DataFrame:
-    """Frames of one schema as one, with each one's name in the first column ``tag``."""
-    tagged = [frame.select(F.lit(name).alias(tag), "*") for name, frame in feeds.items()]
-    return reduce(DataFrame.unionByName, tagged)
-
-
 def verdicts(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """The unchanged messages of the ``ticker``, ``trade`` and ``depth`` feeds, with verdicts."""
-    judges = {"ticker": _judge_quotes, "trade": _judge_trades, "depth": _judge_depth}
+    screens = {"ticker": _screen_quotes, "trade": _screen_trades, "depth": _screen_depth}
     columns = [*schemas.column_names(schemas.FEED), "verdict"]
-    return tagged_union({name: judges[name](feed).select(*columns) for name, feed in feeds.items()})
+    screened = {name: screens[name](feed).select(*columns) for name, feed in feeds.items()}
+    return tagged_union(screened, "feed")
 
 
-def _judge_quotes(feed: DataFrame) -> DataFrame:
+def _screen_quotes(feed: DataFrame) -> DataFrame:
     amounts = _read(parsing.finite_number, "bid_px", "bid_sz", "ask_px", "ask_sz")
-    values = _parse(feed, _TICKER_KEYS).withColumns(amounts | _read(parsing.integer, "u"))
-    return _with_verdict(values, all_known(f"message.{name}" for name in amounts), amounts)
+    recognized = all_known(f"message.{name}" for name in amounts)
+    return _screen(feed, _TICKER_KEYS, recognized, amounts, _read(parsing.integer, "u"))
 
 
-def _judge_trades(feed: DataFrame) -> DataFrame:
+def _screen_trades(feed: DataFrame) -> DataFrame:
     numbers = _read(parsing.finite_number, "price", "qty")
     numbers |= _read(parsing.epoch_ms, "ts_event_ms", "ts_trade_ms")
     flag = F.to_json("message.is_buyer_maker")
-    required = numbers | {"is_buyer_maker": F.when(flag.isin("true", "false"), flag == "true")}
-    values = _parse(feed, _TRADE_KEYS).withColumns(required | _read(parsing.integer, "trade_id"))
     recognized = all_known(f"message.{name}" for name in numbers) & (flag != "null")
-    return _with_verdict(values, recognized, required)
+    required = numbers | {"is_buyer_maker": F.when(flag.isin("true", "false"), flag == "true")}
+    return _screen(feed, _TRADE_KEYS, recognized, required, _read(parsing.integer, "trade_id"))
 
 
-def _judge_depth(feed: DataFrame) -> DataFrame:
+def _screen_depth(feed: DataFrame) -> DataFrame:
     stated = F.col("message.ts_event_ms")
     time = F.when(stated.isNull(), F.col("ts_recv_ms")).otherwise(parsing.epoch_ms(stated))
-    values = _parse(feed, _DEPTH_KEYS).withColumns(
-        {"ts_event_ms": time} | _read(parsing.integer, "u", "pu")
+    recognized, ids = F.col("message.event") == _DEPTH_EVENT, _read(parsing.integer, "u", "pu")
+    return _screen(feed, _DEPTH_KEYS, recognized, {"ts_event_ms": time}, ids)
+
+
+def _screen(
+    feed: DataFrame,
+    keys: Sequence[JsonField],
+    recognized: Column,
+    required: dict[str, Column],
+    optional: dict[str, Column],
+) -> DataFrame:
+    """Add the parsed ``message``, the values read from it, and the ``verdict``."""
+    verdict = (
+        F.when(F.col("value").isNull() | (F.col("value") == ""), "empty")
+        .when(F.col("message").isNull(), "not_object")
+        .when(recognized, F.when(all_known(required), ACCEPTED).otherwise("bad_field"))
+        .otherwise("other_type")
     )
-    return _with_verdict(values, F.col("message.event") == _DEPTH_EVENT, ["ts_event_ms"])
+    return with_columns_once(_parse(feed, keys), required | optional).withColumn("verdict", verdict)
 
 
-def _parse(feed: DataFrame, fields: Sequence[JsonField]) -> DataFrame:
-    # Filters are not pushed through a generator, so each message is parsed once, not per filter.
-    parsed = F.explode(F.array(parsing.json_candidates(F.col("value"), fields)))
-    candidates = feed.withColumn("message", parsed)
+def _parse(feed: DataFrame, keys: Sequence[JsonField]) -> DataFrame:
+    candidates = with_columns_once(feed, {"message": parsing.json_candidates(F.col("value"), keys)})
     return candidates.withColumn("message", parsing.sole_object(F.col("message")))
 
 
 def _read(reader: Callable[[Column], Column], *names: str) -> dict[str, Column]:
-    return {name: reader(F.col("message")[name]) for name in names}
-
-
-def _with_verdict(values: DataFrame, recognized: Column, required: Sequence[str]) -> DataFrame:
-    verdict = (
-        F.when(F.col("value").isNull() | (F.col("value") == ""), "empty")
-        .when(F.col("message").isNull(), "not_object")
-        .when(recognized, F.when(all_known(required), ACCEPTED).otherwise("bad_field"))
-        .otherwise("other_type")
-    )
-    return values.withColumn("verdict", verdict)
+    return {name: reader(F.col(f"message.{name}")) for name in names}
 
 
-def _accepted(judged: DataFrame) -> DataFrame:
-    return judged.where(F.col("verdict") == ACCEPTED).withColumn("symbol", F.upper("symbol"))
+def _accepted(screened: DataFrame) -> DataFrame:
+    return screened.where(F.col("verdict") == ACCEPTED).withColumn("symbol", F.upper("symbol"))

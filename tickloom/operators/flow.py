@@ -6,14 +6,17 @@ makes it a proxy for a resting order's fill, and unfit as a model feature.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import MINUTE_MS, bucket_start
 from tickloom.functions.statistics import sum_if
 from tickloom.functions.trading import forward_notional_column
+from tickloom.operators.frames import BAR_KEY, lookup
 from tickloom.operators.ordered import AT_MS, TICK_BLOCK_MS, Ordered
-from tickloom.settings import SERIES, BarSpec
+from tickloom.settings import MAKER_GATES, SERIES, BarSpec
 
 BOOK_SIDES = ("bid", "ask")
 
@@ -63,10 +66,8 @@ def forward_flow(trades: DataFrame, spec: BarSpec = BarSpec()) -> DataFrame:
 
 def with_flow(bars: DataFrame, trades: DataFrame, spec: BarSpec = BarSpec()) -> DataFrame:
     """Add `forward_flow` to bars. It is 0 where unknown, and for a bar without its own bucket."""
-    key = [*SERIES, "ts"]
     flow = forward_flow(trades, spec)
-    amounts = [name for name in flow.columns if name not in key]
-    return bars.join(flow, key, "left").fillna(0.0, amounts)
+    return lookup(bars, flow, BAR_KEY).fillna(0.0, flow.drop(*BAR_KEY).columns)
 
 
 def trade_features(features: DataFrame, trades: DataFrame, spec: BarSpec = BarSpec()) -> DataFrame:
@@ -103,7 +104,7 @@ def clock_fill_proxy(
     events = instants.select(*SERIES, trade_bucket(spec.width_ms), instant).unionByName(
         bars.select(*SERIES, "ts"), allowMissingColumns=True
     )
-    buckets = events.groupBy("ts", *SERIES).agg(
+    buckets = events.groupBy(*BAR_KEY).agg(
         F.sort_array(F.collect_list("instant")).alias("instants"),
         F.bool_or(F.col("instant").isNull()).alias("is_bar"),
     )
@@ -123,6 +124,42 @@ def clock_fill_proxy(
     )
 
 
+def fill_gate_agreement(
+    bars: DataFrame,
+    trades: DataFrame,
+    spec: BarSpec = BarSpec(),
+    fills_usdt: Sequence[int] = MAKER_GATES.fills,
+) -> DataFrame:
+    """Per series, side and order size, how the maker's fill gate compares with the clock.
+
+    The gate sums a number of non-empty buckets. In a quiet market it reaches past the horizon and
+    promises fills that come too late (``n_gate_only``), and it misses those of every bar without a
+    bucket of its own (``n_clock_only``).
+    """
+    orders = [
+        F.struct(
+            F.lit(side).alias("side"),
+            F.lit(size).alias("fill_usdt"),
+            (F.col(forward_notional_column(side, spec.horizon_s)) >= size).alias("by_gate"),
+            (F.col(f"{side}_notional") >= size - _SUM_SLACK).alias("by_clock"),
+        )
+        for side in BOOK_SIDES
+        for size in fills_usdt
+    ]
+    both = with_flow(clock_fill_proxy(bars, trades, spec), trades, spec)
+    by_gate, by_clock = F.col("by_gate"), F.col("by_clock")
+    return (
+        both.select(*SERIES, F.inline(F.array(*orders)))
+        .groupBy(*SERIES, "side", "fill_usdt")
+        .agg(
+            F.count("*").alias("n_bars"),
+            F.count_if(by_gate & by_clock).alias("n_both"),
+            F.count_if(by_gate & ~by_clock).alias("n_gate_only"),
+            F.count_if(~by_gate & by_clock).alias("n_clock_only"),
+        )
+    )
+
+
 def _fill(side: str, spec: BarSpec, fill_usdt: float) -> Column:
     def progress(notional: Column, wait_ms: Column) -> Column:
         return F.struct(notional.alias("notional"), wait_ms.alias("wait_ms"))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.statistics import part_of, part_start, varies
+from tickloom.operators.frames import with_columns_once
 from tickloom.operators.ordered import Ordered
 from tickloom.settings import SERIES, Folds
 from tickloom.sources.workspace import materialize
@@ -37,7 +38,7 @@ def assign_folds(samples: DataFrame, folds: Folds = Folds()) -> DataFrame:
     n_train = F.greatest(start, F.lit(0)) + F.greatest(n_samples - stop, F.lit(0))
     train_folds = F.array_remove(F.array(*map(if_trains, range(1, folds.count + 1))), 0)
     numbered = Ordered.by_time(materialize(samples)).numbered("row_no", count="n_samples").rows()
-    folded = numbered.withColumn("fold", part_of(row_no, n_samples, folds.count))
+    folded = with_columns_once(numbered, {"fold": part_of(row_no, n_samples, folds.count)})
     return folded.withColumns({"n_train": n_train, "train_folds": train_folds})
 
 

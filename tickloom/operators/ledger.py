@@ -12,6 +12,7 @@ from tickloom.functions import prices, trading
 from tickloom.functions.clock import DAY_MS, MINUTE_MS, period_start
 from tickloom.functions.statistics import share
 from tickloom.functions.trading import CostModel
+from tickloom.operators.frames import BAR_KEY, lookup, shuffle_partitions
 from tickloom.operators.ordered import Ordered, running_max, running_sum
 from tickloom.settings import SERIES, SIGNAL_THRESHOLD, BarSpec, Fees
 from tickloom.sources.workspace import materialize
@@ -22,10 +23,16 @@ _WIN_BPS = 1e-9
 
 def with_scores(bars: DataFrame, scores: DataFrame, missing: float | None = 0.0) -> DataFrame:
     """Add logged ``p_up`` and ``p_down``. Repeats count once, and gaps are set to ``missing``."""
-    key = [*SERIES, "ts"]
-    once = scores.groupBy(*key).agg(F.max("p_up").alias("p_up"), F.max("p_down").alias("p_down"))
-    joined = bars.join(once, key, "left")
-    return joined if missing is None else joined.fillna(missing, ["p_up", "p_down"])
+    names = ["p_up", "p_down"]
+    once = scores.groupBy(*BAR_KEY).agg(*(F.max(name).alias(name) for name in names))
+    joined = lookup(bars, once, BAR_KEY)
+    return joined if missing is None else joined.fillna(missing, names)
+
+
+def logged_signals(scores: DataFrame, threshold: float = SIGNAL_THRESHOLD) -> DataFrame:
+    """The ``side`` of each confident score, repeats included. A missing probability is 0."""
+    side = trading.signal(threshold).alias("side")
+    return scores.fillna(0.0, ["p_up", "p_down"]).select(*SERIES, "ts", side).where("side != 0")
 
 
 def gated_decisions(
@@ -145,11 +152,13 @@ def bootstrap_mean(
     drawn = F.pmod(F.xxhash64(F.lit(seed), *SERIES, "block_no", resample), F.col("n_blocks"))
     draws = (
         blocks.select(*SERIES, "block_no", "n_blocks")
+        # Spark would size the tasks by the blocks, not by the many draws that each one turns into.
+        .repartition(shuffle_partitions(results), *SERIES, "block_no")
         .withColumn("resample", F.explode(F.sequence(F.lit(0), F.lit(resamples))))
         .withColumn("block_no", F.when(resample == 0, F.col("block_no")).otherwise(drawn))
     )
     means = (
-        draws.join(blocks.drop("n_blocks"), [*SERIES, "block_no"])
+        draws.join(blocks.drop("n_blocks"), ["block_no", *SERIES])
         .groupBy(*SERIES, "n_blocks", "resample")
         .agg(F.sum("trades").alias("trades"), F.sum("net").cast("double").alias("net"))
         .withColumn("mean", F.col("net") / F.col("trades"))

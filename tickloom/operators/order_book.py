@@ -34,7 +34,7 @@ def book_snapshots(levels: DataFrame, depth: int = 10) -> DataFrame:
     from an empty book. Rows without ids are ignored.
     """
     seconds = _seconds(levels)
-    span = [*_BOOK_SIDE, "length", "span"]
+    span = ["span", "length", *_BOOK_SIDE]
     rank = F.row_number().over(Window.partitionBy(*span).orderBy(_remoteness()))
     best_of_span = (
         _spans(_lifetimes(levels, _with_book_end(seconds)))
@@ -48,7 +48,7 @@ def book_snapshots(levels: DataFrame, depth: int = 10) -> DataFrame:
     )
     ladder = F.slice(F.sort_array(F.flatten(F.collect_list("quotes"))), 1, depth)
     ladders = (
-        enclosing.join(best_of_span, [*SERIES, "length", "span"])
+        enclosing.join(best_of_span, ["span", "length", *SERIES])
         .groupBy("second", *_BOOK_SIDE)
         .agg(ladder.alias("ladder"))
     )
@@ -129,7 +129,7 @@ def _with_book_end(seconds: DataFrame) -> DataFrame:
 
 def _lifetimes(levels: DataFrame, seconds: DataFrame) -> DataFrame:
     """Each size that a level had at the end of the seconds ``[start, stop)``."""
-    level = [*_BOOK_SIDE, "price"]
+    level = ["price", *_BOOK_SIDE]
 
     def until_next(frame: DataFrame, window: WindowSpec) -> DataFrame:
         return frame.withColumn("next_change", F.lead("second").over(window))
@@ -144,7 +144,7 @@ def _lifetimes(levels: DataFrame, seconds: DataFrame) -> DataFrame:
         ordered.over_rows(until_next, ahead=1)
         .rows()
         .where(F.col("change.size") > 0)
-        .join(seconds, [*SERIES, "second"])
+        .join(seconds, ["second", *SERIES])
         .where(F.col("reset").isNull() | (F.col("change.message") >= F.col("reset")))
         .select(
             *level,

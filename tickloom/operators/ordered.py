@@ -96,7 +96,10 @@ class Ordered:
         Aggregate to a few rows per key and instant first; the duration then bounds a block's size.
         """
         at_ms = F.unix_millis("ts") if at_ms is None else at_ms
-        placed = frame.withColumns({AT_MS: at_ms, _BLOCK: floor_div(at_ms, block_ms)})
+        # A block that can't be null spares `running` a filter on one side of its join, which would
+        # keep the two sides from sharing the work below them.
+        block = F.coalesce(floor_div(at_ms, block_ms), F.lit(0))
+        placed = frame.withColumns({AT_MS: at_ms, _BLOCK: block})
         return cls(placed, tuple(keys), (AT_MS,), block_ms)
 
     @classmethod

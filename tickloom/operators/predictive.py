@@ -45,21 +45,18 @@ def rank_correlations(
         returns = {f"ahead_{h}": prices.growth(mid, F.col("mid")) for h, mid in later.items()}
         return with_order_flow(frame.withColumns(returns), window, cap_spread_first=True)
 
-    outcomes = [f"ahead_{h}" for h in horizons]
-    derived = Ordered.by_time(bars).over_rows(derive, LOOKBACK_ROWS, max(horizons)).rows()
-    ranked = _pairwise_ranks(derived, features, outcomes)
-    pairs = [
-        F.struct(
+    def pair(feature: str, horizon: int) -> Column:
+        x, y = F.col(f"{feature}_with_ahead_{horizon}"), F.col(f"ahead_{horizon}_with_{feature}")
+        return F.struct(
             F.lit(feature).alias("feature"),
             F.lit(horizon).alias("horizon_rows"),
-            F.count(f"{feature}_with_{outcome}").alias("n_pairs"),
-            correlation(F.col(f"{feature}_with_{outcome}"), F.col(f"{outcome}_with_{feature}")).alias(
-                "rank_corr"
-            ),
+            F.count(x).alias("n_pairs"),
+            correlation(x, y).alias("rank_corr"),
         )
-        for feature in features
-        for horizon, outcome in zip(horizons, outcomes)
-    ]
+
+    derived = Ordered.by_time(bars).over_rows(derive, LOOKBACK_ROWS, max(horizons)).rows()
+    ranked = _pairwise_ranks(derived, features, [f"ahead_{h}" for h in horizons])
+    pairs = [pair(feature, horizon) for feature in features for horizon in horizons]
     summary = ranked.groupBy(*SERIES).agg(F.array(*pairs).alias("pairs"))
     return summary.select(*SERIES, F.inline_outer("pairs"))
 
@@ -128,7 +125,7 @@ def _pairwise_ranks(bars: DataFrame, left: Sequence[str], right: Sequence[str])
 
     entries = F.inline(F.array(*(entry(index, name) for index, name in enumerate(partners))))
     values = materialize(bars.select(*SERIES, "ts", *partners)).select(*SERIES, "ts", entries)
-    value = [*SERIES, "column", "value"]
+    value = ["value", "column", *SERIES]
     counts = values.where(F.col("value").isNotNull()).groupBy(*value)
     counts = counts.agg(*(F.count_if(f"paired_{slot}").alias(f"ties_{slot}") for slot in slots))
     ranks = Ordered.by_value(counts, [*SERIES, "column"], ["value"]).running(

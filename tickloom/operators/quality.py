@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions import prices
@@ -16,7 +16,7 @@ from tickloom.functions.clock import (
 )
 from tickloom.functions.statistics import sum_if
 from tickloom.operators.bars import with_label
-from tickloom.operators.feeds import tagged_union
+from tickloom.operators.frames import tagged_union
 from tickloom.operators.ordered import AT_MS, TICK_BLOCK_MS, Ordered, running_max, running_sum
 from tickloom.settings import SERIES, STALE_MS, BarSpec
 from tickloom.sources.workspace import materialize
@@ -61,7 +61,7 @@ def quote_quality(ticks: DataFrame, wide_bps: float = 10.0) -> DataFrame:
         "wide": (F.least(bid, ask) > 0) & (prices.spread_bps(bid, ask) > wide_bps),
         "out_of_order": F.col("u") < F.col("earlier_u"),
     }
-    instant = [*SERIES, "ts_recv_ms"]
+    instant = ["ts_recv_ms", *SERIES]
     distinct = ticks.groupBy(*instant, "u", bid, "bid_sz", ask, "ask_sz").count()
     hour = F.timestamp_millis(floor_to(F.col("ts_recv_ms"), HOUR_MS)).alias("ts")
     hours = (
@@ -102,7 +102,7 @@ def collection_sessions(ticks: DataFrame, trades: DataFrame, gap_ms: int = STALE
     instants = trades.groupBy(*SERIES, made).count().withColumn("slot", floor_to(made, gap_ms))
     covered = (continues | (made >= F.col("first_ms"))) & (goes_on | (made <= F.col("last_ms")))
     return (
-        numbered.join(instants, [*SERIES, "slot"], "left")
+        numbered.join(instants, ["slot", *SERIES], "left")
         .groupBy(*numbered.columns)
         .agg(sum_if(covered, "count").alias("trades"))
         .groupBy(*SERIES, "session_no")
@@ -155,6 +155,8 @@ def _overtaken_instants(ticks: DataFrame) -> DataFrame:
         .agg(F.min("u").alias("least_u"), F.max("u").alias("greatest_u"))
     )
     ordered = Ordered.by_time(instants, at_ms=F.col("ts_recv_ms"), block_ms=TICK_BLOCK_MS)
-    seen = ordered.running({"earlier_u": running_max(F.col("greatest_u"))}, include_current=False)
+    # Naming both columns lets the block summaries share the rows' scan and shuffle.
+    greatest = running_max(F.greatest("least_u", "greatest_u"))
+    seen = ordered.running({"earlier_u": greatest}, include_current=False)
     overtaken = seen.rows().where(F.col("least_u") < F.col("earlier_u"))
     return overtaken.select(*SERIES, "ts_recv_ms", "earlier_u")

@@ -129,7 +129,9 @@ def logistic_samples(bars: DataFrame, width_ms: int = 200) -> DataFrame:
     return _complete(derived.withColumn("ret_1s", forward), columns)
 
 
-def taker_samples(bars: DataFrame, spec: BarSpec = BarSpec(), label_time: bool = False) -> DataFrame:
+def taker_samples(
+    bars: DataFrame, spec: BarSpec = BarSpec(), label_time: bool = False
+) -> DataFrame:
     """Samples of the boosted taker. Its order-flow sums are 0 unless the bars have an ``ofi``.
 
     ``label_time`` adds ``label_ts``, the time at which the label becomes known.

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import prices
 from tickloom.functions.clock import HOUR_MS, day_number, day_text, floor_to
-from tickloom.operators.feeds import event_times, tagged_union
+from tickloom.operators.feeds import event_times
+from tickloom.operators.frames import tagged_union
 from tickloom.settings import SERIES
 
 # Stands for "all" in the key columns of a total.
@@ -40,7 +41,7 @@ def feed_latency(feeds: Mapping[str, DataFrame]) -> DataFrame:
     """Per feed, exchange and hour, the time from the exchange's event to its receipt."""
     latency = F.col("ts_recv_ms") - F.col("ts_event_ms")
     hour = F.timestamp_millis(floor_to(F.col("ts_recv_ms"), HOUR_MS)).alias("hour_start")
-    hours = event_times(tagged_union(feeds)).groupBy("feed", "exchange", hour)
+    hours = event_times(tagged_union(feeds, "feed")).groupBy("feed", "exchange", hour)
     return hours.agg(
         F.count("*").alias("n_messages"),
         F.min(latency).alias("min_ms"),

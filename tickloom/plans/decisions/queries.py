@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import calibration, ledger, samples, sweeps
+from tickloom.operators.execution import delay_sensitivity
 from tickloom.operators.flow import with_flow
 from tickloom.operators.folds import assign_folds, held_out_rows
 from tickloom.operators.positions import one_position_at_a_time
 from tickloom.operators.sweeps import Strategy
 from tickloom.plans import inputs
-from tickloom.plans.samples.queries import maker_samples, taker_samples, tob_logistic_samples
+from tickloom.plans.samples.queries import taker_samples, tob_logistic_samples
 from tickloom.settings import (
     LOGISTIC_FOLDS,
     MAKER_GATES,
@@ -57,6 +58,12 @@ def non_overlapping_trades(spark: SparkSession, folder: str) -> DataFrame:
     return one_position_at_a_time(ledger.net_results(_signalled(spark, folder)))
 
 
+def entry_delay_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """How the signals' result decays when orders arrive up to a second late."""
+    tables = Tables(spark, folder)
+    return delay_sensitivity(ledger.logged_signals(tables.scores()), tables.quotes())
+
+
 def scored_round_trip_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Round-trip taker metrics at four thresholds, per fold and over all folds."""
     scored = _scored_folds(tob_logistic_samples(spark, folder), folder, LOGISTIC_FOLDS)
@@ -65,19 +72,18 @@ def scored_round_trip_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 def scored_taker_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The taker's grid of nine cells."""
-    scored = _scored_folds(taker_samples(spark, folder), folder)
-    return sweeps.grid_report(held_out_rows(scored), Strategy.taker())
+    return _taker_sweep(inputs.bars(spark, folder), folder)
 
 
 def scored_maker_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """The maker's grid of 27 cells."""
-    scored = _scored_folds(maker_samples(spark, folder), folder)
-    return sweeps.grid_report(held_out_rows(scored), Strategy.maker())
+    return _maker_sweep(inputs.bars(spark, folder), folder)
 
 
 def net_bps_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Both grids' mean net as matrices of threshold by edge."""
-    grids = sweeps.both_grids(scored_taker_sweep(spark, folder), scored_maker_sweep(spark, folder))
+    bars = materialize(inputs.bars(spark, folder))
+    grids = sweeps.both_grids(_taker_sweep(bars, folder), _maker_sweep(bars, folder))
     return sweeps.net_matrix(grids, TAKER_GATES.edges + MAKER_GATES.edges)
 
 
@@ -118,10 +124,20 @@ def _signalled(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.signalled_trades(ledger.with_scores(rows, Tables(spark, folder).scores()))
 
 
+def _taker_sweep(bars: DataFrame, folder: str) -> DataFrame:
+    scored = _scored_folds(samples.taker_samples(bars), folder)
+    return sweeps.grid_report(held_out_rows(scored), Strategy.taker())
+
+
+def _maker_sweep(bars: DataFrame, folder: str) -> DataFrame:
+    rows = samples.maker_samples(with_flow(bars, Tables(bars.sparkSession, folder).trades()))
+    return sweeps.grid_report(held_out_rows(_scored_folds(rows, folder)), Strategy.maker())
+
+
 def _scored_folds(rows: DataFrame, folder: str, folds: Folds = Folds()) -> DataFrame:
     return ledger.with_scores(assign_folds(rows, folds), Tables(rows.sparkSession, folder).scores())
 
 
 def _claims(spark: SparkSession, folder: str) -> DataFrame:
-    scores = Tables(spark, folder).scores()
-    return calibration.claims(ledger.with_scores(taker_samples(spark, folder), scores, missing=None))
+    rows, scores = taker_samples(spark, folder), Tables(spark, folder).scores()
+    return calibration.claims(ledger.with_scores(rows, scores, missing=None))

@@ -6,48 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import features
 from tickloom.operators import bars, depth, flow
-from tickloom.operators.feeds import tagged_union
+from tickloom.operators.frames import BAR_KEY, lookup, tagged_union
 from tickloom.plans import inputs
 from tickloom.settings import DEPTH_BARS, SERIES, BarSpec
+from tickloom.sources.features import FeatureStore
 from tickloom.sources.tables import Tables
 from tickloom.sources.workspace import new_folder
 
 
 def tob_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store and return 200 ms quote bars with their labels, for all dates."""
-    return _stored_bars(spark, inputs.quote_feature_store(spark, folder))
+    return _stored_bars(inputs.quote_feature_store(spark, folder))
 
 
 def tob_features_latest_date(spark: SparkSession, folder: str) -> DataFrame:
     """The daily run: build only each series' newest date, in whichever layout it is kept."""
-    root = new_folder(spark, "quote-features")
-    features.build_quote_features(spark, inputs.two_layout_store(spark, folder), root)
-    return _stored_bars(spark, root)
+    ticks, root = inputs.two_layout_store(spark, folder), new_folder(spark, "quote-features")
+    return _stored_bars(features.build_quote_features(spark, ticks, root))
 
 
 def tob_features_rebuild_date(
     spark: SparkSession, folder: str, date: str = "2025-03-04"
 ) -> DataFrame:
     """The whole feature store after one of its dates has been built again."""
-    root = inputs.quote_feature_store(spark, folder)
-    features.build_quote_features(spark, Tables(spark, folder).path("tob_ticks"), root, date=date)
-    return _stored_bars(spark, root)
+    ticks = Tables(spark, folder).path("tob_ticks")
+    root = inputs.quote_feature_store(spark, folder).root
+    return _stored_bars(features.build_quote_features(spark, ticks, root, date=date))
 
 
 def incremental_feature_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """The feature store after the raw feed's ticks have arrived, with each bar's ``change``."""
-    root = inputs.quote_feature_store(spark, folder)
-    changes = features.refresh_quote_features(inputs.feed_quotes(Tables(spark, folder)), root)
-    refreshed = _stored_bars(spark, root).join(changes, [*SERIES, "ts"], "left")
-    return refreshed.fillna("same", ["change"])
+    store = inputs.quote_feature_store(spark, folder)
+    changes = features.refresh_quote_features(store, inputs.feed_quotes(Tables(spark, folder)))
+    return lookup(_stored_bars(store), changes, BAR_KEY).fillna("same", ["change"])
 
 
 def multi_width_features(spark: SparkSession, folder: str) -> DataFrame:
     """One store with 100 ms, 300 ms and 2 s bars, labelled five seconds ahead."""
     specs = [BarSpec.parse(width, horizon_s=5) for width in ("100", " 300MS ", "2000ms")]
-    root = new_folder(spark, "quote-features")
-    features.build_quote_feature_widths(spark, Tables(spark, folder).path("tob_ticks"), root, specs)
-    return tagged_union({s.resample: _stored_bars(spark, root, s) for s in specs}, "resample")
+    ticks, root = Tables(spark, folder).path("tob_ticks"), new_folder(spark, "quote-features")
+    store = features.build_quote_feature_widths(spark, ticks, root, specs)
+    return tagged_union({spec.resample: _stored_bars(store, spec) for spec in specs}, "resample")
 
 
 def drifted_schema_features(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,7 +68,7 @@ def fixed_grid_features(spark: SparkSession, folder: str) -> DataFrame:
 
 def tob_trade_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store and return the quote features with the trade flow that follows each bar."""
-    rows = features.read_features(spark, inputs.trade_feature_store(spark, folder))
+    rows = inputs.trade_feature_store(spark, folder).bars()
     amounts = [name for name in rows.columns if name.startswith("hit_")]
     return rows.select(*rows.drop(*amounts).columns, *amounts)
 
@@ -96,9 +95,9 @@ def l2_best_quotes(spark: SparkSession, folder: str) -> DataFrame:
 
 def l2_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store and return one-second bars from depth changes, with their markouts."""
-    rows = features.read_features(spark, inputs.depth_feature_store(spark, folder), DEPTH_BARS)
+    rows = inputs.depth_feature_store(spark, folder).bars(DEPTH_BARS)
     return rows.select(*rows.drop("hour").columns, "hour")
 
 
-def _stored_bars(spark: SparkSession, root: str, spec: BarSpec = BarSpec()) -> DataFrame:
-    return features.read_features(spark, root, spec).drop(*bars.PROVENANCE)
+def _stored_bars(store: FeatureStore, spec: BarSpec = BarSpec()) -> DataFrame:
+    return store.bars(spec).drop(*bars.PROVENANCE)

@@ -8,6 +8,7 @@ from tickloom.jobs import features
 from tickloom.operators.bars import quote_bars
 from tickloom.operators.feeds import decode_quotes
 from tickloom.operators.normalize import normalize_quotes
+from tickloom.sources.features import FeatureStore
 from tickloom.sources.quotes import ALL_DATES
 from tickloom.sources.tables import Tables
 from tickloom.sources.ticks import QUOTES, append_flat_quotes
@@ -32,28 +33,22 @@ def two_layout_store(spark: SparkSession, folder: str) -> str:
     return root
 
 
-def quote_feature_store(spark: SparkSession, folder: str) -> str:
-    """The path of a new store with the quote features of all dates."""
-    root = new_folder(spark, "quote-features")
-    ticks = Tables(spark, folder).path("tob_ticks")
-    features.build_quote_features(spark, ticks, root, date=ALL_DATES)
-    return root
+def quote_feature_store(spark: SparkSession, folder: str) -> FeatureStore:
+    """A new store with the quote features of all dates."""
+    ticks, root = Tables(spark, folder).path("tob_ticks"), new_folder(spark, "quote-features")
+    return features.build_quote_features(spark, ticks, root, date=ALL_DATES)
 
 
-def trade_feature_store(spark: SparkSession, folder: str) -> str:
-    """The path of a new store with the quote features and their trade flow."""
-    root = new_folder(spark, "trade-features")
-    trades = Tables(spark, folder).path("trade_ticks")
-    features.build_trade_features(spark, quote_feature_store(spark, folder), trades, root)
-    return root
+def trade_feature_store(spark: SparkSession, folder: str) -> FeatureStore:
+    """A new store with the stored quote features and their trade flow."""
+    trades, root = Tables(spark, folder).path("trade_ticks"), new_folder(spark, "trade-features")
+    return features.build_trade_features(quote_feature_store(spark, folder), trades, root)
 
 
-def depth_feature_store(spark: SparkSession, folder: str) -> str:
-    """The path of a new store with the depth features.
+def depth_feature_store(spark: SparkSession, folder: str) -> FeatureStore:
+    """A new store with the depth features.
 
     The changes come from an hourly store ``depth_levels`` if there is one, else from the table.
     """
-    root = new_folder(spark, "depth-features")
     sources = [f"{folder}/depth_levels", Tables(spark, folder).path("depth_levels")]
-    features.build_depth_features(spark, sources, root)
-    return root
+    return features.build_depth_features(spark, sources, new_folder(spark, "depth-features"))

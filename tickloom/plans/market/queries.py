@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickloom.operators import depth, execution, order_book, predictive, quality, sketches
+from tickloom.operators import depth, execution, flow, order_book, predictive, quality, sketches
 from tickloom.operators.bars import label_bars
 from tickloom.operators.samples import logistic_samples
 from tickloom.plans import inputs
@@ -32,6 +32,11 @@ def label_horizon_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.label_audit(inputs.bars(spark, folder))
 
 
+def fill_gate_agreement(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the maker's fill gate agrees with what really trades within two seconds."""
+    return flow.fill_gate_agreement(inputs.bars(spark, folder), Tables(spark, folder).trades())
+
+
 def l2_tob_agreement(spark: SparkSession, folder: str) -> DataFrame:
     """How well the best quotes guessed from depth changes match the exchange's own."""
     tables = Tables(spark, folder)

@@ -7,7 +7,6 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import evaluation, models
-from tickloom.jobs.features import read_features
 from tickloom.jobs.research import run_research
 from tickloom.learning.boosting import BoostedLearner
 from tickloom.learning.importance import permutation_importance
@@ -44,14 +43,14 @@ def boosted_oof_probabilities(spark: SparkSession, folder: str) -> DataFrame:
 
 def baseline_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate the logistic baseline on the stored depth features."""
-    root = inputs.depth_feature_store(spark, folder)
-    return evaluation.evaluate_baseline(read_features(spark, root, DEPTH_BARS))
+    store = inputs.depth_feature_store(spark, folder)
+    return evaluation.evaluate_baseline(store.bars(DEPTH_BARS))
 
 
 def tob_logistic_cv(spark: SparkSession, folder: str) -> DataFrame:
     """Cross-validate the logistic model on the stored quote features, at four thresholds."""
-    root = inputs.quote_feature_store(spark, folder)
-    return evaluation.evaluate_logistic(read_features(spark, root))
+    store = inputs.quote_feature_store(spark, folder)
+    return evaluation.evaluate_logistic(store.bars())
 
 
 def walk_forward_logistic(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,15 +60,15 @@ def walk_forward_logistic(spark: SparkSession, folder: str) -> DataFrame:
 
 def taker_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate and publish the boosted taker's grid on the stored quote features."""
-    root = inputs.quote_feature_store(spark, folder)
-    grid = evaluation.evaluate_taker(read_features(spark, root))
+    store = inputs.quote_feature_store(spark, folder)
+    grid = evaluation.evaluate_taker(store.bars())
     return evaluation.publish_grid(grid, Strategy.taker(), new_folder(spark, "metrics"))
 
 
 def maker_grid(spark: SparkSession, folder: str) -> DataFrame:
     """Evaluate and publish the boosted maker's grid on the stored quote-and-trade features."""
-    root = inputs.trade_feature_store(spark, folder)
-    grid = evaluation.evaluate_maker(read_features(spark, root))
+    store = inputs.trade_feature_store(spark, folder)
+    grid = evaluation.evaluate_maker(store.bars())
     return evaluation.publish_grid(grid, Strategy.maker(), new_folder(spark, "metrics"))
 
 

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.jobs import maintenance
-from tickloom.operators.feeds import decode_quotes, tagged_union
+from tickloom.operators.feeds import decode_quotes
+from tickloom.operators.frames import tagged_union
 from tickloom.operators.quality import date_catalog
 from tickloom.plans import inputs
 from tickloom.sources.quotes import scan_quotes
@@ -32,7 +33,8 @@ def normalize_quote_schemas(spark: SparkSession, folder: str) -> DataFrame:
 def date_partition_catalog(spark: SparkSession, folder: str) -> DataFrame:
     """Which dates each series has in which store."""
     tables = Tables(spark, folder)
-    return date_catalog(tables.quotes(), tables.quotes("tob_flat"), tables.trades(), tables.levels())
+    hourly, flat = tables.quotes("tob_ticks"), tables.quotes("tob_flat")
+    return date_catalog(hourly, flat, tables.trades(), tables.levels())
 
 
 def tick_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,8 +51,8 @@ def tick_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
 def tick_shard_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Store the trades in several appends, compact the store and describe each folder."""
     trades, root = Tables(spark, folder).trades(), new_folder(spark, "trades")
-    for append in range(_APPENDS):
-        TRADES.append(trades.where(F.pmod(F.hash(*TRADES.columns), F.lit(_APPENDS)) == append), root)
+    for flush in trades.randomSplit([1.0] * _APPENDS, seed=0):
+        TRADES.append(flush, root)
     before = maintenance.compact(spark, TRADES, root)
     measures = {
         "first_ms": F.min(TRADES.time),

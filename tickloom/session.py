@@ -27,5 +27,6 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("tickloom").config(map={**RECOMMENDED, **(settings or {})})
+    chosen = {**RECOMMENDED, **(settings or {})}
+    builder = SparkSession.builder.appName("tickloom").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

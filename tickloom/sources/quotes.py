@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, HOUR_MS, shifted, utc_date
+from tickloom.operators.frames import lookup
 from tickloom.operators.normalize import normalize_quotes, recorded_between
 from tickloom.settings import SERIES
 from tickloom.sources.files import FileSystem, folder_name, parent
@@ -28,7 +29,7 @@ Series = tuple[str, str]
 
 def only_series(rows: DataFrame, series: Sequence[Series]) -> DataFrame:
     """The rows of some ``(exchange, symbol)`` pairs, or all rows if none is named."""
-    wanted = [(F.col("exchange") == venue) & (F.col("symbol") == symbol) for venue, symbol in series]
+    wanted = [(F.col("exchange") == venue) & (F.col("symbol") == name) for venue, name in series]
     return rows.where(reduce(or_, wanted)) if wanted else rows
 
 
@@ -66,8 +67,9 @@ def _pick_folders(
     named = ["/".join(map(folder_name, SERIES, pair)) for pair in dict.fromkeys(series)]
     series_folders = [f"{root}/{folder}" for folder in named or ["exchange=*/symbol=*"]]
     if date == LATEST_DATE:
-        listed = [day for folder in series_folders for day in files.glob(f"{folder}/date=????-??-??")]
-        chosen = {parent(day): day.rpartition("=")[2] for day in sorted(listed)}
+        patterns = [f"{folder}/date=????-??-??" for folder in series_folders]
+        listed = sorted(day for pattern in patterns for day in files.glob(pattern))
+        chosen = {parent(day): day.rpartition("=")[2] for day in listed}
     else:
         chosen = dict.fromkeys(series_folders, date)
 
@@ -124,9 +126,10 @@ def _filter_table(
             raise FileNotFoundError("there is no date with a quote tick")
     if "date" in keep:
         recorded = recorded.where(F.col("date").between(_day_before(first), last))
-    quotes = dated(recorded_between(recorded, _start_ms(first) - lead_in_ms, _start_ms(last) + DAY_MS))
+    start_ms, end_ms = _start_ms(first) - lead_in_ms, _start_ms(last) + DAY_MS
+    quotes = dated(recorded_between(recorded, start_ms, end_ms))
     if date == LATEST_DATE:
-        quotes = quotes.join(newest, list(SERIES)).withColumn("date", F.col("newest")).drop("newest")
+        quotes = lookup(quotes, newest, SERIES).withColumn("date", F.col("newest")).drop("newest")
     else:
         quotes = quotes.withColumn("date", F.lit(date))
     return _from_lead_in(quotes, lead_in_ms)

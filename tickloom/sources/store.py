@@ -15,7 +15,6 @@ from tickloom.sources.files import FileSystem, Scratch, folder_name, parent
 
 DAILY = (*SERIES, "date")
 HOURLY = (*DAILY, "hour")
-BY_WIDTH_AND_DATE = (*SERIES, "resample", "date")
 
 # Optional column of a written frame: rows of one folder and one file number share a file.
 FILE_NO = "_file_no"
@@ -158,8 +157,3 @@ class Store:
 
     def _folder_path(self, folder: Row) -> str:
         return "/".join([self.root, *(folder_name(name, folder[name]) for name in self.partitions)])
-
-
-def feature_store(spark: SparkSession, root: str, schema: StructType | None = None) -> Store:
-    """Bars in daily folders, with all bar widths side by side."""
-    return Store(spark, root, BY_WIDTH_AND_DATE, ("ts",), schema)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from tickloom.operators import feeds
+from tickloom.settings import SERIES
 from tickloom.sources.store import HOURLY, Store
 from tickloom.sources.ticks import DEPTH, QUOTES, TRADES, TickKind
 from tickloom.streaming.job import StreamJob
@@ -32,7 +33,7 @@ def distinct_trades(feed: DataFrame, root: str) -> StreamJob:
     Copies share their event time, so only that hour's folder needs to be searched for them.
     """
     decoded = feeds.decode_trades(feed, with_id=True)
-    columns = ["exchange", "symbol", "trade_id", *decoded.drop("exchange", "symbol", "trade_id").columns]
+    columns = dict.fromkeys([*SERIES, "trade_id", *TRADES.columns])
     trades = TRADES.with_folders(decoded)
     store = Store(feed.sparkSession, root, HOURLY, (TRADES.time,), trades.schema)
 

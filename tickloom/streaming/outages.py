@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, floor_to, utc_date
-from tickloom.operators.feeds import tagged_union
+from tickloom.operators.frames import tagged_union
 from tickloom.operators.ordered import Ordered
 from tickloom.settings import SERIES, STALE_MS
 from tickloom.sources.store import Store
@@ -31,7 +31,7 @@ def live_outages(feeds: Mapping[str, DataFrame], root: str, gap_ms: int = STALE_
     it. A late message joins or splits stretches, which shortens, splits or withdraws the silence.
     """
     received = F.col("ts_recv_ms")
-    signs = tagged_union(feeds).select(
+    signs = tagged_union(feeds, "feed").select(
         "feed", "exchange", F.upper("symbol").alias("symbol"), received
     )
     store = Store(signs.sparkSession, root, _FOLDER, ("resumed_ms",), _STRETCHES)

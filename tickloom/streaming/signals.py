@@ -12,9 +12,11 @@ from tickloom.functions.clock import HOUR_MS, MINUTE_MS, date_and_hour, period_s
 from tickloom.functions.statistics import all_known
 from tickloom.learning.logistic import with_probabilities
 from tickloom.operators.bars import with_measures
+from tickloom.operators.ledger import logged_signals
 from tickloom.operators.ordered import Ordered
 from tickloom.operators.samples import LOOKBACK_ROWS, ORDER_FLOW_FEATURES, with_order_flow
 from tickloom.settings import SERIES, SIGNAL_THRESHOLD, BarSpec
+from tickloom.sources.files import Scratch, parent
 from tickloom.sources.store import DAILY, HOURLY, Store
 from tickloom.streaming.bars import one_tick_bars
 from tickloom.streaming.job import StreamJob
@@ -46,9 +48,10 @@ def live_signals(
     """
     table = Store(quotes.sparkSession, root, HOURLY)
     pinned = table.state_path("models")
-    if not table.files.exists(f"{pinned}.complete"):
-        models.write.mode("overwrite").parquet(pinned)
-        table.files.touch(f"{pinned}.complete")
+    if not table.files.exists(pinned):
+        copy = Scratch(table.spark, parent(pinned))
+        models.write.parquet(copy.path)
+        copy.rename(copy.path, pinned)
     models = quotes.sparkSession.read.parquet(pinned)
 
     def scored(bars: DataFrame) -> DataFrame:
@@ -75,10 +78,9 @@ def live_hit_rate(
     Bars and signals wait for each other in a side table. Each batch settles again the hours whose
     signals it can affect.
     """
-    side = trading.signal(threshold).alias("side")
-    signals = scores.fillna(0.0, ["p_up", "p_down"]).select(*SERIES, "ts", side).where("side != 0")
-    events = one_tick_bars(quotes, spec.width_ms).drop("n_ticks")
-    events = events.unionByName(signals.withColumns(date_and_hour("ts")), allowMissingColumns=True)
+    signals = logged_signals(scores, threshold).withColumns(date_and_hour("ts"))
+    bars = one_tick_bars(quotes, spec.width_ms).drop("n_ticks")
+    events = bars.unionByName(signals, allowMissingColumns=True)
     spark = quotes.sparkSession
     minutes = Store(spark, root, DAILY, ("minute_start",), _settle(events, spec).schema)
     marks = Store(spark, minutes.state_path("marks"), HOURLY, ("ts",), stamped(events).schema)
