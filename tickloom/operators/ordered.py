@@ -32,6 +32,9 @@ TICK_BLOCK_MS = 10 * MINUTE_MS
 AT_MS = "_at_ms"
 _BLOCK = "_block"
 
+# The number under which a series' seam is windowed; no real block has it.
+_SEAM = -(2**62)
+
 Compute = Callable[[DataFrame, WindowSpec], DataFrame]
 
 
@@ -132,7 +135,7 @@ class Ordered:
         marked = self.frame.withColumns(
             {"_before": position - 1, "_after": F.count("*").over(whole_block) - position}
         )
-        before, after, seam = F.col("_before"), F.col("_after"), F.lit(None)
+        before, after, seam = F.col("_before"), F.col("_after"), F.lit(_SEAM)
         places = (
             F.when(before + after < behind + ahead, F.array(seam))
             .when(F.least(before, after) < behind + ahead, F.array(seam, _BLOCK))
@@ -143,7 +146,7 @@ class Ordered:
             Window.partitionBy(*self.keys, "_place").orderBy(*self.order),
         )
         inside = (before >= behind) & (after >= ahead)
-        chosen = computed.where(inside == F.col("_place").isNotNull())
+        chosen = computed.where(inside == (F.col("_place") != seam))
         return replace(self, frame=chosen.drop("_before", "_after", "_place"))
 
     def over_clock(self, compute: Compute, behind_ms: int = 0, ahead_ms: int = 0) -> Ordered:
