@@ -13,6 +13,9 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     """A small session. Its zone is far from UTC, to show that no result depends on it."""
     settings = {
         "spark.sql.shuffle.partitions": "8",
+        # On tiny tables, listing jobs and the optimizing compiler cost more than they save.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+        "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.driver.memory": "4g",
         "spark.ui.showConsoleProgress": "false",

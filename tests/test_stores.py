@@ -188,6 +188,12 @@ def test_compaction_keeps_rows_and_sorts_files(spark, sharded_trades):
         assert times == sorted(times)
 
 
+def test_compaction_of_another_date_changes_nothing(spark, sharded_trades):
+    before = data_files(sharded_trades)
+    assert maintenance.compact(spark, TRADES, sharded_trades, date="2025-03-04").isEmpty()
+    assert data_files(sharded_trades) == before
+
+
 def test_a_crash_while_replacing_folders_loses_nothing(spark, sharded_trades, monkeypatch):
     stored, overwrite = TRADES.store(spark, sharded_trades), Store.overwrite
     rows = values(stored.read(), "ts_event_ms")

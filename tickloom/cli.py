@@ -118,12 +118,12 @@ def _research(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a replayed quote feed into a tick store."""
     capture = decode_quotes(spark.read.schema(schemas.FEED).parquet(args.feed))
-    return maintenance.merge_quote_ticks(capture, args.store).groupBy("action").count()
+    return maintenance.merge_quote_ticks(capture, args.store, args.series).groupBy("action").count()
 
 
 def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     """Rewrite a tick store's small shards as few files."""
-    maintenance.compact(spark, _KINDS[args.kind], args.store, args.into)
+    maintenance.compact(spark, _KINDS[args.kind], args.store, args.into, args.only_date)
 
 
 def _spec(args: argparse.Namespace) -> BarSpec:
@@ -166,6 +166,7 @@ _OPTIONS = {
     "--seconds": {"type": float, "default": 0.0, "help": "run live this long, or inf"},
     "--files-per-batch": {"type": int, "help": "the most input files in one flush"},
     "--preview": {"action": "store_true", "help": "show the store's first bars of each series"},
+    "--only-date": {"metavar": "YYYY-MM-DD", "help": "leave all other dates alone"},
     "--into": {"help": "write a compact copy here instead of changing the store"},
 }
 
@@ -193,6 +194,6 @@ def _parser() -> argparse.ArgumentParser:
     add("evaluate", _evaluate, "model", "features", "metrics", "--series", *study)
     add("fit", _fit, "features", "store", "--series", *bars)
     add("research", _research, "quotes", "trades", "output", "--seconds", *study)
-    add("backfill", _backfill, "feed", "store")
-    add("compact", _compact, "kind", "store", "--into")
+    add("backfill", _backfill, "feed", "store", "--series")
+    add("compact", _compact, "kind", "store", "--into", "--only-date")
     return parser

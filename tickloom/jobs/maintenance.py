@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickloom.functions.clock import ceil_div, utc_date
+from tickloom.functions.clock import HOUR_MS, ceil_div, floor_to, utc_date
 from tickloom.operators import feeds
+from tickloom.operators.frames import broadcast_if_small
 from tickloom.settings import SERIES
 from tickloom.sources import schemas
+from tickloom.sources.quotes import Series, only_series
 from tickloom.sources.store import FILE_NO, HOURLY, Store
 from tickloom.sources.ticks import QUOTES, TickKind
 from tickloom.sources.workspace import materialize
@@ -49,39 +51,40 @@ def audit_feeds(named_feeds: Mapping[str, DataFrame], quarantine: str) -> DataFr
     )
 
 
-def merge_quote_ticks(capture: DataFrame, root: str) -> DataFrame:
-    """Merge replayed quote ticks into a store so that it holds each update once.
+def merge_quote_ticks(capture: DataFrame, root: str, series: Sequence[Series] = ()) -> DataFrame:
+    """Merge replayed quote ticks into a store, or into some of its series, each update once.
 
     An update is a series' id ``u``, or the whole tick if it has none. Its earliest receipt stays,
-    whichever hour that lies in. Folders whose rows all stay as they are, are not written. Returns
-    the ticks whose ``action`` is ``inserted`` or ``updated``.
+    whichever hour that lies in. One pass finds the updates that are new, superseded or repeated,
+    and only folders that hold one are read again and written. Returns the ticks whose ``action``
+    is ``inserted`` or ``updated``.
     """
     store = QUOTES.store(capture.sparkSession, root)
     store.recover()
-    stored = store.read()
     values = ("ts_recv_ms", "bid_px", "ask_px", "bid_sz", "ask_sz")
-    candidates = stored.select(*QUOTES.columns, F.lit(False).alias("is_new")).union(
-        capture.select(*QUOTES.columns, F.lit(True))
-    )
     anonymous = F.when(F.col("u").isNull(), F.struct(*values)).alias("anonymous")
-    updates = candidates.groupBy("u", *SERIES, anonymous).agg(
-        F.min(F.struct(*values, "is_new")).alias("tick"), F.bool_and("is_new").alias("was_missing")
+    update, is_new = F.struct("u", *SERIES, anonymous), F.col("is_new")
+
+    stored = store.read().select(*QUOTES.columns, F.lit(False).alias("is_new"))
+    receipts = only_series(stored.union(capture.select(*QUOTES.columns, F.lit(True))), series)
+    stored_hour = F.when(~is_new, floor_to(F.col("ts_recv_ms"), HOUR_MS))
+    updates = receipts.groupBy("u", *SERIES, anonymous).agg(
+        F.min(F.struct(*values, is_new)).alias("earliest"),
+        F.count(stored_hour).alias("n_stored"),
+        F.collect_set(stored_hour).alias("stored_hours"),
     )
-    survivors = updates.select(*SERIES, "u", "tick.*", "was_missing")
-    survivors = materialize(QUOTES.with_folders(survivors))
+    earliest = updates.select(*SERIES, "u", "earliest.*", "n_stored", "stored_hours")
+    winners = materialize(earliest.where(is_new | (F.col("n_stored") > 1)))
 
-    before = stored.groupBy(*HOURLY).agg(F.count("*").alias("rows_before"))
-    after = survivors.groupBy(*HOURLY).agg(
-        F.count("*").alias("rows_after"), F.bool_or("is_new").alias("has_new")
-    )
-    differs = F.col("has_new") | ~F.col("rows_before").eqNullSafe(F.col("rows_after"))
-    affected = materialize(before.join(after, list(HOURLY), "full").where(differs))
-    store.rewrite(
-        survivors.join(affected, list(HOURLY), "left_semi").select(*QUOTES.columns, "date", "hour"),
-        emptied=affected.where(F.col("rows_after").isNull()),
-    )
-    action = F.when(F.col("was_missing"), "inserted").otherwise("updated")
-    return survivors.where("is_new").select(*QUOTES.columns, action.alias("action"))
+    involved = F.explode(F.array_append("stored_hours", F.col("ts_recv_ms"))).alias("ts_recv_ms")
+    folders = QUOTES.with_folders(winners.select(*SERIES, involved))
+    others = store.read_folders(folders).withColumn("update", update)
+    others = others.join(winners.select(update.alias("update")), "update", "left_anti")
+    merged = others.select(*QUOTES.columns).union(winners.select(*QUOTES.columns))
+    store.rewrite(QUOTES.with_folders(merged), folders)
+
+    action = F.when(F.col("n_stored") == 0, "inserted").otherwise("updated")
+    return winners.where(is_new).select(*QUOTES.columns, action.alias("action"))
 
 
 def folder_sizes(store: Store, **measures: Column) -> DataFrame:
@@ -96,16 +99,19 @@ def compact(
     kind: TickKind,
     root: str,
     target: str | None = None,
+    date: str | None = None,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Rewrite the folders that have more files than they need, each file in time order.
+    """Rewrite the folders, of one ``date`` or all, that have more files than they need.
 
-    Row counts are compared before any shard is replaced. A store that a stream writes can't be
-    changed in place; name a ``target`` to get a compact copy. Returns the earlier `folder_sizes`.
+    Each new file is in time order, and row counts are compared before any shard is replaced. A
+    store that a stream writes can't be changed in place; name a ``target`` to get a compact copy.
+    Returns the earlier `folder_sizes`.
     """
     source, destination = kind.store(spark, root), kind.store(spark, target or root)
     destination.recover()
-    sizes = materialize(folder_sizes(source))
+    chosen = F.col("date") == date if date else F.lit(True)
+    sizes = materialize(folder_sizes(source).where(chosen))
     plan = sizes.withColumn("files_needed", ceil_div(F.col("n_rows"), rows_per_file))
     if destination.root == source.root:
         plan = plan.where(F.col("files") > F.col("files_needed"))
@@ -117,7 +123,9 @@ def compact(
             raise RuntimeError(f"compaction of {root} would change a row count: {mismatch}")
 
     lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    rows = source.read().withColumn("lot", lot).join(plan, list(HOURLY))
-    file_no = F.pmod("lot", "files_needed").alias(FILE_NO)
-    destination.rewrite(rows.select(*kind.columns, "date", "hour", file_no), check=check_counts)
+    rows = source.read().where(chosen).withColumn("lot", lot)
+    numbered = rows.join(broadcast_if_small(plan), list(HOURLY)).select(
+        *kind.columns, "date", "hour", F.pmod("lot", "files_needed").alias(FILE_NO)
+    )
+    destination.rewrite(numbered, check=check_counts)
     return sizes

@@ -7,8 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.statistics import part_of, part_start, varies
-from tickloom.operators.frames import with_columns_once
+from tickloom.functions.statistics import part_of, part_start
+from tickloom.operators.frames import broadcast_if_small, with_columns_once
 from tickloom.operators.ordered import Ordered
 from tickloom.settings import SERIES, Folds
 from tickloom.sources.workspace import materialize
@@ -54,23 +54,20 @@ def held_out_rows(folded: DataFrame) -> DataFrame:
 
 def scaling(features: Sequence[str]) -> list[Column]:
     """Aggregates ``mean`` and ``scale``, one entry per feature; a constant feature has scale 1."""
-    means = [F.when(varies(name), F.avg(name)).otherwise(F.min(name)) for name in features]
-    scales = [F.when(varies(name), F.stddev_pop(name)).otherwise(1.0) for name in features]
-    return [F.array(*means).alias("mean"), F.array(*scales).alias("scale")]
+    means = ", ".join(f"if(min({x}) < max({x}), avg({x}), min({x}))" for x in features)
+    scales = ", ".join(f"if(min({x}) < max({x}), stddev_pop({x}), 1)" for x in features)
+    return [F.expr(f"array({means}) AS mean"), F.expr(f"array({scales}) AS scale")]
 
 
 def standardized(features: Sequence[str]) -> list[Column]:
     """The features as ``z_`` scores, for rows that are joined with their `scaling`."""
-    return [
-        ((F.col(name) - F.col("mean")[index]) / F.col("scale")[index]).alias(f"z_{name}")
-        for index, name in enumerate(features)
-    ]
+    return [F.expr(f"({x} - mean[{i}]) / scale[{i}] AS z_{x}") for i, x in enumerate(features)]
 
 
 def standardize_folds(folded: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every fold's own rows, scaled by the statistics of its training rows."""
-    statistics = training_rows(folded).groupBy(*SERIES_FOLD).agg(*scaling(features))
-    joined = folded.join(statistics, list(SERIES_FOLD))
+    statistics = materialize(training_rows(folded).groupBy(*SERIES_FOLD).agg(*scaling(features)))
+    joined = folded.join(broadcast_if_small(statistics), list(SERIES_FOLD))
     return joined.select(*SERIES, "ts", "fold", "n_train", *standardized(features))
 
 

@@ -13,6 +13,19 @@ from tickloom.settings import SERIES
 # Spark sorts much faster when the first key tells most rows apart, so time comes first.
 BAR_KEY = ("ts", *SERIES)
 
+# With rows of up to a kilobyte, a broadcast stays within some tens of megabytes.
+MAX_BROADCAST_ROWS = 50_000
+
+
+def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame:
+    """Prepare a materialized table of one narrow row per group for a join with the groups' rows.
+
+    Beyond the limit the join shuffles, and adaptive execution splits a hot group over many tasks.
+    It could not do so if the table were an aggregate that is still to be computed.
+    """
+    n_rows = table.count() if n_rows is None else n_rows
+    return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
+
 
 def lookup(frame: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """A left join that appends the columns of ``other`` and leaves the rest in their order."""

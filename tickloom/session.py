@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -22,11 +23,22 @@ RECOMMENDED = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
+# A local run is many short tasks. It gains from small memory pages, from a throughput collector,
+# and from starting processes cheaply, since Hadoop runs ``chmod`` for every local file.
+LOCAL_LINUX = {
+    "spark.buffer.pageSize": "4m",
+    "spark.driver.defaultJavaOptions": (
+        "-XX:+UseParallelGC -XX:+UseTransparentHugePages -XX:ReservedCodeCacheSize=512m "
+        "-Djdk.lang.Process.launchMechanism=vfork"
+    ),
+}
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or join a session. Leave ``master`` unset under ``spark-submit``."""
-    chosen = {**RECOMMENDED, **(settings or {})}
+    is_local = sys.platform == "linux" and (master or "").partition("[")[0] == "local"
+    chosen = {**RECOMMENDED, **(LOCAL_LINUX if is_local else {}), **(settings or {})}
     builder = SparkSession.builder.appName("tickloom").config(map=chosen)
     return (builder.master(master) if master else builder).getOrCreate()

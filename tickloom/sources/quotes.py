@@ -15,11 +15,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import DAY_MS, HOUR_MS, shifted, utc_date
-from tickloom.operators.frames import lookup
+from tickloom.operators.frames import broadcast_if_small, lookup
 from tickloom.operators.normalize import normalize_quotes, recorded_between
 from tickloom.settings import SERIES
 from tickloom.sources.files import FileSystem, folder_name, parent
 from tickloom.sources.store import DAILY, HOURLY, Store, schema_with_folders
+from tickloom.sources.workspace import materialize
 
 ALL_DATES = "*"
 LATEST_DATE = "latest"
@@ -116,23 +117,20 @@ def _filter_table(
         quotes = normalize_quotes(rows, keep)
         return quotes if "date" in keep else quotes.withColumn("date", utc_date("ts"))
 
+    def spanning(first: str, last: str) -> DataFrame:
+        rows = recorded_between(recorded, _start_ms(first) - lead_in_ms, _start_ms(last) + DAY_MS)
+        return dated(rows).where(F.col("date").between(_day_before(first), last))
+
     if date == ALL_DATES:
         return dated(recorded)
-    newest = dated(recorded).groupBy(*SERIES).agg(F.max("date").alias("newest"))
-    first, last = date, date
-    if date == LATEST_DATE:
-        first, last = newest.agg(F.min("newest"), F.max("newest")).first()
-        if first is None:
-            raise FileNotFoundError("there is no date with a quote tick")
-    if "date" in keep:
-        recorded = recorded.where(F.col("date").between(_day_before(first), last))
-    start_ms, end_ms = _start_ms(first) - lead_in_ms, _start_ms(last) + DAY_MS
-    quotes = dated(recorded_between(recorded, start_ms, end_ms))
-    if date == LATEST_DATE:
-        quotes = lookup(quotes, newest, SERIES).withColumn("date", F.col("newest")).drop("newest")
-    else:
-        quotes = quotes.withColumn("date", F.lit(date))
-    return _from_lead_in(quotes, lead_in_ms)
+    if date != LATEST_DATE:
+        return _from_lead_in(spanning(date, date).withColumn("date", F.lit(date)), lead_in_ms)
+    newest = materialize(dated(recorded).groupBy(*SERIES).agg(F.max("date").alias("newest")))
+    n_series, first, last = newest.agg(F.count("*"), F.min("newest"), F.max("newest")).first()
+    if first is None:
+        raise FileNotFoundError("there is no date with a quote tick")
+    quotes = lookup(spanning(first, last), broadcast_if_small(newest, n_series), SERIES)
+    return _from_lead_in(quotes.withColumn("date", F.col("newest")).drop("newest"), lead_in_ms)
 
 
 def _from_lead_in(quotes: DataFrame, lead_in_ms: int) -> DataFrame:

@@ -91,22 +91,25 @@ class Store:
     def rewrite(
         self,
         rows: DataFrame,
-        emptied: DataFrame | None = None,
+        folders: DataFrame | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
         """Replace folders by rows derived from them, without a moment at which a crash loses any.
 
         The rows are staged in full before the first folder is touched, and `recover` finishes an
-        interrupted replacement. ``emptied`` names folders that end up without rows. ``check`` sees
-        the staged rows and may raise to leave the store as it is.
+        interrupted replacement. Any of ``folders`` that the rows don't fall into is left without
+        rows. ``check`` sees the staged rows and may raise to leave the store as it is.
         """
         stage = Scratch(self.spark, self.state_path("staged"))
         try:
             rows.write.parquet(f"{stage.path}/rows")
-            if emptied is not None:
-                emptied.select(*self.partitions).write.parquet(f"{stage.path}/emptied")
+            staged = self.spark.read.schema(rows.schema).parquet(f"{stage.path}/rows")
+            if folders is not None:
+                filled = staged.select(*self.partitions).distinct()
+                emptied = folders.select(*self.partitions).subtract(filled)
+                emptied.write.parquet(f"{stage.path}/emptied")
             if check is not None:
-                check(self.spark.read.schema(rows.schema).parquet(f"{stage.path}/rows"))
+                check(staged)
         except Exception:
             stage.discard()
             raise
