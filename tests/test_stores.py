@@ -236,10 +236,10 @@ def test_an_append_ignores_the_leftovers_of_a_killed_one(spark, tmp_path):
 def test_folders_are_read_by_name_or_by_join(spark, tmp_path, monkeypatch, limit):
     monkeypatch.setattr(store, "MAX_NAMED_FOLDERS", limit)
     rows = TRADES.with_folders(
-        trades(spark, [trade(h * HOUR, symbol="A/B:C") for h in range(1, 5)])
+        trades(spark, [trade(h * HOUR, symbol="A/B:C") for h in range(1, 400)])
     )
     stored = TRADES.store(spark, str(tmp_path))
-    stored.append(rows.where(F.col("hour") != "04"))
+    stored.append(rows.where(F.col("ts_event_ms") < 4 * HOUR))
     found = stored.read_folders(rows.where(F.col("hour") != "01"))
     assert values(found, "symbol", "hour") == [("A/B:C", "02"), ("A/B:C", "03")]
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -18,23 +18,16 @@ def folders_in_reach(
     ``after`` tell whether a folder is, precedes or follows a changed one.
     """
     folder = [*keys, *period]
-    marks = changed.select(*folder, F.lit(True).alias("changed"))
+    stored = sizes.select(*folder, "count", F.lit(False).alias("changed"))
     folders = (
-        sizes.select(*folder, "count")
-        .unionByName(marks, allowMissingColumns=True)
+        stored.union(changed.select(*folder, F.lit(0), F.lit(True)))
         .groupBy(*folder)
-        .agg(F.coalesce(F.max("count"), F.lit(0)).alias("count"), F.max("changed").alias("changed"))
-        .fillna(False, ["changed"])
+        .agg(F.max("count").alias("count"), F.max("changed").alias("changed"))
     )
-
-    def near_change(order: list[Column]) -> tuple[Column, Column]:
-        so_far = Window.partitionBy(*keys).orderBy(*order)
-        passed = F.sum("count").over(so_far)
-        at_change = F.max(F.when(F.col("changed"), F.col("passed"))).over(so_far)
-        between = F.col("passed") - F.col("count") - at_change
-        return passed, F.coalesce(between < rows, F.lit(False))
-
     for flag, direction in (("after", F.asc), ("before", F.desc)):
-        passed, near = near_change([direction(name) for name in period])
-        folders = folders.withColumn("passed", passed).withColumn(flag, near)
+        so_far = Window.partitionBy(*keys).orderBy(*map(direction, period))
+        passed_at_change = F.max(F.when(F.col("changed"), F.col("passed"))).over(so_far)
+        rows_between = F.col("passed") - F.col("count") - passed_at_change
+        folders = folders.withColumn("passed", F.sum("count").over(so_far))
+        folders = folders.withColumn(flag, F.coalesce(rows_between < rows, F.lit(False)))
     return folders.where("changed OR before OR after").select(*folder, "changed", "before", "after")

@@ -1,6 +1,7 @@
 -- uses: trade_cost_ledger
 WITH RECURSIVE candidates AS (
-    SELECT exchange, symbol, ts, side, one_way_net_bps AS net_bps, row_number() OVER series AS place,
+    SELECT exchange, symbol, ts, side, one_way_net_bps AS net_bps,
+           row_number() OVER series AS place,
            count(*) OVER (series RANGE BETWEEN 1 FOLLOWING AND 1999 FOLLOWING) AS skipped
     FROM trade_cost_ledger
     WINDOW series AS (PARTITION BY exchange, symbol ORDER BY epoch_ms(ts))

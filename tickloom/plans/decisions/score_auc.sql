@@ -5,7 +5,8 @@ SELECT exchange, symbol, side,
            / nullif(n_positive * n_negative, 0) AS auc,
        avg(share_above) FILTER (outcome = 1) AS average_precision
 FROM (
-    SELECT *, (rank() OVER (scores ORDER BY p) + count(*) OVER (scores ORDER BY p)) / 2 AS mean_rank,
+    SELECT *, (rank() OVER (scores ORDER BY p) + count(*) OVER (scores ORDER BY p)) / 2
+        AS mean_rank,
            avg(outcome) OVER (scores ORDER BY p DESC) AS share_above
     FROM claims
     WINDOW scores AS (PARTITION BY exchange, symbol, side)

@@ -14,4 +14,5 @@ WITH grid AS (
 SELECT g.*, later.mid / nullif(g.mid, 0) - 1 AS ret_2s, coalesce(sign(ret_2s), 0)::INT AS dir_2s
 FROM grid AS g
 LEFT JOIN grid AS later
-    ON later.exchange = g.exchange AND later.symbol = g.symbol AND later.ts = g.ts + INTERVAL 2 SECOND
+    ON later.exchange = g.exchange AND later.symbol = g.symbol
+    AND later.ts = g.ts + INTERVAL 2 SECOND

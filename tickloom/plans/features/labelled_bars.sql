@@ -2,7 +2,8 @@
 -- rows apart, a bar width in milliseconds and a horizon in seconds.
 WITH last_ticks AS (
     SELECT part, exchange, symbol, bid, ask, bid_qty, ask_qty,
-           make_timestamp((epoch_us(ts) + width * 1000 - 1) // (width * 1000) * width * 1000) AS bar,
+           make_timestamp((epoch_us(ts) + width * 1000 - 1) // (width * 1000) * width * 1000)
+               AS bar,
            greatest(1, 1000 // width) AS near, greatest(1, 1000 // width * horizon) AS far
     FROM bar_input
     WHERE ts IS NOT NULL

@@ -1,6 +1,7 @@
 WITH gaps AS (
     SELECT exchange, symbol, ts_recv_ms, count(*) AS n,
-           ts_recv_ms - lag(ts_recv_ms) OVER (PARTITION BY exchange, symbol ORDER BY ts_recv_ms) AS gap
+           ts_recv_ms - lag(ts_recv_ms) OVER (PARTITION BY exchange, symbol ORDER BY ts_recv_ms)
+               AS gap
     FROM tob_ticks
     GROUP BY 1, 2, 3
 ),
@@ -16,6 +17,7 @@ sessions AS (
 )
 SELECT *, (
     SELECT count(*) FROM trade_ticks AS t
-    WHERE t.exchange = s.exchange AND t.symbol = s.symbol AND ts_trade_ms BETWEEN start_ms AND end_ms
+    WHERE t.exchange = s.exchange AND t.symbol = s.symbol
+        AND ts_trade_ms BETWEEN start_ms AND end_ms
 ) AS trades
 FROM sessions AS s

@@ -1,6 +1,7 @@
 -- uses: order_book_snapshots
 WITH sides AS (
-    SELECT exchange, symbol, ts, side, arg_min(price, level) AS best, arg_max(price, level) AS deepest,
+    SELECT exchange, symbol, ts, side, arg_min(price, level) AS best,
+           arg_max(price, level) AS deepest,
            sum(size) FILTER (level = 1) AS s1, sum(size) FILTER (level <= 5) AS s5, sum(size) AS s10
     FROM order_book_snapshots
     GROUP BY ALL

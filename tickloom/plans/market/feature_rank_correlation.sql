@@ -7,7 +7,8 @@ pairs AS (
     SELECT exchange, symbol, horizon_rows, y, unnest(['imb', 'micro_edge_bps', 'ofi']) AS feature,
            unnest([imb, micro_edge_bps, ofi]) AS x
     FROM (
-        SELECT *, lead(mid, horizon_rows) OVER (PARTITION BY exchange, symbol, horizon_rows ORDER BY ts)
+        SELECT *, lead(mid, horizon_rows)
+            OVER (PARTITION BY exchange, symbol, horizon_rows ORDER BY ts)
                       / nullif(mid, 0) - 1 AS y
         FROM (SELECT *, unnest([1, 5, 10, 25]) AS horizon_rows FROM derived)
     )

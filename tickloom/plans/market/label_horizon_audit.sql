@@ -11,6 +11,7 @@ SELECT s.exchange, s.symbol, s.date, count(*) AS n_bars,
        count(*) FILTER (sign(later.mid / s.mid - 1) <> s.dir_2s) AS n_disagree
 FROM spans AS s
 ASOF JOIN tob_features AS later
-    ON later.exchange = s.exchange AND later.symbol = s.symbol AND later.ts <= s.ts + INTERVAL 2 SECOND
+    ON later.exchange = s.exchange AND later.symbol = s.symbol
+    AND later.ts <= s.ts + INTERVAL 2 SECOND
 WHERE s.ret_2s IS NOT NULL
 GROUP BY 1, 2, 3

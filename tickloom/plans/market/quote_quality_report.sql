@@ -1,5 +1,6 @@
 SELECT exchange, symbol,
-       strftime(epoch_ms(ts_recv_ms), '%Y-%m-%d') AS date, strftime(epoch_ms(ts_recv_ms), '%H') AS hour,
+       strftime(epoch_ms(ts_recv_ms), '%Y-%m-%d') AS date,
+       strftime(epoch_ms(ts_recv_ms), '%H') AS hour,
        count(*) AS ticks,
        count(*) - count(DISTINCT (ts_recv_ms, u, bid_px, bid_sz, ask_px, ask_sz)) AS repeats,
        count(*) FILTER (u IS NULL) AS null_ids,

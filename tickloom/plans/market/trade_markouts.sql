@@ -1,5 +1,6 @@
 -- uses: sound_ticks
-SELECT exchange, symbol, is_buyer_maker, horizon_s, count(*) AS n_trades, count(markout) AS n_marked,
+SELECT exchange, symbol, is_buyer_maker, horizon_s, count(*) AS n_trades,
+       count(markout) AS n_marked,
        avg(markout) AS avg_markout_bps,
        sum(markout * notional_usdt) / sum(notional_usdt) FILTER (markout IS NOT NULL)
            AS weighted_markout_bps

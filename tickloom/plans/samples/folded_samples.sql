@@ -17,7 +17,8 @@ trains AS (
 )
 SELECT numbered.*, coalesce(trained, []) AS train_folds, coalesce(trainers, 0) AS n_train
 FROM numbered
-LEFT JOIN (SELECT exchange, symbol, row_no, list(fold ORDER BY fold) AS trained FROM trains GROUP BY ALL)
-    USING (exchange, symbol, row_no)
+LEFT JOIN (
+    SELECT exchange, symbol, row_no, list(fold ORDER BY fold) AS trained FROM trains GROUP BY ALL
+) USING (exchange, symbol, row_no)
 LEFT JOIN (SELECT exchange, symbol, fold, count(*) AS trainers FROM trains GROUP BY ALL)
     USING (exchange, symbol, fold)

@@ -15,5 +15,6 @@ WITH days AS (
     GROUP BY 1, 2, 3
 )
 SELECT *, date IS NOT DISTINCT FROM
-              max(date) FILTER (layout IS NOT NULL) OVER (PARTITION BY exchange, symbol) AS is_latest
+              max(date) FILTER (layout IS NOT NULL) OVER (PARTITION BY exchange, symbol)
+                  AS is_latest
 FROM days

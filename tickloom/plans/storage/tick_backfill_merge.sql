@@ -14,4 +14,5 @@ WINDOW one_update AS (
     PARTITION BY exchange, symbol, u,
                  CASE WHEN u IS NULL THEN [ts_recv_ms, bid_px, bid_sz, ask_px, ask_sz] END
 )
-QUALIFY row_number() OVER (one_update ORDER BY ts_recv_ms, bid_px, ask_px, bid_sz, ask_sz, is_new) = 1
+QUALIFY row_number()
+    OVER (one_update ORDER BY ts_recv_ms, bid_px, ask_px, bid_sz, ask_sz, is_new) = 1

@@ -4,13 +4,17 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
+from itertools import compress
 
 from pyspark.sql import SparkSession
 
 # Characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+_PARALLEL_REQUESTS = 32
+
 
 def folder_name(column: str, value: object) -> str:
     """The name that Spark gives to the folder of a partition value."""
@@ -34,8 +38,13 @@ class FileSystem:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
-    def existing(self, paths: Iterable[str]) -> list[str]:
-        return [path for path in paths if self.exists(path)]
+    def existing(self, paths: Sequence[str]) -> list[str]:
+        """Those of the paths that exist."""
+        return list(compress(paths, _ask_each(self.exists, paths)))
+
+    def glob_all(self, patterns: Sequence[str]) -> list[str]:
+        """The matches of each pattern in turn."""
+        return [path for matches in _ask_each(self.glob, patterns) for path in matches]
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match, in name order."""
@@ -60,6 +69,7 @@ class FileSystem:
         return None
 
     def touch(self, path: str) -> None:
+        """Create an empty file that doesn't exist yet."""
         self._system.create(self._path(path), False).close()
 
     def rename(self, path: str, new_path: str) -> None:
@@ -75,4 +85,13 @@ class Scratch(FileSystem):
         self.path = f"{parent_folder}/{uuid.uuid4().hex}"
 
     def discard(self) -> None:
+        """Remove the folder and all that it holds."""
         self._system.delete(self._path(self.path), True)
+
+
+def _ask_each(request: Callable, paths: Sequence[str]) -> list:
+    """Make one request per path, many of them side by side, since each waits on the network."""
+    if len(paths) < 10 * _PARALLEL_REQUESTS:
+        return list(map(request, paths))
+    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+        return list(pool.map(request, paths))

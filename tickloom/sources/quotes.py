@@ -1,7 +1,8 @@
 """Read quote ticks from a plain table or from a store of hourly shards and flat daily files.
 
 A store has folders ``exchange=/symbol=/date=``. A date holds either ``hour=`` folders of shards or
-files of its own; where it has both, the shards win, so that no day is counted twice.
+files of its own; where it has both, the shards win, so that no day is counted twice. The files of
+one layout name their columns alike, though some may have extra ones.
 """
 
 from __future__ import annotations
@@ -66,11 +67,10 @@ def _pick_folders(
     """Choose dates and layouts from folder names alone, so that no other file is opened."""
     files = FileSystem(spark, root)
     named = ["/".join(map(folder_name, SERIES, pair)) for pair in dict.fromkeys(series)]
-    series_folders = [f"{root}/{folder}" for folder in named or ["exchange=*/symbol=*"]]
+    series_folders = files.glob_all([f"{root}/{name}" for name in named or ["exchange=*/symbol=*"]])
     if date == LATEST_DATE:
         patterns = [f"{folder}/date=????-??-??" for folder in series_folders]
-        listed = sorted(day for pattern in patterns for day in files.glob(pattern))
-        chosen = {parent(day): day.rpartition("=")[2] for day in listed}
+        chosen = {parent(day): day.rpartition("=")[2] for day in sorted(files.glob_all(patterns))}
     else:
         chosen = dict.fromkeys(series_folders, date)
 
@@ -89,11 +89,11 @@ def _pick_folders(
 def _read_days(
     spark: SparkSession, root: str, days: Sequence[str], last_hour_only: bool = False
 ) -> list[DataFrame]:
-    """One frame per layout that occurs in the date folders matched by the patterns ``days``."""
+    """One frame per layout that occurs in the date folders ``days``."""
     files = FileSystem(spark, root)
-    hours = [path for day in days for path in files.glob(f"{day}/hour=*")]
+    hours = files.glob_all([f"{day}/hour=*" for day in days])
     sharded = set(map(parent, hours))
-    flat = [path for day in days for path in files.glob(f"{day}/[!_.]*.parquet")]
+    flat = files.glob_all([f"{day}/[!_.]*.parquet" for day in days])
     layouts = {
         "hourly": ([path for path in hours if not last_hour_only or path.endswith("=23")], HOURLY),
         "flat": ([path for path in flat if parent(path) not in sharded], DAILY),

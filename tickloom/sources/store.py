@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
@@ -42,7 +43,7 @@ class Store:
     order: tuple[str, ...] = ()
     schema: str | StructType | None = None
 
-    @property
+    @cached_property
     def files(self) -> FileSystem:
         return FileSystem(self.spark, self.root)
 
@@ -51,6 +52,7 @@ class Store:
         return f"{self.root}/_state/{name}"
 
     def is_empty(self) -> bool:
+        """Whether nothing has been written yet."""
         return self.files.first_data_file(self.root) is None
 
     def read(self, **partition: str) -> DataFrame:
@@ -68,7 +70,7 @@ class Store:
         named = folders.limit(MAX_NAMED_FOLDERS + 1).collect()
         if len(named) > MAX_NAMED_FOLDERS:
             return self.read().join(folders, list(self.partitions), "left_semi")
-        paths = self.files.existing(map(self._folder_path, named))
+        paths = self.files.existing([self._folder_path(folder) for folder in named])
         schema = self._schema({})
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
