@@ -195,20 +195,21 @@ def test_compaction_of_another_date_changes_nothing(spark, sharded_trades):
 
 
 def test_a_crash_while_replacing_folders_loses_nothing(spark, sharded_trades, monkeypatch):
-    stored, overwrite = TRADES.store(spark, sharded_trades), Store.overwrite
+    stored, replace_folders = TRADES.store(spark, sharded_trades), Store._replace_folders
     rows = values(stored.read(), "ts_event_ms")
 
     def crash_halfway(self, staged):
-        overwrite(self, staged.limit(1))
+        replace_folders(self, staged.limit(1))
         raise OSError("made-up crash")
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
-        patched.setattr(Store, "overwrite", crash_halfway)
+        patched.setattr(Store, "_replace_folders", crash_halfway)
         maintenance.compact(spark, TRADES, sharded_trades)
     assert values(stored.read(), "ts_event_ms") != rows
 
+    TRADES.append(trades(spark, [trade(1)]), sharded_trades)
     maintenance.compact(spark, TRADES, sharded_trades)
-    assert values(stored.read(), "ts_event_ms") == rows
+    assert values(stored.read(), "ts_event_ms") == [1, *rows]
     assert len(data_files(sharded_trades)) == 3
 
 

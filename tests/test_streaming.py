@@ -94,7 +94,7 @@ def test_restarts_and_late_rows_change_nothing(configured, deliveries, inbox, na
     assert_same_rows(result, stated(str(inbox), name))
 
 
-@pytest.mark.parametrize("step", ["overwrite", "rewrite"])
+@pytest.mark.parametrize("step", ["_replace_folders", "rewrite"])
 def test_a_replayed_batch_counts_nothing_twice(configured, inbox, monkeypatch, step):
     def write_then_crash(self, rows, write=getattr(Store, step)):
         write(self, rows)

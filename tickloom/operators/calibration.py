@@ -63,7 +63,10 @@ def ranking_quality(claimed: DataFrame) -> DataFrame:
 
 
 def isotonic_curve(claimed: DataFrame) -> DataFrame:
-    """Per side and distinct ``p``, the non-decreasing frequency that fits the outcomes best."""
+    """Per side and distinct ``p``, the non-decreasing frequency that fits the outcomes best.
+
+    MLlib pools violators within each range of ``p`` and merges only the steps that remain.
+    """
     points = materialize(
         claimed.groupBy("side", "p").agg(
             F.count("*").alias("n_samples"), F.sum("outcome").alias("n_positive")

@@ -15,7 +15,7 @@ RECOMMENDED = {
     # Ticks compress so well that a megabyte is already a fair amount of work for one task.
     "spark.sql.files.openCostInBytes": "512k",
     # A flush is many small files, which cost far more than their bytes; keep all cores writing.
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "2k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     # A study repeats the same few stages; sharing their generated code keeps it compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.codegen.useIdInClassName": "false",

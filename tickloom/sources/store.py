@@ -78,6 +78,7 @@ class Store:
 
     def append(self, rows: DataFrame) -> None:
         """Add files. A new attempt id keeps the leftovers of a killed append out of the commit."""
+        self.recover()
         attempt = random.SystemRandom().randrange(1, 2**31)
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.root)
@@ -87,8 +88,8 @@ class Store:
 
         For rows that are computed from this very store, use `rewrite`.
         """
-        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self.root)
+        self.recover()
+        self._replace_folders(rows)
 
     def rewrite(
         self,
@@ -127,15 +128,18 @@ class Store:
 
     def _publish(self, stage: str) -> None:
         rows = self.spark.read.parquet(f"{stage}/rows")
-        self.overwrite(rows)
+        self._replace_folders(rows)
         if self.files.exists(f"{stage}/emptied"):
             nothing = rows.drop(*self.partitions, FILE_NO).limit(0)
             for folder in self.spark.read.parquet(f"{stage}/emptied").toLocalIterator():
                 nothing.write.mode("overwrite").parquet(self._folder_path(folder))
         self.files.rename(f"{stage}/pending", f"{stage}/published")
 
+    def _replace_folders(self, rows: DataFrame) -> None:
+        writer = self._writer(rows).option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(self.root)
+
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        self._refuse_stream_output()
         if FILE_NO in rows.columns:
             placed = rows.repartition(*self.partitions, FILE_NO).drop(FILE_NO)
         else:
