@@ -36,6 +36,22 @@ def test_from_ticks_to_a_maker_grid_at_other_settings(spark, run, tmp_path, caps
     assert cells == [("AAA", "500ms", "3", "3")] * 27
 
 
+def test_a_live_table_takes_one_file_per_batch(spark, run, tmp_path):
+    # A made-up best-quote message, received twice within one bar.
+    message = '{"b":"99","B":"3","a":"101","A":"1"}'
+    for ms in (10, 20):
+        rows = [(ms, "venue", "aaa", message)]
+        write_file(tmp_path / "feed" / f"{ms}.parquet", rows, schemas.FEED)
+    run("live", "bars", tmp_path / "feed", tmp_path / "bars", "--files-per-batch", "1")
+    assert values(spark.read.parquet(str(tmp_path / "bars")), "n_ticks", "batch_id") == [(2, 1)]
+
+
+def test_a_ready_made_query_is_saved(spark, run, tmp_path):
+    write_file(tmp_path / "trade_ticks.parquet", [trade(1), trade(2)], schemas.TRADE_TICKS)
+    run("query", "features.trade_candles", tmp_path, "--save", tmp_path / "candles")
+    assert values(spark.read.parquet(str(tmp_path / "candles")), "n_trades") == [2]
+
+
 def test_missing_input_ends_with_a_message(run, tmp_path, capsys):
     with pytest.raises(SystemExit) as stopped:
         run("quote-features", tmp_path / "nothing", tmp_path / "out")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import argparse
+import importlib
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tickloom.jobs import evaluation, features, maintenance, models
 from tickloom.jobs.research import run_research
 from tickloom.operators.bars import preview
-from tickloom.operators.feeds import decode_quotes
+from tickloom.operators.feeds import decode_depth, decode_quotes, decode_trades
 from tickloom.operators.normalize import normalize_quotes
 from tickloom.operators.sweeps import Strategy
 from tickloom.session import build_session
@@ -22,6 +23,8 @@ from tickloom.sources.tables import file_stream
 from tickloom.sources.ticks import DEPTH, QUOTES, TRADES
 from tickloom.sources.workspace import materialize
 from tickloom.streaming import ingest, job
+from tickloom.streaming.bars import live_bars, live_book, live_flow
+from tickloom.streaming.signals import live_features
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame | None]
 
@@ -31,6 +34,13 @@ _INGESTORS = {
     "trades": ingest.ingest_trades,
     "depth": ingest.ingest_depth,
 }
+_LIVE_TABLES = {
+    "bars": lambda feed, root: live_bars(normalize_quotes(decode_quotes(feed)), root),
+    "features": lambda feed, root: live_features(normalize_quotes(decode_quotes(feed)), root),
+    "flow": lambda feed, root: live_flow(decode_trades(feed), root),
+    "book": lambda feed, root: live_book(decode_depth(feed), root),
+    "distinct-trades": ingest.distinct_trades,
+}
 _SHOWN_ROWS = 40
 
 
@@ -52,6 +62,12 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run([_INGESTORS[args.kind](feed, args.store)], args.seconds)
 
 
+def _live(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Keep a table current from a raw feed, however late its messages are."""
+    feed = file_stream(spark, args.feed, schemas.FEED, args.files_per_batch)
+    job.run([_LIVE_TABLES[args.table](feed, args.store)], args.seconds)
+
+
 def _quote_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Build labelled top-of-book bars from quote ticks."""
     spec = _spec(args)
@@ -126,6 +142,12 @@ def _compact(spark: SparkSession, args: argparse.Namespace) -> None:
     maintenance.compact(spark, _KINDS[args.kind], args.store, args.into, args.only_date)
 
 
+def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Run a ready-made query on a folder of tables."""
+    result = args.query(spark, args.tables)
+    return result.write.parquet(args.save) if args.save else result
+
+
 def _spec(args: argparse.Namespace) -> BarSpec:
     return BarSpec.parse(args.width, args.horizon)
 
@@ -145,7 +167,17 @@ def _series(text: str) -> Series:
     return exchange, symbol.upper()
 
 
+def _ready_made(text: str) -> Callable[[SparkSession, str], DataFrame]:
+    module, _, name = text.partition(".")
+    try:
+        return getattr(importlib.import_module(f"tickloom.plans.{module}.queries"), name)
+    except (ModuleNotFoundError, AttributeError):
+        raise argparse.ArgumentTypeError(f"there is no query {text!r}") from None
+
+
 _OPTIONS = {
+    "query": {"type": _ready_made, "help": "module and name, such as market.trade_markouts"},
+    "table": {"choices": list(_LIVE_TABLES)},
     "kind": {"choices": list(_KINDS)},
     "model": {"choices": ["baseline", "logistic", "taker", "maker"]},
     "--series": {
@@ -167,6 +199,7 @@ _OPTIONS = {
     "--files-per-batch": {"type": int, "help": "the most input files in one flush"},
     "--preview": {"action": "store_true", "help": "show the store's first bars of each series"},
     "--only-date": {"metavar": "YYYY-MM-DD", "help": "leave all other dates alone"},
+    "--save": {"help": "write the result to this new folder instead of showing it"},
     "--into": {"help": "write a compact copy here instead of changing the store"},
 }
 
@@ -187,6 +220,7 @@ def _parser() -> argparse.ArgumentParser:
     quote = ("--date", "--series", "--preview")
     depth = ("--fallback", "--series", "--width")
     add("ingest", _ingest, "kind", "feed", "store", "--seconds", "--files-per-batch")
+    add("live", _live, "table", "feed", "store", "--seconds", "--files-per-batch")
     add("quote-features", _quote_features, "ticks", "store", *quote, *bars)
     add("depth-features", _depth_features, "levels", "store", *depth, width=DEPTH_BARS.resample)
     add("trade-features", _trade_features, "features", "trades", "store", "--series", *bars)
@@ -196,4 +230,5 @@ def _parser() -> argparse.ArgumentParser:
     add("research", _research, "quotes", "trades", "output", "--seconds", *study)
     add("backfill", _backfill, "feed", "store", "--series")
     add("compact", _compact, "kind", "store", "--into", "--only-date")
+    add("query", _query, "query", "tables", "--save")
     return parser

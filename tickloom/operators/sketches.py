@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.functions import prices
@@ -16,25 +16,46 @@ from tickloom.settings import SERIES
 # Stands for "all" in the key columns of a total.
 EVERY = "*"
 
-# Quantiles are off by at most 1/2000 of a group's rows.
+# With either kind of sketch, a quantile is off by up to about 1/2000 of its group's rows.
 _QUANTILE_ACCURACY = 2000
+_KLL_SIZE = 8192
 
 # With 2**14 registers, distinct counts have a standard error of 0.8%.
 _HLL_BITS = 14
 
 
 def spread_quantiles(quotes: DataFrame) -> DataFrame:
-    """Spread quantiles of the quotes that have prices: per day, per series and per exchange."""
+    """Spread quantiles of the quotes that have prices: per day, per series and per exchange.
+
+    Each tick enters one daily sketch, and the totals are merged from those.
+    """
     bid, ask = F.col("bid"), F.col("ask")
-    spreads = quotes.where((bid > 0) & (ask > 0)).select(
-        *SERIES, day_number("ts").alias("date"), prices.spread_bps(bid, ask).alias("spread")
+    daily = (
+        quotes.where((bid > 0) & (ask > 0))
+        .select(*SERIES, day_number("ts").alias("day"), prices.spread_bps(bid, ask).alias("spread"))
+        .groupBy(*SERIES, "day")
+        .agg(
+            F.count("*").alias("n_ticks"),
+            F.kll_sketch_agg_double("spread", _KLL_SIZE).alias("spreads"),
+        )
     )
-    levels = spreads.groupingSets([[*SERIES, "date"], SERIES, ["exchange"]], *SERIES, "date")
-    summary = levels.agg(
-        F.count("*").alias("n_ticks"),
-        *_quantiles(F.col("spread"), {"p50": 0.5, "p90": 0.9, "p99": 0.99}),
+    symbol, date, every = F.col("symbol"), day_text("day"), F.lit(EVERY)
+    levels = [
+        F.struct(name.alias("symbol"), period.alias("date"))
+        for name, period in ((symbol, date), (symbol, every), (every, every))
+    ]
+    merged = F.kll_merge_agg_double("spreads", _KLL_SIZE)
+    return (
+        daily.select("exchange", F.inline(F.array(*levels)), "n_ticks", "spreads")
+        .groupBy(*SERIES, "date")
+        .agg(
+            F.sum("n_ticks").alias("n_ticks"),
+            *(
+                F.kll_sketch_get_quantile_double(merged, F.lit(percent / 100)).alias(f"p{percent}")
+                for percent in (50, 90, 99)
+            ),
+        )
     )
-    return summary.withColumn("date", day_text("date")).fillna(EVERY, ["symbol", "date"])
 
 
 def feed_latency(feeds: Mapping[str, DataFrame]) -> DataFrame:
@@ -42,11 +63,13 @@ def feed_latency(feeds: Mapping[str, DataFrame]) -> DataFrame:
     latency = F.col("ts_recv_ms") - F.col("ts_event_ms")
     hour = F.timestamp_millis(floor_to(F.col("ts_recv_ms"), HOUR_MS)).alias("hour_start")
     hours = event_times(tagged_union(feeds, "feed")).groupBy("feed", "exchange", hour)
+    percents = (50, 95, 99)
+    estimates = F.percentile_approx(latency, [p / 100 for p in percents], _QUANTILE_ACCURACY)
     return hours.agg(
         F.count("*").alias("n_messages"),
         F.min(latency).alias("min_ms"),
         F.max(latency).alias("max_ms"),
-        *_quantiles(latency, {"p50_ms": 0.5, "p95_ms": 0.95, "p99_ms": 0.99}),
+        *(estimates[index].alias(f"p{percent}_ms") for index, percent in enumerate(percents)),
     )
 
 
@@ -64,8 +87,3 @@ def price_level_counts(levels: DataFrame) -> DataFrame:
         F.sum("n_removals").alias("n_removals"),
         F.hll_sketch_estimate(F.hll_union_agg("prices")).alias("n_levels"),
     )
-
-
-def _quantiles(value: Column, named: Mapping[str, float]) -> list[Column]:
-    estimates = F.percentile_approx(value, list(named.values()), _QUANTILE_ACCURACY)
-    return [estimates[index].alias(name) for index, name in enumerate(named)]
