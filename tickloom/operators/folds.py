@@ -49,7 +49,7 @@ def training_rows(folded: DataFrame) -> DataFrame:
 
 def held_out_rows(folded: DataFrame) -> DataFrame:
     """The samples whose fold has something to train on."""
-    return folded.where(F.col("n_train") > 0)
+    return folded.where(F.col("n_train") > 0).drop("train_folds")
 
 
 def scaling(features: Sequence[str]) -> list[Column]:
