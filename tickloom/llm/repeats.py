@@ -276,10 +276,9 @@ def _without(documents: DataFrame, spans: DataFrame) -> DataFrame:
     def joined(parts: Column) -> Column:
         return F.when(repeats.isNotNull(), F.encode(F.array_join(parts, ""), "ISO-8859-1"))
 
-    return marked.withColumns(
-        {
-            "repeats": F.coalesce(repeats, F.array()),
-            "kept_bytes": F.coalesce(joined(gaps), data),
-            "kept_text": F.coalesce(joined(mended).cast("string"), "text"),
-        }
+    # One step each, because a lambda would see a column that the same step has just replaced.
+    return (
+        marked.withColumn("kept_text", F.coalesce(joined(mended).cast("string"), "text"))
+        .withColumn("kept_bytes", F.coalesce(joined(gaps), data))
+        .withColumn("repeats", F.coalesce(repeats, F.array()))
     )
