@@ -17,6 +17,9 @@ from tickloom.llm.repeats import remove_repeats
 from tickloom.sources.tables import Tables
 from tickloom.sources.workspace import new_folder
 
+# About fifty short words: the length from which a passage doesn't recur by chance.
+MIN_PASSAGE_BYTES = 250
+
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop short, repetitive and depleted documents, null texts too, and strip boilerplate."""
@@ -30,7 +33,7 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut every long passage that occurs twice, and drop the documents that this empties."""
-    cut = remove_repeats(_wrapped(docs))
+    cut = remove_repeats(_wrapped(docs), MIN_PASSAGE_BYTES)
     return _rewritten(cut.where("size(repeats) = 0 OR length(kept_bytes) > 0"))
 
 
