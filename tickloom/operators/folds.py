@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickloom.functions.statistics import part_of, part_start
+from tickloom.functions.statistics import array_sum, part_of, part_start
 from tickloom.operators.frames import broadcast_if_small, with_columns_once
 from tickloom.operators.ordered import Ordered
 from tickloom.settings import SERIES, Folds
@@ -21,6 +21,7 @@ def assign_folds(samples: DataFrame, folds: Folds = Folds()) -> DataFrame:
 
     Adds ``row_no``, the series' ``n_samples``, the row's own ``fold``, that fold's number of
     training rows ``n_train``, and ``train_folds``, the folds for which the row is a training row.
+    The samples are computed once, here, however often the result is used.
     """
     row_no, n_samples = F.col("row_no"), F.col("n_samples")
 
@@ -37,13 +38,18 @@ def assign_folds(samples: DataFrame, folds: Folds = Folds()) -> DataFrame:
     start, stop = purged_range(F.col("fold"))
     n_train = F.greatest(start, F.lit(0)) + F.greatest(n_samples - stop, F.lit(0))
     train_folds = F.array_remove(F.array(*map(if_trains, range(1, folds.count + 1))), 0)
-    numbered = Ordered.by_time(materialize(samples)).numbered("row_no", count="n_samples").rows()
+    numbered = Ordered.by_time(samples).numbered_once("row_no", count="n_samples")
     folded = with_columns_once(numbered, {"fold": part_of(row_no, n_samples, folds.count)})
     return folded.withColumns({"n_train": n_train, "train_folds": train_folds})
 
 
 def training_rows(folded: DataFrame) -> DataFrame:
-    """Each sample once for every fold that it trains, with that fold in ``fold``."""
+    """Each sample once for every fold that it trains, with that fold in ``fold``.
+
+    Samples that were never cut into folds all train, as they are.
+    """
+    if "train_folds" not in folded.columns:
+        return folded
     return folded.withColumn("fold", F.explode("train_folds")).drop("train_folds", "n_train")
 
 
@@ -52,21 +58,61 @@ def held_out_rows(folded: DataFrame) -> DataFrame:
     return folded.where(F.col("n_train") > 0).drop("train_folds")
 
 
-def scaling(features: Sequence[str]) -> list[Column]:
-    """Aggregates ``mean`` and ``scale``, one entry per feature; a constant feature has scale 1."""
-    means = ", ".join(f"if(min({x}) < max({x}), avg({x}), min({x}))" for x in features)
-    scales = ", ".join(f"if(min({x}) < max({x}), stddev_pop({x}), 1)" for x in features)
-    return [F.expr(f"array({means}) AS mean"), F.expr(f"array({scales}) AS scale")]
+def training_summary(
+    rows: DataFrame,
+    keys: Sequence[str],
+    features: Sequence[str] = (),
+    classes: Sequence[Column] = (),
+) -> DataFrame:
+    """Per ``keys`` of the `training_rows`: ``n_rows``, and lists by feature and by class.
+
+    ``mean`` and ``scale`` are each feature's mean and deviation, with scale 1 for a constant one,
+    and ``class_rows`` counts the rows that meet each of ``classes``. Rows that train the same folds
+    are summarized once, and only these few parts are spread over the folds and merged.
+    """
+    moments = [
+        f"named_struct('mean', avg({x}), 'var', var_pop({x}), 'low', min({x}), 'high', max({x}))"
+        for x in features
+    ]
+    counts = F.array(*map(F.count_if, classes)).alias("classes")
+    part = F.struct(F.count("*").alias("n"), F.array(*map(F.expr, moments)).alias("x"))
+    folded = "train_folds" in rows.columns
+    alike = ["train_folds" if folded and key == "fold" else key for key in keys]
+    parts = training_rows(rows.groupBy(*alike).agg(part.alias("part"), counts))
+    merged = parts.groupBy(*keys).agg(
+        F.sum("part.n").alias("n_rows"),
+        F.array(*(F.sum(F.col("classes")[i]) for i in range(len(classes)))).alias("class_rows"),
+        F.sort_array(F.collect_list("part")).alias("parts"),
+    )
+    if features:
+        scaling = F.transform(F.lit(list(range(len(features)))), _merged_scaling)
+        merged = merged.withColumn("parts", scaling).select("*", "parts.mean", "parts.scale")
+    return merged.drop("parts")
+
+
+def _merged_scaling(index: Column) -> Column:
+    def weighted(value: Callable[[Column], Column]) -> Column:
+        terms = F.transform("parts", lambda part: part["n"] * value(part["x"][index]))
+        return array_sum(terms) / F.col("n_rows")
+
+    low = F.array_min(F.transform("parts", lambda part: part["x"][index]["low"]))
+    varies = F.exists("parts", lambda part: part["x"][index]["high"] > low)
+    mean = weighted(lambda x: x["mean"])
+    scale = F.sqrt(weighted(lambda x: x["var"] + (x["mean"] - mean) ** 2))
+    return F.struct(
+        F.when(varies, mean).otherwise(low).alias("mean"),
+        F.when(varies, scale).otherwise(1.0).alias("scale"),
+    )
 
 
 def standardized(features: Sequence[str]) -> list[Column]:
-    """The features as ``z_`` scores, for rows that are joined with their `scaling`."""
+    """The features as ``z_`` scores, for rows that are joined with their `training_summary`."""
     return [F.expr(f"({x} - mean[{i}]) / scale[{i}] AS z_{x}") for i, x in enumerate(features)]
 
 
 def standardize_folds(folded: DataFrame, features: Sequence[str]) -> DataFrame:
     """Every fold's own rows, scaled by the statistics of its training rows."""
-    statistics = materialize(training_rows(folded).groupBy(*SERIES_FOLD).agg(*scaling(features)))
+    statistics = materialize(training_summary(folded, SERIES_FOLD, features))
     joined = folded.join(broadcast_if_small(statistics), list(SERIES_FOLD))
     return joined.select(*SERIES, "ts", "fold", "n_train", *standardized(features))
 

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR_MS, MINUTE_MS, floor_div
+from tickloom.operators.frames import broadcast_if_small, lookup
 from tickloom.settings import SERIES
 from tickloom.sources.workspace import materialize
 
@@ -195,6 +196,18 @@ class Ordered:
         counted = self.running({name: running_sum(F.lit(1), overall=count)})
         return counted.transform(lambda frame: frame.withColumn(name, F.col(name) + (first - 1)))
 
+    def numbered_once(self, name: str, count: str) -> DataFrame:
+        """The rows of `numbered`, stored so that a use costs only a join with a row per block."""
+        block, size = [*self.keys, _BLOCK], F.col("count")
+        place = F.row_number().over(self._within_block()) - 1
+        placed = materialize(self.frame.withColumn(name, place).drop(AT_MS))
+        series = Window.partitionBy(*self.keys)
+        earlier = (F.sum(size).over(series.orderBy(_BLOCK)) - size).alias("_earlier")
+        sizes = placed.groupBy(*block).count()
+        offsets = materialize(sizes.select(*block, earlier, F.sum(size).over(series).alias(count)))
+        joined = lookup(placed, broadcast_if_small(offsets), block)
+        return joined.withColumn(name, F.col(name) + F.col("_earlier")).drop(_BLOCK, "_earlier")
+
     def _within_block(self) -> WindowSpec:
         return Window.partitionBy(*self.keys, _BLOCK).orderBy(*self.order)
 

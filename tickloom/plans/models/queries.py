@@ -18,7 +18,7 @@ from tickloom.operators.sweeps import Strategy
 from tickloom.plans import inputs
 from tickloom.settings import DEPTH_BARS, LOGISTIC_FOLDS, SERIES, Folds
 from tickloom.sources.tables import Tables
-from tickloom.sources.workspace import materialize, new_folder
+from tickloom.sources.workspace import new_folder
 
 HOLDOUT_START = dt.datetime(2025, 3, 20, tzinfo=dt.UTC)
 
@@ -97,5 +97,5 @@ def boosted_feature_importance(spark: SparkSession, folder: str) -> DataFrame:
 
     Trade flow only gates the maker's decisions and is no feature, so trades are not read.
     """
-    folded = materialize(assign_folds(samples.maker_samples(inputs.bars(spark, folder))))
+    folded = assign_folds(samples.maker_samples(inputs.bars(spark, folder)))
     return permutation_importance(folded, BoostedLearner(), ORDER_FLOW_FEATURES, "dir_2s")
