@@ -32,6 +32,10 @@ TICKER_VERDICTS = {
         f"{{{QUOTE}}}{{{QUOTE}}}",
         f"{{{QUOTE}}},{{{QUOTE}}}",
         f"{{{QUOTE}}}]}}",
+        f'{{{QUOTE}}}],"x":[1',
+        f'{{{QUOTE}}}],"closed":true}}junk',
+        f'{{{QUOTE}}}],"items":[{{}},{{{QUOTE}}}',
+        f'{{}}],"items":[{{"seal":"a"}},{{{QUOTE}}},{{"seal":"a"}}],"x":[1',
         f'{{{QUOTE},"x":NaN}}',
         f'{{{QUOTE},"x":01}}',
         "{" + QUOTE.replace('"', "'") + "}",
@@ -104,13 +108,20 @@ def test_bad_levels_are_skipped_singly(spark):
         '{"e":"depthUpdate","E":"soon","b":[["94","1"]]}',
         '{"e":"depthupdate","E":1000,"b":[["93","1"]]}',
         '{"e":"depthUpdate","E":1000}',
+        '{"e":"depthUpdate","E":5,"b":[["1","2"],{"x":1,"x":2}],"a":[["3","4"]]}',
+        r'{"e":"depthUpdate","E":6,"b":["[1,2]"," \u005B1,2]",[5,6]],"a":"\n[[1,2]]"}',
     ]
     decoded = feeds.decode_depth(feed(spark, messages))
     assert values(decoded, "ts_event_ms", "side", "price", "size", "u", "pu") == [
         (1, "bid", 95.0, 1.0, None, None),
+        (5, "ask", 3.0, 4.0, None, None),
+        (5, "bid", 1.0, 2.0, None, None),
+        (6, "bid", 5.0, 6.0, None, None),
         (1000, "ask", 101.0, 2.0, 7, 5),
         (1000, "bid", 99.0, 0.0, 7, 5),
     ]
+    screened = feeds.verdicts({"depth": feed(spark, messages[-2:])})
+    assert values(screened, "verdict") == ["accepted"] * 2
 
 
 def test_a_message_is_parsed_once(spark, small_tables):

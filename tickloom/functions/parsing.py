@@ -12,6 +12,7 @@ _DECIMAL = r"\A[+-]?(?:\d+(?:\.\d*)?|\.\d+)(?:[eE][+-]?\d+)?\z"
 _INTEGER = r"\A[+-]?\d+\z"
 _EPOCH_MS = r"\A\d{1,13}\z"
 _TIME = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
+_QUOTE_BEFORE_BRACKET = r'(?i)"(?=(?: |\\[tnr]|\\u00(?:20|0[9ad]))*+(?:\[|\\u005b))'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -55,20 +56,42 @@ def utc_time(text: Column) -> Column:
 def json_candidates(text: Column, fields: Sequence[JsonField]) -> Column:
     """Parse ``text`` for `sole_object`.
 
-    Spark stops reading after a first object, so ``{...}junk`` would pass. Wrapping the text in a
-    list inside another object makes the parser read all of it. The closing cast renames fields by
-    position, which keeps keys apart that differ only by case.
+    Spark stops reading after a first object, so ``{...}junk`` would pass. The text is therefore put
+    into a list between two seals, which makes the parser read all of it. A seal is the text's hash,
+    so no text can close the list early and bring seals of its own. The closing cast renames fields
+    by position, which keeps keys apart that differ only by case.
     """
 
     def wrapper(members: list[str]) -> str:
-        return f"struct<items:array<struct<{','.join(members)}>>,closed:boolean,damage:string>"
+        return f"struct<items:array<struct<{','.join(members)},seal:string>>,damage:string>"
 
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"closed":true}'))
+    seal = F.concat(F.lit('{"seal":"'), _seal(text), F.lit('"}'))
+    wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
     parsed = F.from_json(wrapped, wrapper([f"`{f.key}`:{f.type}" for f in fields]), _STRICT_JSON)
     return parsed.cast(wrapper([f"{f.name}:{f.type}" for f in fields]))
 
 
-def sole_object(candidates: Column) -> Column:
+def sole_object(candidates: Column, text: Column) -> Column:
     """The fields found by `json_candidates`, or null unless the text was one valid object."""
-    intact = candidates["closed"] & candidates["damage"].isNull()
-    return F.when(intact & (F.size(candidates["items"]) == 1), F.get(candidates["items"], 0))
+    first, found, last = (F.get(candidates["items"], index) for index in range(3))
+    sealed = (first["seal"] == _seal(text)) & (last["seal"] == first["seal"])
+    return F.when(sealed & candidates["damage"].isNull(), found)
+
+
+def mark_quoted_lists(text: Column) -> Column:
+    """Put a tilde before the content of JSON strings that start like a list; validity is unchanged.
+
+    A ``string`` field loses its quotes, after which ``"[1]"`` would pass for the list ``[1]``.
+    """
+    return F.regexp_replace(text, _QUOTE_BEFORE_BRACKET, '"~')
+
+
+def json_rows(text: Column) -> Column:
+    """A JSON list of lists, as text values. An entry that is no list is null by itself."""
+    entries = F.from_json(text, "array<string>")
+    singly = F.transform(entries, lambda entry: F.from_json(entry, "array<string>"))
+    return F.coalesce(F.from_json(text, "array<array<string>>"), singly)
+
+
+def _seal(text: Column) -> Column:
+    return F.md5(text)

@@ -41,8 +41,8 @@ _DEPTH_KEYS = (
     JsonField("E", "ts_event_ms"),
     JsonField("U", "pu"),
     JsonField("u", "u"),
-    JsonField("b", "bid", "variant"),
-    JsonField("a", "ask", "variant"),
+    JsonField("b", "bid"),
+    JsonField("a", "ask"),
 )
 _DEPTH_EVENT = "depthUpdate"
 
@@ -64,15 +64,16 @@ def decode_depth(feed: DataFrame) -> DataFrame:
     """One row per changed level. A malformed level is skipped alone, not with its message."""
 
     def changes(side: str) -> Column:
-        levels = F.col("message")[side].try_cast("array<array<string>>")
+        levels = parsing.json_rows(F.col("message")[side])
         return F.struct(F.lit(side).alias("side"), levels.alias("levels"))
 
     amounts = {
         name: parsing.finite_number(F.get("level", index))
         for index, name in enumerate(("price", "size"))
     }
+    marked = with_columns_once(feed, {"value": parsing.mark_quoted_lists(F.col("value"))})
     return (
-        _accepted(_screen_depth(feed))
+        _accepted(_screen_depth(marked))
         .select("*", F.inline(F.array(changes("bid"), changes("ask"))))
         .withColumn("level", F.explode("levels"))
         .withColumns(amounts)
@@ -137,7 +138,7 @@ def _screen(
 
 def _parse(feed: DataFrame, keys: Sequence[JsonField]) -> DataFrame:
     candidates = with_columns_once(feed, {"message": parsing.json_candidates(F.col("value"), keys)})
-    return candidates.withColumn("message", parsing.sole_object(F.col("message")))
+    return candidates.withColumn("message", parsing.sole_object(F.col("message"), F.col("value")))
 
 
 def _read(reader: Callable[[Column], Column], *names: str) -> dict[str, Column]:
