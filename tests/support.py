@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+import tomllib
+from collections.abc import Callable
 from pathlib import Path
 
 import duckdb
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.plans.sql import statement
 
@@ -17,8 +19,20 @@ MIDNIGHT = 1_741_046_400_000
 HOUR = 3_600_000
 DAY = 24 * HOUR
 
+RESULT_COLUMNS = tomllib.loads(Path(__file__).with_name("result_columns.toml").read_text())
+
 # Sums that cancel, and values divided by small deviations, agree less closely than the rest.
-_ABSOLUTE_TOLERANCE = {"ofi_s": 1e-6, "z_": 1e-6, "cum_": 1e-6, "peak_": 1e-6, "drawdown_": 1e-6}
+_ABSOLUTE_TOLERANCE = dict.fromkeys(
+    ["ofi_s", "z_", "cum_", "peak_", "drawdown_", "cash_", "equity_"], 1e-6
+)
+
+
+def run_query(query: Callable, spark: SparkSession, folder: str) -> DataFrame:
+    """Run a ready-made query, and check that it returns its listed columns and types."""
+    result = query(spark, folder)
+    listed = RESULT_COLUMNS[query.__name__].split(",")
+    assert result.dtypes == [tuple(column.split()) for column in listed]
+    return result
 
 
 def run_sql(folder: str, sql: str) -> pa.Table:

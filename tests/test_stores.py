@@ -9,13 +9,24 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.builders import level, odd_ticks, quotes, tick, ticks, trade, trades, write_file
-from tests.support import DAY, HOUR, MIDNIGHT, assert_same_rows, data_files, run_sql, values
+from tests.support import (
+    DAY,
+    HOUR,
+    MIDNIGHT,
+    assert_same_rows,
+    data_files,
+    run_query,
+    run_sql,
+    values,
+)
 from tickloom.jobs import features, maintenance
-from tickloom.operators import bars
+from tickloom.jobs.repair import repair_labels
+from tickloom.operators import bars, samples
 from tickloom.plans.storage.queries import tick_shard_compaction
 from tickloom.settings import DEPTH_BARS, BarSpec
 from tickloom.sources import schemas, store
-from tickloom.sources.features import FeatureStore
+from tickloom.sources.features import FeatureStore, at_width
+from tickloom.sources.files import FileSystem
 from tickloom.sources.quotes import ALL_DATES, LATEST_DATE, scan_quotes
 from tickloom.sources.store import Store
 from tickloom.sources.ticks import QUOTES, TRADES
@@ -64,6 +75,77 @@ def test_a_chosen_date_opens_only_its_own_files(spark, mixed_store):
     ]
 
 
+def shard(root: Path, name: str, row: tuple, schema: str, symbol: str = "AAA") -> str:
+    folder = f"exchange=venue/symbol={symbol}/date=1970-01-01/hour=00"
+    return write_file(root / folder / f"{name}.parquet", [row], schema)
+
+
+def test_each_file_is_read_by_its_own_names_and_types(spark, tmp_path):
+    usual = "ts_recv_ms bigint, bid_px double, ask_px double, bid_sz double"
+    shard(tmp_path, "a", (99, 1.0, 2.0, 5.0, 1), f"{usual}, ts_ms bigint")
+    shard(tmp_path, "b", (2, 1.0, 2.0, None), usual)
+    shard(tmp_path, "c", (3, "1.5", 2), "ts bigint, bid_px string, ask_px int")
+    text_time = ("1970-01-01 00:00:00.004", 3.0, 4.0)
+    shard(tmp_path, "d", text_time, "ts string, Best_Bid double, a double", symbol="B+%2FB")
+    assert values(scan_quotes(spark, str(tmp_path)), "ts", "symbol", "bid", "ask", "bid_qty") == [
+        (1, "AAA", 1.0, 2.0, 5.0),
+        (2, "AAA", 1.0, 2.0, None),
+        (3, "AAA", 1.5, 2.0, 0.0),
+        (4, "B+/B", 3.0, 4.0, 0.0),
+    ]
+    shard(tmp_path, "timeless", (1.0, 2.0), "bid double, ask double")
+    with pytest.raises(ValueError, match=r"timeless.parquet has no ts column.*'bid', 'ask'"):
+        scan_quotes(spark, str(tmp_path))
+
+
+def test_a_uniform_store_is_one_native_scan_that_spark_lists(spark, tmp_path, monkeypatch):
+    QUOTES.append(ticks(spark, [tick(hour * HOUR) for hour in range(30)]), str(tmp_path))
+    listed, glob = [], FileSystem.glob
+
+    def recording(files: FileSystem, pattern: str) -> list[str]:
+        listed.extend(found := glob(files, pattern))
+        return found
+
+    monkeypatch.setattr(FileSystem, "glob", recording)
+    scanned = scan_quotes(spark, str(tmp_path))
+    plan = scanned._jdf.queryExecution().executedPlan().toString()
+    assert scanned.count() == 30 and plan.count("FileScan") == 1 and "Arrow" not in plan
+    assert not any("hour=" in path for path in listed)
+
+
+@pytest.fixture
+def rising_ticks(tmp_path) -> tuple[list[tuple], str]:
+    rows = [tick(MIDNIGHT + i // 30 * DAY + 200 * i, 99.0 + i, 101.0 + i) for i in range(60)]
+    return rows, write_file(tmp_path / "ticks.parquet", rows, schemas.QUOTE_TICKS)
+
+
+def test_another_horizon_must_replace_every_date(spark, tmp_path, rising_ticks):
+    source, root, longer = rising_ticks[1], str(tmp_path / "features"), BarSpec(horizon_s=5)
+    features.build_quote_features(spark, source, root, date=ALL_DATES)
+    before = data_files(root)
+    with pytest.raises(ValueError, match=r"\[1, 2\] s ahead, not \[1, 5\] s"):
+        features.build_quote_features(spark, source, root, longer, LATEST_DATE)
+    assert data_files(root) == before
+    features.build_quote_features(spark, source, root, longer, ALL_DATES)
+    assert values(FeatureStore(spark, root).bars(longer), "dir_5s") == [0] * 25 + [1] * 35
+
+
+def test_mixed_horizons_fail_until_they_are_repaired(spark, tmp_path, rising_ticks):
+    (rows, source), root = rising_ticks, str(tmp_path / "features")
+    features.build_quote_features(spark, source, root, date="2025-03-04")
+    stored, longer = FeatureStore(spark, root), BarSpec(horizon_s=5)
+    stored.overwrite(at_width(bars.quote_features(quotes(spark, rows[30:]), longer), longer))
+    for prepare in (samples.taker_samples, samples.maker_samples):
+        with pytest.raises(Exception, match="AAA 2025-03-05 has no dir_2s"):
+            prepare(stored.bars()).collect()
+
+    assert values(repair_labels(stored), "found_fwd_secs", "n_repaired") == [(2, 10), (5, 30)]
+    assert_same_rows(stored.bars(), bars.quote_features(quotes(spark, rows)))
+    repaired = data_files(root)
+    assert values(repair_labels(stored), "n_repaired") == [0, 0]
+    assert data_files(root) == repaired
+
+
 def test_missing_input_fails_clearly(spark, mixed_store, tmp_path):
     nowhere = str(tmp_path / "nowhere")
     with pytest.raises(FileNotFoundError, match="no quote files"):
@@ -246,7 +328,7 @@ def test_folders_are_read_by_name_or_by_join(spark, tmp_path, monkeypatch, limit
 
 
 def test_compaction_report(spark, small_tables):
-    report = tick_shard_compaction(spark, small_tables).toPandas()
+    report = run_query(tick_shard_compaction, spark, small_tables).toPandas()
     expected = """
         SELECT exchange, symbol, strftime(epoch_ms(ts_event_ms), '%Y-%m-%d') AS date,
                strftime(epoch_ms(ts_event_ms), '%H') AS hour, count(*) AS n_rows,

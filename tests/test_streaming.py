@@ -10,18 +10,20 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tests.builders import odd_ticks, quotes, tick, write_file
+from tests.builders import odd_ticks, quotes, tick, ticks, write_file
 from tests.support import DAY, HOUR, MIDNIGHT, assert_same_rows, data_files, run_sql, stated, values
-from tickloom.jobs.maintenance import compact
+from tickloom.jobs.backlog import catch_up
+from tickloom.jobs.maintenance import compact, merge_quote_ticks
 from tickloom.jobs.models import fit_direction_models, load_direction_models
 from tickloom.operators.bars import quote_bars
 from tickloom.operators.feeds import decode_depth, decode_trades
 from tickloom.plans.inputs import feed_quotes
 from tickloom.sources import schemas
+from tickloom.sources.files import FileSystem
 from tickloom.sources.quotes import LATEST_DATE, scan_quotes
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Tables
-from tickloom.sources.ticks import QUOTES
+from tickloom.sources.ticks import QUOTES, append_flat_quotes
 from tickloom.streaming import bars, ingest, job, outages, signals
 
 STREAMED = ("ticker_feed", "trade_feed", "depth_feed", "tob_ticks", "signal_scores")
@@ -168,7 +170,68 @@ def test_a_live_run_can_be_scanned_and_compacted(spark, configured, inbox, root,
     assert not spark.streams.active
 
     assert values(scan_quotes(spark, root, date=LATEST_DATE, lead_in_ms=200), "ts") == received[1:]
-    with pytest.raises(ValueError, match="written by a stream"):
-        compact(spark, QUOTES, root)
     compact(spark, QUOTES, root, str(tmp_path / "compact"))
     assert values(QUOTES.read(spark, str(tmp_path / "compact")), "ts_recv_ms") == received
+
+
+def crashing_after(step):
+    def crash(*arguments):
+        step(*arguments)
+        raise OSError("made-up crash")
+
+    return crash
+
+
+def test_ingest_backfill_and_compaction_share_a_store(spark, configured, inbox, root, monkeypatch):
+    def stored() -> list[int]:
+        return [ms - MIDNIGHT for ms in values(scan_quotes(spark, root), "ts")]
+
+    append_flat_quotes(quotes(spark, [tick(MIDNIGHT - DAY)]), root)
+    QUOTES.append(ticks(spark, [tick(MIDNIGHT + 1)]), root)
+    [flat_file] = [file for file in data_files(root) if "hour=" not in file]
+
+    # One batch stops after its first file has moved in, the next before Spark notes it as done.
+    for owner, step, ms in ((FileSystem, "rename", 2), (Store, "append_once", 3)):
+        deliver_messages(inbox, [MIDNIGHT + ms, MIDNIGHT + HOUR + ms])
+        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+            patched.setattr(owner, step, crashing_after(getattr(owner, step)))
+            configured("ingest_book_ticker").drain()
+        configured("ingest_book_ticker").drain()
+    assert stored() == [-DAY, 1, 2, 3, HOUR + 2, HOUR + 3]
+
+    merge_quote_ticks(ticks(spark, [tick(MIDNIGHT + 1), tick(MIDNIGHT + 4)]), root)
+    compact(spark, QUOTES, root)
+    assert len(data_files(root)) == 3 and flat_file in data_files(root)
+    deliver_messages(inbox, [MIDNIGHT + 5])
+    configured("ingest_book_ticker").drain()
+    assert stored() == [-DAY, 1, 2, 3, 4, 5, HOUR + 2, HOUR + 3]
+
+
+def test_a_store_with_a_sink_log_is_not_changed(spark, root):
+    Path(root, "_spark_metadata").mkdir(parents=True)
+    with pytest.raises(ValueError, match="file sink"):
+        QUOTES.append(ticks(spark, [tick(1)]), root)
+
+
+def test_limits_defer_rows_across_a_stop(spark, inbox, root, monkeypatch):
+    for first in range(0, 15, 3):
+        deliver_messages(inbox, [first, first + 1, first + 2])
+    backlog = {"ticker": str(inbox / "ticker_feed.parquet")}
+    with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
+        patched.setattr(Store, "append_once", crashing_after(Store.append_once))
+        catch_up(spark, backlog, root, 2, {"ticker": 4})
+    report = catch_up(spark, backlog, root, 2, {"ticker": 4})
+    assert values(report, *report.columns[5:]) == [(15, 0, 14, 5, 4, 3)]
+
+
+def test_a_changed_level_rewrites_one_band_only(configured, inbox, root):
+    def book(event_ms: int, bids: str):
+        # A made-up depth message.
+        message = f'{{"e":"depthUpdate","E":{event_ms},{bids}}}'
+        deliver(inbox, "depth_feed", [(event_ms, "venue", "aaa", message)], schemas.FEED)
+        return values(configured("stream_order_book").drain(), "price", "size", "level")
+
+    book(1, '"b":[[100,1],[90,1],[0,1]],"a":[[100.1,1]]')
+    before = data_files(root)
+    assert book(2, '"b":[[90,7]]') == [(0, 1, 3), (90, 7, 2), (100, 1, 1), (100.1, 1, 1)]
+    assert (len(before), len(before - data_files(root))) == (4, 1)

@@ -40,7 +40,16 @@ def build_quote_features(
         chosen = quotes.withColumnRenamed("date", "chosen")
         features = bars.quote_features(chosen, spec, keys=(*SERIES, "chosen"))
         features = features.where(F.col("date") == F.col("chosen")).drop("chosen")
-    return FeatureStore(spark, target).replace_dates(at_width(features, spec))
+    return FeatureStore(spark, target).replace_dates(at_width(features, spec), spec)
+
+
+def build_counted_features(
+    spark: SparkSession, source: str, target: str, spec: BarSpec = BarSpec()
+) -> FeatureStore:
+    """Store all dates with ``n_ticks``, which shows where recorders overlap or thin out."""
+    buckets = bars.last_ticks(scan_quotes(spark, source), spec.width_ms)
+    features = bars.label_bars(bars.with_measures(buckets).drop("tick"), spec)
+    return FeatureStore(spark, target).replace_dates(at_width(features, spec), spec)
 
 
 def build_quote_feature_widths(
@@ -53,7 +62,7 @@ def build_quote_feature_widths(
     finest = math.gcd(*(spec.width_ms for spec in specs))
     thinned = bars.shown_ticks(bars.quote_bars(scan_quotes(spark, source), finest))
     tables = [at_width(bars.quote_features(thinned, spec), spec) for spec in dict.fromkeys(specs)]
-    return FeatureStore(spark, target).replace_dates(reduce(DataFrame.unionByName, tables))
+    return FeatureStore(spark, target).replace_dates(reduce(DataFrame.unionByName, tables), *specs)
 
 
 def build_depth_features(
@@ -65,7 +74,7 @@ def build_depth_features(
 ) -> FeatureStore:
     """Store best-quote bars from the depth changes of the first of ``sources`` that has files."""
     features = depth.depth_features(only_series(DEPTH.read(spark, *sources), series), spec.width_ms)
-    return FeatureStore(spark, target).replace_dates(at_width(features, spec))
+    return FeatureStore(spark, target).replace_dates(at_width(features, spec), spec)
 
 
 def build_trade_features(
@@ -79,7 +88,7 @@ def build_trade_features(
     quoted = quote_store.bars(spec, series).drop(*bars.PROVENANCE)
     ticks = only_series(TRADES.store(quote_store.spark, trades).read(), series)
     features = flow.trade_features(quoted, ticks, spec)
-    return FeatureStore(quote_store.spark, target).replace_dates(at_width(features, spec))
+    return FeatureStore(quote_store.spark, target).replace_dates(at_width(features, spec), spec)
 
 
 def refresh_quote_features(
@@ -100,8 +109,9 @@ def refresh_quote_features(
     ticks = bars.shown_ticks(stored).union(bars.shown_ticks(arrived))
     rebuilt = at_width(bars.quote_features(ticks, spec), spec)
     # Folders after a change only lend their mids to earlier labels.
-    compared = materialize(_compare(_within(rebuilt, folders.where("changed OR before")), stored))
-    store.rewrite(_within(compared, compared.where("differs")).drop("change", "differs"))
+    affected = within_folders(rebuilt, folders.where("changed OR before"))
+    compared = materialize(_compare(affected, stored))
+    store.rewrite(within_folders(compared, compared.where("differs")).drop("change", "differs"))
     return compared.where(F.col("change").isNotNull()).select(*SERIES, "ts", "change")
 
 
@@ -114,7 +124,8 @@ def _folders_to_read(store: FeatureStore, arrived: DataFrame, spec: BarSpec) ->
     return folders_in_reach(sizes, arrived, [*SERIES, "resample"], ["date"], spec.horizon_rows)
 
 
-def _within(features: DataFrame, folders: DataFrame) -> DataFrame:
+def within_folders(features: DataFrame, folders: DataFrame) -> DataFrame:
+    """The features that lie in one of the store folders that ``folders`` names."""
     names = list(BY_WIDTH_AND_DATE)
     return features.join(folders.select(*names).distinct(), names, "left_semi")
 

@@ -12,13 +12,11 @@ from tickloom.operators import feeds
 from tickloom.operators.frames import broadcast_if_small
 from tickloom.settings import SERIES
 from tickloom.sources import schemas
-from tickloom.sources.quotes import Series, only_series
-from tickloom.sources.store import FILE_NO, HOURLY, Store
+from tickloom.sources.quotes import Series, only_series, scan_store
+from tickloom.sources.store import DAILY, FILE_NO, HOURLY, ROWS_PER_FILE, Store
 from tickloom.sources.ticks import QUOTES, TickKind
 from tickloom.sources.workspace import materialize
 
-ROWS_PER_FILE = 1_000_000
-
 
 def audit_feeds(named_feeds: Mapping[str, DataFrame], quarantine: str) -> DataFrame:
     """Count messages by feed, series and verdict, and write the rejected ones to ``quarantine``.
@@ -94,6 +92,22 @@ def folder_sizes(store: Store, **measures: Column) -> DataFrame:
     return rows.groupBy(*store.partitions).agg(*(m.alias(name) for name, m in measures.items()))
 
 
+def stored_quote_days(spark: SparkSession, root: str) -> DataFrame:
+    """What a scan of a quote store finds right now, per series and date, and in how many files."""
+    days = scan_store(spark, root).groupBy(*DAILY, "layout")
+    return materialize(
+        days.agg(
+            F.count("*").alias("n_rows"),
+            F.count_distinct("u").alias("n_ids"),
+            F.min("ts").alias("first_ts"),
+            F.max("ts").alias("last_ts"),
+            F.sum("bid").alias("bid_sum"),
+            F.sum("ask").alias("ask_sum"),
+            F.count_distinct("file").alias("n_files"),
+        )
+    )
+
+
 def compact(
     spark: SparkSession,
     kind: TickKind,
@@ -104,9 +118,8 @@ def compact(
 ) -> DataFrame:
     """Rewrite the folders, of one ``date`` or all, that have more files than they need.
 
-    Each new file is in time order, and row counts are compared before any shard is replaced. A
-    store that a stream writes can't be changed in place; name a ``target`` to get a compact copy.
-    Returns the earlier `folder_sizes`.
+    Each new file is in time order, and row counts are compared before any shard is replaced. With
+    a ``target``, a compact copy is written there instead. Returns the earlier `folder_sizes`.
     """
     source, destination = kind.store(spark, root), kind.store(spark, target or root)
     destination.recover()

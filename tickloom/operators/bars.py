@@ -92,9 +92,13 @@ def quote_features(
     return label_bars(quote_bars(quotes, spec.width_ms, keys), spec, keys)
 
 
-def preview(bars: DataFrame, spec: BarSpec = BarSpec(), n_rows: int = 10) -> DataFrame:
+def preview(
+    bars: DataFrame, spec: BarSpec = BarSpec(), n_rows: int = 10, columns: Sequence[str] = ()
+) -> DataFrame:
     """The first ``n_rows`` labelled bars of every series, numbered by ``row_no``.
 
+    Unless ``columns`` are named, a quote bar's measures and return are shown.
+
     Each task passes on only its earliest bars per series, so the window sees few rows.
     """
     series = Window.partitionBy(*SERIES).orderBy("ts")
@@ -103,7 +107,7 @@ def preview(bars: DataFrame, spec: BarSpec = BarSpec(), n_rows: int = 10) -> Dat
     )
     shown = with_label(earliest, series, spec).withColumn("row_no", F.col("rank").cast("long") - 1)
     return shown.where(F.col("row_no") < n_rows).select(
-        *SERIES, "row_no", "ts", *MEASURES, spec.return_column
+        *SERIES, "row_no", "ts", *(columns or (*MEASURES, spec.return_column))
     )
 
 

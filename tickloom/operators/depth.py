@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tickloom.functions import prices
 from tickloom.functions.clock import bucket_start, date_and_hour
+from tickloom.operators.bars import preview
 from tickloom.operators.ordered import TICK_BLOCK_MS, Ordered, last_known
 from tickloom.settings import DEPTH_BARS, SERIES
 
@@ -58,6 +59,12 @@ def depth_features(
     )
 
 
+def preview_markouts(features: DataFrame, n_rows: int = 8) -> DataFrame:
+    """The first rows of every series of `depth_features`: mid, spread and the returns."""
+    returns = [f"ret_{rows}s" for rows in MARKOUT_ROWS]
+    return preview(features, DEPTH_BARS, n_rows, ["mid", "spread_bps", *returns])
+
+
 def sequenced_messages(levels: DataFrame) -> DataFrame:
     """The depth messages that have update ids, each with ``prev_u`` and ``prev_event_ms``."""
     order = ("ts_event_ms", "u", "pu")

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tickloom.functions.clock import MINUTE_MS, bucket_start
 from tickloom.functions.statistics import sum_if
 from tickloom.functions.trading import forward_notional_column
+from tickloom.operators.bars import preview
 from tickloom.operators.frames import BAR_KEY, lookup
 from tickloom.operators.ordered import AT_MS, TICK_BLOCK_MS, Ordered
 from tickloom.settings import MAKER_GATES, SERIES, BarSpec
@@ -75,6 +76,14 @@ def trade_features(features: DataFrame, trades: DataFrame, spec: BarSpec = BarSp
     return with_flow(features, trades, spec).fillna(0.0)
 
 
+def preview_flow(features: DataFrame, spec: BarSpec = BarSpec(), n_rows: int = 8) -> DataFrame:
+    """The first rows of every series of `trade_features`: the book and the flow that follows."""
+    own = [f"hit_{side}_notional" for side in BOOK_SIDES]
+    spans = sorted({1, spec.horizon_s})
+    sums = [forward_notional_column(side, seconds) for seconds in spans for side in BOOK_SIDES]
+    return preview(features, spec, n_rows, ["spread_bps", "imb", "microprice", *own, *sums])
+
+
 def candles(trades: DataFrame, width_ms: int = MINUTE_MS) -> DataFrame:
     """Open, high, low, close, volume, average price and aggressor split per bucket."""
     in_order = F.struct("ts_trade_ms", "ts_event_ms", "price")

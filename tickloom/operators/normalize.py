@@ -52,7 +52,7 @@ def normalize_quotes(recorded: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
     read becomes null. A missing size column becomes 0 and a missing update id null; a missing
     time, bid or ask is an error.
     """
-    found = _resolve(recorded)
+    found = resolve_aliases(recorded)
     update_id = F.col(found["u"].name) if "u" in found else F.lit(None)
     amounts = [
         (_as_double(found[name]) if name in found else F.lit(0.0)).alias(name)
@@ -69,7 +69,7 @@ def normalize_quotes(recorded: DataFrame, keep: tuple[str, ...] = ()) -> DataFra
 
 def recorded_between(recorded: DataFrame, start_ms: int, end_ms: int) -> DataFrame:
     """Rows in ``[start, end)``, by a filter that reaches the scan if the time is an integer."""
-    field = _resolve(recorded)["ts"]
+    field = resolve_aliases(recorded)["ts"]
     if isinstance(field.dataType, IntegralType):
         time, per_ms = F.col(field.name), 1_000_000 if _in_nanoseconds(field) else 1
     else:
@@ -94,7 +94,8 @@ def as_instant(field: StructField) -> Column:
     return F.timestamp_millis(column.cast("long"))
 
 
-def _resolve(recorded: DataFrame) -> dict[str, StructField]:
+def resolve_aliases(recorded: DataFrame) -> dict[str, StructField]:
+    """The frame's field for each normalized column that it has under some alias."""
     fields = {field.name.lower(): field for field in recorded.schema}
     found = {}
     for target, aliases in ALIASES.items():

@@ -1,0 +1,79 @@
+"""Parquet files as rows of a DataFrame, for stores with too many of them to name one by one."""
+
+from __future__ import annotations
+
+from collections.abc import Collection, Iterator, Sequence
+from contextlib import contextmanager
+from urllib.parse import quote
+
+import pyarrow as pa
+from pyarrow.fs import FileSystem
+from pyarrow.parquet import ParquetFile
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def matching(reader: DataFrameReader, pattern: str) -> DataFrame:
+    """What a reader with a known schema finds at a glob pattern, which may be nothing."""
+    try:
+        return reader.load([pattern])
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return reader.load([])
+
+
+def list_files(spark: SparkSession, pattern: str, partitions: Sequence[str]) -> DataFrame:
+    """Each data ``file`` below the matching folders, and its partition values or nulls."""
+
+    def value_of(column: str) -> Column:
+        encoded = F.nullif(F.regexp_extract("path", f".*/{column}=([^/]*)/", 1), F.lit(""))
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias(column)
+
+    reader = spark.read.format("binaryFile").options(
+        recursiveFileLookup=True, pathGlobFilter="*.parquet"
+    )
+    files = matching(reader, pattern)
+    return files.select(F.col("path").alias("file"), *map(value_of, partitions))
+
+
+def with_columns(files: DataFrame, names: Collection[str]) -> DataFrame:
+    """Add ``columns``, a text of the names and types of those of ``names`` that each file has."""
+
+    def describe(path: str) -> str:
+        with _opened(path) as file:
+            fields = (field for field in file.schema_arrow if field.name.lower() in names)
+            return ", ".join(sorted(f"{field.name} {field.type}" for field in fields))
+
+    def described(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            columns = pa.array(map(describe, batch["file"].to_pylist()), pa.string())
+            yield batch.append_column("columns", columns)
+
+    return files.mapInArrow(described, f"{files.schema.toDDL()}, columns string")
+
+
+def read_files(files: DataFrame, schema: StructType) -> DataFrame:
+    """The ``schema`` columns of each ``file``, beside that file's own row of ``files``."""
+    stored = StructType([field for field in schema if field.name not in files.columns])
+    types = to_arrow_schema(stored)
+
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for entry in (entry for batch in batches for entry in batch.to_pylist()):
+            with _opened(entry["file"]) as file:
+                for part in file.iter_batches(columns=types.names):
+                    constants = [pa.repeat(value, len(part)) for value in entry.values()]
+                    values = part.select(types.names).cast(types).columns
+                    yield pa.record_batch([*constants, *values], [*entry, *types.names])
+
+    return files.mapInArrow(rows, StructType([*files.schema, *stored]))
+
+
+@contextmanager
+def _opened(path: str) -> Iterator[ParquetFile]:
+    system, inner = FileSystem.from_uri(quote(path.replace("s3a://", "s3://", 1), safe=":/@"))
+    with system.open_input_file(inner) as stream:
+        yield ParquetFile(stream)

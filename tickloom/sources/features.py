@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -10,29 +11,67 @@ from pyspark.sql import functions as F
 
 from tickloom.settings import SERIES, BarSpec
 from tickloom.sources.quotes import Series, only_series
-from tickloom.sources.store import Store
+from tickloom.sources.store import Store, with_folder_fields
 
 BY_WIDTH_AND_DATE = (*SERIES, "resample", "date")
 
+_LABEL = re.compile(r"dir_(\d+)s")
+
 
 def at_width(features: DataFrame, spec: BarSpec) -> DataFrame:
     """Add the column ``resample``, which names the bar width in a store."""
     return features.withColumn("resample", F.lit(spec.resample))
 
 
+def horizons(features: DataFrame) -> list[int]:
+    """The seconds that a table's label columns look ahead."""
+    return sorted(int(match[1]) for match in map(_LABEL.fullmatch, features.columns) if match)
+
+
 @dataclass(frozen=True)
 class FeatureStore(Store):
-    """A store of quote, depth or trade features."""
+    """A store of quote, depth or trade features. All dates of a width have the same horizons."""
 
     partitions: tuple[str, ...] = BY_WIDTH_AND_DATE
     order: tuple[str, ...] = ("ts",)
 
     def bars(self, spec: BarSpec = BarSpec(), series: Sequence[Series] = ()) -> DataFrame:
-        """All dates at one bar width."""
+        """All dates at one bar width. Using a label that some file lacks is an error."""
         rows = only_series(self.read(resample=spec.resample), series)
+        for seconds in horizons(rows):
+            # A stored direction is never null, so a null one stands for a missing column.
+            label = BarSpec(spec.width_ms, seconds)
+            advice = F.lit(f"has no {label.label_column} in {self.root}; repair the labels")
+            lacking = F.raise_error(F.concat_ws(" ", *SERIES, "date", advice))
+            guard = F.when(F.col(label.label_column).isNull(), lacking)
+            names = (label.return_column, label.label_column)
+            rows = rows.withColumns({name: guard.otherwise(F.col(name)) for name in names})
         return rows.select(*SERIES, *rows.drop(*SERIES, "resample").columns)
 
-    def replace_dates(self, features: DataFrame) -> FeatureStore:
-        """Write rows of `at_width`, and return the store with their schema declared."""
+    def with_all_columns(self, spec: BarSpec) -> DataFrame:
+        """All dates at one bar width, with every column that any of their files has."""
+        dates = f"{self.root}/exchange=*/symbol=*/resample={spec.resample}/date=*"
+        merged = self.spark.read.option("mergeSchema", True).parquet(dates).schema
+        widened = replace(self, schema=with_folder_fields(merged, self.partitions))
+        return widened.read(resample=spec.resample)
+
+    def replace_dates(self, features: DataFrame, *specs: BarSpec) -> FeatureStore:
+        """Write rows of `at_width` for ``specs``, and return the store with their schema declared.
+
+        Rows of another horizon than the stored one are refused, unless they replace every date.
+        """
+        for spec in specs:
+            self._check_horizons(features, spec)
         self.overwrite(features)
         return replace(self, schema=features.schema)
+
+    def _check_horizons(self, features: DataFrame, spec: BarSpec) -> None:
+        if self.files.first_data_file(self.root, {"resample": spec.resample}) is None:
+            return
+        stored = replace(self, schema=None).read(resample=spec.resample)
+        untouched = stored.select(*self.partitions).subtract(features.select(*self.partitions))
+        if horizons(stored) != horizons(features) and not untouched.isEmpty():
+            raise ValueError(
+                f"{self.root} has {spec.resample} bars labelled {horizons(stored)} s ahead, not "
+                f"{horizons(features)} s; rebuild all dates, repair the labels or use a new store"
+            )

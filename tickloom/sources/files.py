@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from itertools import compress
+from itertools import compress, islice
 
 from pyspark.sql import SparkSession
 
@@ -14,6 +14,7 @@ from pyspark.sql import SparkSession
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 _PARALLEL_REQUESTS = 32
+_MOVES_AT_A_TIME = 10_000
 
 
 def folder_name(column: str, value: object) -> str:
@@ -76,6 +77,33 @@ class FileSystem:
         if not self._system.rename(self._path(path), self._path(new_path)):
             raise OSError(f"could not rename {path} to {new_path}")
 
+    def move_into(self, folder: str, target: str) -> None:
+        """Add a folder's data to a tree. What the tree lacks moves whole; nothing is replaced."""
+
+        def move(pair: tuple[str, str]) -> list[tuple[str, str]]:
+            path, place = pair
+            if not self.exists(place):
+                self.rename(path, place)
+                return []
+            children = self.glob(f"{path}/[!_.]*")
+            return [(child, f"{place}/{child.rpartition('/')[2]}") for child in children]
+
+        level = [(folder, target)]
+        while level:
+            level = [pair for below in _ask_each(move, level) for pair in below]
+
+    def set_aside(self, moves: Iterable[tuple[str, str]]) -> None:
+        """Rename those folders that still exist, many at a time."""
+
+        def move(pair: tuple[str, str]) -> None:
+            if self.exists(pair[0]):
+                self._system.mkdirs(self._path(parent(pair[1])))
+                self.rename(*pair)
+
+        moves = iter(moves)
+        while some := list(islice(moves, _MOVES_AT_A_TIME)):
+            _ask_each(move, some)
+
 
 class Scratch(FileSystem):
     """A folder that this run names and fills itself: the only kind the library ever removes."""
@@ -89,7 +117,7 @@ class Scratch(FileSystem):
         self._system.delete(self._path(self.path), True)
 
 
-def _ask_each(request: Callable, paths: Sequence[str]) -> list:
+def _ask_each(request: Callable, paths: Sequence) -> list:
     """Make one request per path, many of them side by side, since each waits on the network."""
     if len(paths) < 10 * _PARALLEL_REQUESTS:
         return list(map(request, paths))

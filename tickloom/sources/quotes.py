@@ -1,8 +1,8 @@
 """Read quote ticks from a plain table or from a store of hourly shards and flat daily files.
 
 A store has folders ``exchange=/symbol=/date=``. A date holds either ``hour=`` folders of shards or
-files of its own; where it has both, the shards win, so that no day is counted twice. The files of
-one layout name their columns alike, though some may have extra ones.
+files of its own; where it has both, the shards win, so that no day is counted twice. Every file is
+read by its own column names and types, so different recorders can share a store and even a folder.
 """
 
 from __future__ import annotations
@@ -12,15 +12,22 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import DAY_MS, HOUR_MS, shifted, utc_date
 from tickloom.operators.frames import broadcast_if_small, lookup
-from tickloom.operators.normalize import normalize_quotes, recorded_between
+from tickloom.operators.normalize import (
+    ALIASES,
+    normalize_quotes,
+    recorded_between,
+    resolve_aliases,
+)
 from tickloom.settings import SERIES
-from tickloom.sources.files import FileSystem, folder_name, parent
-from tickloom.sources.store import DAILY, HOURLY, Store, schema_with_folders
+from tickloom.sources import catalog
+from tickloom.sources.files import FileSystem, folder_name
+from tickloom.sources.store import DAILY, HOURLY, Store, with_folder_fields
 from tickloom.sources.workspace import materialize
 
 ALL_DATES = "*"
@@ -28,6 +35,9 @@ LATEST_DATE = "latest"
 
 Series = tuple[str, str]
 
+# Each kind of file becomes a scan of its own, and a plan can't hold any number of those.
+MAX_FILE_KINDS = 200
+
 
 def only_series(rows: DataFrame, series: Sequence[Series]) -> DataFrame:
     """The rows of some ``(exchange, symbol)`` pairs, or all rows if none is named."""
@@ -50,62 +60,96 @@ def scan_quotes(
     if date not in (ALL_DATES, LATEST_DATE):
         date = dt.date.fromisoformat(date).isoformat()
     files = FileSystem(spark, source)
-    if files.first_data_file(source) is None:
-        raise FileNotFoundError(f"there are no quote files under {source}")
     if files.exists(f"{source}/_spark_metadata"):
-        # Only the stream's log knows which files are committed, so folders can't be picked by name.
+        # Spark's file sink wrote this table, and only its log knows which files are committed.
         table = Store(spark, source, HOURLY).read().withColumn("layout", F.lit("hourly"))
         return _filter_table(only_series(table, series), date, lead_in_ms, ("date", "layout"))
     if files.glob(f"{source}/exchange=*"):
-        return _pick_folders(spark, source, series, date, lead_in_ms)
+        return scan_store(spark, source, series, date, lead_in_ms).drop("file")
+    if files.first_data_file(source) is None:
+        raise FileNotFoundError(f"there are no quote files under {source}")
     return _filter_table(only_series(spark.read.parquet(source), series), date, lead_in_ms, ())
 
 
-def _pick_folders(
-    spark: SparkSession, root: str, series: Sequence[Series], date: str, lead_in_ms: int
+def scan_store(
+    spark: SparkSession,
+    root: str,
+    series: Sequence[Series] = (),
+    date: str = ALL_DATES,
+    lead_in_ms: int = 0,
 ) -> DataFrame:
-    """Choose dates and layouts from folder names alone, so that no other file is opened."""
-    files = FileSystem(spark, root)
+    """`scan_quotes` of a store, with the ``file`` that holds each row.
+
+    Files are listed, chosen and told apart as rows of a DataFrame. Only a row per kind of file
+    comes back, with the dates on which it occurs.
+    """
     named = ["/".join(map(folder_name, SERIES, pair)) for pair in dict.fromkeys(series)]
-    series_folders = files.glob_all([f"{root}/{name}" for name in named or ["exchange=*/symbol=*"]])
-    if date == LATEST_DATE:
-        patterns = [f"{folder}/date=????-??-??" for folder in series_folders]
-        chosen = {parent(day): day.rpartition("=")[2] for day in sorted(files.glob_all(patterns))}
-    else:
-        chosen = dict.fromkeys(series_folders, date)
-
-    frames = _read_days(spark, root, [f"{folder}/date={day}" for folder, day in chosen.items()])
-    if not frames:
+    folders = f"{root}/{{{','.join(named or ['exchange=*/symbol=*'])}}}"
+    days = "" if date in (ALL_DATES, LATEST_DATE) else f"/date={{{_day_before(date)},{date}}}"
+    layout = F.when(F.col("hour").isNull(), "flat").otherwise("hourly")
+    listed = catalog.list_files(spark, folders + days, HOURLY).withColumn("layout", layout)
+    listed = materialize(listed.where(F.col("date").try_cast("date").isNotNull()))
+    spellings = {alias for aliases in ALIASES.values() for alias in aliases}
+    chosen = materialize(catalog.with_columns(_choose(listed, date, lead_in_ms), spellings))
+
+    kinds = _kinds(listed, chosen).limit(MAX_FILE_KINDS + 1).collect()
+    if not kinds:
         wanted = f"series {list(series)}" if series else "any series"
         raise FileNotFoundError(f"no quote file under {root} matches date {date!r} and {wanted}")
-    if lead_in_ms and date != ALL_DATES:
-        eves = [f"{folder}/date={_day_before(day)}" for folder, day in chosen.items()]
-        next_date = F.date_add(F.to_date("date"), 1).cast("string")
-        for eve in _read_days(spark, root, eves, last_hour_only=lead_in_ms <= HOUR_MS):
-            frames.append(_from_lead_in(eve.withColumn("date", next_date), lead_in_ms))
-    return reduce(DataFrame.unionByName, frames)
-
-
-def _read_days(
-    spark: SparkSession, root: str, days: Sequence[str], last_hour_only: bool = False
-) -> list[DataFrame]:
-    """One frame per layout that occurs in the date folders ``days``."""
-    files = FileSystem(spark, root)
-    hours = files.glob_all([f"{day}/hour=*" for day in days])
-    sharded = set(map(parent, hours))
-    flat = files.glob_all([f"{day}/[!_.]*.parquet" for day in days])
-    layouts = {
-        "hourly": ([path for path in hours if not last_hour_only or path.endswith("=23")], HOURLY),
-        "flat": ([path for path in flat if parent(path) not in sharded], DAILY),
-    }
-    frames = []
-    for layout, (paths, partitions) in layouts.items():
-        example = next(filter(None, map(files.first_data_file, paths)), None)
-        if example is not None:
-            reader = spark.read.schema(schema_with_folders(spark, example, partitions))
-            recorded = reader.option("basePath", root).parquet(*paths)
-            frames.append(normalize_quotes(recorded, ("date",)).withColumn("layout", F.lit(layout)))
-    return frames
+    if len(kinds) > MAX_FILE_KINDS:
+        raise ValueError(f"{root} mixes over {MAX_FILE_KINDS} kinds of files; read fewer series")
+
+    def quotes_of(kind: Row) -> DataFrame:
+        quotes = normalize_quotes(_read_kind(kind, chosen, root, folders), ("date", "file"))
+        if kind.is_eve:
+            next_date = F.date_add(F.to_date("date"), 1).cast("string")
+            quotes = _from_lead_in(quotes.withColumn("date", next_date), lead_in_ms)
+        return quotes.withColumn("layout", F.lit(kind.layout))
+
+    return reduce(DataFrame.unionByName, map(quotes_of, kinds))
+
+
+def _choose(listed: DataFrame, date: str, lead_in_ms: int) -> DataFrame:
+    """The files to read. ``is_eve`` marks those that only lend their last ticks to the next day."""
+    hourly, flat = listed.where("layout = 'hourly'"), listed.where("layout = 'flat'")
+    visible = hourly.unionByName(flat.join(hourly.select(*DAILY).distinct(), list(DAILY), "anti"))
+    if date == ALL_DATES:
+        return visible.withColumn("is_eve", F.lit(False))
+    wanted = F.max("date") if date == LATEST_DATE else F.lit(date)
+    dated = visible.join(listed.groupBy(*SERIES).agg(wanted.alias("wanted")), list(SERIES))
+    late_enough = F.coalesce(F.col("hour") == "23", F.lit(True)) | F.lit(lead_in_ms > HOUR_MS)
+    is_eve = (F.date_diff("wanted", "date") == 1) & late_enough & F.lit(lead_in_ms > 0)
+    return dated.withColumn("is_eve", is_eve).where("is_eve OR date = wanted").drop("wanted")
+
+
+def _kinds(listed: DataFrame, chosen: DataFrame) -> DataFrame:
+    """Group files that are read alike. A kind is ``whole`` if its dates hold no other files."""
+    alike = ["layout", "columns", "is_eve"]
+    per_date = chosen.groupBy(*alike, "date").agg(
+        F.count("*").alias("n"), F.min("file").alias("file")
+    )
+    compared = per_date.join(listed.groupBy("layout", "date").count(), ["layout", "date"])
+    return compared.groupBy(*alike, (F.col("n") == F.col("count")).alias("whole")).agg(
+        F.collect_set("date").alias("dates"), F.min("file").alias("example")
+    )
+
+
+def _read_kind(kind: Row, chosen: DataFrame, root: str, folders: str) -> DataFrame:
+    """Scan whole dates by a pattern. Where kinds mix, a task opens just the files it is dealt."""
+    spark, is_hourly = chosen.sparkSession, kind.layout == "hourly"
+    try:
+        fields = list(resolve_aliases(spark.read.parquet(kind.example)).values())
+    except ValueError as error:
+        raise ValueError(f"{kind.example} has {error}") from None
+    if kind.whole:
+        schema = with_folder_fields(fields, HOURLY if is_hourly else DAILY)
+        days = f"{folders}/date={{{','.join(kind.dates)}}}"
+        pattern = f"{days}/hour=*" if is_hourly else f"{days}/[!_.]*.parquet"
+        reader = spark.read.schema(schema).options(basePath=root, pathGlobFilter="*.parquet")
+        return reader.parquet(pattern).withColumn("file", F.col("_metadata.file_path"))
+    same = [F.col(name) == kind[name] for name in ("layout", "columns", "is_eve")]
+    files = reduce(DataFrame.where, same, chosen.where(F.col("date").isin(kind.dates)))
+    return catalog.read_files(files.select("file", *DAILY), StructType(fields))
 
 
 def _filter_table(

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import random
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from tickloom.settings import SERIES
+from tickloom.sources.catalog import matching
 from tickloom.sources.files import FileSystem, Scratch, folder_name, parent
 
 DAILY = (*SERIES, "date")
@@ -23,18 +24,21 @@ FILE_NO = "_file_no"
 # Up to this many folders are opened by name; beyond it the whole table is listed and joined.
 MAX_NAMED_FOLDERS = 20_000
 
+ROWS_PER_FILE = 1_000_000
 
-def schema_with_folders(spark: SparkSession, file: str, partitions: Sequence[str]) -> StructType:
-    """A file's schema plus its partition columns as text, so that hour ``07`` stays ``07``."""
-    fields = [field for field in spark.read.parquet(file).schema if field.name not in partitions]
-    return StructType(fields + [StructField(name, StringType()) for name in partitions])
+
+def with_folder_fields(fields: Iterable[StructField], partitions: Sequence[str]) -> StructType:
+    """A file's fields plus its partition columns as text, so that hour ``07`` stays ``07``."""
+    stored = [field for field in fields if field.name not in partitions]
+    return StructType(stored + [StructField(name, StringType()) for name in partitions])
 
 
 @dataclass(frozen=True)
 class Store:
     """Parquet files below ``root``, in folders by ``partitions`` and sorted by ``order``.
 
-    Without a ``schema``, that of the files is used. A store has one writer at a time.
+    Without a ``schema``, that of the files is used. If it ``shares_root`` with files that lie above
+    its own folders, it neither reads nor changes those. A store has one writer at a time.
     """
 
     spark: SparkSession
@@ -42,6 +46,7 @@ class Store:
     partitions: tuple[str, ...]
     order: tuple[str, ...] = ()
     schema: str | StructType | None = None
+    shares_root: bool = False
 
     @cached_property
     def files(self) -> FileSystem:
@@ -59,7 +64,12 @@ class Store:
         """All rows, or those with the given partition values."""
         if not self.files.exists(self.root):
             raise FileNotFoundError(f"there is no table at {self.root}")
-        rows = self.spark.read.schema(self._schema(partition)).parquet(self.root)
+        reader = self.spark.read.format("parquet").schema(self._schema(partition))
+        if self.shares_root and not self._has_sink_log():
+            own_folders = "/".join([self.root, *(f"{name}=*" for name in self.partitions)])
+            rows = matching(reader.option("basePath", self.root), own_folders)
+        else:
+            rows = reader.load(self.root)
         for column, value in partition.items():
             rows = rows.where(F.col(column) == value)
         return rows
@@ -70,7 +80,7 @@ class Store:
         named = folders.limit(MAX_NAMED_FOLDERS + 1).collect()
         if len(named) > MAX_NAMED_FOLDERS:
             return self.read().join(folders, list(self.partitions), "left_semi")
-        paths = self.files.existing([self._folder_path(folder) for folder in named])
+        paths = self.files.existing([f"{self.root}/{self._folder_name(row)}" for row in named])
         schema = self._schema({})
         if not paths:
             return self.spark.createDataFrame([], schema).limit(0)
@@ -83,6 +93,27 @@ class Store:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.root)
 
+    def append_once(self, rows: DataFrame, batch_id: int, rows_per_file: int) -> None:
+        """Add the files of a stream's micro-batch, unless it is a replay of the last one added.
+
+        The files are written aside in full and then moved in, which `recover` can finish. They are
+        ordinary files from then on, so other writers can share the store.
+        """
+        self.recover()
+        if self.last_batch() == batch_id:
+            return
+        stage = Scratch(self.spark, self.state_path("incoming"))
+        self._writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(f"{stage.path}/rows")
+        marker = f"{stage.path}/batch={batch_id}"
+        stage.touch(marker)
+        self._admit(marker)
+        stage.discard()
+
+    def last_batch(self) -> int | None:
+        """The id of the last batch of `append_once`. It is kept with the stream's checkpoint."""
+        markers = self.files.glob(self.state_path("checkpoint/added=*"))
+        return int(markers[0].rpartition("=")[2]) if markers else None
+
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into, and leave all others.
 
@@ -100,8 +131,8 @@ class Store:
         """Replace folders by rows derived from them, without a moment at which a crash loses any.
 
         The rows are staged in full before the first folder is touched, and `recover` finishes an
-        interrupted replacement. Any of ``folders`` that the rows don't fall into is left without
-        rows. ``check`` sees the staged rows and may raise to leave the store as it is.
+        interrupted replacement. Any of ``folders`` that the rows don't fall into is set aside
+        under ``_state/emptied``. ``check`` sees the staged rows and may raise to change nothing.
         """
         stage = Scratch(self.spark, self.state_path("staged"))
         try:
@@ -121,18 +152,35 @@ class Store:
         stage.discard()
 
     def recover(self) -> None:
-        """Finish an interrupted `rewrite`. Call this before reading rows in order to rewrite."""
-        self._refuse_stream_output()
+        """Finish an interrupted write. Call this before reading rows in order to rewrite."""
+        if self._has_sink_log():
+            raise ValueError(
+                f"{self.root} was written by Spark's file sink, and its readers see only the files "
+                "in the sink's log; compact it into another folder and change that one"
+            )
+        for marker in self.files.glob(self.state_path("incoming/*/batch=*")):
+            self._admit(marker)
         for marker in self.files.glob(self.state_path("staged/*/pending")):
             self._publish(parent(marker))
 
+    def _admit(self, marker: str) -> None:
+        stage, batch_id, last = parent(marker), int(marker.rpartition("=")[2]), self.last_batch()
+        self.files.move_into(f"{stage}/rows", self.root)
+        added = self.state_path("checkpoint/added")
+        if last is None:
+            self.files.touch(f"{added}={batch_id}")
+        elif last != batch_id:
+            self.files.rename(f"{added}={last}", f"{added}={batch_id}")
+        self.files.rename(marker, f"{stage}/admitted")
+
     def _publish(self, stage: str) -> None:
         rows = self.spark.read.parquet(f"{stage}/rows")
         self._replace_folders(rows)
         if self.files.exists(f"{stage}/emptied"):
-            nothing = rows.drop(*self.partitions, FILE_NO).limit(0)
-            for folder in self.spark.read.parquet(f"{stage}/emptied").toLocalIterator():
-                nothing.write.mode("overwrite").parquet(self._folder_path(folder))
+            aside = self.state_path(f"emptied/{stage.rpartition('/')[2]}")
+            emptied = self.spark.read.parquet(f"{stage}/emptied").toLocalIterator()
+            names = map(self._folder_name, emptied)
+            self.files.set_aside((f"{self.root}/{name}", f"{aside}/{name}") for name in names)
         self.files.rename(f"{stage}/pending", f"{stage}/published")
 
     def _replace_folders(self, rows: DataFrame) -> None:
@@ -148,12 +196,8 @@ class Store:
         ordered = placed.sortWithinPartitions(*self.partitions, *self.order)
         return ordered.write.partitionBy(*self.partitions)
 
-    def _refuse_stream_output(self) -> None:
-        if self.files.exists(f"{self.root}/_spark_metadata"):
-            raise ValueError(
-                f"{self.root} is written by a stream, and its readers see only the files in the "
-                "stream's log; compact it into another folder and change that one"
-            )
+    def _has_sink_log(self) -> bool:
+        return self.files.exists(f"{self.root}/_spark_metadata")
 
     def _schema(self, partition: dict[str, str]) -> str | StructType:
         if self.schema is not None:
@@ -162,7 +206,7 @@ class Store:
         if file is None:
             detail = f" for {partition}" if partition else ""
             raise FileNotFoundError(f"{self.root} holds no data files{detail}")
-        return schema_with_folders(self.spark, file, self.partitions)
+        return with_folder_fields(self.spark.read.parquet(file).schema, self.partitions)
 
-    def _folder_path(self, folder: Row) -> str:
-        return "/".join([self.root, *(folder_name(name, folder[name]) for name in self.partitions)])
+    def _folder_name(self, folder: Row) -> str:
+        return "/".join(folder_name(name, folder[name]) for name in self.partitions)

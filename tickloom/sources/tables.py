@@ -11,6 +11,8 @@ from tickloom.sources import schemas
 
 FEEDS = ("ticker", "trade", "depth")
 
+FILES_PER_BATCH = 1000
+
 _SCHEMAS = {
     "ticker_feed": schemas.FEED,
     "trade_feed": schemas.FEED,
@@ -23,13 +25,14 @@ _SCHEMAS = {
 
 
 def file_stream(
-    spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None
+    spark: SparkSession, path: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
-    """A Parquet file, or a folder into which such files arrive, as a stream."""
+    """A Parquet file, or a folder into which such files arrive, as a stream.
+
+    A micro-batch takes at most ``files_per_batch`` files, and the rest wait for the next.
+    """
     folder, _, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema)
-    if files_per_batch is not None:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
     # A stream refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{folder or '.'}/{{{name}}}")
 

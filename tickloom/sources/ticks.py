@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import date_and_hour, utc_date
-from tickloom.operators.normalize import as_instant
+from tickloom.operators.normalize import as_instant, resolve_aliases
 from tickloom.sources import schemas
 from tickloom.sources.files import FileSystem
 from tickloom.sources.store import DAILY, HOURLY, Store
@@ -16,18 +16,23 @@ from tickloom.sources.store import DAILY, HOURLY, Store
 
 @dataclass(frozen=True)
 class TickKind:
-    """Ticks of ``schema``, kept in hourly folders by the epoch-millisecond column ``time``."""
+    """Ticks of ``schema``, kept in hourly folders by the epoch-millisecond column ``time``.
+
+    A store of a kind ``with_flat_files`` may also hold daily files of an older layout.
+    """
 
     name: str
     schema: str
     time: str
+    with_flat_files: bool = False
 
     @property
     def columns(self) -> list[str]:
         return schemas.column_names(self.schema)
 
     def store(self, spark: SparkSession, root: str) -> Store:
-        return Store(spark, root, HOURLY, (self.time,), f"{self.schema}, date string, hour string")
+        schema = f"{self.schema}, date string, hour string"
+        return Store(spark, root, HOURLY, (self.time,), schema, self.with_flat_files)
 
     def with_folders(self, ticks: DataFrame) -> DataFrame:
         """Add ``date`` and ``hour``, each row by its own time."""
@@ -45,7 +50,7 @@ class TickKind:
         raise FileNotFoundError(f"there are no {self.name} files under {' or '.join(locations)}")
 
 
-QUOTES = TickKind("quote", schemas.QUOTE_TICKS, "ts_recv_ms")
+QUOTES = TickKind("quote", schemas.QUOTE_TICKS, "ts_recv_ms", with_flat_files=True)
 TRADES = TickKind("trade", schemas.TRADE_TICKS, "ts_event_ms")
 DEPTH = TickKind("depth", schemas.DEPTH_LEVELS, "ts_event_ms")
 
@@ -54,3 +59,12 @@ def append_flat_quotes(quotes: DataFrame, root: str) -> None:
     """Add quotes with a time column ``ts`` to a store in the older layout of daily files."""
     dated = quotes.withColumn("date", utc_date(as_instant(quotes.schema["ts"])))
     Store(quotes.sparkSession, root, DAILY, ("ts",)).append(dated)
+
+
+def append_recording(quotes: DataFrame, root: str) -> None:
+    """Add any recorder's quotes to a store as hourly shards, under their own names and types.
+
+    Rows without a readable time go to the first hour of 1970, where they can't be a newest date.
+    """
+    time = F.coalesce(as_instant(resolve_aliases(quotes)["ts"]), F.timestamp_millis(F.lit(0)))
+    Store(quotes.sparkSession, root, HOURLY).append(quotes.withColumns(date_and_hour(time)))

@@ -19,6 +19,10 @@ from tickloom.streaming.upsert import Combiners, accumulate, stamped
 _BAR = {"tick": F.max, "n_ticks": F.sum}
 _FLOW = {"n_trades": F.sum, "hit_bid_notional": F.sum, "hit_ask_notional": F.sum}
 
+# A band of a live book spans prices within this ratio.
+_BAND_RATIO = 1.02
+_BY_BAND = (*SERIES, "side", "band")
+
 
 def live_bars(quotes: DataFrame, root: str, width_ms: int = 200) -> StreamJob:
     """Bars of a stream of normalized quotes, with the number of ticks in each."""
@@ -60,7 +64,8 @@ def live_bars_with_flow(
 def live_book(levels: DataFrame, root: str) -> StreamJob:
     """The latest size at every price of a stream of level changes, ranked from the best price.
 
-    A removed level stays in the table with size 0, so that an older update can't revive it.
+    A removed level stays in the table with size 0, so that an older update can't revive it. Each
+    side is kept in bands of price, and a batch rewrites only the bands that it changes.
     """
     change = F.struct("ts_event_ms", "u", "size").alias("change")
 
@@ -69,8 +74,9 @@ def live_book(levels: DataFrame, root: str) -> StreamJob:
         columns = [*SERIES, "side", "price", "size", "ts_event_ms", "u", "level"]
         return rank_levels(standing).select(*columns)
 
-    changes = levels.select(*SERIES, "side", "price", change)
-    return _accumulating(changes, root, SERIES, ["price", "side"], {"change": F.max}, view)
+    band = F.coalesce(F.floor(F.log(_BAND_RATIO, "price")).cast("string"), F.lit("none"))
+    changes = levels.select(*SERIES, "side", band.alias("band"), "price", change)
+    return _accumulating(changes, root, _BY_BAND, ["price"], {"change": F.max}, view)
 
 
 def one_tick_bars(quotes: DataFrame, width_ms: int) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stream raw messages into the hourly tick stores."""
+"""Stream raw messages into the hourly tick stores, beside whatever those hold already."""
 
 from __future__ import annotations
 
@@ -6,25 +6,25 @@ from pyspark.sql import DataFrame
 
 from tickloom.operators import feeds
 from tickloom.settings import SERIES
-from tickloom.sources.store import HOURLY, Store
+from tickloom.sources.store import HOURLY, ROWS_PER_FILE, Store
 from tickloom.sources.ticks import DEPTH, QUOTES, TRADES, TickKind
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.upsert import cached
 
 
-def ingest_quotes(feed: DataFrame, root: str) -> StreamJob:
+def ingest_quotes(feed: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> StreamJob:
     """Best-quote messages to quote ticks, in folders by receive time."""
-    return _append(feeds.decode_quotes(feed), QUOTES, root)
+    return _append(feeds.decode_quotes(feed), QUOTES, root, rows_per_file)
 
 
-def ingest_trades(feed: DataFrame, root: str) -> StreamJob:
+def ingest_trades(feed: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> StreamJob:
     """Aggregate-trade messages to trade ticks, in folders by event time."""
-    return _append(feeds.decode_trades(feed), TRADES, root)
+    return _append(feeds.decode_trades(feed), TRADES, root, rows_per_file)
 
 
-def ingest_depth(feed: DataFrame, root: str) -> StreamJob:
+def ingest_depth(feed: DataFrame, root: str, rows_per_file: int = ROWS_PER_FILE) -> StreamJob:
     """Order-book change messages to one row per level, in folders by event time."""
-    return _append(feeds.decode_depth(feed), DEPTH, root)
+    return _append(feeds.decode_depth(feed), DEPTH, root, rows_per_file)
 
 
 def distinct_trades(feed: DataFrame, root: str) -> StreamJob:
@@ -46,14 +46,13 @@ def distinct_trades(feed: DataFrame, root: str) -> StreamJob:
     return StreamJob.for_each_batch(trades, store, append_new, lambda rows: rows.select(*columns))
 
 
-def _append(ticks: DataFrame, kind: TickKind, root: str) -> StreamJob:
-    """Spark's file sink logs the files of each batch, so a replayed batch repeats no row."""
+def _append(ticks: DataFrame, kind: TickKind, root: str, rows_per_file: int) -> StreamJob:
     store = kind.store(ticks.sparkSession, root)
-    writer = (
-        kind.with_folders(ticks)
-        .hint("rebalance", *HOURLY)
-        .writeStream.format("parquet")
-        .partitionBy(*HOURLY)
-        .options(path=root, checkpointLocation=store.state_path("checkpoint"))
-    )
-    return StreamJob(writer, lambda: store.read().select(*kind.columns, "date", "hour"))
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        store.append_once(batch, batch_id, rows_per_file)
+
+    def view(rows: DataFrame) -> DataFrame:
+        return rows.select(*kind.columns, "date", "hour")
+
+    return StreamJob.for_each_batch(kind.with_folders(ticks), store, append, view)

@@ -84,7 +84,8 @@ def revise(
         if catalog.is_empty():
             store.overwrite(rebuild(arrived))
         else:
-            reach = folders_in_reach(catalog.read(), arrived, series, period, lookback_rows)
+            known = catalog.read().join(arrived.select(*series).distinct(), list(series), "semi")
+            reach = folders_in_reach(known, arrived, series, period, lookback_rows)
             with cached(reach) as folders:
                 context = store.read_folders(folders).select(*arrived.columns).union(arrived)
                 stale = folders.where("changed OR after")
