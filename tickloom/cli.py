@@ -9,9 +9,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import evaluation, features, maintenance, models
-from tickloom.jobs.research import run_research
+from tickloom.jobs.repair import repair_labels
+from tickloom.jobs.research import run_depth_research, run_research
 from tickloom.operators.bars import preview
+from tickloom.operators.depth import preview_markouts
 from tickloom.operators.feeds import decode_depth, decode_quotes, decode_trades
+from tickloom.operators.flow import preview_flow
 from tickloom.operators.normalize import normalize_quotes
 from tickloom.operators.sweeps import Strategy
 from tickloom.session import build_session
@@ -19,7 +22,8 @@ from tickloom.settings import DEPTH_BARS, LOGISTIC_FOLDS, BarSpec, Fees, Folds
 from tickloom.sources import reports, schemas
 from tickloom.sources.features import FeatureStore
 from tickloom.sources.quotes import LATEST_DATE, Series
-from tickloom.sources.tables import file_stream
+from tickloom.sources.store import ROWS_PER_FILE
+from tickloom.sources.tables import FILES_PER_BATCH, file_stream
 from tickloom.sources.ticks import DEPTH, QUOTES, TRADES
 from tickloom.sources.workspace import materialize
 from tickloom.streaming import ingest, job
@@ -58,13 +62,13 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
     """Stream raw messages into an hourly tick store."""
-    feed = file_stream(spark, args.feed, schemas.FEED, args.files_per_batch)
-    job.run([_INGESTORS[args.kind](feed, args.store)], args.seconds)
+    feed = _feed(spark, args, args.feed)
+    job.run([_INGESTORS[args.kind](feed, args.store, args.rows_per_file)], args.seconds)
 
 
 def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     """Keep a table current from a raw feed, however late its messages are."""
-    feed = file_stream(spark, args.feed, schemas.FEED, args.files_per_batch)
+    feed = _feed(spark, args, args.feed)
     job.run([_LIVE_TABLES[args.table](feed, args.store)], args.seconds)
 
 
@@ -77,16 +81,23 @@ def _quote_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame
     return preview(built.bars(spec, args.series), spec) if args.preview else None
 
 
-def _depth_features(spark: SparkSession, args: argparse.Namespace) -> None:
+def _depth_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Build best-quote bars with markouts from depth changes."""
     sources, spec = [args.levels, *args.fallback], BarSpec.parse(args.width)
-    features.build_depth_features(spark, sources, args.store, spec, args.series)
+    built = features.build_depth_features(spark, sources, args.store, spec, args.series)
+    return preview_markouts(built.bars(spec, args.series)) if args.preview else None
 
 
-def _trade_features(spark: SparkSession, args: argparse.Namespace) -> None:
+def _trade_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Add trade flow to stored quote features."""
-    quote_store = FeatureStore(spark, args.features)
-    features.build_trade_features(quote_store, args.trades, args.store, _spec(args), args.series)
+    quote_store, spec = FeatureStore(spark, args.features), _spec(args)
+    built = features.build_trade_features(quote_store, args.trades, args.store, spec, args.series)
+    return preview_flow(built.bars(spec, args.series), spec) if args.preview else None
+
+
+def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Relabel stored quote features across dates, at one horizon."""
+    return repair_labels(FeatureStore(spark, args.store), _spec(args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,12 +136,18 @@ def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _research(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run the whole study, from the quote and trade feeds to both grids."""
-    quotes, trades = (file_stream(spark, path, schemas.FEED) for path in (args.quotes, args.trades))
+    quotes, trades = _feed(spark, args, args.quotes), _feed(spark, args, args.trades)
     spec = _spec(args)
     folds = _folds(args, spec)
     return run_research(quotes, trades, args.output, spec, _fees(args), folds, args.seconds)
 
 
+def _depth_research(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Add a depth feed to its store, and test whether book pressure improves the baseline."""
+    feed, folds = _feed(spark, args, args.feed), _folds(args, DEPTH_BARS, Folds().embargo)
+    return run_depth_research(feed, args.store, args.output, _fees(args), folds, args.seconds)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Merge a replayed quote feed into a tick store."""
     capture = decode_quotes(spark.read.schema(schemas.FEED).parquet(args.feed))
@@ -148,6 +165,10 @@ def _query(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     return result.write.parquet(args.save) if args.save else result
 
 
+def _feed(spark: SparkSession, args: argparse.Namespace, path: str) -> DataFrame:
+    return file_stream(spark, path, schemas.FEED, args.files_per_batch)
+
+
 def _spec(args: argparse.Namespace) -> BarSpec:
     return BarSpec.parse(args.width, args.horizon)
 
@@ -196,7 +217,8 @@ _OPTIONS = {
     "--folds": {"type": int, "default": Folds().count, "help": "number of test blocks"},
     "--embargo": {"type": int, "help": "rows kept out of training around a test block"},
     "--seconds": {"type": float, "default": 0.0, "help": "run live this long, or inf"},
-    "--files-per-batch": {"type": int, "help": "the most input files in one flush"},
+    "--files-per-batch": {"type": int, "default": FILES_PER_BATCH, "help": "most files per flush"},
+    "--rows-per-file": {"type": int, "default": ROWS_PER_FILE, "help": "most rows per shard"},
     "--preview": {"action": "store_true", "help": "show the store's first bars of each series"},
     "--only-date": {"metavar": "YYYY-MM-DD", "help": "leave all other dates alone"},
     "--save": {"help": "write the result to this new folder instead of showing it"},
@@ -216,18 +238,22 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command, **defaults)
 
     bars = ("--width", "--horizon")
-    study = (*bars, "--taker-fee", "--maker-fee", "--folds", "--embargo")
+    testing = ("--taker-fee", "--maker-fee", "--folds", "--embargo")
+    study, stream = (*bars, *testing), ("--seconds", "--files-per-batch")
     quote = ("--date", "--series", "--preview")
-    depth = ("--fallback", "--series", "--width")
-    add("ingest", _ingest, "kind", "feed", "store", "--seconds", "--files-per-batch")
-    add("live", _live, "table", "feed", "store", "--seconds", "--files-per-batch")
+    depth = ("--fallback", "--series", "--width", "--preview")
+    trade = ("--series", "--preview")
+    add("ingest", _ingest, "kind", "feed", "store", "--rows-per-file", *stream)
+    add("live", _live, "table", "feed", "store", *stream)
     add("quote-features", _quote_features, "ticks", "store", *quote, *bars)
     add("depth-features", _depth_features, "levels", "store", *depth, width=DEPTH_BARS.resample)
-    add("trade-features", _trade_features, "features", "trades", "store", "--series", *bars)
+    add("trade-features", _trade_features, "features", "trades", "store", *trade, *bars)
+    add("repair", _repair, "store", *bars)
     add("refresh", _refresh, "ticks", "store", *bars)
     add("evaluate", _evaluate, "model", "features", "metrics", "--series", *study)
     add("fit", _fit, "features", "store", "--series", *bars)
-    add("research", _research, "quotes", "trades", "output", "--seconds", *study)
+    add("research", _research, "quotes", "trades", "output", *stream, *study)
+    add("depth-research", _depth_research, "feed", "store", "output", *stream, *testing)
     add("backfill", _backfill, "feed", "store", "--series")
     add("compact", _compact, "kind", "store", "--into", "--only-date")
     add("query", _query, "query", "tables", "--save")

@@ -1,17 +1,26 @@
-"""The whole study in one application: from raw feeds to the taker's and the maker's grid."""
+"""Whole studies in one application each: from raw feeds to published metrics."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from tickloom.jobs.evaluation import evaluate_maker, evaluate_taker, publish_grid
-from tickloom.jobs.features import build_quote_features, build_trade_features
+from tickloom.jobs.evaluation import (
+    compare_book_pressure,
+    evaluate_maker,
+    evaluate_taker,
+    publish_grid,
+)
+from tickloom.jobs.features import build_depth_features, build_quote_features, build_trade_features
+from tickloom.operators.depth import preview_markouts
+from tickloom.operators.order_book import book_snapshots, depth_pressure
 from tickloom.operators.sweeps import Strategy, both_grids
-from tickloom.settings import BarSpec, Fees, Folds
+from tickloom.settings import DEPTH_BARS, BarSpec, Fees, Folds
 from tickloom.sources.quotes import ALL_DATES
-from tickloom.sources.reports import utc_stamp
+from tickloom.sources.reports import publish, utc_stamp
+from tickloom.sources.ticks import DEPTH
+from tickloom.sources.workspace import materialize
 from tickloom.streaming import job
-from tickloom.streaming.ingest import ingest_quotes, ingest_trades
+from tickloom.streaming.ingest import ingest_depth, ingest_quotes, ingest_trades
 
 
 def run_research(
@@ -43,3 +52,26 @@ def run_research(
     maker = evaluate_maker(trade_store.bars(spec), spec, fees, folds)
     maker = publish_grid(maker, Strategy.maker(spec, fees), metrics, stamp)
     return both_grids(taker, maker)
+
+
+def run_depth_research(
+    depth_feed: DataFrame,
+    store: str,
+    output: str,
+    fees: Fees = Fees(),
+    folds: Folds = Folds(),
+    collect_seconds: float = 0.0,
+) -> DataFrame:
+    """Add a stream to the depth ``store``, and test on all it holds whether book pressure helps.
+
+    The features, their preview and the comparison of `compare_book_pressure` are written below
+    ``output``. The run fails and resumes as `run_research` does.
+    """
+    spark, stamp = depth_feed.sparkSession, utc_stamp()
+    job.run([ingest_depth(depth_feed, store)], collect_seconds)
+    features = build_depth_features(spark, [store], f"{output}/depth_features").bars(DEPTH_BARS)
+    publish(preview_markouts(features), f"{output}/previews", "depth_features", stamp)
+    pressure = depth_pressure(book_snapshots(DEPTH.read(spark, store)))
+    comparison = materialize(compare_book_pressure(features, pressure, fees, folds))
+    publish(comparison, f"{output}/metrics", "book_pressure_folds", stamp)
+    return comparison

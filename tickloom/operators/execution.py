@@ -27,8 +27,9 @@ def quote_as_of(
     quotes: DataFrame,
     max_age_ms: int = STALE_MS,
     block_ms: int = TICK_BLOCK_MS,
+    fields: Sequence[str] = ("bid", "ask"),
 ) -> DataFrame:
-    """Add ``bid``, ``ask`` and ``quote_age_ms`` of the last sound quote at or before ``at_ms``.
+    """Add the ``fields`` and ``quote_age_ms`` of the last sound quote at or before ``at_ms``.
 
     They are null if that quote is too old. Probes and quotes are merged by time in blocks, with no
     pairing of rows, so ``probes`` should have only a few rows per series and millisecond.
@@ -36,7 +37,7 @@ def quote_as_of(
     states = (
         sound_quotes(quotes)
         .groupBy(F.unix_millis("ts").alias("instant"), *SERIES)
-        .agg(F.max(F.struct("ts", "u", "bid", "ask")).alias("quote"))
+        .agg(F.max(F.struct("ts", "u", *fields)).alias("quote"))
     )
     events = probes.withColumns({"instant": at_ms, "is_probe": F.lit(True)}).unionByName(
         states, allowMissingColumns=True
@@ -49,7 +50,7 @@ def quote_as_of(
     ordered = Ordered.by_time(events, at_ms=F.col("instant"), block_ms=block_ms)
     merged = ordered.over_clock(latest_quote, behind_ms=max_age_ms).rows().where("is_probe")
     age = F.col("instant") - F.unix_millis("quote.ts")
-    found = {"bid": F.col("quote.bid"), "ask": F.col("quote.ask"), "quote_age_ms": age}
+    found = {name: F.col(f"quote.{name}") for name in fields} | {"quote_age_ms": age}
     fresh = {name: F.when(age <= max_age_ms, value) for name, value in found.items()}
     return merged.withColumns(fresh).drop("instant", "is_probe", "quote")
 

@@ -6,6 +6,7 @@ The quote samples accept a stored feature table, or plain bars, which they label
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from tickloom.settings import SERIES, BarSpec
 
 # The inputs of each model, in the order of its coefficients.
 BASELINE_FEATURES = ("ret_lag1", "ret_lag2", "ret_lag5", "spread_bps", "d_spread_bps")
+PRESSURE_FEATURES = ("imb_1", "imb_5", "imb_10", "bid_slope", "ask_slope")
 ORDER_FLOW_FEATURES = (
     "imb",
     "ofi",
@@ -89,6 +91,13 @@ def with_order_flow(bars: DataFrame, window: WindowSpec, cap_spread_first: bool)
     return bars.withColumns(stepwise).withColumns(sums)
 
 
+def complete_order_flow(bars: DataFrame) -> DataFrame:
+    """The features that a live model would see on each bar that has them all; no labels."""
+    derive = partial(with_order_flow, cap_spread_first=True)
+    derived = Ordered.by_time(bars).over_rows(derive, behind=LOOKBACK_ROWS).rows()
+    return _complete(derived, ORDER_FLOW_FEATURES)
+
+
 def baseline_samples(depth_features: DataFrame) -> DataFrame:
     """Samples of the depth baseline, with outliers replaced rather than capped.
 

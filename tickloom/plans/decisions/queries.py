@@ -8,7 +8,9 @@ from tickloom.operators import calibration, ledger, samples, sweeps
 from tickloom.operators.execution import delay_sensitivity
 from tickloom.operators.flow import with_flow
 from tickloom.operators.folds import assign_folds, held_out_rows
+from tickloom.operators.inventory import taker_account
 from tickloom.operators.positions import one_position_at_a_time
+from tickloom.operators.queue_fills import queue_fills, resting_orders
 from tickloom.operators.sweeps import Strategy
 from tickloom.plans import inputs
 from tickloom.plans.samples.queries import taker_samples, tob_logistic_samples
@@ -58,6 +60,19 @@ def non_overlapping_trades(spark: SparkSession, folder: str) -> DataFrame:
     return one_position_at_a_time(ledger.net_results(_signalled(spark, folder)))
 
 
+def maker_queue_fills(spark: SparkSession, folder: str) -> DataFrame:
+    """Each signalled limit order against the trades behind the size shown, and its taker exit."""
+    tables = Tables(spark, folder)
+    orders = resting_orders(ledger.with_scores(inputs.bars(spark, folder), tables.scores()))
+    return queue_fills(orders, tables.trades(), tables.quotes())
+
+
+def inventory_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Each series' taker account after every signal, with at most five lots held either way."""
+    scores = Tables(spark, folder).scores()
+    return taker_account(ledger.with_scores(inputs.bars(spark, folder), scores))
+
+
 def entry_delay_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
     """How the signals' result decays when orders arrive up to a second late."""
     tables = Tables(spark, folder)

@@ -11,6 +11,7 @@ from tickloom.plans import inputs
 from tickloom.settings import DEPTH_BARS, SERIES, BarSpec
 from tickloom.sources.features import FeatureStore
 from tickloom.sources.tables import Tables
+from tickloom.sources.ticks import append_recording
 from tickloom.sources.workspace import new_folder
 
 
@@ -56,6 +57,16 @@ def drifted_schema_features(spark: SparkSession, folder: str) -> DataFrame:
     return bars.quote_features(quotes, keys=("source", *SERIES)).drop(*bars.PROVENANCE)
 
 
+def mixed_store_features(spark: SparkSession, folder: str) -> DataFrame:
+    """One feature history per series, from a store that holds the files of all four recorders."""
+    tables, root = Tables(spark, folder), new_folder(spark, "quotes")
+    for name in ("tob_ticks", "tob_flat", "tob_text", "tob_nanos"):
+        append_recording(tables.read(name), root)
+    store = features.build_counted_features(spark, root, new_folder(spark, "quote-features"))
+    rows = _stored_bars(store)
+    return rows.select(*rows.drop("n_ticks").columns, "n_ticks")
+
+
 def feature_preview(spark: SparkSession, folder: str) -> DataFrame:
     """The first ten feature rows of every series."""
     return bars.preview(inputs.bars(spark, folder))

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.operators import depth, execution, flow, order_book, predictive, quality, sketches
-from tickloom.operators.bars import label_bars
-from tickloom.operators.samples import logistic_samples
+from tickloom.operators.bars import label_bars, quote_bars
+from tickloom.operators.drift import feature_drift
+from tickloom.operators.samples import complete_order_flow, logistic_samples
+from tickloom.operators.venues import consolidated_quotes
 from tickloom.plans import inputs
 from tickloom.sources.tables import Tables
 
@@ -90,6 +92,17 @@ def lead_lag_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return predictive.lead_lag(Tables(spark, folder).quotes())
 
 
+def feature_drift_report(spark: SparkSession, folder: str) -> DataFrame:
+    """How far each model feature in the raw quote feed is from the stored ticks' samples."""
+    live = complete_order_flow(quote_bars(inputs.feed_quotes(Tables(spark, folder))))
+    return feature_drift(logistic_samples(inputs.bars(spark, folder)), live)
+
+
+def consolidated_best_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Each symbol's best bid and ask over all exchanges, and where they cross beyond the fees."""
+    return consolidated_quotes(Tables(spark, folder).quotes())
+
+
 def approx_spread_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Spread quantiles by day, by series and by exchange."""
     return sketches.spread_quantiles(Tables(spark, folder).quotes())

@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import evaluation, models
-from tickloom.jobs.research import run_research
+from tickloom.jobs.research import run_depth_research, run_research
 from tickloom.learning.boosting import BoostedLearner
 from tickloom.learning.importance import permutation_importance
 from tickloom.learning.logistic import LogisticLearner, coefficient_table
@@ -18,6 +18,7 @@ from tickloom.operators.sweeps import Strategy
 from tickloom.plans import inputs
 from tickloom.settings import DEPTH_BARS, LOGISTIC_FOLDS, SERIES, Folds
 from tickloom.sources.tables import Tables
+from tickloom.sources.ticks import DEPTH
 from tickloom.sources.workspace import new_folder
 
 HOLDOUT_START = dt.datetime(2025, 3, 20, tzinfo=dt.UTC)
@@ -78,6 +79,14 @@ def feeds_to_grids(spark: SparkSession, folder: str) -> DataFrame:
     return run_research(feeds["ticker"], feeds["trade"], new_folder(spark, "research"))
 
 
+def depth_research_run(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the depth feed to the stored levels; compare the baseline with and without the book."""
+    store = new_folder(spark, "depth")
+    DEPTH.append(Tables(spark, folder).levels(), store)
+    feed = Tables(spark, folder, streaming=True).feed("depth")
+    return run_depth_research(feed, store, new_folder(spark, "depth-research"))
+
+
 def saved_direction_models(spark: SparkSession, folder: str) -> DataFrame:
     """Fit and save a final logistic model per series, and list the saved coefficients."""
     root = new_folder(spark, "models")

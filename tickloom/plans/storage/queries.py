@@ -15,6 +15,8 @@ from tickloom.sources.store import HOURLY
 from tickloom.sources.tables import Tables
 from tickloom.sources.ticks import QUOTES, TRADES
 from tickloom.sources.workspace import new_folder
+from tickloom.streaming import job
+from tickloom.streaming.ingest import ingest_quotes
 
 _APPENDS = 3
 
@@ -48,6 +50,19 @@ def tick_backfill_merge(spark: SparkSession, folder: str) -> DataFrame:
     return described.select("tick.*", "action").fillna("kept", ["action"])
 
 
+def quote_store_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """The days of one two-layout store: at first, then after an ingest, a merge and compaction."""
+    root = inputs.two_layout_store(spark, folder)
+    days = {"initial": maintenance.stored_quote_days(spark, root)}
+    job.run([ingest_quotes(Tables(spark, folder, streaming=True).feed("ticker"), root)])
+    days["ingested"] = maintenance.stored_quote_days(spark, root)
+    maintenance.merge_quote_ticks(decode_quotes(Tables(spark, folder).feed("ticker")), root)
+    days["merged"] = maintenance.stored_quote_days(spark, root)
+    maintenance.compact(spark, QUOTES, root)
+    days["compacted"] = maintenance.stored_quote_days(spark, root)
+    return tagged_union(days, "stage")
+
+
 def tick_shard_compaction(spark: SparkSession, folder: str) -> DataFrame:
     """Store the trades in several appends, compact the store and describe each folder."""
     trades, root = Tables(spark, folder).trades(), new_folder(spark, "trades")
