@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import odd_ticks, trade, write_file
+from tests.builders import level, odd_ticks, trade, write_file
 from tests.support import values
 from tickloom import cli
 from tickloom.sources import schemas
@@ -28,7 +28,8 @@ def test_from_ticks_to_a_maker_grid_at_other_settings(spark, run, tmp_path, caps
     choice = ["--date", "*", "--series", "venue:aaa", "--preview"]
     run("quote-features", ticks, tmp_path / "quote", *choice, *bars)
     assert "ret_3s" in capsys.readouterr().out
-    run("trade-features", tmp_path / "quote", trades, tmp_path / "trade", *bars)
+    run("trade-features", tmp_path / "quote", trades, tmp_path / "trade", "--preview", *bars)
+    assert "hit_ask_notional_fwd3s" in capsys.readouterr().out
     run("evaluate", "maker", tmp_path / "trade", tmp_path / "metrics", "--folds", "3", *bars)
 
     grid = spark.read.csv(str(tmp_path / "metrics" / "maker_grid_latest"), header=True)
@@ -36,6 +37,14 @@ def test_from_ticks_to_a_maker_grid_at_other_settings(spark, run, tmp_path, caps
     assert cells == [("AAA", "500ms", "3", "3")] * 27
 
 
+def test_depth_features_show_their_first_eight_bars(run, tmp_path, capsys):
+    rows = [level(1000 * second, side, 9.0) for second in range(12) for side in ("bid", "ask")]
+    changes = write_file(tmp_path / "levels.parquet", rows, schemas.DEPTH_LEVELS)
+    run("depth-features", changes, tmp_path / "out", "--preview")
+    shown = capsys.readouterr().out
+    assert "ret_30s" in shown and shown.count("AAA") == 8
+
+
 def test_a_live_table_takes_one_file_per_batch(spark, run, tmp_path):
     # A made-up best-quote message, received twice within one bar.
     message = '{"b":"99","B":"3","a":"101","A":"1"}'

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pytest import approx
 
 from tests.builders import frame, one_series
-from tests.support import HOUR, assert_same_rows, stated, to_pandas, values
+from tests.support import HOUR, assert_same_rows, run_query, stated, to_pandas, values
 from tickloom.functions import trading
 from tickloom.operators import calibration, folds, ledger, sweeps
 from tickloom.operators.positions import one_position_at_a_time
@@ -137,7 +137,7 @@ def test_bootstrap_brackets_the_exact_resampling_distribution(spark):
 
 
 def test_isotonic_curve_equals_pooling_adjacent_violators(spark, small_tables):
-    curve = to_pandas(queries.isotonic_calibration(spark, small_tables))
+    curve = to_pandas(run_query(queries.isotonic_calibration, spark, small_tables))
     for side, claims in stated(small_tables, "claims").groupby("side"):
         pools = []
         for _, outcomes in claims.groupby("p")["outcome"]:
@@ -158,7 +158,7 @@ def test_calibration_copes_with_one_side_and_one_outcome(spark):
 
 
 def test_csv_history_keeps_every_run(spark, small_tables):
-    history = to_pandas(queries.metrics_csv_history(spark, small_tables))
+    history = to_pandas(run_query(queries.metrics_csv_history, spark, small_tables))
     runs = {name: rows.drop(columns="report") for name, rows in history.groupby("report")}
     first, second = runs["taker_grid_20250401_120000"], runs["taker_grid_20250402_120000"]
     assert len(runs) == 3

@@ -20,7 +20,7 @@ from tests.builders import (
     trade,
     trades,
 )
-from tests.support import DAY, HOUR, MIDNIGHT, run_sql, to_pandas, values
+from tests.support import DAY, HOUR, MIDNIGHT, run_query, run_sql, to_pandas, values
 from tickloom.operators import execution, order_book, quality
 from tickloom.plans.ingestion.queries import approx_feed_latency
 from tickloom.plans.market import queries
@@ -116,7 +116,7 @@ def test_spread_quantiles_are_close_in_rank(spark, medium_tables):
                      (ask_px - bid_px) / ((bid_px + ask_px) / 2) * 1e4 AS spread
               FROM tob_ticks WHERE bid_px > 0 AND ask_px > 0) AS t
         GROUP BY exchange, ROLLUP (t.symbol, day)"""
-    estimates = to_pandas(queries.approx_spread_quantiles(spark, medium_tables))
+    estimates = to_pandas(run_query(queries.approx_spread_quantiles, spark, medium_tables))
     for row in estimates.merge(to_pandas(run_sql(medium_tables, exact)), how="outer").itertuples():
         assert row.n_ticks == len(row.spreads)
         for estimate, q in ((row.p50, 0.5), (row.p90, 0.9), (row.p99, 0.99)):
@@ -130,7 +130,7 @@ def test_latency_quantiles_are_close_in_rank(spark, medium_tables):
         FROM ({statement("feed_messages")})
         WHERE feed <> 'ticker' AND regexp_full_match(doc ->> 'E', '[0-9]{{1,13}}')
         GROUP BY ALL"""
-    estimates = to_pandas(approx_feed_latency(spark, medium_tables))
+    estimates = to_pandas(run_query(approx_feed_latency, spark, medium_tables))
     for row in estimates.merge(to_pandas(run_sql(medium_tables, exact)), how="outer").itertuples():
         assert (row.n_messages, row.min_ms, row.max_ms) == (
             len(row.waits), row.waits[0], row.waits[-1]
@@ -145,6 +145,6 @@ def test_price_level_counts_are_close(spark, medium_tables):
                count(*) FILTER (size <= 0) AS n_removals, count(DISTINCT price) AS prices
         FROM (SELECT *, strftime(epoch_ms(ts_event_ms), '%Y-%m-%d') AS day FROM depth_levels)
         GROUP BY exchange, symbol, side, ROLLUP (day)"""
-    estimates = to_pandas(queries.approx_price_levels(spark, medium_tables))
+    estimates = to_pandas(run_query(queries.approx_price_levels, spark, medium_tables))
     for row in estimates.merge(to_pandas(run_sql(medium_tables, exact)), how="outer").itertuples():
         assert abs(row.n_levels - row.prices) <= max(2, 0.05 * row.prices)

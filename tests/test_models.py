@@ -2,18 +2,36 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pandas as pd
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 from pytest import approx
 
-from tests.builders import odd_ticks, quotes
-from tests.support import assert_same_rows, data_files, run_sql, stated, to_pandas, values
+from tests.builders import odd_ticks, quotes, tick
+from tests.support import (
+    assert_same_rows,
+    data_files,
+    run_query,
+    run_sql,
+    stated,
+    to_pandas,
+    values,
+)
 from tickloom.jobs import models
 from tickloom.jobs.research import run_research
+from tickloom.learning.boosting import BoostedLearner
 from tickloom.learning.directions import PROBABILITIES
+from tickloom.learning.pooled import PooledModel
 from tickloom.operators.bars import quote_bars
-from tickloom.operators.samples import BASELINE_FEATURES, ORDER_FLOW_FEATURES
+from tickloom.operators.samples import (
+    BASELINE_FEATURES,
+    ORDER_FLOW_FEATURES,
+    PRESSURE_FEATURES,
+    taker_samples,
+)
 from tickloom.plans.live.queries import stream_live_signals
 from tickloom.plans.models import queries
 from tickloom.plans.sql import statement
@@ -61,7 +79,7 @@ def plain_folds(rows: pd.DataFrame, embargo: int, past_only: bool = False):
 
 
 def test_logistic_probabilities_are_the_optimum(spark, small_tables):
-    scored = to_pandas(queries.logistic_oof_probabilities(spark, small_tables))
+    scored = to_pandas(run_query(queries.logistic_oof_probabilities, spark, small_tables))
     by_fold = dict(list(scored.sort_values("ts").groupby([*KEY, "fold"])))
     for key, train, test in plain_folds(stated(small_tables, "tob_logistic_samples"), 20):
         found = by_fold.pop(key)[list(PROBABILITIES)]
@@ -83,14 +101,13 @@ def assert_round_trips(report, rows, embargo, features, threshold):
 
 
 def test_baseline_evaluation(spark, small_tables):
-    report, rows = to_pandas(queries.baseline_cv(spark, small_tables)), stated(
-        small_tables, "baseline_samples"
-    )
+    report = to_pandas(run_query(queries.baseline_cv, spark, small_tables))
+    rows = stated(small_tables, "baseline_samples")
     assert_round_trips(report, rows, 10, BASELINE_FEATURES, 0.55)
 
 
 def test_logistic_evaluation(spark, small_tables):
-    report = to_pandas(queries.tob_logistic_cv(spark, small_tables))
+    report = to_pandas(run_query(queries.tob_logistic_cv, spark, small_tables))
     assert set(report.thr) == {0.55, 0.60, 0.65, 0.70}
     assert_round_trips(
         report, stated(small_tables, "tob_logistic_samples"), 20, ORDER_FLOW_FEATURES, 0.65
@@ -98,7 +115,8 @@ def test_logistic_evaluation(spark, small_tables):
 
 
 def test_walk_forward_trains_on_the_past_only(spark, small_tables):
-    report = to_pandas(queries.walk_forward_logistic(spark, small_tables)).set_index([*KEY, "fold"])
+    report = to_pandas(run_query(queries.walk_forward_logistic, spark, small_tables))
+    report = report.set_index([*KEY, "fold"])
     folds = list(plain_folds(stated(small_tables, "tob_logistic_samples"), 20, past_only=True))
     assert len(folds) == len(report) > 0
     for key, train, test in folds:
@@ -113,7 +131,7 @@ def test_live_signals_apply_the_saved_models(spark, small_tables):
     feed_ticks = f"WITH tob_ticks AS ({statement('ingest_book_ticker')})"
     live = run_sql(small_tables, f"{feed_ticks} FROM ({statement('stream_order_flow_features')})")
     live, training = to_pandas(live).dropna(), stated(small_tables, "tob_logistic_samples")
-    saved = to_pandas(queries.saved_direction_models(spark, small_tables))
+    saved = to_pandas(run_query(queries.saved_direction_models, spark, small_tables))
     saved = saved.set_index(KEY).sort_index()
     assert len(saved) == 36 * (training.groupby(KEY).dir_1s.nunique() == 3).sum()
 
@@ -131,7 +149,7 @@ def test_live_signals_apply_the_saved_models(spark, small_tables):
             expected.append(
                 rows[[*KEY, "ts"]].assign(p_up=up, p_flat=flat, p_down=down, signal=signal)
             )
-    assert_same_rows(stream_live_signals(spark, small_tables), pd.concat(expected))
+    assert_same_rows(run_query(stream_live_signals, spark, small_tables), pd.concat(expected))
 
 
 def test_a_refit_replaces_only_its_own_series(spark, tmp_path):
@@ -152,12 +170,12 @@ def sign_accuracy(scored: pd.DataFrame) -> float:
 
 
 def test_boosted_scores_beat_chance_and_make_the_taker_grid(spark, medium_tables):
-    scored = to_pandas(queries.boosted_oof_probabilities(spark, medium_tables))
+    scored = to_pandas(run_query(queries.boosted_oof_probabilities, spark, medium_tables))
     rows = stated(medium_tables, "taker_folds").query("n_train > 0")
     assert len(scored) == len(rows) == len(scored := scored.merge(rows))
     assert sign_accuracy(scored[scored.n_samples >= 500]) > 0.58
 
-    grid = to_pandas(queries.taker_grid(spark, medium_tables))
+    grid = to_pandas(run_query(queries.taker_grid, spark, medium_tables))
     assert len(grid) == 9 * len(scored.groupby(KEY))
     trades = (scored[["p_up", "p_down"]].max(axis=1) >= 0.65) & (
         scored.micro_edge_bps.abs() >= 0.05
@@ -170,7 +188,7 @@ def test_boosted_scores_beat_chance_and_make_the_taker_grid(spark, medium_tables
 
 
 def test_maker_gates_only_ever_remove_trades(spark, medium_tables):
-    grid = to_pandas(queries.maker_grid(spark, medium_tables))
+    grid = to_pandas(run_query(queries.maker_grid, spark, medium_tables))
     rates = grid.sort_values([*KEY, "thr", "edge", "fill_usdt"]).trade_rate
     cubes = rates.to_numpy().reshape(-1, 3, 3, 3)
     assert all((np.diff(cubes, axis=axis) <= 0).all() for axis in (1, 2, 3))
@@ -180,7 +198,7 @@ def test_maker_gates_only_ever_remove_trades(spark, medium_tables):
 
 
 def test_pooled_model_holds_out_the_later_period(spark, medium_tables):
-    scored = to_pandas(queries.pooled_boosted_holdout(spark, medium_tables))
+    scored = to_pandas(run_query(queries.pooled_boosted_holdout, spark, medium_tables))
     cutoff = queries.HOLDOUT_START.timestamp() * 1e6
     bars = stated(medium_tables, "tob_features").sort_values("ts")[[*KEY, "ts"]]
     rows = stated(medium_tables, "taker_samples").merge(
@@ -193,6 +211,54 @@ def test_pooled_model_holds_out_the_later_period(spark, medium_tables):
     assert sign_accuracy(scored) > 0.58
 
 
+def test_ticks_after_the_cut_off_do_not_change_the_saved_pooled_model(spark, tmp_path):
+    rows = odd_ticks(1, 900)
+    cutoff_ms = sorted(row[0] for row in rows)[700]
+    cutoff = dt.datetime.fromtimestamp(cutoff_ms / 1000, dt.UTC)
+    altered = [row if row[0] < cutoff_ms else tick(row[0], 5.0, 6.0) for row in rows]
+    probes = taker_samples(quote_bars(quotes(spark, odd_ticks(2, 60))))
+
+    def scores(ticks: list[tuple], name: str) -> pd.DataFrame:
+        bars, root = quote_bars(quotes(spark, ticks)), str(tmp_path / name)
+        learner = BoostedLearner(max_steps=2, validation_share=0)
+        models.pooled_holdout(bars, cutoff, root, learner=learner)
+        return to_pandas(PooledModel.load(spark, root).score(probes))
+
+    original = scores(rows, "original")
+    assert original.p_up.nunique() > 1
+    assert_same_rows(scores(altered, "altered"), original)
+
+
+def test_importance_ranks_all_features_and_favours_the_book(spark, medium_tables):
+    ranking = to_pandas(run_query(queries.boosted_feature_importance, spark, medium_tables))
+    for _, series in ranking.sort_values("rank").groupby(KEY):
+        assert set(series.feature) == set(ORDER_FLOW_FEATURES)
+        assert list(series["rank"]) == list(range(1, 12))
+        assert series.importance.is_monotonic_decreasing
+    assert list(ranking.importance) == approx(list(ranking.shuffled_log_loss - ranking.log_loss))
+    assert ranking.groupby("feature").importance.sum().idxmax() in ("imb", "micro_edge_bps")
+
+
+def test_depth_research_compares_two_models_on_the_same_rows(spark, small_tables, tmp_path):
+    ingested = f"SELECT * EXCLUDE (date, hour) FROM ({statement('ingest_depth_diffs')})"
+    levels = run_sql(small_tables, f"FROM depth_levels UNION ALL BY NAME {ingested}")
+    pq.write_table(levels, tmp_path / "depth_levels.parquet")
+    pressure = stated(str(tmp_path), "depth_pressure_features")[[*KEY, "ts", *PRESSURE_FEATURES]]
+    pressure = pressure.assign(ts=pressure.ts - 1_000_000).dropna()
+    rows = stated(str(tmp_path), "baseline_samples").merge(pressure)
+
+    report = to_pandas(run_query(queries.depth_research_run, spark, small_tables)).assign(thr=0.55)
+    for model, added in (("baseline", ()), ("book", PRESSURE_FEATURES)):
+        own, features = report[report.model == model], (*BASELINE_FEATURES, *added)
+        assert_round_trips(own, rows, 10, features, 0.55)
+        briers = own.set_index([*KEY, "fold"]).brier.sort_index()
+        for key, train, test in plain_folds(rows, 10):
+            truth = np.equal.outer(test.dir_1s.to_numpy(), [-1, 0, 1])
+            misses = plain_logistic(train, test, features) - truth
+            assert briers[key] == approx((misses**2).sum(axis=1).mean(), abs=1e-3)
+            assert briers[*key[:2], 0] == approx(briers[key[:2]].drop(0).mean())
+
+
 def test_pooled_model_scores_nothing_without_training_rows(spark, tmp_path):
     bars = quote_bars(quotes(spark, odd_ticks(1, 60)))
     early = queries.HOLDOUT_START.replace(year=2020)

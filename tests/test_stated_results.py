@@ -3,13 +3,17 @@
 from __future__ import annotations
 
 import importlib
+import inspect
 from pathlib import Path
 
 import pytest
 
 import tickloom.plans
 from tests.builders import write_odd_tables
-from tests.support import assert_same_rows, stated
+from tests.support import RESULT_COLUMNS, assert_same_rows, run_query, stated, to_pandas
+from tickloom.plans.decisions.queries import bootstrap_net_bps
+from tickloom.plans.models.queries import feeds_to_grids
+from tickloom.plans.storage.queries import quote_store_lifecycle
 
 QUERIES = {
     path.stem: getattr(module, path.stem)
@@ -25,7 +29,9 @@ SENSITIVE_TO_ODD_ROWS = (
     "feature_rank_correlation",
     "fixed_grid_features",
     "fold_standardize",
+    "inventory_backtest",
     "label_horizon_audit",
+    "maker_queue_fills",
     "ofi_price_impact",
     "quote_quality_report",
     "score_auc",
@@ -42,7 +48,7 @@ def odd_tables(spark, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_matches_its_sql(spark, small_tables, name):
-    result, expected = QUERIES[name](spark, small_tables), stated(small_tables, name)
+    result, expected = run_query(QUERIES[name], spark, small_tables), stated(small_tables, name)
     assert len(expected) > 0
     assert_same_rows(result, expected)
 
@@ -54,3 +60,26 @@ def test_query_matches_its_sql(spark, small_tables, name):
 @pytest.mark.parametrize("name", SENSITIVE_TO_ODD_ROWS)
 def test_query_matches_its_sql_on_odd_rows(spark, odd_tables, name):
     assert_same_rows(QUERIES[name](spark, odd_tables), stated(odd_tables, name))
+
+
+def test_store_lifecycle_matches_its_sql_and_ends_with_fewer_files(spark, small_tables):
+    days = to_pandas(run_query(quote_store_lifecycle, spark, small_tables))
+    assert_same_rows(days.drop(columns="n_files"), stated(small_tables, "stored_days_by_stage"))
+    files = days.groupby("stage").n_files.sum()
+    assert files["initial"] < files["ingested"] > files["compacted"]
+
+
+@pytest.mark.parametrize("query", [bootstrap_net_bps, feeds_to_grids])
+def test_queries_whose_jobs_are_tested_apart_have_their_columns(spark, small_tables, query):
+    assert not run_query(query, spark, small_tables).isEmpty()
+
+
+def test_every_query_has_its_columns_listed():
+    paths = Path(tickloom.plans.__file__).parent.glob("*/queries.py")
+    modules = [importlib.import_module(f"tickloom.plans.{p.parent.name}.queries") for p in paths]
+    assert RESULT_COLUMNS.keys() == {
+        name
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
