@@ -47,16 +47,18 @@ def test_layouts_that_were_never_seen(spark, weights):
         f"<header><h1>Site</h1></header><div class='cookie-notice'>{noise}</div><main><article>"
         f"<header><h1>Title</h1></header><ul class=shareBar>{LINKS}</ul><p>{one}"
         f"<aside>{noise}</aside><p class='ad'>Buy<p>{two}<form><label>Mail</label></form></article>"
-        f"<section id=comments><article><p>{noise}</article></section></main>": f"Title {one} {two}",
+        f"<div id=comments><article><p>{noise}</article></div></main>": f"Title {one} {two}",
         f"<body class='has-sidebar'><div><ul>{LINKS}</ul></div><div class='x with-ads'><h1>Title"
         f"</h1><p>{one}</p><div class=promo>Buy</div><p>{two}</p></div><div><div><ul>{LINKS}</ul>"
         "<p>Made by us</p></div></div>": f"Title {one} {two}",
         f"<table><tr><td><ul>{LINKS}</ul><td>{one}<br>{two}<tr><td><a>Top</a>": f"{one} {two}",
         f"<div><article>Teaser</article></div><div><div>{one} {two}</div></div>": f"{one} {two}",
         f"<div><p>{noise}</p></div><article><h1>Hi</h1><ul><li><a>x</a></ul></article>": "Hi x",
+        f"<div><div><h2>Title</h2><p>{one}</p></div><div><div><p>{two}</p></div>"
+        f"<div><p>{two}</p></div></div></div>": f"Title {one}",
         f"<nav>{noise}</nav><p hidden>{one}</p><p style='display: none'>{two}": "",
     }
-    assert column(extract_main_text(pages(spark, list(cases)), weights), "text") == [*cases.values()]
+    assert column(extract_main_text(pages(spark, [*cases]), weights), "text") == [*cases.values()]
 
 
 def test_markup_of_every_quality(spark, weights):
@@ -64,18 +66,19 @@ def test_markup_of_every_quality(spark, weights):
         None: "",
         "": "",
         "bare  text\n1 < 2": "bare text 1 < 2",
-        "<P title='a>b'>un<B>bro</B>ken &amp;lt; &#233;&#x41;&copy;</p></div>": "unbroken &lt; éA©",
+        "<P title='a>b'>un<B>bro</B>ken &amp;lt; &#233;&#x41;&copy;</div>": "unbroken &lt; éA©",
         "<p>one<script>x='</p><p>no'</script> two<!-- <p>no --> three<style>p{}": "one two three",
         "<p>cut off <a href='x": "cut off",
         "<div>" * 20_000 + prose(1, 50_000): prose(1, 50_000),
     }
-    assert column(extract_main_text(pages(spark, list(cases)), weights), "text") == [*cases.values()]
+    assert column(extract_main_text(pages(spark, [*cases]), weights), "text") == [*cases.values()]
 
 
 def test_weights_from_true_texts_work_where_no_markup_helps(spark, medium_tables):
     originals = [row["html"] for row in table(medium_tables, "pages")]
     truths = list(map(article_text, originals))
     bare = [re.sub(r"<(/?)(article|nav|footer|div)[^>]*>", r"<\1div>", page) for page in originals]
+    bare = [page.replace("h1>", "p>") for page in bare]
     unseen = pages(spark, bare[150:])
 
     def accuracy(labelled) -> float:

@@ -26,7 +26,7 @@ Kind = tuple[str, str, bool]
 
 KINDS = tuple(
     product(
-        ("article", "insert", "chrome", "outside", "plain"),
+        ("article", "insert", "chrome", "outside", "headed", "beside", "plain"),
         (*sorted(BLOCKS), "a", "inline"),
         (False, True),
     )
@@ -117,9 +117,8 @@ def _labelled_region(tokens: list[Token], truth: str | None) -> slice | None:
 
 def _tally(counts: Counter, tokens: list[Token]) -> None:
     for token in tokens:
-        counts[token.zone, token.name, token.text is None] += _size(token)
-        if token.zone in ("article", "outside"):
-            counts["plain", token.name, token.text is None] += _size(token)
+        for zone in {token.zone, token.unmarked_zone}:
+            counts[zone, token.name, token.text is None] += _size(token)
 
 
 def _weight(kind: Kind, seen: int, inside: int) -> float:
@@ -130,8 +129,10 @@ def _weight(kind: Kind, seen: int, inside: int) -> float:
 def _prior(zone: str, name: str, is_tag: bool) -> float:
     if zone in ("chrome", "outside"):
         return 1e-5
-    if zone != "plain":
+    if zone in ("article", "insert"):
         return 0.99
+    if zone == "beside":
+        return 0.1
     if name in _PROSE:
         return 0.9
     if name in ("a", "li"):

@@ -1,15 +1,18 @@
 """A web page as a flat sequence of tags and runs of words, each with the zone it stands in.
 
 The zones are ``chrome`` (menus, adverts, comments and the like, by tag or by name), ``article``
-(the element that the page itself marks as its content), ``insert`` (chrome within the article),
-``outside`` (the rest of a page with such a mark) and ``plain`` (the rest of a page without one).
+(the element that the page itself marks as its content), ``insert`` (chrome within the content)
+and ``outside`` (the rest). A page without such a mark has ``headed`` (the element around its
+headline) and ``beside`` instead, or just ``plain`` if it has no headline either.
 """
 
 from __future__ import annotations
 
 import re
 from collections import Counter
+from dataclasses import dataclass
 from html import unescape
+from itertools import accumulate
 from typing import NamedTuple
 
 # HTML elements by the part that they play.
@@ -21,6 +24,7 @@ BLOCKS = frozenset(
     """.split()
 )
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_CONTAINERS = frozenset("article center div main section table td".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
 _CHROME = frozenset("aside button dialog footer form header menu nav select svg".split())
 
@@ -48,22 +52,27 @@ _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORE
 
 
 class Token(NamedTuple):
-    """A tag if ``text`` is None. ``name`` is the tag's or the enclosing block's; ``a`` in links."""
+    """A tag if ``text`` is None. ``name`` is the tag's or the enclosing block's; ``a`` in links.
+
+    ``unmarked_zone`` is the zone that the token would have if its page didn't mark its content.
+    """
 
     zone: str
+    unmarked_zone: str
     name: str
     text: str | None
     n_words: int
 
 
-class _Element(NamedTuple):
-    """An open element. ``marks`` numbers the ``article`` and the ``main`` around it, or is 0."""
+@dataclass(slots=True)
+class _Element:
+    """An element, the block that it is or lies in, and its tokens; ``end`` is 0 while open."""
 
-    name: str = ""
-    block: str = "body"
-    in_link: bool = False
+    name: str
+    block: str
     in_chrome: bool = False
-    marks: tuple[int, int] = (0, 0)
+    start: int = 0
+    end: int = 0
 
 
 def tokenize(html: str) -> list[Token]:
@@ -95,13 +104,14 @@ class _Reader:
     """Follows the open elements, forgiving the end tags that browsers forgive."""
 
     def __init__(self) -> None:
-        self._stack, self._open = [_Element()], Counter()
+        self._stack, self._open = [_Element("body", "body")], Counter()
+        self._containers: list[_Element] = []
         self._found: list[tuple[_Element, str, str | None, int]] = []
 
     def text(self, raw: str) -> None:
         if raw:
             around, text = self._stack[-1], unescape(raw)
-            name = "a" if around.in_link else around.block
+            name = "a" if self._open["a"] else around.block
             self._found.append((around, name, text, len(text.split())))
 
     def open(self, name: str, attributes: str) -> None:
@@ -110,62 +120,70 @@ class _Reader:
             if block == "p" or (block == name and name in _ENDED_BY_SIBLING):
                 self.close(block)
             block = name
-        parent = self._stack[-1]
-        article, main = parent.marks
-        is_main = name == "main"
-        if not parent.in_chrome and name == "article":
-            article = article or len(self._found) + 1
-        in_chrome = not is_main and (parent.in_chrome or _is_chrome(name, attributes, article))
-        marks = (article, main or int(is_main))
-        element = _Element(name, block, parent.in_link or name == "a", in_chrome, marks)
-        self._note_tag(element, parent)
+        in_chrome = self._stack[-1].in_chrome or _is_chrome(name, attributes, self._open)
+        element = _Element(name, block, in_chrome and name != "main", len(self._found))
+        self._note_tag(element, name)
         if name not in _VOID and not (attributes.endswith("/") and name == "svg"):
             self._stack.append(element)
             self._open[name] += 1
+            if name in _CONTAINERS and not element.in_chrome:
+                self._containers.append(element)
 
     def close(self, name: str) -> None:
-        if not self._open[name]:
-            self._note_tag(self._stack[-1]._replace(name=name), self._stack[-1])
-            return
-        while (element := self._stack.pop()).name != name:
+        element, was_open = self._stack[-1], self._open[name]
+        while 0 < was_open == self._open[name]:
+            element = self._stack.pop()
+            element.end = len(self._found) + 1
             self._open[element.name] -= 1
-        self._open[name] -= 1
-        self._note_tag(element, self._stack[-1])
+        self._note_tag(element, name)
 
-    def _note_tag(self, element: _Element, parent: _Element) -> None:
+    def _note_tag(self, element: _Element, name: str) -> None:
         """A piece of chrome counts by its outer tags, so that its size doesn't split an article."""
-        if not (element.in_chrome and parent.in_chrome):
-            name = element.name if element.name in BLOCKS or element.name == "a" else "inline"
-            self._found.append((element, name, None, 0))
+        if not (element.in_chrome and self._stack[-1].in_chrome):
+            known = name in BLOCKS or name == "a"
+            self._found.append((element, name if known else "inline", None, 0))
 
     def zoned(self) -> list[Token]:
-        kind, number = self._content_mark()
-        rest = "outside" if number else "plain"
-        zones = ((rest, "chrome"), ("article", "insert"))
+        marked, headed = self._content()
+        unmarked_names = ("headed", "beside" if headed else "plain")
+
+        def zone(at: int, in_chrome: bool, marked: range) -> str:
+            names = ("article", "outside") if marked else unmarked_names
+            return (("insert", "chrome") if in_chrome else names)[at not in (marked or headed)]
+
         return [
-            Token(zones[0 < number == element.marks[kind]][element.in_chrome], name, text, n_words)
-            for element, name, text, n_words in self._found
+            Token(zone(at, around.in_chrome, marked), zone(at, around.in_chrome, range(0)), *rest)
+            for at, (around, *rest) in enumerate(self._found)
         ]
 
-    def _content_mark(self) -> tuple[int, int]:
-        """The ``article``, or else the ``main``, that has the headline or a third of the words."""
-        prose = [(e, n) for e, _, _, n in self._found if n and not e.in_chrome]
-        total = sum(n_words for _, n_words in prose)
-        for kind in (0, 1):
-            words, headed = Counter(), set()
-            for element, n_words in prose:
-                if number := element.marks[kind]:
-                    words[number] += n_words
-                    if element.block == "h1":
-                        headed.add(number)
-            for number, n_words in words.most_common():
-                if number in headed or 3 * n_words >= total:
-                    return kind, number
-        return 0, 0
-
-
-def _is_chrome(name: str, attributes: str, in_article: int) -> bool:
+    def _content(self) -> tuple[range, range]:
+        """The tokens of the page's own mark, and those of the element around its headline.
+
+        An ``article`` or ``main`` may be a mere teaser, so it needs an ``h1`` or a third of the
+        words. The headline's element is the smallest with a fifth of them.
+        """
+        prose = [0 if e.in_chrome or name == "a" else n for e, name, _, n in self._found]
+        words_before = list(accumulate(prose, initial=0))
+        blocks = [e.block if n else "" for (e, *_), n in zip(self._found, prose)]
+        headline = "h1" if "h1" in blocks else "h2"
+        headlines_before = list(accumulate((block == headline for block in blocks), initial=0))
+
+        marks, headed, total = [], [], words_before[-1]
+        for element in self._containers:
+            span = range(element.start, element.end or len(prose))
+            n_words = words_before[span.stop] - words_before[span.start]
+            has_headline = headlines_before[span.stop] > headlines_before[span.start]
+            has_title = has_headline and headline == "h1"
+            if element.name in ("article", "main") and (has_title or 3 * n_words > total):
+                marks.append((element.name == "article", has_title, n_words, span.start, span))
+            if has_headline and 5 * n_words >= total:
+                headed.append(span)
+        return max(marks, default=[range(0)])[-1], min(headed, key=len, default=range(0))
+
+
+def _is_chrome(name: str, attributes: str, around: Counter) -> bool:
     """An article's own header holds its headline, so only other headers are chrome."""
+    in_article = around["article"] or around["main"]
     if name in _CHROME:
         return not (name == "header" and in_article)
     if name in ("html", "body"):
