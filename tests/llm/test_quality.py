@@ -11,7 +11,7 @@ from tests.support import assert_same_rows, run_sql
 from tickloom.llm import queries, statements
 from tickloom.llm.quality_model import estimate_prior, fit_quality, score_quality
 from tickloom.llm.quality_rules import QualityRules, apply_quality_rules
-from tickloom.llm.text_stats import text_counts
+from tickloom.llm.text_stats import doubled_words, spaced_words, text_counts
 
 
 def junk(seed: int) -> str:
@@ -22,7 +22,9 @@ def junk(seed: int) -> str:
 
 def test_counts_by_hand():
     texts = ["a b c x a b c", "a a a a", "é#\n \né#\n \né# \n", "", "a b", "c a b", "c"]
-    counts = text_counts(pa.array([text.encode() for text in texts]))
+    encoded = pa.array([text.encode() for text in texts])
+    counts = text_counts(encoded, spaced_words(encoded))
+    assert doubled_words(spaced_words(encoded)).tolist() == [0, 3, 2, 0, 0, 0, 0]
     assert {name: found.tolist() for name, found in counts.items()} == {
         "n_words": [7, 4, 3, 0, 2, 3, 1],
         "word_chars": [7, 4, 6, 0, 2, 3, 1],

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from tickloom.llm.frames import hash_sample, text_udf, utf8, with_fields
-from tickloom.llm.text_stats import text_counts
+from tickloom.llm.text_stats import doubled_words, spaced_words, text_counts
 from tickloom.llm.texts import ByteClass, flatten, lists, records, totals
 
 # Kinds of characters whose share of a text is a feature.
@@ -30,7 +30,15 @@ _SHARES = {
     "code": ByteClass(rb"[{}\[\]=_\\/@^~+]"),
     "line_breaks": ByteClass(rb"\n"),
 }
-FEATURES = ("log_words", "log_word_length", "symbols", "repeated_lines", "repeated_words", *_SHARES)
+FEATURES = (
+    "log_words",
+    "log_word_length",
+    "symbols",
+    "repeated_lines",
+    "repeated_words",
+    "doubled_words",
+    *_SHARES,
+)
 
 _STEPS = 400
 _LEARNING_RATE = 0.05
@@ -119,7 +127,8 @@ def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
 
 def _features(texts: pa.Array) -> np.ndarray:
     """The ``FEATURES`` of each text. None depends on its language or subject."""
-    (data, offsets), counts = flatten(texts), text_counts(texts)
+    (data, offsets), split = flatten(texts), spaced_words(texts)
+    counts = text_counts(texts, split)
     kinds = {name: totals(is_kind(data), offsets) for name, is_kind in _SHARES.items()}
     # The added counts pull the shares of a text of a few words towards zero.
     words, chars = counts["n_words"] + 10, counts["word_chars"] + 50
@@ -130,6 +139,7 @@ def _features(texts: pa.Array) -> np.ndarray:
             counts["n_symbols"] / chars,
             counts["n_dup_lines"] / (kinds["line_breaks"] + 3),
             counts["n_repeat_words"] / words,
+            doubled_words(split) / words,
             *(count / chars for count in kinds.values()),
         ]
     )

@@ -18,7 +18,7 @@ from tickloom.llm.frames import (
     with_fields,
     with_findings,
 )
-from tickloom.llm.text_stats import COUNTS, text_counts
+from tickloom.llm.text_stats import COUNTS, spaced_words, text_counts
 from tickloom.llm.texts import records
 from tickloom.sources.workspace import materialize
 
@@ -76,7 +76,7 @@ def apply_quality_rules(
 
 
 def _counts(texts: pa.Array) -> pa.Array:
-    return records(text_counts(texts))
+    return records(text_counts(texts, spaced_words(texts)))
 
 
 def _lines() -> Column:

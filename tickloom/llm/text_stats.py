@@ -22,14 +22,19 @@ _is_symbol = ByteClass(rb"[#*$%&|<>]")
 _starts_word_character = ByteClass(rb"[^\x20\x09-\x0D\x80-\xBF]")
 
 
-def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
-    """The ``COUNTS`` of each text, whose words are the runs of anything but ASCII white space.
+def spaced_words(texts: pa.Array) -> Words:
+    """The runs of anything but ASCII white space."""
+    data, offsets = flatten(texts)
+    return split_words(data, offsets, ~is_space(data))
+
+
+def text_counts(texts: pa.Array, words: Words) -> dict[str, np.ndarray]:
+    """The ``COUNTS`` of each text, given its :func:`spaced_words`.
 
     They are the words, their code points, the characters of ``#*$%&|<>``, the lines with a word
     that equal an earlier line, and the words in a run of three that occurs twice or more.
     """
     data, offsets = flatten(texts)
-    words = split_words(data, offsets, ~is_space(data))
     return {
         "n_words": np.diff(words.offsets),
         "word_chars": totals(_starts_word_character(data), offsets),
@@ -39,6 +44,13 @@ def text_counts(texts: pa.Array) -> dict[str, np.ndarray]:
     }
 
 
+def doubled_words(words: Words) -> np.ndarray:
+    """How many words of each text are the same as the next."""
+    starts = window_starts(words.offsets, 2)
+    doubled = starts[words.codes[starts] == words.codes[starts + 1]]
+    return np.diff(np.searchsorted(doubled, words.offsets))
+
+
 def _repeated_lines(text: bytes) -> int:
     lines = [line for line in text.split(b"\n") if line.strip()]
     return len(lines) - len(set(lines))
