@@ -63,7 +63,7 @@ def test_nothing_to_learn_from(spark):
 def test_held_out_accuracy_and_calibration(spark, medium_tables):
     report = rows(queries.predicted_languages(spark, medium_tables))
     pairs = zip(report, table(medium_tables, "documents"), strict=True)
-    unseen = [(row["lang_pred"] == doc["lang"], row["score"]) for row, doc in pairs if row["held_out"]]
+    unseen = [(row["lang_pred"] == d["lang"], row["score"]) for row, d in pairs if row["held_out"]]
     accuracy, confidence = np.mean(unseen, axis=0)
     assert 150 < len(unseen) < 250
     assert accuracy > 0.97 and confidence == pytest.approx(accuracy, abs=0.03)

@@ -72,7 +72,7 @@ def test_tree_finds_exactly_the_similar_sets(entries, threshold):
     tree = PrefixTree([np.array(sorted(elements)) for elements, _ in entries], sizes, everyone)
     found = {(a, b, n) for a, *hits in tree.similar(everyone, threshold) for b, n in zip(*hits)}
     overlaps = [(a, b, len(entries[a][0] & entries[b][0])) for a, b in product(everyone, repeat=2)]
-    assert found == {(a, b, n) for a, b, n in overlaps if n >= threshold * (sizes[[a, b]].sum() - n)}
+    assert found == {(a, b, n) for a, b, n in overlaps if n >= threshold * (sum(sizes[[a, b]]) - n)}
 
 
 @pytest.mark.parametrize("block_shingles", [1 << 17, 600])

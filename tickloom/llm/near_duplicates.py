@@ -68,9 +68,11 @@ def drop_near_duplicates(documents: DataFrame, rule: Similarity = Similarity())
     """Keep one row of the least id in each group, and all rows without an id."""
     row = spare_name(documents)
     packed = documents.select("doc_id", "text", F.struct("*").alias(row))
-    leaders = near_duplicate_groups(packed, rule).where("doc_id = component_id")
-    once = leaders.groupBy("doc_id").agg(F.min_by(row, F.xxhash64(f"{row}.text")).alias(row))
-    return once.select(f"{row}.*").union(documents.where(F.col("doc_id").isNull()))
+    firsts = near_duplicate_groups(packed, rule).where("doc_id = component_id")
+    n_named, n_ids = documents.agg(F.count("doc_id"), F.count_distinct("doc_id")).first()
+    if n_ids < n_named:
+        firsts = firsts.groupBy("doc_id").agg(F.min_by(row, F.xxhash64(f"{row}.text")).alias(row))
+    return firsts.select(f"{row}.*").union(documents.where(F.col("doc_id").isNull()))
 
 
 def similar_pairs(
