@@ -8,13 +8,16 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tests.builders import quotes, tick
 from tests.support import HOUR, MIDNIGHT
 from tickloom.operators import frames
+from tickloom.operators.execution import with_prevailing_quote
 from tickloom.operators.ordered import Ordered
+from tickloom.operators.predictive import rank_correlations
 from tickloom.plans.features import queries as features
 from tickloom.plans.samples import queries as samples
 from tickloom.sources.quotes import scan_quotes
-from tickloom.sources.workspace import shared_folder
+from tickloom.sources.workspace import materialize, shared_folder
 
 
 def final_plan(result: DataFrame) -> str:
@@ -55,6 +58,25 @@ def test_scans_get_their_filters_and_only_their_columns(spark, small_tables, cap
     assert "notional_usdt" in read and "price" not in read
 
 
+def test_a_burst_of_trades_and_a_tied_value_are_split_over_tasks(spark):
+    session = spark.newSession()
+    for name, value in {
+        "autoBroadcastJoinThreshold": "-1",
+        "adaptive.advisoryPartitionSizeInBytes": "2k",
+        "adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
+        "adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    }.items():
+        session.conf.set(f"spark.sql.{name}", value)
+    many, series = session.range(0, 8000, numPartitions=8), ["'venue' exchange", "'AAA' symbol"]
+    burst = many.selectExpr(*series, "5L ts_trade_ms", "id price", "1 qty", "true is_buyer_maker")
+    matched = with_prevailing_quote(materialize(burst), quotes(session, [tick(1)]))
+    assert "skew=true" in final_plan(matched)
+
+    book = ["100d mid", "100d microprice", "1d spread_bps", "id / 8000 imb"]
+    flat = many.selectExpr(*series, f"timestamp_millis(id * {HOUR // 100}) ts", *book)
+    assert "skew=true" in final_plan(rank_correlations(materialize(flat), ["imb"], [1]))
+
+
 def test_only_a_counted_small_table_is_broadcast(spark):
     def hinted(n_rows):
         table = frames.broadcast_if_small(spark.range(n_rows))

@@ -222,7 +222,7 @@ _OPTIONS = {
     "--preview": {"action": "store_true", "help": "show the store's first bars of each series"},
     "--only-date": {"metavar": "YYYY-MM-DD", "help": "leave all other dates alone"},
     "--save": {"help": "write the result to this new folder instead of showing it"},
-    "--into": {"help": "write a compact copy here instead of changing the store"},
+    "--into": {"help": "write a compact copy of the shards here instead of changing the store"},
 }
 
 

@@ -119,7 +119,8 @@ def compact(
     """Rewrite the folders, of one ``date`` or all, that have more files than they need.
 
     Each new file is in time order, and row counts are compared before any shard is replaced. With
-    a ``target``, a compact copy is written there instead. Returns the earlier `folder_sizes`.
+    a ``target``, a compact copy of the shards is written there instead; flat daily files are
+    neither changed nor copied. Returns the earlier `folder_sizes`.
     """
     source, destination = kind.store(spark, root), kind.store(spark, target or root)
     destination.recover()

@@ -66,12 +66,13 @@ class FeatureStore(Store):
         return replace(self, schema=features.schema)
 
     def _check_horizons(self, features: DataFrame, spec: BarSpec) -> None:
-        if self.files.first_data_file(self.root, {"resample": spec.resample}) is None:
+        example = self.files.first_data_file(self.root, {"resample": spec.resample})
+        found = horizons(self.spark.read.parquet(example) if example else features)
+        if found == horizons(features):
             return
-        stored = replace(self, schema=None).read(resample=spec.resample)
-        untouched = stored.select(*self.partitions).subtract(features.select(*self.partitions))
-        if horizons(stored) != horizons(features) and not untouched.isEmpty():
+        stored = self.read(resample=spec.resample).select(*self.partitions)
+        if not stored.subtract(features.select(*self.partitions)).isEmpty():
             raise ValueError(
-                f"{self.root} has {spec.resample} bars labelled {horizons(stored)} s ahead, not "
+                f"{self.root} has {spec.resample} bars labelled {found} s ahead, not "
                 f"{horizons(features)} s; rebuild all dates, repair the labels or use a new store"
             )

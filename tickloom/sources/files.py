@@ -43,9 +43,13 @@ class FileSystem:
         """Those of the paths that exist."""
         return list(compress(paths, _ask_each(self.exists, paths)))
 
-    def glob_all(self, patterns: Sequence[str]) -> list[str]:
-        """The matches of each pattern in turn."""
-        return [path for matches in _ask_each(self.glob, patterns) for path in matches]
+    def last_filled(self, patterns: Sequence[str]) -> list[str]:
+        """For each pattern, the last match by name that holds data, if there is one."""
+
+        def last(pattern: str) -> str | None:
+            return next(filter(self.first_data_file, reversed(self.glob(pattern))), None)
+
+        return list(filter(None, _ask_each(last, patterns)))
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match, in name order."""

@@ -85,7 +85,7 @@ def scan_store(
     """
     named = ["/".join(map(folder_name, SERIES, pair)) for pair in dict.fromkeys(series)]
     folders = f"{root}/{{{','.join(named or ['exchange=*/symbol=*'])}}}"
-    days = "" if date in (ALL_DATES, LATEST_DATE) else f"/date={{{_day_before(date)},{date}}}"
+    days = "" if date == ALL_DATES else f"/date={{{','.join(_near_dates(spark, folders, date))}}}"
     layout = F.when(F.col("hour").isNull(), "flat").otherwise("hourly")
     listed = catalog.list_files(spark, folders + days, HOURLY).withColumn("layout", layout)
     listed = materialize(listed.where(F.col("date").try_cast("date").isNotNull()))
@@ -109,6 +109,16 @@ def scan_store(
     return reduce(DataFrame.unionByName, map(quotes_of, kinds))
 
 
+def _near_dates(spark: SparkSession, series_folders: str, date: str) -> set[str]:
+    """The only dates whose files are worth listing: the wanted ones and their eves."""
+    wanted = {date}
+    if date == LATEST_DATE:
+        files = FileSystem(spark, series_folders)
+        days = [f"{folder}/date=????-??-??" for folder in files.glob(series_folders)]
+        wanted = {day.rpartition("=")[2] for day in files.last_filled(days)}
+    return wanted | set(map(_day_before, wanted))
+
+
 def _choose(listed: DataFrame, date: str, lead_in_ms: int) -> DataFrame:
     """The files to read. ``is_eve`` marks those that only lend their last ticks to the next day."""
     hourly, flat = listed.where("layout = 'hourly'"), listed.where("layout = 'flat'")
