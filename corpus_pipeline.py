@@ -6,6 +6,8 @@ All but the last return the columns that they were given, with ``n_chars`` kept
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from tickloom.llm.near_duplicates import drop_near_duplicates
 from tickloom.llm.quality_rules import apply_quality_rules
 from tickloom.llm.queries import round_trip
 from tickloom.llm.repeats import remove_repeats
+from tickloom.session import build_session
 from tickloom.sources.tables import Tables
 from tickloom.sources.workspace import new_folder
 
@@ -67,6 +70,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on a folder of tables and write the last stage's rows."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder")
+    args = parser.parse_args()
+    run(build_session(), args.tables).write.parquet(args.output)
+
+
 def _wrapped(docs: DataFrame, *also: str) -> DataFrame:
     """An operator's input beside the whole row, where no result column can replace any of it."""
     return docs.select("doc_id", "text", *also, F.struct("*").alias("original"))
@@ -78,3 +90,7 @@ def _rewritten(judged: DataFrame) -> DataFrame:
     if "n_chars" in judged.schema["original"].dataType.names:
         row = row.withField("n_chars", F.length("kept_text").cast("long"))
     return judged.select(row.alias("original")).select("original.*")
+
+
+if __name__ == "__main__":
+    main()
