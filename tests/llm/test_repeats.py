@@ -10,6 +10,7 @@ from collections import Counter
 from itertools import pairwise
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -17,7 +18,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows, table, words
 from tickloom.llm import queries
 from tickloom.llm.induced_sort import Spill, suffix_array
-from tickloom.llm.repeats import remove_repeats
+from tickloom.llm.repeats import _segments, remove_repeats
 
 
 def brute_force(texts: list[str | None], width: int) -> list[tuple[list, bytes]]:
@@ -67,6 +68,12 @@ def test_a_shard_is_sorted_in_less_memory_than_its_text(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_segment_holds_about_half_as_many_windows_as_have_its_anchor():
+    text = prose(1, 20_000).encode()
+    numbers, _ = _segments(pa.array([text]), min_bytes=400, anchor_bytes=64)
+    assert len(text) / len(numbers) == pytest.approx(338 / 2, rel=0.1)
+
+
 @pytest.mark.parametrize("max_variants", [512, 3])
 def test_any_plan_removes_what_brute_force_removes(spark, tmp_path, max_variants):
     passage, base = prose(1, 30), words(2, 300)

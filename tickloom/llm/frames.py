@@ -24,11 +24,6 @@ def utf8(name: str = "text") -> Column:
     return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).cast("binary")
 
 
-def digest(data: Column) -> Column:
-    """128 bits that stand for a value where comparing whole values would move too much data."""
-    return F.unhex(F.substring(F.sha2(data, 256), 1, 32))
-
-
 def row_key(*also: str) -> dict[str, Column]:
     """The ``ROW`` columns. They tell rows apart by text as well, in case ids are null or repeat."""
     return {
@@ -61,10 +56,11 @@ def expand_texts(
 ) -> DataFrame:
     """Any number of rows per text, each with the ``key`` of its text and the columns ``schema``.
 
-    For a piece of texts, ``kernel`` returns each new row's text number and the new columns.
+    For a piece of texts, ``kernel`` returns each new row's text number and the new columns. A
+    binary ``text`` reaches it as it is.
     """
-    names = list(key)
-    keyed = frame.select(*named(key), utf8().alias("text"))
+    names, is_binary = list(key), ("text", "binary") in frame.dtypes
+    keyed = frame.select(*named(key), "text" if is_binary else utf8().alias("text"))
 
     def expand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -7,14 +7,15 @@ the suffix array puts equal windows side by side.
 
 Three steps keep shards small without changing the result. A segment whose anchor occurs once can't
 repeat and stays where it is. Equal segments are counted and only one travels, so any number of
-copies costs no more than two. An anchor with too many different segments for one shard is split
-down to single windows, which are counted likewise.
+copies costs no more than two. If an anchor has too many different segments for one shard, as
+a piece of boilerplate does, they are cut again at longer anchors, which take in what differs.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
 from functools import partial
 from itertools import chain
 from urllib.parse import urlparse
@@ -25,16 +26,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tickloom.llm.frames import (
-    ROW,
-    digest,
-    expand_texts,
-    join_side,
-    named,
-    row_key,
-    utf8,
-    with_findings,
-)
+from tickloom.functions.statistics import sum_if
+from tickloom.llm.frames import ROW, expand_texts, join_side, named, row_key, utf8, with_findings
 from tickloom.llm.induced_sort import MAX_DEPTH, Spill, suffix_array
 from tickloom.llm.texts import flatten, mix, run_offsets, window_starts
 from tickloom.operators.frames import shuffle_partitions
@@ -42,6 +35,9 @@ from tickloom.sources.workspace import materialize, shared_folder
 
 ANCHOR_BYTES = 64
 
+# The second cut uses anchors that lack only this much of a window, and the third whole windows.
+_FRINGE_BYTES = 31
+
 # Anchors first seen within one such stretch of a text share a shard. The overlapping segments of
 # near copies therefore arrive together and are sorted as one piece.
 _NEIGHBOURHOOD_BYTES = 4096
@@ -57,7 +53,9 @@ _BROKEN_CHARACTER = (
     r"^[\x80-\xBF]+|([\xC0-\xDF]|[\xE0-\xEF][\x80-\xBF]?|[\xF0-\xF7][\x80-\xBF]{0,2})\z"
 )
 
-_SPAN = (*ROW, "start", "end")
+# A text is a row's, or the part of it from byte ``base`` on. Ranges count from there.
+_TEXT = (*ROW, "base")
+_SPAN = (*_TEXT, "start", "end")
 
 
 def remove_repeats(
@@ -81,34 +79,11 @@ def remove_repeats(
     """
     if not ANCHOR_BYTES <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be from {ANCHOR_BYTES} to {MAX_DEPTH}")
-    segments = _shared_segments(documents, min_bytes)
-    variants = materialize(
-        segments.groupBy("anchor", "variant")
-        .agg(F.count("*").alias("copies"), F.min(F.struct(*_SPAN)).alias("first"))
-        .select("anchor", "variant", "copies", "first.*")
-    )
-    anchors = variants.groupBy("anchor").agg(
-        F.count("*").alias("n_variants"),
-        F.min(F.struct(*ROW, F.floor(F.col("start") / _NEIGHBOURHOOD_BYTES))).alias("home"),
-    )
-    rivals = materialize(variants.join(join_side(anchors.where("n_variants > 1")), "anchor"))
-    crowded = F.col("n_variants") > max_variants
-    (n_bytes,) = rivals.where(~crowded).agg(F.sum(F.col("end") - F.col("start"))).first()
-    n_shards = max(math.ceil((n_bytes or 0) / shard_bytes), shuffle_partitions(documents))
-
-    dealt = rivals.where(~crowded).withColumn("shard", F.pmod(F.hash("home"), n_shards))
-    wanted = _merged(dealt, "shard").unionByName(
-        rivals.where(crowded).select(*_SPAN, "copies"), allowMissingColumns=True
-    )
-    excerpts = materialize(_with_bytes(wanted, documents))
-    sharded = excerpts.where(F.col("shard").isNotNull()).repartitionById(n_shards, "shard")
-    copied = join_side(variants.where("copies > 1").select("anchor", "variant"))
-    spans = (
-        _sorted_repeats(sharded, min_bytes, spill or _shared_spill(documents))
-        .unionByName(segments.join(copied, ["anchor", "variant"], "semi").select(*_SPAN))
-        .unionByName(_counted_repeats(excerpts.where(F.col("shard").isNull()), min_bytes))
-    )
-    return _without(documents, _merged(spans))
+    finder = _Finder(min_bytes, shard_bytes, max_variants, spill or _shared_spill(documents))
+    texts = documents.select(*named(row_key()), F.lit(0).cast("long").alias("base"), "text")
+    anchor_sizes = sorted({ANCHOR_BYTES, max(min_bytes - _FRINGE_BYTES, ANCHOR_BYTES), min_bytes})
+    spans = finder.spans(texts.withColumn("text", utf8()), anchor_sizes)
+    return _without(documents, _merged(spans, *ROW))
 
 
 def _shared_spill(documents: DataFrame) -> Spill:
@@ -116,30 +91,79 @@ def _shared_spill(documents: DataFrame) -> Spill:
     return Spill(folder.path if folder.scheme in ("", "file") else None)
 
 
-def _shared_segments(documents: DataFrame, min_bytes: int) -> DataFrame:
-    """The segments whose anchor occurs more than once."""
-    schema = "start long, end long, anchor long, variant long"
-    kernel = partial(_segments, min_bytes=min_bytes)
-    segments = materialize(expand_texts(documents, row_key(), kernel, schema, _HASHING_BYTES))
-    shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
-    return materialize(segments.join(join_side(shared), "anchor", "semi"))
-
-
-def _segments(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+@dataclass(frozen=True)
+class _Finder:
+    min_bytes: int
+    shard_bytes: int
+    max_variants: int
+    spill: Spill
+
+    def spans(self, texts: DataFrame, anchor_sizes: Sequence[int]) -> DataFrame:
+        """Ranges of rows, possibly overlapping, that cover the repeated windows of ``texts``."""
+        anchor_bytes, *longer = anchor_sizes
+        segments = self._shared_segments(texts, anchor_bytes)
+        variants = materialize(
+            segments.groupBy("anchor", "variant")
+            .agg(F.count("*").alias("copies"), F.min(F.struct(*_SPAN)).alias("first"))
+            .select("anchor", "variant", "copies", "first.*")
+        )
+        home = F.hash(F.min(F.struct(*_TEXT, F.floor(F.col("start") / _NEIGHBOURHOOD_BYTES))))
+        anchors = variants.groupBy("anchor").agg(F.count("*").alias("n"), home.alias("home"))
+        rivals = materialize(variants.join(join_side(anchors.where("n > 1")), "anchor"))
+
+        crowded = (F.col("n") > self.max_variants) & F.lit(bool(longer))
+        n_bytes = sum_if(~crowded, F.col("end") - F.col("start"))
+        n_bytes, n_crowded = rivals.agg(n_bytes, F.count_if(crowded)).first()
+        n_shards = max(math.ceil(n_bytes / self.shard_bytes), shuffle_partitions(texts))
+        dealt = rivals.where(~crowded).withColumn("shard", F.pmod("home", n_shards))
+        wanted = _merged(dealt, *_TEXT, "shard").unionByName(
+            rivals.where(crowded).select(*_SPAN), allowMissingColumns=True
+        )
+        excerpts, has_shard = materialize(_with_bytes(wanted, texts)), F.col("shard").isNotNull()
+
+        sharded = excerpts.where(has_shard).repartitionById(n_shards, "shard")
+        copied = join_side(variants.where("copies > 1").select("anchor", "variant"))
+        found = _sorted_repeats(sharded, self.min_bytes, self.spill).unionByName(
+            segments.join(copied, ["anchor", "variant"], "semi").select(*_SPAN)
+        )
+        spans = found.selectExpr(*ROW, "base + start AS start", "base + end AS end")
+        if n_crowded:
+            left = excerpts.where(~has_shard)
+            left = left.selectExpr(*ROW, "base + start AS base", "data AS text")
+            spans = spans.union(self.spans(left, longer))
+        return spans
+
+    def _shared_segments(self, texts: DataFrame, anchor_bytes: int) -> DataFrame:
+        """The segments whose anchor occurs more than once."""
+        key = {name: F.col(name) for name in _TEXT}
+        kernel = partial(_segments, min_bytes=self.min_bytes, anchor_bytes=anchor_bytes)
+        schema = "start long, end long, anchor long, variant long"
+        segments = materialize(expand_texts(texts, key, kernel, schema, _HASHING_BYTES))
+        shared = segments.groupBy("anchor").count().where("count > 1").select("anchor")
+        return materialize(segments.join(join_side(shared), "anchor", "semi"))
+
+
+def _sliding(values: np.ndarray, covered: int, width: int, combine: Callable) -> np.ndarray:
+    """Widen values that each stand for ``covered`` positions until they stand for ``width``."""
+    while covered < width:
+        step = min(covered, width - covered)
+        values, covered = combine(values[:-step], values[step:]), covered + step
+    return values
+
+
+def _segments(
+    texts: pa.Array, min_bytes: int, anchor_bytes: int
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
     """Cut texts into segments; ``variant`` is a hash of all of a segment's bytes."""
     data, offsets = flatten(texts)
     windows = window_starts(offsets, min_bytes)
     padded = np.append(data, np.zeros(min_bytes, np.uint8))
     hashes = mix(np.ndarray(len(padded) - 7, "<u8", padded, strides=1))
-    for width in (8, 16, 32):
-        hashes = mix(hashes[:-width]) + hashes[width:]
+    hashes = _sliding(hashes, 8, anchor_bytes, lambda left, right: mix(left) + right)
 
     # The low half holds the position, so that a sliding minimum finds the leftmost least hash.
     least = hashes & np.uint64(0xFFFFFFFF << 32) | np.arange(len(hashes), dtype=np.uint64)
-    covered, choices = 1, min_bytes - ANCHOR_BYTES + 1
-    while covered < choices:
-        step = min(covered, choices - covered)
-        least, covered = np.minimum(least[:-step], least[step:]), covered + step
+    least = _sliding(least, 1, min_bytes - anchor_bytes + 1, np.minimum)
     anchors = least[windows].astype(np.uint32)
 
     runs = run_offsets(anchors)
@@ -156,13 +180,13 @@ def _segments(texts: pa.Array, min_bytes: int) -> tuple[np.ndarray, dict[str, np
 
 
 def _merged(spans: DataFrame, *within: str) -> DataFrame:
-    """Join the ranges of a row that overlap or touch."""
-    in_order = Window.partitionBy(*ROW, *within).orderBy("start", "end")
+    """Join the ranges that overlap or touch."""
+    in_order = Window.partitionBy(*within).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
         spans.withColumn("after_gap", F.col("start") > reached)
         .withColumn("run", F.count_if("after_gap").over(in_order))
-        .groupBy(*ROW, *within, "run")
+        .groupBy(*within, "run")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("run")
     )
@@ -172,15 +196,14 @@ def _between(data: Column, start: Column, end: Column) -> Column:
     return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
 
 
-def _with_bytes(spans: DataFrame, documents: DataFrame) -> DataFrame:
+def _with_bytes(spans: DataFrame, texts: DataFrame) -> DataFrame:
     """Append each range's bytes as ``data``, once even if its row is repeated."""
-    ranges = F.collect_list(F.struct(*spans.drop(*ROW).columns)).alias("ranges")
-    per_row = join_side(spans.groupBy(*ROW).agg(ranges), F.size("ranges"))
-    texts = documents.select(*named(row_key()), utf8().alias("text")).join(per_row, list(ROW))
+    ranges = F.collect_list(F.struct(*spans.drop(*_TEXT).columns)).alias("ranges")
+    per_text = join_side(spans.groupBy(*_TEXT).agg(ranges), F.size("ranges"))
     filled = F.transform(
         "ranges", lambda span: span.withField("data", _between(texts.text, span.start, span.end))
     )
-    return texts.select(*ROW, F.inline(filled)).distinct()
+    return texts.join(per_text, list(_TEXT)).select(*_TEXT, F.inline(filled)).distinct()
 
 
 def _sorted_repeats(excerpts: DataFrame, min_bytes: int, spill: Spill) -> DataFrame:
@@ -218,7 +241,7 @@ def _shard_repeats(
         inside = starts + min_bytes <= places["end"][piece]
         piece, starts = piece[inside], starts[inside]
         runs = run_offsets(piece, starts - np.arange(len(starts)))
-        rows = {name: places[name][piece[runs[:-1]]] for name in ROW}
+        rows = {name: places[name][piece[runs[:-1]]] for name in _TEXT}
         ranges = {"start": starts[runs[:-1]], "end": starts[runs[1:] - 1] + min_bytes}
         yield pa.record_batch(rows | ranges)
 
@@ -244,21 +267,6 @@ def _spool(
     return text, places
 
 
-def _counted_repeats(segments: DataFrame, min_bytes: int) -> DataFrame:
-    """The repeated windows of crowded anchors. Each window is its own key, so none is hot."""
-    offsets = F.explode(F.sequence(F.lit(0), F.length("data") - min_bytes)).alias("offset")
-    offset = F.col("offset")
-    windows = segments.select("*", offsets).select(
-        *ROW,
-        (F.col("start") + offset).alias("start"),
-        (F.col("start") + offset + min_bytes).alias("end"),
-        "copies",
-        digest(_between(F.col("data"), offset, offset + min_bytes)).alias("window"),
-    )
-    repeated = windows.groupBy("window").count().where("count > 1").select("window")
-    return windows.where("copies = 1").join(join_side(repeated), "window", "semi").select(*_SPAN)
-
-
 def _without(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Append each row's ranges and what lies between them."""
     ranges = F.sort_array(F.collect_list(F.struct("start", "end"))).alias("repeats")
