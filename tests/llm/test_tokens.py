@@ -20,7 +20,7 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, rows, table
 from tickloom.llm import bpe, queries
-from tickloom.llm.chunks import SPLIT_PATTERN, ChunkEncoder, tokenizer_file
+from tickloom.llm.chunks import SPLIT_PATTERN, encode_by_chunks, tokenizer_file
 from tickloom.llm.seekable import CorruptFile, FrameReader
 from tickloom.llm.token_files import Layout, read_tokens, write_tokens
 
@@ -32,6 +32,9 @@ AWKWARD = [
     "a" * 5001,
 ]
 
+# Shared by all generated examples, as a worker's memo is by its tasks.
+MEMO: dict = {}
+
 
 @cache
 def ranks() -> dict[bytes, int]:
@@ -40,7 +43,7 @@ def ranks() -> dict[bytes, int]:
 
 @cache
 def library_encoding() -> tiktoken.Encoding:
-    return tiktoken.Encoding("all", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(), special_tokens={})
+    return tiktoken.Encoding("x", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks(), special_tokens={})
 
 
 def library_ids(texts: list[str | None], name: str) -> list[list[int]]:
@@ -68,7 +71,7 @@ def test_rank_queue_pops_like_a_heap():
 @settings(max_examples=300, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.text("ast'l1.! \n\t\x1c\x85\xa0  éè漢😀", max_size=30), min_size=1))
 def test_chunks_give_the_ids_of_whole_texts(texts):
-    ids, offsets = ChunkEncoder(bpe.Merger(ranks()).encode_all)(pa.array(texts))
+    ids, offsets = encode_by_chunks(pa.array(texts), bpe.Merger(ranks()).encode_all, MEMO)
     expected = [library_encoding().encode_ordinary(text) for text in texts]
     assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == expected
 
@@ -112,7 +115,7 @@ def test_files_hold_the_library_ids_in_id_order(spark, tmp_path, name):
     stored, expected = read_tokens(spark, str(tmp_path)), library_ids(texts, name)
     assert unpacked(stored) == expected
     starts = np.cumsum([0, *map(len, expected)])
-    assert [(row["doc_id"], row["start"]) for row in rows(stored, "start")] == list(zip(ids, starts))
+    assert [(row["doc_id"], row["start"]) for row in rows(stored, "start")] == [*zip(ids, starts)]
     assert len(list(tmp_path.glob("shards/*"))) > 3
 
 

@@ -12,13 +12,14 @@ from collections.abc import Iterator, Mapping
 from heapq import heappop, heappush
 from pathlib import Path
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.llm.chunks import SPLIT_PATTERN, ChunkEncoder
+from tickloom.llm.chunks import SPLIT_PATTERN, Ids, encode_by_chunks
 from tickloom.llm.frames import text_udf, utf8
 from tickloom.llm.texts import cut, flatten, lists, offsets_of
 
@@ -35,10 +36,10 @@ def encode(ranks: Ranks, text: str = "text") -> Column:
     """The ids of a text column, without special tokens. A null or empty text has no ids."""
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for every single byte")
-    encoder = ChunkEncoder(Merger(ranks).encode_all)
+    merger, memo = Merger(ranks), {}
 
     def as_lists(texts: pa.Array) -> pa.Array:
-        ids, offsets = encoder(texts)
+        ids, offsets = encode_by_chunks(texts, merger.encode_all, memo)
         return lists(offsets, ids)
 
     return text_udf(as_lists, "array<int>")(utf8(text))
@@ -114,14 +115,14 @@ class Merger:
         self._ranks = ranks
         self._queue = RankQueue(max(ranks.values()) + 1)
 
-    def encode_all(self, texts: list[str]) -> Iterator[bytes]:
-        """Each text's ids as packed 32-bit integers."""
-        split = regex.compile(SPLIT_PATTERN).findall
+    def encode_all(self, texts: list[str]) -> Ids:
+        """Split each text into pre-tokens and merge each of them."""
+        split, ids, offsets = regex.compile(SPLIT_PATTERN).findall, array("i"), [0]
         for text in texts:
-            ids = array("i")
             for pre_token in split(text):
                 ids.extend(self.merge(pre_token.encode()))
-            yield ids.tobytes()
+            offsets.append(len(ids))
+        return np.array(ids, np.int32), np.array(offsets)
 
     def merge(self, piece: bytes) -> list[int]:
         """The ids of one pre-token. Its parts form a linked list, each named by its first byte."""

@@ -3,19 +3,26 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Callable, Iterable
+from collections.abc import Callable
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import Broadcast
+from pyspark.sql import SparkSession
 
 from tickloom.llm.texts import ByteClass, cut, flatten, is_space
 
 # The customary pre-token pattern of byte-level vocabularies.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
-_MAX_MEMO_BYTES = 64 << 20
-_BYTES_PER_ENTRY = 120
+# The 32-bit ids of several texts end to end, and the offsets that delimit the texts.
+Ids = tuple[np.ndarray, np.ndarray]
+
+# Every piece of text is matched against the whole memo, so pieces shouldn't be much smaller.
+ENCODING_BYTES = 4 << 20
+_MAX_MEMO_BYTES = 48 << 20
 
 _is_alphanumeric = ByteClass(rb"[0-9A-Za-z]")
 _is_punctuation = ByteClass(rb"[!-/:-@\[-`{-~]")
@@ -28,37 +35,44 @@ def tokenizer_file(name: str, folder: str | None = None) -> Path:
     return Path(folder or os.environ["TOKENIZER_DIR"], name)
 
 
-class ChunkEncoder:
-    """Encodes texts chunk by chunk, and remembers a bounded number of chunks.
+def worker_memo() -> Broadcast:
+    """An empty memo for one job. Each Python worker loads it once and keeps it from task to task.
+
+    It only saves work: a worker that starts afresh gives the same ids.
+    """
+    return SparkSession.active().sparkContext.broadcast({})
+
+
+def encode_by_chunks(texts: pa.Array, encode: Callable[[list[str]], Ids], memo: dict) -> Ids:
+    """What ``encode`` gives for the texts, asking it only about the chunks that ``memo`` lacks.
 
     A chunk ends where white space follows anything else, or punctuation follows a letter or digit.
     No match of the split pattern crosses such a place or looks past it, so the ids of the chunks
-    are those of the whole text. ``encode`` turns each chunk into its ids as packed 32-bit integers.
+    are those of the whole text.
     """
-
-    def __init__(self, encode: Callable[[list[str]], Iterable[bytes]]) -> None:
-        self._encode = encode
-        self._memo: dict[bytes, bytes] = {}
-        self._memo_bytes = 0
-
-    def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts end to end, and the offsets that delimit the texts."""
-        data, offsets = flatten(texts)
-        borders = _chunk_borders(data, offsets)
-        chunks = cut(data, borders).dictionary_encode()
-        encoded = self._look_up(chunks.dictionary.to_numpy(zero_copy_only=False))
-        packed, ends = flatten(encoded.take(chunks.indices))
-        return packed.view(np.int32), ends[np.searchsorted(borders, offsets)] // 4
-
-    def _look_up(self, chunks: np.ndarray) -> pa.Array:
-        if self._memo_bytes > _MAX_MEMO_BYTES:
-            self._memo, self._memo_bytes = {}, 0
-        found = list(map(self._memo.get, chunks))
-        missing = [at for at, ids in enumerate(found) if ids is None]
-        for at, ids in zip(missing, self._encode([chunks[at].decode() for at in missing])):
-            found[at] = self._memo[chunks[at]] = ids
-            self._memo_bytes += len(chunks[at]) + len(ids) + _BYTES_PER_ENTRY
-        return pa.array(found, pa.large_binary())
+    data, offsets = flatten(texts)
+    borders = _chunk_borders(data, offsets)
+    chunks = cut(data, borders).dictionary_encode()
+    packed, ends = flatten(_look_up(chunks.dictionary, encode, memo).take(chunks.indices))
+    return packed.view(np.int32), ends[np.searchsorted(borders, offsets)] // 4
+
+
+def _look_up(chunks: pa.Array, encode: Callable[[list[str]], Ids], memo: dict) -> pa.Array:
+    """The packed ids of distinct chunks. The memo is two arrays, and starts afresh when full."""
+    if not memo or memo["chunks"].nbytes + memo["ids"].nbytes > _MAX_MEMO_BYTES:
+        memo.update(chunks=chunks[:0], ids=chunks[:0])
+    asked_as = pc.index_in(memo["chunks"], chunks).fill_null(-1).to_numpy()
+    places, recalled = np.full(len(chunks), -1), np.flatnonzero(asked_as >= 0)
+    places[asked_as[recalled]] = recalled
+
+    new = chunks.filter(places < 0)
+    places[places < 0] = len(asked_as) + np.arange(len(new))
+    ids, offsets = encode(new.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+    memo.update(
+        chunks=pa.concat_arrays([memo["chunks"], new]),
+        ids=pa.concat_arrays([memo["ids"], cut(ids, 4 * offsets)]),
+    )
+    return memo["ids"].take(places)
 
 
 def _chunk_borders(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:

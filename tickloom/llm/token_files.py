@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import json
 import uuid
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
@@ -27,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.chunks import ChunkEncoder
+from tickloom.llm.chunks import ENCODING_BYTES, Ids, encode_by_chunks, worker_memo
 from tickloom.llm.frames import utf8
 from tickloom.llm.seekable import FrameReader, FrameWriter
 from tickloom.llm.texts import cut, offsets_of, pieces, run_offsets
@@ -36,6 +37,9 @@ from tickloom.operators.frames import shuffle_partitions
 # A document's id and its token ids.
 Encoded = tuple[int | None, np.ndarray]
 
+# The library keeps far more than the ids of a call's texts, so it is given few at a time.
+_TEXTS_PER_CALL = 512
+
 _INDEX = "doc_id long, n_tokens long, shard string"
 _MANIFEST = "shard string, n_documents long, n_tokens long, start long"
 
@@ -58,13 +62,13 @@ def write_tokens(
     special token are ordinary text. Rows that share an id follow each other in the order of their
     texts' hashes, and rows without an id come last.
     """
-    definition = Path(tokenizer).read_text(encoding="utf-8")
+    definition, memo = Path(tokenizer).read_text(encoding="utf-8"), worker_memo()
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = FileSystem.from_uri(f"{folder}/shards")
-        encoded = _encode(batches, definition, end_id)
+        encoded = _encode(batches, definition, end_id, memo.value)
         partition, attempt = TaskContext.get().partitionId(), uuid.uuid4().hex
         for number, first in enumerate(encoded):
             system.create_dir(root)
@@ -108,41 +112,42 @@ def read_tokens(spark: SparkSession, folder: str, wanted: DataFrame | None = Non
     return spread.mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
-def _encode(batches: Iterator[pa.RecordBatch], definition: str, end_id: int) -> Iterator[Encoded]:
+def _encode(
+    batches: Iterator[pa.RecordBatch], definition: str, end_id: int, memo: dict
+) -> Iterator[Encoded]:
     tokenizer = Tokenizer.from_str(definition)
     tokenizer.encode_special_tokens = True
     tokenizer.no_truncation()
     tokenizer.no_padding()
-    encoder = _encoder(tokenizer, json.loads(definition))
+    encoder = _encoder(tokenizer, json.loads(definition), memo)
     id_type = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     for batch in batches:
-        for rows in pieces(batch["text"]):
+        for rows in pieces(batch["text"], ENCODING_BYTES):
             ids, offsets = encoder(batch["text"][rows])
             ended = np.insert(ids, offsets[1:], end_id).astype(id_type)
             borders = (offsets + np.arange(len(offsets)))[1:-1]
             yield from zip(batch["doc_id"][rows].to_pylist(), np.split(ended, borders))
 
 
-def _encoder(tokenizer: Tokenizer, settings: dict) -> Callable[[pa.Array], tuple]:
+def _encoder(tokenizer: Tokenizer, settings: dict, memo: dict) -> Callable[[pa.Array], Ids]:
     """Encode word by word if this tokenizer gives the same ids that way, else text by text."""
 
-    def each(texts: list[str]) -> list[np.ndarray]:
-        encoding = tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, np.int32)
-        offsets = np.searchsorted(encoding.word_ids, np.arange(len(texts) + 1))
-        return [ids[start:end] for start, end in pairwise(offsets.tolist())]
-
-    def whole(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encoded = each(texts.cast(pa.string()).to_pylist())
-        return np.concatenate(encoded), offsets_of(list(map(len, encoded)))
+    def each(texts: list[str]) -> Ids:
+        ids, sizes = array("i"), np.zeros(len(texts), np.int64)
+        for start in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[start : start + _TEXTS_PER_CALL]
+            encoding = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ids.fromlist(encoding.ids)
+            np.add.at(sizes[start:], np.array(encoding.word_ids, np.intp), 1)
+        return np.array(ids, np.int32), offsets_of(sizes)
 
     splitter = settings["pre_tokenizer"] or {}
     by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
     alters_text = settings["normalizer"] or splitter.get("add_prefix_space")
     adds_words = not all(token["special"] for token in settings["added_tokens"])
     if by_pattern and not alters_text and not adds_words:
-        return ChunkEncoder(lambda chunks: map(np.ndarray.tobytes, each(chunks)))
-    return whole
+        return lambda texts: encode_by_chunks(texts, each, memo)
+    return lambda texts: each(texts.cast(pa.string()).to_pylist())
 
 
 def _write_shard(writer: FrameWriter, encoded: Iterator[Encoded], layout: Layout) -> pa.RecordBatch:
