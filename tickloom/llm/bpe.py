@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import base64
 from array import array
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from heapq import heappop, heappush
 from pathlib import Path
 
@@ -19,9 +19,9 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.llm.chunks import SPLIT_PATTERN, Ids, encode_by_chunks
+from tickloom.llm.chunks import ENCODING_BYTES, SPLIT_PATTERN, Ids, encode_by_chunks, worker_memo
 from tickloom.llm.frames import text_udf, utf8
-from tickloom.llm.texts import cut, flatten, lists, offsets_of
+from tickloom.llm.texts import cut, flatten, lists, offsets_of, records
 
 Ranks = Mapping[bytes, int]
 
@@ -34,36 +34,50 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 def encode(ranks: Ranks, text: str = "text") -> Column:
     """The ids of a text column, without special tokens. A null or empty text has no ids."""
+    return text_udf(_encoder(ranks), "array<int>", ENCODING_BYTES)(utf8(text))
+
+
+def decode(ranks: Ranks, ids: str = "ids") -> Column:
+    """The bytes of a column of ids. A null list has no bytes, and an unknown id is an error."""
+    return F.arrow_udf(_decoder(ranks), "binary")(ids)
+
+
+def encode_and_decode(ranks: Ranks, text: str = "text") -> Column:
+    """A struct of ``ids`` and their ``decoded`` bytes, for checking a corpus in one Python pass."""
+    encoded, decoded = _encoder(ranks), _decoder(ranks)
+
+    def both(texts: pa.Array) -> pa.Array:
+        ids = encoded(texts)
+        return records({"ids": ids, "decoded": decoded(ids)})
+
+    return text_udf(both, "ids array<int>, decoded binary", ENCODING_BYTES)(utf8(text))
+
+
+def _encoder(ranks: Ranks) -> Callable[[pa.Array], pa.Array]:
     if any(bytes([value]) not in ranks for value in range(256)):
         raise ValueError("a byte-level vocabulary needs a rank for every single byte")
-    merger, memo = Merger(ranks), {}
+    merger, memo = Merger(ranks), worker_memo()
 
-    def as_lists(texts: pa.Array) -> pa.Array:
-        ids, offsets = encode_by_chunks(texts, merger.encode_all, memo)
+    def encoded(texts: pa.Array) -> pa.Array:
+        ids, offsets = encode_by_chunks(texts, merger.encode_all, memo.value)
         return lists(offsets, ids)
 
-    return text_udf(as_lists, "array<int>")(utf8(text))
+    return encoded
 
 
-def decode(ranks: Ranks, ids: str = "ids") -> Column:
-    """The bytes of a column of ids. A null list has no bytes, and an unknown id is an error."""
+def _decoder(ranks: Ranks) -> Callable[[pa.Array], pa.Array]:
     by_rank = {rank: token for token, rank in ranks.items()}
-    tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.binary())
-
-    @F.arrow_udf("binary")
-    def decoded(id_lists: pa.Array) -> pa.Array:
-        rows = []
-        for start in range(0, len(id_lists), 256):
-            some = id_lists[start : start + 256]
-            parts = tokens.take(some.flatten())
-            if parts.null_count:
-                raise ValueError("an id is null or not in the vocabulary")
-            data, ends = flatten(parts)
-            sizes = pc.list_value_length(some).fill_null(0).to_numpy()
-            rows.append(cut(data, ends[offsets_of(sizes)]).cast(pa.binary()))
-        return pa.concat_arrays(rows)
-
-    return decoded(ids)
+    tokens = pa.array(map(by_rank.get, range(max(by_rank) + 1)), pa.large_binary())
+
+    def decoded(ids: pa.Array) -> pa.Array:
+        parts = tokens.take(ids.flatten())
+        if parts.null_count:
+            raise ValueError("an id is null or not in the vocabulary")
+        data, ends = flatten(parts)
+        sizes = pc.list_value_length(ids).fill_null(0).to_numpy()
+        return cut(data, ends[offsets_of(sizes)]).cast(pa.binary())
+
+    return decoded
 
 
 class RankQueue:

@@ -37,12 +37,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def text_udf(kernel: Callable[[pa.Array], pa.Array], result: str) -> Callable[[Column], Column]:
+def text_udf(
+    kernel: Callable[[pa.Array], pa.Array], result: str, piece_bytes: int = PIECE_BYTES
+) -> Callable[[Column], Column]:
     """A column function that gives the bytes of texts to ``kernel``, piece by piece."""
 
     @F.arrow_udf(result)
-    def by_pieces(texts: pa.Array) -> pa.Array:
-        return pa.concat_arrays([kernel(texts[rows]) for rows in pieces(texts)])
+    def by_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return (kernel(texts[rows]) for texts in batches for rows in pieces(texts, piece_bytes))
 
     return by_pieces
 

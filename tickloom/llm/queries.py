@@ -118,11 +118,11 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 def round_trip(documents: DataFrame) -> DataFrame:
     """``doc_id, n_tokens, ids_sha256, decoded_sha256, ids`` under the multilingual ranks."""
     ranks = bpe.read_ranks(tokenizer_file(MULTILINGUAL_RANKS))
-    return with_fields(documents, F.struct(bpe.encode(ranks).alias("ids"))).select(
+    return with_fields(documents, bpe.encode_and_decode(ranks)).select(
         "doc_id",
         _long(F.size("ids"), "n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(ranks), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
         "ids",
     )
 
