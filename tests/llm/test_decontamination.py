@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 
-from tests.llm.corpus import column, documents, prose, rows, table, words
+from tests.llm.corpus import column, documents, prose, table, words
 from tickloom.llm import queries
 from tickloom.llm.decontamination import find_leaks
 

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows
+from tickloom.llm import frames
 
 PASSAGE, ITEM = prose(50, 70), prose(51, 20)
 
@@ -33,10 +34,15 @@ def folder(spark, tmp_path_factory) -> str:
     return str(root)
 
 
-def test_each_decision_takes_effect(spark, folder):
+@pytest.mark.parametrize("broadcast_limit", [frames.MAX_BROADCAST_ENTRIES, -1])
+def test_each_decision_takes_effect(spark, folder, monkeypatch, broadcast_limit):
+    monkeypatch.setattr(frames, "MAX_BROADCAST_ENTRIES", broadcast_limit)
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", "3")
+    session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     survivors = {n: prose(n) for n in range(4)}
     survivors |= {5: prose(5, 200), 8: f"{prose(8)}<>", 9: f"[]{prose(9)}"}
-    found = rows(corpus_pipeline.run(spark, folder))
+    found = rows(corpus_pipeline.run(session, folder))
     assert [(row["doc_id"], row["decoded_sha256"]) for row in found] == [
         (doc_id, hashlib.sha256(text.encode()).hexdigest()) for doc_id, text in survivors.items()
     ]

@@ -18,6 +18,8 @@ ROW = ("row_id", "row_hash")
 # A broadcast of this many entries of a few numbers each stays within some tens of megabytes.
 MAX_BROADCAST_ENTRIES = 400_000
 
+_SKETCH_ERROR = 1e-4
+
 
 def utf8(name: str = "text") -> Column:
     """A text as valid UTF-8 bytes. Null is empty, and a malformed sequence becomes U+FFFD."""
@@ -103,13 +105,25 @@ def join_side(table: DataFrame, entries: Column | None = None) -> DataFrame:
     return F.broadcast(table) if (size or 0) <= MAX_BROADCAST_ENTRIES else table
 
 
+def least_rows(table: DataFrame, column: str, max_rows: int) -> DataFrame:
+    """The first ``max_rows`` by a numeric column, in order.
+
+    A plain limit would send that many rows from every task to one. A quantile sketch, asked for a
+    share that allows for its own error, first cuts them down to little more than are wanted.
+    """
+    table = materialize(table)
+    share = min(max_rows / max(table.count(), 1) + 2 * _SKETCH_ERROR, 1.0)
+    bounds = table.approxQuantile(column, [share], _SKETCH_ERROR)
+    return table.where(F.col(column) <= max(bounds, default=0)).orderBy(column).limit(max_rows)
+
+
 def hash_sample(frame: DataFrame, max_rows: int) -> DataFrame:
     """The at most ``max_rows`` distinct rows of least hash, which is appended as ``draw``.
 
     The choice doesn't depend on partitioning, and only hashes are ranked, never texts.
     """
     drawn = frame.withColumn("draw", F.xxhash64(*frame.columns))
-    least = drawn.select("draw").distinct().orderBy("draw").limit(max_rows)
+    least = least_rows(drawn.select("draw").distinct(), "draw", max_rows)
     (last,) = least.agg(F.max("draw")).first()
     return drawn.where(F.col("draw") <= F.lit(last).cast("long")).distinct()
 

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
-from tickloom.llm.frames import ROW, expand_texts, join_side, named, row_key, utf8
+from tickloom.llm.frames import ROW, expand_texts, join_side, least_rows, named, row_key, utf8
 from tickloom.llm.texts import (
     ascii_lower,
     cut,
@@ -124,7 +124,7 @@ def _summaries(texts: pa.Array, width: int) -> tuple[np.ndarray, dict[str, np.nd
 def _popular(summaries: DataFrame) -> pa.Array:
     """The most popular shingles, the very most popular last."""
     counts = summaries.select(F.inline("popular")).groupBy("shingle").agg(F.sum("n").alias("n"))
-    top = counts.orderBy(F.desc("n"), "shingle").limit(_MAX_POPULAR).toArrow()
+    top = least_rows(counts.withColumn("n", -F.col("n")), "n", _MAX_POPULAR).toArrow()
     return pa.array(top["shingle"].to_numpy()[::-1], pa.int64())
 
 
