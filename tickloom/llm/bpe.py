@@ -33,7 +33,10 @@ def read_ranks(path: str | Path) -> dict[bytes, int]:
 
 
 def encode(ranks: Ranks, text: str = "text") -> Column:
-    """The ids of a text column, without special tokens. A null or empty text has no ids."""
+    """The ids of a text column, without special tokens. A null or empty text has no ids.
+
+    Texts and pre-tokens of any length are encoded whole. No other row or column plays a part.
+    """
     return text_udf(_encoder(ranks), "array<int>", ENCODING_BYTES)(utf8(text))
 
 

@@ -87,6 +87,8 @@ def find_leaks(
     A leak has ``item_id``, ``n_words`` (the item's words covered), ``share`` (of all its words) and
     ``n_changed`` (slots filled otherwise). Items without a text or shorter than the window match
     nothing. Repeated items count once, and a null ``item_id`` is reported as null.
+    A null or empty document is clean, as all are under an empty benchmark, and a long one is read
+    whole. Each row gives one row; columns of the two names are replaced and others pass through.
     """
     key = {"item_id": F.col("item_id"), "item_hash": F.xxhash64("text")}
     windows = expand_texts(benchmark, key, partial(_windows, rule=rule), _WINDOW).distinct()

@@ -47,7 +47,8 @@ def fit_weights(pages: DataFrame, main_text: str | None = None) -> dict[Kind, fl
 
     The column ``main_text`` labels a page by its true text. A page without one labels itself if it
     marks its article, and is ignored otherwise. Each page is also counted as if it had no such
-    mark, which is what teaches the weights for unmarked pages.
+    mark, which is what teaches the weights for unmarked pages. Kinds that no labelled page shows,
+    and all kinds if there is none, get the weight of what is assumed of them.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -77,6 +78,8 @@ def extract_main_text(pages: DataFrame, weights: Mapping[Kind, float]) -> DataFr
 
     Adverts and other chrome within the best region are left out. Character references are decoded,
     and words and blocks are joined by single spaces. Of equally good regions, the first wins.
+    Pages of any length are read whole. Each row gives one row, so repeats stay and an empty table
+    stays empty; a ``text`` column is replaced and all others pass through, null or not.
     """
 
     def main_text(html: bytes) -> str:

@@ -79,7 +79,8 @@ class LanguageModel:
 def fit_languages(labelled: DataFrame, training: Training = Training()) -> LanguageModel:
     """Learn from ``text`` and ``lang``. Rows without a language or a letter are ignored.
 
-    With nothing to learn from, the model knows only the language ``und``.
+    With nothing to learn from, the model knows only the language ``und``. Repeated rows are one
+    example.
     """
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     texts = usable.select(utf8().alias("text"), F.col("lang").cast("string"))
@@ -106,7 +107,8 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
 def identify_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Append ``lang_pred`` and its probability ``score``; of equals, the first in name order.
 
-    A text that is null or has no letter is ``und`` with score 0.
+    A text that is null or has no letter is ``und`` with score 0, and a long one is read whole. Each
+    row gives one row; columns of the two names are replaced and others pass through unread.
     """
 
     def most_likely(texts: pa.Array) -> pa.Array:

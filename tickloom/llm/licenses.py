@@ -98,6 +98,8 @@ def scan_licenses(
     Appends ``n_words``, ``phrases`` (``word, label`` of every place, words counted from 0),
     ``matches`` (``word, label, containment`` of every matching block), ``labels`` (of both,
     distinct and sorted) and ``score``: 1 for a phrase, else the best containment, else 0.
+    A null or empty text has no words and no labels, and a long one is read whole. Ids may be null
+    or repeat. Each row gives one row; columns of these names are replaced and others pass through.
     """
     finder = text_udf(
         partial(_places, phrases=phrases),

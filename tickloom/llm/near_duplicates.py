@@ -34,12 +34,14 @@ _SET_WEIGHT = 128
 class Similarity:
     """Documents link if their sets of ``width``-word shingles reach this Jaccard ``threshold``.
 
-    ``block_shingles`` is the size of one prefix tree. It shapes the plan, never the result.
+    ``block_shingles`` is the size of one prefix tree, and ``task_shingles`` how many a task counts,
+    at about 100 bytes each. Both shape the plan, never the result.
     """
 
     threshold: float = 0.8
     width: int = 5
     block_shingles: int = 1 << 17
+    task_shingles: int = 2 << 20
 
     def __post_init__(self) -> None:
         if not 0 < self.threshold <= 1 or self.width < 1:
@@ -55,8 +57,10 @@ def near_duplicate_groups(documents: DataFrame, rule: Similarity = Similarity())
 
     A text without words has no shingles and links with nothing. Rows that share an id are one
     document, judged by one of their texts. A row without an id takes no part and gets nulls.
+    Texts of any length count whole, and a pair exactly on the threshold links. Each row gives one
+    row; columns of the two names are replaced and others pass through.
     """
-    sets = shingle_sets(documents, rule.width)
+    sets = shingle_sets(documents, rule.width, rule.task_shingles)
     components = smallest_reachable(_Join(sets, rule).spanning_links())
     grouped = sets.members.join(components, F.col("original_id") == F.col("node"), "left")
     component = F.coalesce("component", "original_id").alias("component_id")
@@ -84,7 +88,7 @@ def similar_pairs(
     ``doc_id, n_shingles, original_id``. Exact copies add no links, but a family of near copies has
     as many as the square of its size, which :func:`near_duplicate_groups` avoids.
     """
-    sets = shingle_sets(documents, rule.width)
+    sets = shingle_sets(documents, rule.width, rule.task_shingles)
     return _Join(sets, rule).all_links(), sets.members
 
 

@@ -102,7 +102,11 @@ def fit_quality(trusted: DataFrame, web: DataFrame, max_documents: int = 20_000)
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
-    """Append ``score``, from 0 for junk to 1 for good text. A null or empty text scores 0."""
+    """Append ``score``, from 0 for junk to 1 for good text. A null or empty text scores 0.
+
+    A long text is read whole. Each row gives one row, so repeats stay and an empty table stays
+    empty; a ``score`` column is replaced and others pass through unread.
+    """
 
     def scored(texts: pa.Array) -> pa.Array:
         return records({"score": model.scores(texts) * (pc.binary_length(texts).to_numpy() > 0)})

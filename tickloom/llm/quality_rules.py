@@ -50,7 +50,8 @@ def apply_quality_rules(
 
     Lines are compared without case and white space and with all numbers alike; blank lines always
     stay. Equal texts count as one document, so copies don't turn each other into boilerplate. Rows
-    with a null host form one host.
+    with a null host form one host. Texts of any length count whole, and a value exactly on a limit
+    passes. Each row gives one row; columns of these names are replaced and others pass through.
     """
     schema = ", ".join(f"{name} long" for name in COUNTS)
     counted = with_fields(documents, text_udf(_counts, schema)(utf8()))

@@ -7,8 +7,8 @@ the suffix array puts equal windows side by side.
 
 Three steps keep shards small without changing the result. A segment whose anchor occurs once can't
 repeat and stays where it is. Equal segments are counted and only one travels, so any number of
-copies costs no more than two. If an anchor has too many different segments for one shard, as
-a piece of boilerplate does, they are cut again at longer anchors, which take in what differs.
+copies costs no more than two. If an anchor has too many different segments for one shard, as a
+piece of boilerplate does, they are cut again at longer anchors, which take in what differs.
 """
 
 from __future__ import annotations
@@ -72,6 +72,8 @@ def remove_repeats(
     Appends ``repeats``, the maximal removed byte ranges ``[start, end)`` in order; ``kept_bytes``,
     exactly what is left; and ``kept_text``, the same without characters that a cut went through.
     A null text has no bytes and a null ``kept_text``. Repeated rows repeat each other's bytes.
+    Texts of any length count whole, and ids may be null or repeat. Each row gives one row, so an
+    empty table stays empty; columns of those three names are replaced and others pass through.
 
     The other arguments shape the plan, never the result. A shard is dealt about ``shard_bytes`` of
     segments, and at most ``max_variants`` from one anchor. ``spill`` says where shards are sorted:

@@ -46,8 +46,6 @@ _POPULAR_IN_PIECE = 4
 _MAX_POPULAR = 1 << 18
 _POPULAR_FREQUENCY = 1 << 30
 
-_SHINGLES_PER_TASK = 2 << 20
-
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -61,7 +59,7 @@ class ShingleSets:
     shared: DataFrame
 
 
-def shingle_sets(documents: DataFrame, width: int) -> ShingleSets:
+def shingle_sets(documents: DataFrame, width: int, task_shingles: int) -> ShingleSets:
     """Rows without an id are left out. Of several texts under one id, that of least hash counts."""
     documents = documents.where(F.col("doc_id").isNotNull())
     schema = "n_shingles long, content binary, popular array<struct<shingle: long, n: long>>"
@@ -79,7 +77,7 @@ def shingle_sets(documents: DataFrame, width: int) -> ShingleSets:
     others = summaries.select(*ROW).join(originals, list(ROW), "anti")
     texts = documents.select(*named(row_key()), utf8().alias("text"))
     (n_shingles,) = originals.agg(F.sum("n_shingles")).first()
-    n_tasks = max(math.ceil((n_shingles or 0) / _SHINGLES_PER_TASK), shuffle_partitions(documents))
+    n_tasks = max(math.ceil((n_shingles or 0) / task_shingles), shuffle_partitions(documents))
     shared = _shared_shingles(
         texts.join(join_side(others), list(ROW), "anti"), width, _popular(summaries), n_tasks
     )

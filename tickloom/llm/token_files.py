@@ -60,7 +60,8 @@ def write_tokens(
     ``folder`` is an unused absolute path or URI that Spark and PyArrow can both reach. Each
     document ends in ``end_id``, which is all that a null or empty text has. Strings that spell a
     special token are ordinary text. Rows that share an id follow each other in the order of their
-    texts' hashes, and rows without an id come last.
+    texts' hashes, and rows without an id come last. A long text is never split or cut, other
+    columns are ignored, and an empty table gives no shards.
     """
     definition, memo = Path(tokenizer).read_text(encoding="utf-8"), worker_memo()
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
