@@ -2,6 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of tables.
 All but the last return the columns that they were given, with ``n_chars`` kept true to the text.
+Nulls, very long texts, repeated rows and extra columns of any name are accepted, and a stage that
+is given no rows returns none.
 """
 
 from __future__ import annotations
