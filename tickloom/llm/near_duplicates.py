@@ -35,7 +35,7 @@ class Similarity:
     """Documents link if their sets of ``width``-word shingles reach this Jaccard ``threshold``.
 
     ``block_shingles`` is the size of one prefix tree, and ``task_shingles`` how many a task counts,
-    at about 100 bytes each. Both shape the plan, never the result.
+    at 30 to 100 bytes each. Both shape the plan, never the result.
     """
 
     threshold: float = 0.8

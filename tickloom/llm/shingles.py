@@ -41,7 +41,7 @@ from tickloom.sources.workspace import materialize
 
 # A shingle is *popular* if this many different texts of one piece have it. The most popular ones
 # come last in the order and are dealt out by document, so that none of them fills a task.
-_PIECE_BYTES = 4 << 20
+_PIECE_BYTES = 2 << 20
 _POPULAR_IN_PIECE = 4
 _MAX_POPULAR = 1 << 18
 _POPULAR_FREQUENCY = 1 << 30
@@ -151,9 +151,7 @@ def _shared_shingles(texts: DataFrame, width: int, popular: pa.Array, n_tasks: i
                 )
 
     def count(packs: pa.Table) -> pa.Table:
-        ids, shingles = (
-            flatten(packs[name].combine_chunks())[0].view(np.int64) for name in ("ids", "shingles")
-        )
+        ids, shingles = _recurring(packs, popular)
         order = np.lexsort((ids, shingles))
         order = order[run_offsets(shingles[order], ids[order])[:-1]]
         ids, shingles = ids[order], shingles[order]
@@ -166,3 +164,16 @@ def _shared_shingles(texts: DataFrame, width: int, popular: pa.Array, n_tasks: i
     packs = texts.select("row_id", "text").mapInArrow(deal, "task int, ids binary, shingles binary")
     by_task = packs.repartitionById(n_tasks, "task").groupBy("task")
     return by_task.applyInArrow(count, "doc_id long, shingle long, frequency int")
+
+
+def _recurring(packs: pa.Table, popular: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Unpack ids and shingles, without those that a task sees once and that aren't popular."""
+    ids, shingles = (
+        pa.chunked_array([flatten(chunk)[0].view(np.int64) for chunk in packs[name].chunks])
+        for name in ("ids", "shingles")
+    )
+    ordered = np.concatenate(shingles.chunks)
+    ordered.sort()
+    seen_again = ordered[1:][ordered[1:] == ordered[:-1]]
+    wanted = pc.is_in(shingles, pa.chunked_array([seen_again, popular]))
+    return ids.filter(wanted).to_numpy(), shingles.filter(wanted).to_numpy()
