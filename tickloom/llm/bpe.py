@@ -19,7 +19,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from tickloom.llm.chunks import ENCODING_BYTES, SPLIT_PATTERN, Ids, encode_by_chunks, worker_memo
+from tickloom.llm.chunks import SPLIT_PATTERN, Ids, encode_by_chunks, worker_memo
 from tickloom.llm.frames import text_udf, utf8
 from tickloom.llm.texts import cut, flatten, lists, offsets_of, records
 
@@ -37,7 +37,7 @@ def encode(ranks: Ranks, text: str = "text") -> Column:
 
     Texts and pre-tokens of any length are encoded whole. No other row or column plays a part.
     """
-    return text_udf(_encoder(ranks), "array<int>", ENCODING_BYTES)(utf8(text))
+    return text_udf(_encoder(ranks), "array<int>")(utf8(text))
 
 
 def decode(ranks: Ranks, ids: str = "ids") -> Column:
@@ -53,7 +53,7 @@ def encode_and_decode(ranks: Ranks, text: str = "text") -> Column:
         ids = encoded(texts)
         return records({"ids": ids, "decoded": decoded(ids)})
 
-    return text_udf(both, "ids array<int>, decoded binary", ENCODING_BYTES)(utf8(text))
+    return text_udf(both, "ids array<int>, decoded binary")(utf8(text))
 
 
 def _encoder(ranks: Ranks) -> Callable[[pa.Array], pa.Array]:

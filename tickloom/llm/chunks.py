@@ -20,8 +20,7 @@ SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+
 # The 32-bit ids of several texts end to end, and the offsets that delimit the texts.
 Ids = tuple[np.ndarray, np.ndarray]
 
-# Every piece of text is matched against the whole memo, so pieces shouldn't be much smaller.
-ENCODING_BYTES = 4 << 20
+# Room for about a million ordinary words.
 _MAX_MEMO_BYTES = 48 << 20
 
 _is_alphanumeric = ByteClass(rb"[0-9A-Za-z]")

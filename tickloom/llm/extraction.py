@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import text_udf, utf8, with_fields
+from tickloom.llm.frames import text_udf, use_small_batches, utf8, with_fields
 from tickloom.llm.markup import BLOCKS, Token, text_of, tokenize
 from tickloom.llm.texts import pieces, records
 
@@ -65,6 +65,7 @@ def fit_weights(pages: DataFrame, main_text: str | None = None) -> dict[Kind, fl
         columns = [pa.array(values, pa.int64()) for values in (kinds, *counts)]
         yield pa.record_batch(columns, ["kind", "seen", "inside"])
 
+    use_small_batches()
     truth = F.make_valid_utf8(main_text) if main_text else F.lit(None).cast("string")
     labelled = pages.select(utf8("html").alias("html"), truth.alias("truth"))
     counts = labelled.mapInArrow(count, "kind long, seen long, inside long")

@@ -6,7 +6,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickloom.llm.texts import PIECE_BYTES, pieces
@@ -20,6 +20,19 @@ MAX_BROADCAST_ENTRIES = 400_000
 
 _SKETCH_ERROR = 1e-4
 
+_BATCH_SETTING, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4_000_000
+
+
+def use_small_batches() -> None:
+    """Send texts to Python a few megabytes at a time, unless the session has chosen a size.
+
+    Spark's default suits narrow rows. With whole documents, each task holds several copies of tens
+    of megabytes outside the heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_SETTING, None) is None:
+        settings.set(_BATCH_SETTING, _BATCH_BYTES)
+
 
 def utf8(name: str = "text") -> Column:
     """A text as valid UTF-8 bytes. Null is empty, and a malformed sequence becomes U+FFFD."""
@@ -39,14 +52,13 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
-def text_udf(
-    kernel: Callable[[pa.Array], pa.Array], result: str, piece_bytes: int = PIECE_BYTES
-) -> Callable[[Column], Column]:
+def text_udf(kernel: Callable[[pa.Array], pa.Array], result: str) -> Callable[[Column], Column]:
     """A column function that gives the bytes of texts to ``kernel``, piece by piece."""
+    use_small_batches()
 
     @F.arrow_udf(result)
     def by_pieces(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        return (kernel(texts[rows]) for texts in batches for rows in pieces(texts, piece_bytes))
+        return (kernel(texts[rows]) for texts in batches for rows in pieces(texts))
 
     return by_pieces
 
@@ -63,6 +75,7 @@ def expand_texts(
     For a piece of texts, ``kernel`` returns each new row's text number and the new columns. A
     binary ``text`` reaches it as it is.
     """
+    use_small_batches()
     names, is_binary = list(key), ("text", "binary") in frame.dtypes
     keyed = frame.select(*named(key), "text" if is_binary else utf8().alias("text"))
 

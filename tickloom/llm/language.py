@@ -17,7 +17,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickloom.llm.frames import hash_sample, text_udf, utf8, with_fields
+from tickloom.llm.frames import hash_sample, text_udf, use_small_batches, utf8, with_fields
 from tickloom.llm.texts import pieces, records, run_offsets
 from tickloom.sources.workspace import materialize
 
@@ -82,6 +82,7 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
     With nothing to learn from, the model knows only the language ``und``. Repeated rows are one
     example.
     """
+    use_small_batches()
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())
     texts = usable.select(utf8().alias("text"), F.col("lang").cast("string"))
     sample = materialize(hash_sample(texts, training.max_documents))

@@ -49,7 +49,10 @@ def cut(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
 
 
 def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
-    """Consecutive ranges of rows that hold at most ``piece_bytes``, or one longer text."""
+    """Consecutive ranges of rows that hold at most ``piece_bytes``, or one longer text.
+
+    Workers outlive their tasks, so what Arrow has freed meanwhile then goes back to the system.
+    """
     _, offsets = flatten(texts)
     start = 0
     while start < len(texts):
@@ -57,6 +60,7 @@ def pieces(texts: pa.Array, piece_bytes: int = PIECE_BYTES) -> Iterator[slice]:
         stop = max(fitting, start + 1)
         yield slice(start, stop)
         start = stop
+    pa.default_memory_pool().release_unused()
 
 
 def offsets_of(sizes: np.ndarray) -> np.ndarray:

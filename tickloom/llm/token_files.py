@@ -28,8 +28,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from tickloom.llm.chunks import ENCODING_BYTES, Ids, encode_by_chunks, worker_memo
-from tickloom.llm.frames import utf8
+from tickloom.llm.chunks import Ids, encode_by_chunks, worker_memo
+from tickloom.llm.frames import use_small_batches, utf8
 from tickloom.llm.seekable import FrameReader, FrameWriter
 from tickloom.llm.texts import cut, offsets_of, pieces, run_offsets
 from tickloom.operators.frames import shuffle_partitions
@@ -37,6 +37,9 @@ from tickloom.operators.frames import shuffle_partitions
 # A document's id and its token ids.
 Encoded = tuple[int | None, np.ndarray]
 
+# Every piece is matched against the whole memo, which would outweigh the encoding of a small one.
+_PIECE_BYTES = 4 << 20
+
 # The library keeps far more than the ids of a call's texts, so it is given few at a time.
 _TEXTS_PER_CALL = 512
 
@@ -63,6 +66,7 @@ def write_tokens(
     texts' hashes, and rows without an id come last. A long text is never split or cut, other
     columns are ignored, and an empty table gives no shards.
     """
+    use_small_batches()
     definition, memo = Path(tokenizer).read_text(encoding="utf-8"), worker_memo()
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
     order = (F.asc_nulls_last("doc_id"), F.xxhash64("text"))
@@ -123,7 +127,7 @@ def _encode(
     encoder = _encoder(tokenizer, json.loads(definition), memo)
     id_type = "<u2" if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
     for batch in batches:
-        for rows in pieces(batch["text"], ENCODING_BYTES):
+        for rows in pieces(batch["text"], _PIECE_BYTES):
             ids, offsets = encoder(batch["text"][rows])
             ended = np.insert(ids, offsets[1:], end_id).astype(id_type)
             borders = (offsets + np.arange(len(offsets)))[1:-1]
