@@ -98,13 +98,18 @@ def with_fields(frame: DataFrame, record: Column) -> DataFrame:
 
 
 def with_findings(frame: DataFrame, findings: DataFrame, key: Mapping[str, Column]) -> DataFrame:
-    """Append the other columns of ``findings``, which has at most one row per ``key``."""
-    name = spare_name(frame)
+    """Append the other columns of ``findings``, which has at most one row per ``key``.
+
+    The key is computed before the join, so a text that is only hashed for it isn't shuffled.
+    """
+    key_name = spare_name(frame)
+    keyed = frame.withColumn(key_name, F.struct(*named(key)))
+    name = spare_name(keyed)
     found = F.col(name)
-    matches = [column == found[field] for field, column in key.items()]
-    joined = frame.join(findings.select(F.struct("*").alias(name)), matches, "left")
+    matches = [F.col(key_name)[field] == found[field] for field in key]
+    joined = keyed.join(findings.select(F.struct("*").alias(name)), matches, "left")
     added = {field: found[field] for field in findings.columns if field not in key}
-    return joined.withColumns(added).drop(name)
+    return joined.withColumns(added).drop(key_name, name)
 
 
 def join_side(table: DataFrame, entries: Column | None = None) -> DataFrame:
