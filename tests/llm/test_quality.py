@@ -66,6 +66,12 @@ def test_a_line_must_also_be_frequent_for_the_size_of_its_host(spark):
     assert column(judged, "removed_lines") == [[]] * 4 + [[1]] * 16
 
 
+def test_a_text_of_very_many_frequent_lines(spark):
+    texts = [*(f"{prose(n)}\nShare" for n in range(4)), "Share\nx\n" * 100_000]
+    judged = apply_quality_rules(documents(spark, texts, source=["a"] * 5))
+    assert column(judged, "kept_text") == [*map(prose, range(4)), "x\n" * 100_000]
+
+
 def test_verdicts_match_their_sql(spark, medium_tables):
     expected = run_sql(medium_tables, statements.QUALITY_VERDICTS)
     assert sum(expected["n_removed_lines"].to_pylist()) > 0

@@ -52,6 +52,14 @@ def named(columns: Mapping[str, Column]) -> list[Column]:
     return [column.alias(name) for name, column in columns.items()]
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, for a large value that ``use`` mentions inside a loop over an array.
+
+    Spark would compute or copy the value anew for each element, which is quadratic in a long text.
+    """
+    return F.transform(F.array(value), lambda held: use(held))[0]
+
+
 def text_udf(kernel: Callable[[pa.Array], pa.Array], result: str) -> Callable[[Column], Column]:
     """A column function that gives the bytes of texts to ``kernel``, piece by piece."""
     use_small_batches()

@@ -12,6 +12,7 @@ from tickloom.llm.frames import (
     ROW,
     join_side,
     named,
+    once,
     row_key,
     text_udf,
     utf8,
@@ -61,19 +62,17 @@ def apply_quality_rules(
     words, chars = F.col("n_words"), F.col("word_chars")
     repetitive = 100 * F.col("n_repeat_words") > rules.max_repeated_percent * words
     failed = (words < rules.min_words) | repetitive
-    removed_lines = F.coalesce("removed_lines", F.array())
     removed_chars = F.coalesce("removed_chars", F.lit(0))
     depleted = chars - removed_chars < rules.min_remaining_share * chars
-    rest = F.filter(_lines(), lambda _, number: ~F.array_contains(removed_lines, number))
-    return marked.withColumns(
+    judged = marked.withColumns(
         {
-            "removed_lines": removed_lines,
+            "removed_lines": F.coalesce("removed_lines", F.array()),
             "removed_chars": removed_chars,
             "base_failed": failed,
             "kept": ~failed & ~depleted,
-            "kept_text": F.array_join(rest, "\n"),
         }
     )
+    return judged.withColumn("kept_text", _text_without(F.col("removed_lines")))
 
 
 def _counts(texts: pa.Array) -> pa.Array:
@@ -84,6 +83,16 @@ def _lines() -> Column:
     return F.split(utf8().cast("string"), "\n")
 
 
+def _text_without(numbers: Column) -> Column:
+    """The text without the lines of these numbers, in linear time."""
+
+    def others(lines: Column) -> Column:
+        kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)
+        return F.array_join(F.transform(kept, lambda number: lines[number]), "\n")
+
+    return F.when(F.size(numbers) == 0, utf8().cast("string")).otherwise(once(_lines(), others))
+
+
 def _boilerplate(documents: DataFrame, rules: QualityRules, host: str) -> DataFrame:
     """The frequent lines of each row that has any. Only hashes of lines are shuffled."""
     squeezed = F.regexp_replace("line", r"[\x20\x09-\x0D]+", "")
