@@ -14,11 +14,12 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows, table, words
 from tickloom.llm import queries
 from tickloom.llm.induced_sort import Spill, suffix_array
-from tickloom.llm.repeats import _segments, remove_repeats
+from tickloom.llm.repeats import _segments, _slices, remove_repeats
 
 
 def brute_force(texts: list[str | None], width: int) -> list[tuple[list, bytes]]:
@@ -74,6 +75,13 @@ def test_a_segment_holds_about_half_as_many_windows_as_have_its_anchor():
     assert len(text) / len(numbers) == pytest.approx(338 / 2, rel=0.1)
 
 
+def test_a_long_text_is_cut_into_very_many_slices(spark):
+    starts = F.sequence(F.lit(0), F.length("text") - 100, F.lit(100))
+    parts = _slices(F.col("text").cast("binary"), starts, F.transform(starts, lambda at: at + 2))
+    (found,) = documents(spark, ["ab".ljust(100) * 50_000]).select(parts).first()
+    assert found == [b"ab"] * 50_000
+
+
 @pytest.mark.parametrize("max_variants", [512, 3])
 def test_any_plan_removes_what_brute_force_removes(spark, tmp_path, max_variants):
     passage, base = prose(1, 30), words(2, 300)

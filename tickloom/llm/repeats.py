@@ -27,7 +27,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from tickloom.functions.statistics import sum_if
-from tickloom.llm.frames import ROW, expand_texts, join_side, named, row_key, utf8, with_findings
+from tickloom.llm.frames import (
+    ROW,
+    expand_texts,
+    join_side,
+    named,
+    once,
+    row_key,
+    utf8,
+    with_findings,
+)
 from tickloom.llm.induced_sort import MAX_DEPTH, Spill, suffix_array
 from tickloom.llm.texts import flatten, mix, run_offsets, window_starts
 from tickloom.operators.frames import shuffle_partitions
@@ -194,17 +203,21 @@ def _merged(spans: DataFrame, *within: str) -> DataFrame:
     )
 
 
-def _between(data: Column, start: Column, end: Column) -> Column:
-    return F.substring(data, (start + 1).cast("int"), (end - start).cast("int"))
+def _slices(data: Column, starts: Column, ends: Column) -> Column:
+    """The bytes from each start up to its end."""
+
+    def between(held: Column, start: Column, end: Column) -> Column:
+        return F.substring(held, (start + 1).cast("int"), (end - start).cast("int"))
+
+    return once(data, lambda held: F.zip_with(starts, ends, partial(between, held)))
 
 
 def _with_bytes(spans: DataFrame, texts: DataFrame) -> DataFrame:
     """Append each range's bytes as ``data``, once even if its row is repeated."""
     ranges = F.collect_list(F.struct(*spans.drop(*_TEXT).columns)).alias("ranges")
     per_text = join_side(spans.groupBy(*_TEXT).agg(ranges), F.size("ranges"))
-    filled = F.transform(
-        "ranges", lambda span: span.withField("data", _between(texts.text, span.start, span.end))
-    )
+    parts = _slices(F.col("text"), F.col("ranges.start"), F.col("ranges.end"))
+    filled = F.zip_with("ranges", parts, lambda span, data: span.withField("data", data))
     return texts.join(per_text, list(_TEXT)).select(*_TEXT, F.inline(filled)).distinct()
 
 
@@ -275,12 +288,10 @@ def _without(documents: DataFrame, spans: DataFrame) -> DataFrame:
     found = join_side(spans.groupBy(*ROW).agg(ranges), F.size("repeats"))
     marked = with_findings(documents, found, row_key()).withColumn("kept_bytes", utf8())
     data, repeats = F.col("kept_bytes"), F.col("repeats")
+    starts = F.array_prepend(repeats["end"], F.lit(0).cast("long"))
+    ends = F.array_append(repeats["start"], F.length(data).cast("long"))
     # Latin-1 maps bytes to characters one to one, which lets string functions work on bytes.
-    gaps = F.zip_with(
-        F.array_prepend(repeats["end"], F.lit(0).cast("long")),
-        F.array_append(repeats["start"], F.length(data).cast("long")),
-        lambda start, end: F.decode(_between(data, start, end), "ISO-8859-1"),
-    )
+    gaps = F.transform(_slices(data, starts, ends), lambda gap: F.decode(gap, "ISO-8859-1"))
     mended = F.transform(gaps, lambda gap: F.regexp_replace(gap, _BROKEN_CHARACTER, ""))
 
     def joined(parts: Column) -> Column:
