@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, rows, words
 from tests.support import assert_same_rows, run_sql, values
-from tickloom.llm import queries, statements
+from tickloom.llm import near_duplicates, queries, statements
 from tickloom.llm.components import smallest_reachable
 from tickloom.llm.near_duplicates import (
     Similarity,
@@ -83,6 +83,24 @@ def test_groups_equal_brute_force_for_any_block_size(spark, families, block_shin
     assert [row["component_id"] for row in found] == components(len(families), all_links(families))
 
 
+def test_a_family_under_an_unlike_leader_is_not_compared_in_pairs(spark, monkeypatch):
+    # Text 0 holds the family's passage and leads its shingles, but is too long to link with it.
+    passage, rest = prose(1, 100), prose(2, 100)
+    texts = [f"{passage} {rest}", f"{passage} {rest} end"]
+    texts += [f"{passage} word{n}" for n in range(400)]
+    texts += [f"{prose(100 + n, 200)} {rest}" for n in range(500)]
+    n_probes, against_all = [], near_duplicates._Join._against_all
+
+    def counted(join, probes):
+        n_probes.append(probes.count())
+        return against_all(join, probes)
+
+    monkeypatch.setattr(near_duplicates._Join, "_against_all", counted)
+    grouped = near_duplicate_groups(documents(spark, texts), Similarity(block_shingles=5000))
+    assert column(grouped, "component_id") == [0, 0, *[2] * 400, *range(402, 902)]
+    assert n_probes == [2]
+
+
 def test_pairs_and_members_spell_out_every_link(spark, families):
     links, members = similar_pairs(documents(spark, families), Similarity(block_shingles=2000))
     original = column(members, "original_id")

@@ -135,27 +135,38 @@ class _Join:
     def spanning_links(self) -> DataFrame:
         """Enough links to connect exactly what all links connect.
 
-        Each block is first joined with itself and the leader. Sets that this connects with the
-        leader needn't meet each other, so only the strays go on to probe the other blocks.
+        Each block is first joined with itself and the leader, which settles most groups. Sets that
+        this leaves apart from their leader are dealt into other blocks once more, so that a family
+        joins up even under a leader that is unlike it. Sets in the largest component of a group
+        then needn't meet each other, and only the rest go on to probe all of its blocks.
         """
+        first = self._within_blocks(self._seats, deal=0)
+        links = first.select("doc_id", "root")
+        strays = first.where("is_stray AND n_blocks > 1").select(*self._seats.columns)
+        if not strays.count():
+            return links
+        second = self._within_blocks(strays, deal=1)
+        known = smallest_reachable(links.union(second.select("doc_id", "root")))
+        unsettled = join_side(strays.select("leader").distinct())
+        outsiders = _outside_largest(self._seats.join(unsettled, "leader", "semi"), known)
+        return known.union(self._forests(self._against_all(outsiders)).select("doc_id", "root"))
+
+    def _within_blocks(self, seats: DataFrame, deal: int) -> DataFrame:
+        """Join each block with itself and its leader. Each ``deal`` forms other blocks."""
+        counted = seats.join(join_side(self._block_counts(seats, "n_blocks")), "leader")
+        blocks = F.when(F.col("doc_id") == F.col("leader"), _each("n_blocks"))
+        block = F.explode(blocks.otherwise(F.array(_one_of("n_blocks", deal))))
+        dealt = counted.withColumns({"block": block, "turn": F.lit(0)})
+        return materialize(self._forests(self._filled(_in_role(dealt, stored=True, probes=True))))
+
+    def _forests(self, blocks: GroupedData) -> DataFrame:
         ratio = self._rule.ratio
-        schema = "leader long, doc_id long, weight int, root long, is_stray boolean"
+        schema = "leader long, doc_id long, weight int, n_blocks long, root long, is_stray boolean"
 
         def forest(block: pa.Table) -> pa.Table:
             return _forest(block, ratio)
 
-        n_blocks = join_side(self._block_counts(self._seats, "n_blocks"))
-        blocks = F.when(F.col("doc_id") == F.col("leader"), _each("n_blocks"))
-        seats = self._seats.join(n_blocks, "leader").withColumn(
-            "block", F.explode(blocks.otherwise(F.array(_one_of("n_blocks"))))
-        )
-        own = _in_role(seats.withColumn("turn", F.lit(0)), stored=True, probes=True)
-        within = materialize(self._filled(own).applyInArrow(forest, schema))
-        strays = materialize(within.join(n_blocks, "leader").where("is_stray AND n_blocks > 1"))
-        if strays.count():
-            across = self._against_all(strays.select(*self._seats.columns))
-            within = within.union(across.applyInArrow(forest, schema))
-        return within.select("doc_id", "root")
+        return blocks.applyInArrow(forest, schema)
 
     def _block_counts(self, seats: DataFrame, name: str) -> DataFrame:
         blocks = F.least(F.ceil(F.sum("weight") / self._rule.block_shingles), F.count("*"))
@@ -177,6 +188,20 @@ class _Join:
         return seats.join(self._sets, "doc_id").groupBy("leader", "block", "turn")
 
 
+def _outside_largest(seats: DataFrame, components: DataFrame) -> DataFrame:
+    """The seats of sets that aren't in the component with the most weight in their group."""
+    placed = seats.join(components, F.col("doc_id") == F.col("node"), "left")
+    placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")))
+    largest = (
+        placed.groupBy("leader", "component")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("leader")
+        .agg(F.max(F.struct("weight", "component"))["component"].alias("component"))
+    )
+    outside = placed.join(join_side(largest), ["leader", "component"], "anti")
+    return materialize(outside.select(*seats.columns))
+
+
 def _in_role(seats: DataFrame, *, stored: bool = False, probes: bool = False) -> DataFrame:
     """Say whether these sets go into the tree, traverse it, or both."""
     return seats.withColumns({"stored": F.lit(stored), "probes": F.lit(probes)})
@@ -186,8 +211,8 @@ def _each(count: str) -> Column:
     return F.sequence(F.lit(0), F.col(count) - 1)
 
 
-def _one_of(count: str) -> Column:
-    return F.pmod(F.xxhash64("doc_id"), F.col(count))
+def _one_of(count: str, deal: int = 0) -> Column:
+    return F.pmod(F.xxhash64("doc_id", F.lit(deal)), F.col(count))
 
 
 def _matches(block: pa.Table, ratio: Fraction) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -211,7 +236,7 @@ def _forest(block: pa.Table, ratio: Fraction) -> pa.Table:
         if (meeting != meeting[0]).any():
             roots[np.isin(roots, meeting)] = meeting.min()
     is_stray = ~np.isin(roots, roots[ids == block["leader"][0].as_py()])
-    seats = {name: block[name] for name in ("leader", "doc_id", "weight")}
+    seats = {name: block[name] for name in ("leader", "doc_id", "weight", "n_blocks")}
     return pa.table({**seats, "root": roots, "is_stray": is_stray})
 
 
