@@ -9,7 +9,7 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, rows, table, words
 from tests.support import assert_same_rows, run_sql
 from tickloom.llm import queries, statements
-from tickloom.llm.quality_model import estimate_prior, fit_quality, score_quality
+from tickloom.llm.quality_model import estimate_prior, fit_quality, score_quality, trusted_documents
 from tickloom.llm.quality_rules import QualityRules, apply_quality_rules
 from tickloom.llm.text_stats import doubled_words, spaced_words, text_counts
 
@@ -99,6 +99,16 @@ def test_junk_is_found_without_a_bad_example(spark):
     assert scores[60:62] == [0, 0] and all(0 <= score <= 1 for score in scores)
 
 
+def test_trusted_ids_are_drawn_within_their_bound_whatever_their_order(spark):
+    corpus = documents(spark, [prose(n, 5) for n in range(30)])
+    ids = [None, *range(20), *range(20)]
+    drawn = [
+        column(trusted_documents(corpus, documents(spark, [None] * 41, order), 8), "doc_id")
+        for order in (ids, ids[::-1])
+    ]
+    assert drawn[0] == drawn[1] and len(drawn[0]) == 8 and max(drawn[0]) < 20
+
+
 def test_nothing_to_learn_from_gives_even_odds(spark):
     model = fit_quality(documents(spark, []), documents(spark, [prose(1), prose(2)]))
     assert column(score_quality(documents(spark, [prose(3)]), model), "score") == [0.5]

@@ -17,7 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
-from tickloom.llm.frames import hash_sample, text_udf, utf8, with_fields
+from tickloom.llm.frames import hash_sample, join_side, text_udf, utf8, with_fields
 from tickloom.llm.text_stats import doubled_words, spaced_words, text_counts
 from tickloom.llm.texts import ByteClass, flatten, lists, records, totals
 
@@ -40,6 +40,9 @@ FEATURES = (
     *_SHARES,
 )
 
+# How many texts of each side a model learns from, unless it is told otherwise.
+MAX_DOCUMENTS = 20_000
+
 _STEPS = 400
 _LEARNING_RATE = 0.05
 _WEIGHT_DECAY = 1e-4
@@ -77,7 +80,21 @@ class QualityModel:
         return _sigmoid(self.basis(_features(texts)) @ self.weights)
 
 
-def fit_quality(trusted: DataFrame, web: DataFrame, max_documents: int = 20_000) -> QualityModel:
+def trusted_documents(
+    documents: DataFrame, trusted_ids: DataFrame, max_documents: int = MAX_DOCUMENTS
+) -> DataFrame:
+    """The documents of at most ``max_documents`` values of ``trusted_ids.doc_id``, picked by hash.
+
+    Drawing the ids first keeps them few enough to broadcast, so no text is shuffled to meet them.
+    Null ids name nothing, and repeated ones count once.
+    """
+    drawn = hash_sample(trusted_ids.select("doc_id").dropna(), max_documents)
+    return documents.join(join_side(drawn.select("doc_id")), "doc_id", "semi")
+
+
+def fit_quality(
+    trusted: DataFrame, web: DataFrame, max_documents: int = MAX_DOCUMENTS
+) -> QualityModel:
     """Learn from the ``text`` of both, taking at most ``max_documents`` distinct texts from each.
 
     With fewer than two texts on either side, the model scores everything 0.5.

@@ -13,11 +13,11 @@ from tickloom.llm import bpe
 from tickloom.llm.chunks import tokenizer_file
 from tickloom.llm.decontamination import find_leaks
 from tickloom.llm.extraction import extract_main_text, fit_weights
-from tickloom.llm.frames import join_side, utf8, with_fields
+from tickloom.llm.frames import utf8, with_fields
 from tickloom.llm.language import fit_languages, identify_languages
 from tickloom.llm.licenses import distinct_labels, scan_licenses
 from tickloom.llm.near_duplicates import near_duplicate_groups
-from tickloom.llm.quality_model import fit_quality, score_quality
+from tickloom.llm.quality_model import fit_quality, score_quality, trusted_documents
 from tickloom.llm.quality_rules import apply_quality_rules
 from tickloom.llm.repeats import remove_repeats
 from tickloom.llm.text_stats import COUNTS
@@ -131,8 +131,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's quality, learned from the good labels outside the held-out fifth."""
     documents = _documents(spark, folder)
     web = documents.where(~_held_out())
-    good = Tables(spark, folder).read("labels").where("quality = 1").select("doc_id")
-    model = fit_quality(web.join(join_side(good), "doc_id", "semi"), web)
+    good = Tables(spark, folder).read("labels").where("quality = 1").where(~_held_out())
+    model = fit_quality(trusted_documents(web, good), web)
     predicted = (F.col("score") >= MIN_QUALITY).cast("int").alias("predicted")
     scored = score_quality(documents, model)
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
