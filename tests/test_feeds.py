@@ -100,6 +100,13 @@ def test_trades_need_a_real_boolean_and_plain_times(spark):
     assert [v for _, v in screened] == ["accepted"] * 2 + ["bad_field"] * 4 + ["other_type"] * 2
 
 
+def test_an_odd_flag_is_a_bad_field_and_its_message_is_kept_as_received(spark):
+    flags = ['{"x":1,"x":2}', '"false"', r'"\u0074rue"', r'"f\u0061lse"', "[true]"]
+    texts = [f'{{{TRADE},"m":{flag}}}' for flag in flags]
+    screened = feeds.verdicts({"trade": feed(spark, texts)})
+    assert values(screened, "verdict", "value") == [("bad_field", text) for text in sorted(texts)]
+
+
 def test_bad_levels_are_skipped_singly(spark):
     messages = [
         '{"e":"depthUpdate","E":1000,"U":5,"u":7,"a":[[101,2e0]],'

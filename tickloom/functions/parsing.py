@@ -13,6 +13,7 @@ _INTEGER = r"\A[+-]?\d+\z"
 _EPOCH_MS = r"\A\d{1,13}\z"
 _TIME = r"\A\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?\z"
 _QUOTE_BEFORE_BRACKET = r'(?i)"(?=(?: |\\[tnr]|\\u00(?:20|0[9ad]))*+(?:\[|\\u005b))'
+_QUOTE_BEFORE_FLAG = r'"(?=[tf]|\\u0074|\\u0066)'
 
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -22,14 +23,10 @@ _STRICT_JSON = {
 
 
 class JsonField(NamedTuple):
-    """A case-sensitive top-level ``key``, returned as column ``name``.
-
-    A ``string`` field holds the text of a value, quoted or not; a ``variant`` keeps its JSON type.
-    """
+    """A case-sensitive top-level ``key``. Column ``name`` gets its value's text, quoted or not."""
 
     key: str
     name: str
-    type: str = "string"
 
 
 def finite_number(text: Column) -> Column:
@@ -43,6 +40,11 @@ def integer(text: Column) -> Column:
     return F.when(text.rlike(_INTEGER), text.try_cast("long"))
 
 
+def flag(text: Column) -> Column:
+    """Exactly ``true`` or ``false``."""
+    return F.when(text.isin("true", "false"), text == "true")
+
+
 def epoch_ms(text: Column) -> Column:
     """Epoch milliseconds, written as 1 to 13 digits."""
     return F.when(text.rlike(_EPOCH_MS), text.try_cast("long"))
@@ -67,8 +69,8 @@ def json_candidates(text: Column, fields: Sequence[JsonField]) -> Column:
 
     seal = F.concat(F.lit('{"seal":"'), _seal(text), F.lit('"}'))
     wrapped = F.concat(F.lit('{"items":['), F.concat_ws(",", seal, text, seal), F.lit("]}"))
-    parsed = F.from_json(wrapped, wrapper([f"`{f.key}`:{f.type}" for f in fields]), _STRICT_JSON)
-    return parsed.cast(wrapper([f"{f.name}:{f.type}" for f in fields]))
+    parsed = F.from_json(wrapped, wrapper([f"`{f.key}`:string" for f in fields]), _STRICT_JSON)
+    return parsed.cast(wrapper([f"{f.name}:string" for f in fields]))
 
 
 def sole_object(candidates: Column, text: Column) -> Column:
@@ -81,11 +83,19 @@ def sole_object(candidates: Column, text: Column) -> Column:
 def mark_quoted_lists(text: Column) -> Column:
     """Put a tilde before the content of JSON strings that start like a list; validity is unchanged.
 
-    A ``string`` field loses its quotes, after which ``"[1]"`` would pass for the list ``[1]``.
+    A field loses its quotes, after which ``"[1]"`` would pass for the list ``[1]``.
     """
     return F.regexp_replace(text, _QUOTE_BEFORE_BRACKET, '"~')
 
 
+def mark_quoted_flags(text: Column) -> Column:
+    """Like `mark_quoted_lists`, so that ``"true"`` can't pass for ``true``.
+
+    It marks every string that starts with ``t`` or ``f``, so such keys can no longer be read.
+    """
+    return F.regexp_replace(text, _QUOTE_BEFORE_FLAG, '"~')
+
+
 def json_rows(text: Column) -> Column:
     """A JSON list of lists, as text values. An entry that is no list is null by itself."""
     entries = F.from_json(text, "array<string>")

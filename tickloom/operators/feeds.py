@@ -34,7 +34,7 @@ _TRADE_KEYS = (
     JsonField("T", "ts_trade_ms"),
     JsonField("p", "price"),
     JsonField("q", "qty"),
-    JsonField("m", "is_buyer_maker", "variant"),
+    JsonField("m", "is_buyer_maker"),
 )
 _DEPTH_KEYS = (
     JsonField("e", "event"),
@@ -104,12 +104,12 @@ def _screen_quotes(feed: DataFrame) -> DataFrame:
 
 
 def _screen_trades(feed: DataFrame) -> DataFrame:
-    numbers = _read(parsing.finite_number, "price", "qty")
-    numbers |= _read(parsing.epoch_ms, "ts_event_ms", "ts_trade_ms")
-    flag = F.to_json("message.is_buyer_maker")
-    recognized = all_known(f"message.{name}" for name in numbers) & (flag != "null")
-    required = numbers | {"is_buyer_maker": F.when(flag.isin("true", "false"), flag == "true")}
-    return _screen(feed, _TRADE_KEYS, recognized, required, _read(parsing.integer, "trade_id"))
+    required = _read(parsing.finite_number, "price", "qty") | _read(parsing.flag, "is_buyer_maker")
+    required |= _read(parsing.epoch_ms, "ts_event_ms", "ts_trade_ms")
+    recognized, text = all_known(f"message.{name}" for name in required), F.col("value")
+    marked = with_columns_once(feed, {"value": parsing.mark_quoted_flags(text), "received": text})
+    trades = _screen(marked, _TRADE_KEYS, recognized, required, _read(parsing.integer, "trade_id"))
+    return trades.withColumn("value", F.col("received"))
 
 
 def _screen_depth(feed: DataFrame) -> DataFrame:
