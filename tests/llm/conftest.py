@@ -13,3 +13,11 @@ def spark(spark: SparkSession) -> Iterator[SparkSession]:
     spark.conf.set("spark.sql.shuffle.partitions", "3")
     yield spark
     spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+@pytest.fixture
+def tiny_batches(spark: SparkSession) -> Iterator[int]:
+    """So few rows per Arrow batch that a small table has many borders between them."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "13")
+    yield 13
+    spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")

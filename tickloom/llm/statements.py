@@ -1,4 +1,4 @@
-"""Two reports stated naively in DuckDB SQL, as an independent check on the Spark plans."""
+"""Some reports stated naively in DuckDB SQL, as an independent check on the Spark plans."""
 
 QUALITY_VERDICTS = r"""
 WITH texts AS (
@@ -77,3 +77,35 @@ SELECT doc_id, n AS n_shingles, min(reached) AS component_id
 FROM reachable JOIN sizes USING (doc_id)
 GROUP BY ALL
 """
+
+SPELLING_VARIANTS = r"""
+WITH RECURSIVE words AS (
+  SELECT translate(run, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS word,
+         count(*) AS n
+  FROM (SELECT unnest(regexp_extract_all(text, '[A-Za-z\x{C0}-\x{FF}]+')) AS run FROM documents)
+  WHERE length(run) >= 7
+  GROUP BY ALL
+  HAVING n >= 2
+), cuts AS (
+  SELECT word, i, word[:i - 1] || word[i + 1:] AS rest
+  FROM (SELECT word, unnest(range(1, length(word) + 1)) AS i FROM words)
+), near AS (
+  SELECT a.word, b.word AS other FROM cuts a JOIN cuts b USING (i, rest) WHERE a.word <> b.word
+  UNION SELECT word, rest FROM cuts
+  UNION SELECT rest, word FROM cuts
+), neighbourhoods AS (
+  SELECT near.word, count(*) AS n_near, first(other ORDER BY n DESC, other) AS best,
+         max(n) AS best_n
+  FROM near JOIN words ON other = words.word
+  GROUP BY ALL
+), formed AS (
+  SELECT word, n, coalesce(n_near, 0) AS n_near, if(best_n >= 10 * n, best, NULL) AS form,
+         if(best_n >= 10 * n, best_n, NULL) AS form_n
+  FROM words LEFT JOIN neighbourhoods USING (word)
+), chains AS (
+  SELECT word, word AS root, form AS onward FROM formed
+  UNION ALL
+  SELECT chains.word, formed.word, form FROM chains JOIN formed ON onward = formed.word
+)
+SELECT word, form, root, n, n_near, form_n FROM formed JOIN chains USING (word) WHERE onward IS NULL
+"""
