@@ -17,6 +17,7 @@ from tickloom.llm.near_duplicates import near_duplicate_groups
 from tickloom.llm.quality_model import fit_quality, score_quality
 from tickloom.llm.quality_rules import apply_quality_rules
 from tickloom.llm.repeats import remove_repeats
+from tickloom.llm.suffix_model import fit_suffix_model, score_texts
 
 # Names that the operators use inside, and one that needs quoting.
 BYSTANDERS = "row_id row_hash _spare _SPARE_ start word line label shard draw first a.b".split()
@@ -38,6 +39,7 @@ OPERATORS = {
     "component_id": near_duplicate_groups,
     "ids": encoded,
     "score": lambda frame: score_quality(frame, fit_quality(frame, frame)),
+    "base_score": lambda frame: score_texts(frame, fit_suffix_model(frame)),
 }
 
 

@@ -1,7 +1,8 @@
 """Ready-made reports: each operator over the whole of its table in a folder of Parquet tables.
 
 The tables are ``documents`` (``doc_id, text, lang, source``), ``pages`` (``page_id, url, html``),
-``benchmark`` (``item_id, text``) and ``labels`` (``doc_id, quality``).
+``benchmark`` (``item_id, text``), ``labels`` (``doc_id, quality``) and ``conversations``
+(``conv_id, turn, role, text``).
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tickloom.llm import bpe
 from tickloom.llm.chunks import tokenizer_file
+from tickloom.llm.conversations import NODE, PrefixTrie, ending_digests, prefix_trie
 from tickloom.llm.decontamination import find_leaks
 from tickloom.llm.extraction import extract_main_text, fit_weights
 from tickloom.llm.frames import utf8, with_fields
@@ -20,6 +22,8 @@ from tickloom.llm.near_duplicates import near_duplicate_groups
 from tickloom.llm.quality_model import fit_quality, score_quality, trusted_documents
 from tickloom.llm.quality_rules import apply_quality_rules
 from tickloom.llm.repeats import remove_repeats
+from tickloom.llm.spelling import group_spellings, letter_runs
+from tickloom.llm.suffix_model import fit_suffix_model, score_texts
 from tickloom.llm.text_stats import COUNTS
 from tickloom.llm.token_files import read_tokens, write_tokens
 from tickloom.sources.tables import Tables
@@ -138,12 +142,44 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("doc_id", _held_out().alias("held_out"), "score", predicted)
 
 
+def spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Every long word that recurs in the documents, with the more usual form that it stands for."""
+    return group_spellings(letter_runs(_documents(spark, folder)))
+
+
+def text_likelihoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's log10 probability, by models that never saw the held-out seventh."""
+    documents, held_out = _documents(spark, folder), _held_out(7, 2)
+    model = fit_suffix_model(documents.where(~held_out))
+    return score_texts(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "n_tokens",
+        "n_known",
+        _long(F.lit(model.train_tokens), "train_tokens"),
+        "base_score",
+        "score",
+    )
+
+
+def conversation_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every sequence of turns with which some conversation starts."""
+    return trie_report(prefix_trie(Tables(spark, folder).read("conversations")))
+
+
+def trie_report(trie: PrefixTrie) -> DataFrame:
+    """The nodes, with a byte counted as a token, and a hash of the ids that end at each."""
+    nodes = trie.nodes.withColumnRenamed("saved_bytes", "saved_tokens")
+    described = nodes.join(ending_digests(trie.endings), list(NODE), "left")
+    return described.withColumn("ends_sha256", F.coalesce("ends_sha256", F.sha2(F.lit(""), 256)))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return Tables(spark, folder).read("documents")
 
 
-def _held_out() -> Column:
-    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+def _held_out(parts: int = 5, part: int = 0) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % parts == part
 
 
 def _long(count: Column, name: str) -> Column:
