@@ -27,6 +27,18 @@ _ABSOLUTE_TOLERANCE = dict.fromkeys(
 )
 
 
+class Killed(BaseException):
+    """A made-up death, which no ``except Exception`` gets to clear up after."""
+
+
+def die(*_) -> None:
+    raise Killed
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_query(query: Callable, spark: SparkSession, folder: str) -> DataFrame:
     """Run a ready-made query, and check that it returns its listed columns and types."""
     result = query(spark, folder)

@@ -277,7 +277,7 @@ def test_compaction_of_another_date_changes_nothing(spark, sharded_trades):
 
 
 def test_a_crash_while_replacing_folders_loses_nothing(spark, sharded_trades, monkeypatch):
-    stored, replace_folders = TRADES.store(spark, sharded_trades), Store._replace_folders
+    stored, replace_folders = Store(spark, sharded_trades, store.HOURLY), Store._replace_folders
     rows = values(stored.read(), "ts_event_ms")
 
     def crash_halfway(self, staged):
@@ -286,10 +286,10 @@ def test_a_crash_while_replacing_folders_loses_nothing(spark, sharded_trades, mo
 
     with monkeypatch.context() as patched, pytest.raises(OSError):
         patched.setattr(Store, "_replace_folders", crash_halfway)
-        maintenance.compact(spark, TRADES, sharded_trades)
+        stored.rewrite(stored.read())
     assert values(stored.read(), "ts_event_ms") != rows
 
-    TRADES.append(trades(spark, [trade(1)]), sharded_trades)
+    stored.append(TRADES.with_folders(trades(spark, [trade(1)])))
     maintenance.compact(spark, TRADES, sharded_trades)
     assert values(stored.read(), "ts_event_ms") == [1, *rows]
     assert len(data_files(sharded_trades)) == 3

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+import time
 from pathlib import Path
 
 import numpy as np
@@ -21,6 +23,7 @@ from tickloom.plans.inputs import feed_quotes
 from tickloom.sources import schemas
 from tickloom.sources.files import FileSystem
 from tickloom.sources.quotes import LATEST_DATE, scan_quotes
+from tickloom.sources.shared import SharedStore
 from tickloom.sources.store import Store
 from tickloom.sources.tables import Tables
 from tickloom.sources.ticks import QUOTES, append_flat_quotes
@@ -190,8 +193,8 @@ def test_ingest_backfill_and_compaction_share_a_store(spark, configured, inbox,
     QUOTES.append(ticks(spark, [tick(MIDNIGHT + 1)]), root)
     [flat_file] = [file for file in data_files(root) if "hour=" not in file]
 
-    # One batch stops after its first file has moved in, the next before Spark notes it as done.
-    for owner, step, ms in ((FileSystem, "rename", 2), (Store, "append_once", 3)):
+    # One batch stops as soon as its files have moved in, the next before Spark notes it as done.
+    for owner, step, ms in ((FileSystem, "move_into", 2), (SharedStore, "append_once", 3)):
         deliver_messages(inbox, [MIDNIGHT + ms, MIDNIGHT + HOUR + ms])
         with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
             patched.setattr(owner, step, crashing_after(getattr(owner, step)))
@@ -207,6 +210,16 @@ def test_ingest_backfill_and_compaction_share_a_store(spark, configured, inbox,
     assert stored() == [-DAY, 1, 2, 3, 4, 5, HOUR + 2, HOUR + 3]
 
 
+def test_a_month_old_delivery_is_stored_once_however_often_it_comes(configured, inbox):
+    deliver_messages(inbox, [1])
+    configured("ingest_book_ticker").drain()
+    deliver_messages(inbox, [2])
+    for days_ago in (30, 0):
+        modified = time.time() - days_ago * DAY / 1000
+        os.utime(inbox / "ticker_feed.parquet" / "1.parquet", (modified, modified))
+        assert values(configured("ingest_book_ticker").drain(), "ts_recv_ms") == [1, 2]
+
+
 def test_a_store_with_a_sink_log_is_not_changed(spark, root):
     Path(root, "_spark_metadata").mkdir(parents=True)
     with pytest.raises(ValueError, match="file sink"):
@@ -218,7 +231,7 @@ def test_limits_defer_rows_across_a_stop(spark, inbox, root, monkeypatch):
         deliver_messages(inbox, [first, first + 1, first + 2])
     backlog = {"ticker": str(inbox / "ticker_feed.parquet")}
     with monkeypatch.context() as patched, pytest.raises(StreamingQueryException):
-        patched.setattr(Store, "append_once", crashing_after(Store.append_once))
+        patched.setattr(SharedStore, "append_once", crashing_after(SharedStore.append_once))
         catch_up(spark, backlog, root, 2, {"ticker": 4})
     report = catch_up(spark, backlog, root, 2, {"ticker": 4})
     assert values(report, *report.columns[5:]) == [(15, 0, 14, 5, 4, 3)]

@@ -1,4 +1,7 @@
-"""Build and refresh the feature stores. A run replaces the dates it produces and no others."""
+"""Build and refresh the feature stores. A run replaces the dates it produces and no others.
+
+A ``target`` is the path of a plain or versioned store, or such a store itself.
+"""
 
 from __future__ import annotations
 
@@ -17,43 +20,52 @@ from tickloom.settings import DEPTH_BARS, SERIES, BarSpec
 from tickloom.sources.features import BY_WIDTH_AND_DATE, FeatureStore, at_width
 from tickloom.sources.quotes import ALL_DATES, LATEST_DATE, Series, only_series, scan_quotes
 from tickloom.sources.ticks import DEPTH, TRADES
+from tickloom.sources.versions import open_features
 from tickloom.sources.workspace import materialize
 
+MANIFEST = "manifest"
+
 
 def build_quote_features(
     spark: SparkSession,
     source: str,
-    target: str,
+    target: str | FeatureStore,
     spec: BarSpec = BarSpec(),
     date: str = LATEST_DATE,
     series: Sequence[Series] = (),
 ) -> FeatureStore:
     """Store labelled bars for each series' ``latest`` date, one ``YYYY-MM-DD`` or all (``*``).
 
-    A single date sees no later ticks, so its last bars have no returns. Its ticks also give a bar
-    at the following midnight, which is not written: it would replace that whole day.
+    The target keeps a manifest of the tick files, so that no run inspects one a second time.
+    """
+    store = open_features(spark, target)
+    quotes = scan_quotes(spark, source, series, date, spec.width_ms, store.state_path(MANIFEST))
+    build = bars.quote_features if date == ALL_DATES else one_date_features
+    return store.replace_dates(at_width(build(quotes, spec), spec), spec)
+
+
+def one_date_features(quotes: DataFrame, spec: BarSpec) -> DataFrame:
+    """The features of the one ``date`` for which each series' quotes were scanned.
+
+    That date sees no later ticks, so its last bars have no returns. Its ticks also give a bar at
+    the following midnight, which is left out: it would replace that whole day.
     """
-    quotes = scan_quotes(spark, source, series, date, lead_in_ms=spec.width_ms)
-    if date == ALL_DATES:
-        features = bars.quote_features(quotes, spec)
-    else:
-        chosen = quotes.withColumnRenamed("date", "chosen")
-        features = bars.quote_features(chosen, spec, keys=(*SERIES, "chosen"))
-        features = features.where(F.col("date") == F.col("chosen")).drop("chosen")
-    return FeatureStore(spark, target).replace_dates(at_width(features, spec), spec)
+    chosen = quotes.withColumnRenamed("date", "chosen")
+    features = bars.quote_features(chosen, spec, keys=(*SERIES, "chosen"))
+    return features.where(F.col("date") == F.col("chosen")).drop("chosen")
 
 
 def build_counted_features(
-    spark: SparkSession, source: str, target: str, spec: BarSpec = BarSpec()
+    spark: SparkSession, source: str, target: str | FeatureStore, spec: BarSpec = BarSpec()
 ) -> FeatureStore:
     """Store all dates with ``n_ticks``, which shows where recorders overlap or thin out."""
     buckets = bars.last_ticks(scan_quotes(spark, source), spec.width_ms)
     features = bars.label_bars(bars.with_measures(buckets).drop("tick"), spec)
-    return FeatureStore(spark, target).replace_dates(at_width(features, spec), spec)
+    return open_features(spark, target).replace_dates(at_width(features, spec), spec)
 
 
 def build_quote_feature_widths(
-    spark: SparkSession, source: str, target: str, specs: Sequence[BarSpec]
+    spark: SparkSession, source: str, target: str | FeatureStore, specs: Sequence[BarSpec]
 ) -> FeatureStore:
     """Store all dates at several bar widths of one horizon, reading the ticks once.
 
@@ -62,25 +74,25 @@ def build_quote_feature_widths(
     finest = math.gcd(*(spec.width_ms for spec in specs))
     thinned = bars.shown_ticks(bars.quote_bars(scan_quotes(spark, source), finest))
     tables = [at_width(bars.quote_features(thinned, spec), spec) for spec in dict.fromkeys(specs)]
-    return FeatureStore(spark, target).replace_dates(reduce(DataFrame.unionByName, tables), *specs)
+    return open_features(spark, target).replace_dates(reduce(DataFrame.unionByName, tables), *specs)
 
 
 def build_depth_features(
     spark: SparkSession,
     sources: Sequence[str],
-    target: str,
+    target: str | FeatureStore,
     spec: BarSpec = DEPTH_BARS,
     series: Sequence[Series] = (),
 ) -> FeatureStore:
     """Store best-quote bars from the depth changes of the first of ``sources`` that has files."""
     features = depth.depth_features(only_series(DEPTH.read(spark, *sources), series), spec.width_ms)
-    return FeatureStore(spark, target).replace_dates(at_width(features, spec), spec)
+    return open_features(spark, target).replace_dates(at_width(features, spec), spec)
 
 
 def build_trade_features(
     quote_store: FeatureStore,
     trades: str,
-    target: str,
+    target: str | FeatureStore,
     spec: BarSpec = BarSpec(),
     series: Sequence[Series] = (),
 ) -> FeatureStore:
@@ -88,19 +100,25 @@ def build_trade_features(
     quoted = quote_store.bars(spec, series).drop(*bars.PROVENANCE)
     ticks = only_series(TRADES.store(quote_store.spark, trades).read(), series)
     features = flow.trade_features(quoted, ticks, spec)
-    return FeatureStore(quote_store.spark, target).replace_dates(at_width(features, spec), spec)
+    return open_features(quote_store.spark, target).replace_dates(at_width(features, spec), spec)
 
 
 def refresh_quote_features(
     store: FeatureStore, quotes: DataFrame, spec: BarSpec = BarSpec()
 ) -> DataFrame:
+    """`refresh_dates`; returns the series and ``ts`` of bars whose ``change`` is not null."""
+    compared = refresh_dates(store, quotes, spec)
+    return compared.where(F.col("change").isNotNull()).select(*SERIES, "ts", "change")
+
+
+def refresh_dates(store: FeatureStore, quotes: DataFrame, spec: BarSpec = BarSpec()) -> DataFrame:
     """Bring a quote feature store up to date with new and late normalized quotes.
 
     A stored bar remembers its tick, so old ticks are not read again. Only dates with new quotes
     and those within one horizon of them are read, and only dates that differ are written. Returns
-    the series and ``ts`` of the bars whose ``change`` is ``new`` or ``changed``.
+    the bars of all dates that the quotes can affect, `with_changes`.
     """
-    store.recover()
+    store = store.for_update()
     arrived = bars.quote_bars(quotes, spec.width_ms).withColumn("date", utc_date("ts"))
     arrived = materialize(at_width(arrived, spec))
     folders = materialize(_folders_to_read(store, arrived, spec))
@@ -110,9 +128,9 @@ def refresh_quote_features(
     rebuilt = at_width(bars.quote_features(ticks, spec), spec)
     # Folders after a change only lend their mids to earlier labels.
     affected = within_folders(rebuilt, folders.where("changed OR before"))
-    compared = materialize(_compare(affected, stored))
+    compared = materialize(with_changes(affected, stored))
     store.rewrite(within_folders(compared, compared.where("differs")).drop("change", "differs"))
-    return compared.where(F.col("change").isNotNull()).select(*SERIES, "ts", "change")
+    return compared
 
 
 def _folders_to_read(store: FeatureStore, arrived: DataFrame, spec: BarSpec) -> DataFrame:
@@ -130,8 +148,11 @@ def within_folders(features: DataFrame, folders: DataFrame) -> DataFrame:
     return features.join(folders.select(*names).distinct(), names, "left_semi")
 
 
-def _compare(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
-    """Add each bar's ``change``, and whether it ``differs`` at all, if only in its tick's time."""
+def with_changes(rebuilt: DataFrame, stored: DataFrame) -> DataFrame:
+    """Add each bar's ``change``: ``new``, ``changed`` or null.
+
+    ``differs`` is also true of a bar that only shows another tick with the same values.
+    """
     returns = [name for name in rebuilt.columns if name.startswith("ret_")]
     values, origin = F.struct(*bars.QUOTE, *returns), F.struct(*bars.PROVENANCE)
     before = stored.select(*BAR_KEY, values.alias("old_values"), origin.alias("old_origin"))

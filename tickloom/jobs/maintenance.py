@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,8 +14,9 @@ from tickloom.operators.frames import broadcast_if_small
 from tickloom.settings import SERIES
 from tickloom.sources import schemas
 from tickloom.sources.quotes import Series, only_series, scan_store
+from tickloom.sources.shared import Rewrite
 from tickloom.sources.store import DAILY, FILE_NO, HOURLY, ROWS_PER_FILE, Store
-from tickloom.sources.ticks import QUOTES, TickKind
+from tickloom.sources.ticks import QUOTES, TRADES, TickKind
 from tickloom.sources.workspace import materialize
 
 
@@ -87,9 +89,18 @@ def merge_quote_ticks(capture: DataFrame, root: str, series: Sequence[Series] =
 
 def folder_sizes(store: Store, **measures: Column) -> DataFrame:
     """Per folder of a store: ``n_rows``, its number of data ``files``, and any further measures."""
-    rows = store.read().withColumn("file", F.col("_metadata.file_name"))
-    measures = {"n_rows": F.count("*"), "files": F.countDistinct("file"), **measures}
-    return rows.groupBy(*store.partitions).agg(*(m.alias(name) for name, m in measures.items()))
+    return _sizes(store.read(), store.partitions, **measures)
+
+
+def stored_trade_hours(spark: SparkSession, root: str) -> DataFrame:
+    """What a reader of a trade store finds right now, per folder, and in how many files."""
+    measures = {
+        "first_ms": F.min(TRADES.time),
+        "last_ms": F.max(TRADES.time),
+        "notional_usdt": F.sum("notional_usdt"),
+    }
+    hours = folder_sizes(TRADES.store(spark, root), **measures)
+    return materialize(hours.select(*HOURLY, "n_rows", *measures, F.col("files").alias("n_files")))
 
 
 def stored_quote_days(spark: SparkSession, root: str) -> DataFrame:
@@ -108,6 +119,19 @@ def stored_quote_days(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
+@dataclass(frozen=True)
+class Compaction:
+    """New files that are written and checked but not yet in use, and the earlier `folder_sizes`."""
+
+    rewrite: Rewrite
+    sizes: DataFrame
+
+    def commit(self) -> None:
+        """Put the new files in place, and clear up after the writers that died meanwhile."""
+        self.rewrite.commit()
+        self.rewrite.store.sweep()
+
+
 def compact(
     spark: SparkSession,
     kind: TickKind,
@@ -116,18 +140,32 @@ def compact(
     date: str | None = None,
     rows_per_file: int = ROWS_PER_FILE,
 ) -> DataFrame:
-    """Rewrite the folders, of one ``date`` or all, that have more files than they need.
+    """`prepare_compaction` and commit it. Returns the earlier `folder_sizes`."""
+    compaction = prepare_compaction(spark, kind, root, target, date, rows_per_file)
+    compaction.commit()
+    return compaction.sizes
+
+
+def prepare_compaction(
+    spark: SparkSession,
+    kind: TickKind,
+    root: str,
+    target: str | None = None,
+    date: str | None = None,
+    rows_per_file: int = ROWS_PER_FILE,
+) -> Compaction:
+    """Write anew the folders, of one ``date`` or all, that have more files than they need.
 
-    Each new file is in time order, and row counts are compared before any shard is replaced. With
-    a ``target``, a compact copy of the shards is written there instead; flat daily files are
-    neither changed nor copied. Returns the earlier `folder_sizes`.
+    Each new file is in time order, and row counts are compared before any shard is replaced. Shards
+    that a collector adds meanwhile stay as they are. With a ``target``, a compact copy of the
+    shards goes there instead; flat daily files are neither changed nor copied.
     """
     source, destination = kind.store(spark, root), kind.store(spark, target or root)
-    destination.recover()
-    chosen = F.col("date") == date if date else F.lit(True)
-    sizes = materialize(folder_sizes(source).where(chosen))
+    shards = source.read().where(F.col("date") == date if date else F.lit(True))
+    sizes = materialize(_sizes(shards, HOURLY))
     plan = sizes.withColumn("files_needed", ceil_div(F.col("n_rows"), rows_per_file))
-    if destination.root == source.root:
+    in_place = destination.root == source.root
+    if in_place:
         plan = plan.where(F.col("files") > F.col("files_needed"))
 
     def check_counts(staged: DataFrame) -> None:
@@ -136,10 +174,15 @@ def compact(
         if mismatch is not None:
             raise RuntimeError(f"compaction of {root} would change a row count: {mismatch}")
 
-    lot = F.xxhash64("_metadata.file_name", "_metadata.row_index")
-    rows = source.read().where(chosen).withColumn("lot", lot)
+    rows = shards.withColumn("lot", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
     numbered = rows.join(broadcast_if_small(plan), list(HOURLY)).select(
         *kind.columns, "date", "hour", F.pmod("lot", "files_needed").alias(FILE_NO)
     )
-    destination.rewrite(numbered, check=check_counts)
-    return sizes
+    replaced = shards if in_place else None
+    return Compaction(destination.prepare(numbered, replaced, check=check_counts), sizes)
+
+
+def _sizes(scan: DataFrame, partitions: Sequence[str], **measures: Column) -> DataFrame:
+    rows = scan.withColumn("file", F.col("_metadata.file_name"))
+    measures = {"n_rows": F.count("*"), "files": F.countDistinct("file"), **measures}
+    return rows.groupBy(*partitions).agg(*(m.alias(name) for name, m in measures.items()))

@@ -25,7 +25,7 @@ def repair_labels(store: FeatureStore, spec: BarSpec = BarSpec()) -> DataFrame:
 
     Returns, per series and date, the horizon ``found_fwd_secs``, ``n_bars`` and ``n_repaired``.
     """
-    store.recover()
+    store = store.for_update()
     stored, wanted = store.with_all_columns(spec), ("ret_1s", spec.return_column)
     labelled_for = [F.when(F.col(f"dir_{s}s").isNotNull(), s) for s in horizons(stored)]
     old = [F.col(name) if name in stored.columns else F.lit(None) for name in wanted]

@@ -46,31 +46,44 @@ def flow_buckets(trades: DataFrame, width_ms: int = 200) -> DataFrame:
 
 
 def forward_flow(trades: DataFrame, spec: BarSpec = BarSpec()) -> DataFrame:
+    """The `forward_sums` of the trades' buckets."""
+    return forward_sums(flow_buckets(trades, spec.width_ms).drop("n_trades"), spec)
+
+
+def forward_spans(spec: BarSpec) -> dict[int, int]:
+    """For 1 s, the horizon and 5 s: how many buckets after its own a forward sum takes in."""
+    return {seconds: spec.rows(seconds) - 1 for seconds in sorted({1, spec.horizon_s, 5})}
+
+
+def forward_sums(buckets: DataFrame, spec: BarSpec = BarSpec()) -> DataFrame:
     """Flow buckets with sums over the next 1 s, horizon and 5 s worth of non-empty buckets.
 
     A sum starts with the bucket itself, and is null where too few buckets remain.
     """
-    spans = {seconds: spec.rows(seconds) - 1 for seconds in sorted({1, spec.horizon_s, 5})}
+    spans = forward_spans(spec)
 
-    def forward_sums(buckets: DataFrame, window: WindowSpec) -> DataFrame:
+    def summed(frame: DataFrame, window: WindowSpec) -> DataFrame:
         sums = {}
         for seconds, further in spans.items():
             complete = F.lead(AT_MS, further).over(window).isNotNull()
             for side in BOOK_SIDES:
                 total = F.sum(f"hit_{side}_notional").over(window.rowsBetween(0, further))
                 sums[forward_notional_column(side, seconds)] = F.when(complete, total)
-        return buckets.withColumns(sums)
+        return frame.withColumns(sums)
 
-    ordered = Ordered.by_time(flow_buckets(trades, spec.width_ms).drop("n_trades"))
-    return ordered.over_rows(forward_sums, ahead=max(spans.values())).rows()
+    return Ordered.by_time(buckets).over_rows(summed, ahead=max(spans.values())).rows()
 
 
-def with_flow(bars: DataFrame, trades: DataFrame, spec: BarSpec = BarSpec()) -> DataFrame:
-    """Add `forward_flow` to bars. It is 0 where unknown, and for a bar without its own bucket."""
-    flow = forward_flow(trades, spec)
+def attach_flow(bars: DataFrame, flow: DataFrame) -> DataFrame:
+    """Add `forward_sums` to bars. They are 0 where unknown, and for a bar without its own bucket."""
     return lookup(bars, flow, BAR_KEY).fillna(0.0, flow.drop(*BAR_KEY).columns)
 
 
+def with_flow(bars: DataFrame, trades: DataFrame, spec: BarSpec = BarSpec()) -> DataFrame:
+    """Bars with the `forward_flow` of the trades."""
+    return attach_flow(bars, forward_flow(trades, spec))
+
+
 def trade_features(features: DataFrame, trades: DataFrame, spec: BarSpec = BarSpec()) -> DataFrame:
     """The maker's feature table: quote features with trade flow, and 0 for every null number."""
     return with_flow(features, trades, spec).fillna(0.0)

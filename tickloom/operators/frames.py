@@ -5,8 +5,9 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.settings import SERIES
 
@@ -27,6 +28,11 @@ def broadcast_if_small(table: DataFrame, n_rows: int | None = None) -> DataFrame
     return F.broadcast(table) if n_rows <= MAX_BROADCAST_ROWS else table
 
 
+def no_rows(spark: SparkSession, schema: str | StructType) -> DataFrame:
+    """An empty frame, which the optimizer knows to be empty."""
+    return spark.createDataFrame([], schema).limit(0)
+
+
 def lookup(frame: DataFrame, other: DataFrame, key: Sequence[str]) -> DataFrame:
     """A left join that appends the columns of ``other`` and leaves the rest in their order."""
     added = [name for name in other.columns if name not in key]

@@ -69,13 +69,8 @@ def tick_shard_compaction(spark: SparkSession, folder: str) -> DataFrame:
     for flush in trades.randomSplit([1.0] * _APPENDS, seed=0):
         TRADES.append(flush, root)
     before = maintenance.compact(spark, TRADES, root)
-    measures = {
-        "first_ms": F.min(TRADES.time),
-        "last_ms": F.max(TRADES.time),
-        "notional_usdt": F.sum("notional_usdt"),
-    }
-    after = maintenance.folder_sizes(TRADES.store(spark, root), **measures)
+    after = maintenance.stored_trade_hours(spark, root)
     files_before = before.select(*HOURLY, F.col("files").alias("files_before"))
     return after.join(files_before, list(HOURLY)).select(
-        *HOURLY, "n_rows", *measures, "files_before", F.col("files").alias("files_after")
+        *after.drop("n_files").columns, "files_before", F.col("n_files").alias("files_after")
     )

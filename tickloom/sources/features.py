@@ -50,7 +50,7 @@ class FeatureStore(Store):
 
     def with_all_columns(self, spec: BarSpec) -> DataFrame:
         """All dates at one bar width, with every column that any of their files has."""
-        dates = f"{self.root}/exchange=*/symbol=*/resample={spec.resample}/date=*"
+        dates = f"{self._data_pattern()}/exchange=*/symbol=*/resample={spec.resample}/date=*"
         merged = self.spark.read.option("mergeSchema", True).parquet(dates).schema
         widened = replace(self, schema=with_folder_fields(merged, self.partitions))
         return widened.read(resample=spec.resample)
@@ -65,8 +65,16 @@ class FeatureStore(Store):
         self.overwrite(features)
         return replace(self, schema=features.schema)
 
+    def for_update(self) -> FeatureStore:
+        """The store as a job should hold it that reads bars in order to `rewrite` them."""
+        self.recover()
+        return self
+
+    def _data_pattern(self) -> str:
+        return self.root
+
     def _check_horizons(self, features: DataFrame, spec: BarSpec) -> None:
-        example = self.files.first_data_file(self.root, {"resample": spec.resample})
+        example = self._example_file({"resample": spec.resample})
         found = horizons(self.spark.read.parquet(example) if example else features)
         if found == horizons(features):
             return

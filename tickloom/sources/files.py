@@ -4,17 +4,21 @@ from __future__ import annotations
 
 import re
 import uuid
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import closing
 from itertools import compress, islice
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 # Characters that Spark percent-encodes in the name of a partition folder.
 _ESCAPED_IN_FOLDERS = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
+_SPECIAL_IN_PATTERNS = re.compile(r"[*?{}\[\]\\]")
+
 _PARALLEL_REQUESTS = 32
-_MOVES_AT_A_TIME = 10_000
+_PATHS_AT_A_TIME = 10_000
 
 
 def folder_name(column: str, value: object) -> str:
@@ -28,8 +32,13 @@ def parent(path: str) -> str:
     return path.rpartition("/")[0]
 
 
+def literal(path: str) -> str:
+    """A glob pattern that matches just this path."""
+    return _SPECIAL_IN_PATTERNS.sub(r"\\\g<0>", path)
+
+
 class FileSystem:
-    """The file system that holds ``root``. Only names pass through here, never file contents."""
+    """The file system that holds ``root``. Names, notes and footers pass through it, never rows."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self._jvm = spark._jvm
@@ -41,15 +50,11 @@ class FileSystem:
 
     def existing(self, paths: Sequence[str]) -> list[str]:
         """Those of the paths that exist."""
-        return list(compress(paths, _ask_each(self.exists, paths)))
-
-    def last_filled(self, patterns: Sequence[str]) -> list[str]:
-        """For each pattern, the last match by name that holds data, if there is one."""
+        return list(compress(paths, ask_each(self.exists, paths)))
 
-        def last(pattern: str) -> str | None:
-            return next(filter(self.first_data_file, reversed(self.glob(pattern))), None)
-
-        return list(filter(None, _ask_each(last, patterns)))
+    def absolute(self, path: str) -> str:
+        """A path from the top of the file system, without scheme or host."""
+        return self._system.makeQualified(self._path(path)).toUri().getPath()
 
     def glob(self, pattern: str) -> list[str]:
         """The paths that match, in name order."""
@@ -77,53 +82,72 @@ class FileSystem:
         """Create an empty file that doesn't exist yet."""
         self._system.create(self._path(path), False).close()
 
+    def make_folder(self, path: str) -> None:
+        self._system.mkdirs(self._path(path))
+
+    def write_text(self, path: str, text: str) -> None:
+        with closing(self._system.create(self._path(path), True)) as stream:
+            stream.write(text.encode())
+
+    def read_bytes(self, path: str, start: int = 0) -> bytes:
+        """A small file, or the end of a large one."""
+        with closing(self._system.open(self._path(path))) as stream:
+            stream.seek(start)
+            return bytes(stream.readAllBytes())
+
     def rename(self, path: str, new_path: str) -> None:
         if not self._system.rename(self._path(path), self._path(new_path)):
             raise OSError(f"could not rename {path} to {new_path}")
 
+    def move(self, path: str, new_path: str) -> None:
+        """Rename into any folder, unless someone else has moved the path away already."""
+        self.make_folder(parent(new_path))
+        try:
+            self.rename(path, new_path)
+        except (OSError, Py4JJavaError):
+            if self.exists(path):
+                raise
+
+    def move_all(self, moves: Iterable[tuple[str, str]]) -> None:
+        """`move` each path to its new one, many at a time."""
+        for _ in ask_each(lambda pair: self.move(*pair), moves):
+            pass
+
     def move_into(self, folder: str, target: str) -> None:
         """Add a folder's data to a tree. What the tree lacks moves whole; nothing is replaced."""
 
-        def move(pair: tuple[str, str]) -> list[tuple[str, str]]:
+        def merge(pair: tuple[str, str]) -> list[tuple[str, str]]:
             path, place = pair
             if not self.exists(place):
-                self.rename(path, place)
+                self.move(path, place)
                 return []
-            children = self.glob(f"{path}/[!_.]*")
+            children = self.glob(f"{literal(path)}/[!_.]*")
             return [(child, f"{place}/{child.rpartition('/')[2]}") for child in children]
 
         level = [(folder, target)]
         while level:
-            level = [pair for below in _ask_each(move, level) for pair in below]
-
-    def set_aside(self, moves: Iterable[tuple[str, str]]) -> None:
-        """Rename those folders that still exist, many at a time."""
-
-        def move(pair: tuple[str, str]) -> None:
-            if self.exists(pair[0]):
-                self._system.mkdirs(self._path(parent(pair[1])))
-                self.rename(*pair)
-
-        moves = iter(moves)
-        while some := list(islice(moves, _MOVES_AT_A_TIME)):
-            _ask_each(move, some)
+            level = [pair for below in ask_each(merge, level) for pair in below]
 
 
 class Scratch(FileSystem):
     """A folder that this run names and fills itself: the only kind the library ever removes."""
 
-    def __init__(self, spark: SparkSession, parent_folder: str) -> None:
+    def __init__(self, spark: SparkSession, parent_folder: str, prefix: str = "") -> None:
         super().__init__(spark, parent_folder)
-        self.path = f"{parent_folder}/{uuid.uuid4().hex}"
+        self.name = prefix + uuid.uuid4().hex
+        self.path = f"{parent_folder}/{self.name}"
 
     def discard(self) -> None:
         """Remove the folder and all that it holds."""
         self._system.delete(self._path(self.path), True)
 
 
-def _ask_each(request: Callable, paths: Sequence) -> list:
+def ask_each(request: Callable, paths: Iterable) -> Iterator:
     """Make one request per path, many of them side by side, since each waits on the network."""
-    if len(paths) < 10 * _PARALLEL_REQUESTS:
-        return list(map(request, paths))
-    with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
-        return list(pool.map(request, paths))
+    paths = iter(paths)
+    while some := list(islice(paths, _PATHS_AT_A_TIME)):
+        if len(some) < 10 * _PARALLEL_REQUESTS:
+            yield from map(request, some)
+        else:
+            with ThreadPoolExecutor(_PARALLEL_REQUESTS) as pool:
+                yield from pool.map(request, some)

@@ -8,11 +8,13 @@ read by its own column names and types, so different recorders can share a store
 from __future__ import annotations
 
 import datetime as dt
+import json
 from collections.abc import Sequence
+from dataclasses import replace
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,8 +27,9 @@ from tickloom.operators.normalize import (
     resolve_aliases,
 )
 from tickloom.settings import SERIES
-from tickloom.sources import catalog
-from tickloom.sources.files import FileSystem, folder_name
+from tickloom.sources.files import FileSystem, folder_name, literal
+from tickloom.sources.listing import DATA_FILES, Listing, list_dates
+from tickloom.sources.manifest import Manifest
 from tickloom.sources.store import DAILY, HOURLY, Store, with_folder_fields
 from tickloom.sources.workspace import materialize
 
@@ -35,9 +38,6 @@ LATEST_DATE = "latest"
 
 Series = tuple[str, str]
 
-# Each kind of file becomes a scan of its own, and a plan can't hold any number of those.
-MAX_FILE_KINDS = 200
-
 
 def only_series(rows: DataFrame, series: Sequence[Series]) -> DataFrame:
     """The rows of some ``(exchange, symbol)`` pairs, or all rows if none is named."""
@@ -51,11 +51,13 @@ def scan_quotes(
     series: Sequence[Series] = (),
     date: str = ALL_DATES,
     lead_in_ms: int = 0,
+    manifest: str | None = None,
 ) -> DataFrame:
     """Normalized quotes of all dates, of one ``YYYY-MM-DD`` or of each series' ``latest``.
 
     Rows of a store also tell their ``layout``. With a date chosen, ticks less than ``lead_in_ms``
     before it are included, because they belong to its first bar, and count as of that ``date``.
+    What a scan learns about a store's files is kept for the next in the folder ``manifest``.
     """
     if date not in (ALL_DATES, LATEST_DATE):
         date = dt.date.fromisoformat(date).isoformat()
@@ -65,7 +67,7 @@ def scan_quotes(
         table = Store(spark, source, HOURLY).read().withColumn("layout", F.lit("hourly"))
         return _filter_table(only_series(table, series), date, lead_in_ms, ("date", "layout"))
     if files.glob(f"{source}/exchange=*"):
-        return scan_store(spark, source, series, date, lead_in_ms).drop("file")
+        return scan_store(spark, source, series, date, lead_in_ms, manifest).drop("file")
     if files.first_data_file(source) is None:
         raise FileNotFoundError(f"there are no quote files under {source}")
     return _filter_table(only_series(spark.read.parquet(source), series), date, lead_in_ms, ())
@@ -77,89 +79,86 @@ def scan_store(
     series: Sequence[Series] = (),
     date: str = ALL_DATES,
     lead_in_ms: int = 0,
+    manifest: str | None = None,
 ) -> DataFrame:
     """`scan_quotes` of a store, with the ``file`` that holds each row.
 
-    Files are listed, chosen and told apart as rows of a DataFrame. Only a row per kind of file
-    comes back, with the dates on which it occurs.
+    Only the folders of the wanted dates and their eves are listed, each series by its own date.
     """
     named = ["/".join(map(folder_name, SERIES, pair)) for pair in dict.fromkeys(series)]
     folders = f"{root}/{{{','.join(named or ['exchange=*/symbol=*'])}}}"
-    days = "" if date == ALL_DATES else f"/date={{{','.join(_near_dates(spark, folders, date))}}}"
-    layout = F.when(F.col("hour").isNull(), "flat").otherwise("hourly")
-    listed = catalog.list_files(spark, folders + days, HOURLY).withColumn("layout", layout)
-    listed = materialize(listed.where(F.col("date").try_cast("date").isNotNull()))
-    spellings = {alias for aliases in ALIASES.values() for alias in aliases}
-    chosen = materialize(catalog.with_columns(_choose(listed, date, lead_in_ms), spellings))
-
-    kinds = _kinds(listed, chosen).limit(MAX_FILE_KINDS + 1).collect()
-    if not kinds:
+    if date == ALL_DATES:
+        listing = Listing.of(spark, root, [folders], SERIES) if series else Listing.of(spark, root)
+    elif date == LATEST_DATE:
+        listing = _list_newest(root, list_dates(spark, root, folders))
+    else:
+        listing = Listing.of(spark, root, [f"{folders}/date={{{_day_before(date)},{date}}}"], DAILY)
+    inspection = Manifest(spark, manifest).inspect(choose_files(listing, date, lead_in_ms))
+    inspection.save()
+    quotes = read_quotes(inspection.listing, lead_in_ms)
+    if quotes is None:
         wanted = f"series {list(series)}" if series else "any series"
         raise FileNotFoundError(f"no quote file under {root} matches date {date!r} and {wanted}")
-    if len(kinds) > MAX_FILE_KINDS:
-        raise ValueError(f"{root} mixes over {MAX_FILE_KINDS} kinds of files; read fewer series")
-
-    def quotes_of(kind: Row) -> DataFrame:
-        quotes = normalize_quotes(_read_kind(kind, chosen, root, folders), ("date", "file"))
-        if kind.is_eve:
-            next_date = F.date_add(F.to_date("date"), 1).cast("string")
-            quotes = _from_lead_in(quotes.withColumn("date", next_date), lead_in_ms)
-        return quotes.withColumn("layout", F.lit(kind.layout))
+    return quotes
 
-    return reduce(DataFrame.unionByName, map(quotes_of, kinds))
 
+def choose_files(listing: Listing, date: str = ALL_DATES, lead_in_ms: int = 0) -> Listing:
+    """Want the files of a date. ``is_eve`` marks those that only lend their last ticks to it."""
+    is_flat = F.col("hour").isNull()
+    is_visible = ~is_flat | F.min(is_flat).over(Window.partitionBy(*DAILY))
+    if date == ALL_DATES:
+        return listing.with_columns(wanted=is_visible, is_eve=F.lit(False))
+    chosen = F.max("date") if date == LATEST_DATE else F.lit(date)
+    days = listing.files.groupBy(*SERIES).agg(chosen.alias("chosen"))
+    days_before = F.date_diff("chosen", "date")
+    hours_to_midnight = F.coalesce(23 - F.col("hour").try_cast("long"), F.lit(0))
+    is_eve = (days_before == 1) & (hours_to_midnight * HOUR_MS < lead_in_ms)
+    dated = replace(listing, files=lookup(listing.files, days, SERIES))
+    return dated.with_columns(wanted=is_visible & (is_eve | (days_before == 0)), is_eve=is_eve)
 
-def _near_dates(spark: SparkSession, series_folders: str, date: str) -> set[str]:
-    """The only dates whose files are worth listing: the wanted ones and their eves."""
-    wanted = {date}
-    if date == LATEST_DATE:
-        files = FileSystem(spark, series_folders)
-        days = [f"{folder}/date=????-??-??" for folder in files.glob(series_folders)]
-        wanted = {day.rpartition("=")[2] for day in files.last_filled(days)}
-    return wanted | set(map(_day_before, wanted))
 
+def read_quotes(listing: Listing, lead_in_ms: int = 0) -> DataFrame | None:
+    """The quotes of the inspected files that `choose_files` wants, or None if it wants none.
 
-def _choose(listed: DataFrame, date: str, lead_in_ms: int) -> DataFrame:
-    """The files to read. ``is_eve`` marks those that only lend their last ticks to the next day."""
-    hourly, flat = listed.where("layout = 'hourly'"), listed.where("layout = 'flat'")
-    visible = hourly.unionByName(flat.join(hourly.select(*DAILY).distinct(), list(DAILY), "anti"))
-    if date == ALL_DATES:
-        return visible.withColumn("is_eve", F.lit(False))
-    wanted = F.max("date") if date == LATEST_DATE else F.lit(date)
-    dated = visible.join(listed.groupBy(*SERIES).agg(wanted.alias("wanted")), list(SERIES))
-    late_enough = F.coalesce(F.col("hour") == "23", F.lit(True)) | F.lit(lead_in_ms > HOUR_MS)
-    is_eve = (F.date_diff("wanted", "date") == 1) & late_enough & F.lit(lead_in_ms > 0)
-    return dated.withColumn("is_eve", is_eve).where("is_eve OR date = wanted").drop("wanted")
-
-
-def _kinds(listed: DataFrame, chosen: DataFrame) -> DataFrame:
-    """Group files that are read alike. A kind is ``whole`` if its dates hold no other files."""
-    alike = ["layout", "columns", "is_eve"]
-    per_date = chosen.groupBy(*alike, "date").agg(
-        F.count("*").alias("n"), F.min("file").alias("file")
-    )
-    compared = per_date.join(listed.groupBy("layout", "date").count(), ["layout", "date"])
-    return compared.groupBy(*alike, (F.col("n") == F.col("count")).alias("whole")).agg(
-        F.collect_set("date").alias("dates"), F.min("file").alias("example")
-    )
-
-
-def _read_kind(kind: Row, chosen: DataFrame, root: str, folders: str) -> DataFrame:
-    """Scan whole dates by a pattern. Where kinds mix, a task opens just the files it is dealt."""
-    spark, is_hourly = chosen.sparkSession, kind.layout == "hourly"
-    try:
-        fields = list(resolve_aliases(spark.read.parquet(kind.example)).values())
-    except ValueError as error:
-        raise ValueError(f"{kind.example} has {error}") from None
-    if kind.whole:
-        schema = with_folder_fields(fields, HOURLY if is_hourly else DAILY)
-        days = f"{folders}/date={{{','.join(kind.dates)}}}"
-        pattern = f"{days}/hour=*" if is_hourly else f"{days}/[!_.]*.parquet"
-        reader = spark.read.schema(schema).options(basePath=root, pathGlobFilter="*.parquet")
-        return reader.parquet(pattern).withColumn("file", F.col("_metadata.file_path"))
-    same = [F.col(name) == kind[name] for name in ("layout", "columns", "is_eve")]
-    files = reduce(DataFrame.where, same, chosen.where(F.col("date").isin(kind.dates)))
-    return catalog.read_files(files.select("file", *DAILY), StructType(fields))
+    Files with the same quote columns share one native scan, which is given their folders by name.
+    """
+    spark = listing.files.sparkSession
+    spellings = [alias for aliases in ALIASES.values() for alias in aliases]
+    used = F.filter("columns", lambda column: F.lower(column["name"]).isin(spellings))
+    layout = F.when(F.col("hour").isNull(), "flat").otherwise("hourly")
+    kind = F.to_json(F.struct(layout.alias("layout"), "is_eve", F.sort_array(used)))
+
+    def scan(alike: Row) -> DataFrame:
+        layout, is_eve, _ = json.loads(alike.kind).values()
+        try:
+            fields = resolve_aliases(spark.read.parquet(literal(alike.example))).values()
+        except ValueError as error:
+            raise ValueError(f"{alike.example} has {error}") from None
+        schema = with_folder_fields(fields, HOURLY if layout == "hourly" else DAILY)
+        reader = spark.read.schema(schema).options(basePath=listing.root, pathGlobFilter=DATA_FILES)
+        rows = reader.parquet(*map(literal, alike.paths))
+        located = rows.withColumn("file", F.col("_metadata.file_path"))
+        quotes = normalize_quotes(located, ("date", "file"))
+        if is_eve:
+            next_date = F.date_add(F.to_date("date"), 1).cast("string")
+            quotes = _from_lead_in(quotes.withColumn("date", next_date), lead_in_ms)
+        return quotes.withColumn("layout", F.lit(layout))
+
+    scans = list(map(scan, listing.paths_by(kind)))
+    return reduce(DataFrame.unionByName, scans) if scans else None
+
+
+def _list_newest(root: str, dates: DataFrame) -> Listing:
+    """List each series' newest date folder and its eve, stepping back where that one is empty."""
+    age = F.date_diff(F.max("date").over(Window.partitionBy(*SERIES)), "date")
+    while True:
+        near = dates.withColumn("age", age).where("age <= 1")
+        folders = [literal(row.folder) for row in near.select("folder").collect()]
+        listing = Listing.of(dates.sparkSession, root, folders, DAILY)
+        hollow = near.where("age = 0").join(listing.files, list(DAILY), "anti")
+        if hollow.isEmpty():
+            return listing
+        dates = materialize(dates.join(hollow.select("folder"), "folder", "anti"))
 
 
 def _filter_table(

@@ -7,12 +7,13 @@ from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, DataFrameWriter, Row, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from tickloom.operators.frames import no_rows
 from tickloom.settings import SERIES
-from tickloom.sources.catalog import matching
 from tickloom.sources.files import FileSystem, Scratch, folder_name, parent
 
 DAILY = (*SERIES, "date")
@@ -33,12 +34,33 @@ def with_folder_fields(fields: Iterable[StructField], partitions: Sequence[str])
     return StructType(stored + [StructField(name, StringType()) for name in partitions])
 
 
+def folder_values(path: Column | str, partitions: Sequence[str]) -> list[Column]:
+    """The partition values that a path names; null for a folder that it lacks."""
+
+    def value_of(column: str) -> Column:
+        encoded = F.nullif(F.regexp_extract(path, f".*/{column}=([^/]*)", 1), F.lit(""))
+        return F.url_decode(F.replace(encoded, F.lit("+"), F.lit("%2B"))).alias(column)
+
+    return list(map(value_of, partitions))
+
+
+def matching(reader: DataFrameReader, *patterns: str) -> DataFrame:
+    """What a reader with a known schema finds at glob patterns. A lone one may match nothing."""
+    try:
+        return reader.load(list(patterns))
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND" or len(patterns) > 1:
+            raise
+        return reader.load([])
+
+
 @dataclass(frozen=True)
 class Store:
     """Parquet files below ``root``, in folders by ``partitions`` and sorted by ``order``.
 
     Without a ``schema``, that of the files is used. If it ``shares_root`` with files that lie above
-    its own folders, it neither reads nor changes those. A store has one writer at a time.
+    its own folders, it neither reads nor changes those. It belongs to one job at a time; a table that
+    several jobs write is a `SharedStore`.
     """
 
     spark: SparkSession
@@ -58,7 +80,7 @@ class Store:
 
     def is_empty(self) -> bool:
         """Whether nothing has been written yet."""
-        return self.files.first_data_file(self.root) is None
+        return self._example_file({}) is None
 
     def read(self, **partition: str) -> DataFrame:
         """All rows, or those with the given partition values."""
@@ -83,7 +105,7 @@ class Store:
         paths = self.files.existing([f"{self.root}/{self._folder_name(row)}" for row in named])
         schema = self._schema({})
         if not paths:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.root).parquet(*paths)
 
     def append(self, rows: DataFrame) -> None:
@@ -93,27 +115,6 @@ class Store:
         writer = self._writer(rows).option("mapreduce.job.application.attempt.id", attempt)
         writer.mode("append").parquet(self.root)
 
-    def append_once(self, rows: DataFrame, batch_id: int, rows_per_file: int) -> None:
-        """Add the files of a stream's micro-batch, unless it is a replay of the last one added.
-
-        The files are written aside in full and then moved in, which `recover` can finish. They are
-        ordinary files from then on, so other writers can share the store.
-        """
-        self.recover()
-        if self.last_batch() == batch_id:
-            return
-        stage = Scratch(self.spark, self.state_path("incoming"))
-        self._writer(rows).option("maxRecordsPerFile", rows_per_file).parquet(f"{stage.path}/rows")
-        marker = f"{stage.path}/batch={batch_id}"
-        stage.touch(marker)
-        self._admit(marker)
-        stage.discard()
-
-    def last_batch(self) -> int | None:
-        """The id of the last batch of `append_once`. It is kept with the stream's checkpoint."""
-        markers = self.files.glob(self.state_path("checkpoint/added=*"))
-        return int(markers[0].rpartition("=")[2]) if markers else None
-
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the folders that ``rows`` fall into, and leave all others.
 
@@ -153,25 +154,16 @@ class Store:
 
     def recover(self) -> None:
         """Finish an interrupted write. Call this before reading rows in order to rewrite."""
+        self._refuse_sink_log()
+        for marker in self.files.glob(self.state_path("staged/*/pending")):
+            self._publish(parent(marker))
+
+    def _refuse_sink_log(self) -> None:
         if self._has_sink_log():
             raise ValueError(
                 f"{self.root} was written by Spark's file sink, and its readers see only the files "
                 "in the sink's log; compact it into another folder and change that one"
             )
-        for marker in self.files.glob(self.state_path("incoming/*/batch=*")):
-            self._admit(marker)
-        for marker in self.files.glob(self.state_path("staged/*/pending")):
-            self._publish(parent(marker))
-
-    def _admit(self, marker: str) -> None:
-        stage, batch_id, last = parent(marker), int(marker.rpartition("=")[2]), self.last_batch()
-        self.files.move_into(f"{stage}/rows", self.root)
-        added = self.state_path("checkpoint/added")
-        if last is None:
-            self.files.touch(f"{added}={batch_id}")
-        elif last != batch_id:
-            self.files.rename(f"{added}={last}", f"{added}={batch_id}")
-        self.files.rename(marker, f"{stage}/admitted")
 
     def _publish(self, stage: str) -> None:
         rows = self.spark.read.parquet(f"{stage}/rows")
@@ -180,7 +172,7 @@ class Store:
             aside = self.state_path(f"emptied/{stage.rpartition('/')[2]}")
             emptied = self.spark.read.parquet(f"{stage}/emptied").toLocalIterator()
             names = map(self._folder_name, emptied)
-            self.files.set_aside((f"{self.root}/{name}", f"{aside}/{name}") for name in names)
+            self.files.move_all((f"{self.root}/{name}", f"{aside}/{name}") for name in names)
         self.files.rename(f"{stage}/pending", f"{stage}/published")
 
     def _replace_folders(self, rows: DataFrame) -> None:
@@ -202,11 +194,14 @@ class Store:
     def _schema(self, partition: dict[str, str]) -> str | StructType:
         if self.schema is not None:
             return self.schema
-        file = self.files.first_data_file(self.root, partition)
+        file = self._example_file(partition)
         if file is None:
             detail = f" for {partition}" if partition else ""
             raise FileNotFoundError(f"{self.root} holds no data files{detail}")
         return with_folder_fields(self.spark.read.parquet(file).schema, self.partitions)
 
+    def _example_file(self, partition: dict[str, str]) -> str | None:
+        return self.files.first_data_file(self.root, partition)
+
     def _folder_name(self, folder: Row) -> str:
         return "/".join(folder_name(name, folder[name]) for name in self.partitions)

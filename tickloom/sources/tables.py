@@ -13,6 +13,9 @@ FEEDS = ("ticker", "trade", "depth")
 
 FILES_PER_BATCH = 1000
 
+# Left to itself, Spark ignores a file that is a week older than the newest one it has seen.
+_ANY_AGE = "365000d"
+
 _SCHEMAS = {
     "ticker_feed": schemas.FEED,
     "trade_feed": schemas.FEED,
@@ -29,10 +32,12 @@ def file_stream(
 ) -> DataFrame:
     """A Parquet file, or a folder into which such files arrive, as a stream.
 
-    A micro-batch takes at most ``files_per_batch`` files, and the rest wait for the next.
+    A file is known by its path alone: it is read once, however old it is and however often it is
+    delivered again. A micro-batch takes at most ``files_per_batch``, and the rest wait for the next.
     """
     folder, _, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+    limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}
+    reader = spark.readStream.schema(schema).options(**limits)
     # A stream refuses the plain path of a single file, but accepts a pattern that matches it.
     return reader.parquet(f"{folder or '.'}/{{{name}}}")
 

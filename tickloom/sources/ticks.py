@@ -11,7 +11,8 @@ from tickloom.functions.clock import date_and_hour, utc_date
 from tickloom.operators.normalize import as_instant, resolve_aliases
 from tickloom.sources import schemas
 from tickloom.sources.files import FileSystem
-from tickloom.sources.store import DAILY, HOURLY, Store
+from tickloom.sources.shared import SharedStore
+from tickloom.sources.store import DAILY, HOURLY
 
 
 @dataclass(frozen=True)
@@ -30,9 +31,9 @@ class TickKind:
     def columns(self) -> list[str]:
         return schemas.column_names(self.schema)
 
-    def store(self, spark: SparkSession, root: str) -> Store:
+    def store(self, spark: SparkSession, root: str) -> SharedStore:
         schema = f"{self.schema}, date string, hour string"
-        return Store(spark, root, HOURLY, (self.time,), schema, self.with_flat_files)
+        return SharedStore(spark, root, HOURLY, (self.time,), schema, self.with_flat_files)
 
     def with_folders(self, ticks: DataFrame) -> DataFrame:
         """Add ``date`` and ``hour``, each row by its own time."""
@@ -58,7 +59,7 @@ DEPTH = TickKind("depth", schemas.DEPTH_LEVELS, "ts_event_ms")
 def append_flat_quotes(quotes: DataFrame, root: str) -> None:
     """Add quotes with a time column ``ts`` to a store in the older layout of daily files."""
     dated = quotes.withColumn("date", utc_date(as_instant(quotes.schema["ts"])))
-    Store(quotes.sparkSession, root, DAILY, ("ts",)).append(dated)
+    SharedStore(quotes.sparkSession, root, DAILY, ("ts",)).append(dated)
 
 
 def append_recording(quotes: DataFrame, root: str) -> None:
@@ -67,4 +68,4 @@ def append_recording(quotes: DataFrame, root: str) -> None:
     Rows without a readable time go to the first hour of 1970, where they can't be a newest date.
     """
     time = F.coalesce(as_instant(resolve_aliases(quotes)["ts"]), F.timestamp_millis(F.lit(0)))
-    Store(quotes.sparkSession, root, HOURLY).append(quotes.withColumns(date_and_hour(time)))
+    SharedStore(quotes.sparkSession, root, HOURLY).append(quotes.withColumns(date_and_hour(time)))

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame
 
 from tickloom.operators import feeds
 from tickloom.settings import SERIES
-from tickloom.sources.store import HOURLY, ROWS_PER_FILE, Store
+from tickloom.sources.shared import SharedStore
+from tickloom.sources.store import HOURLY, ROWS_PER_FILE
 from tickloom.sources.ticks import DEPTH, QUOTES, TRADES, TickKind
 from tickloom.streaming.job import StreamJob
 from tickloom.streaming.upsert import cached
@@ -35,7 +36,7 @@ def distinct_trades(feed: DataFrame, root: str) -> StreamJob:
     decoded = feeds.decode_trades(feed, with_id=True)
     columns = dict.fromkeys([*SERIES, "trade_id", *TRADES.columns])
     trades = TRADES.with_folders(decoded)
-    store = Store(feed.sparkSession, root, HOURLY, (TRADES.time,), trades.schema)
+    store = SharedStore(feed.sparkSession, root, HOURLY, (TRADES.time,), trades.schema)
 
     def append_new(batch: DataFrame, _: int) -> None:
         if store.is_empty():
