@@ -24,6 +24,7 @@ QUERIES = {
 
 # Queries whose result turns on ties, zeros, constant columns or very short series.
 SENSITIVE_TO_ODD_ROWS = (
+    "barrier_exit_labels",
     "cost_aware_thresholds",
     "depth_pressure_features",
     "feature_rank_correlation",

@@ -9,8 +9,14 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import evaluation, features, maintenance, models
+from tickloom.jobs.comparison import CLASSIFIERS, compare_classifiers
+from tickloom.jobs.daily import run_daily_build
+from tickloom.jobs.history import version_changes
+from tickloom.jobs.intake import Intake
+from tickloom.jobs.release import release, trade_released
 from tickloom.jobs.repair import repair_labels
 from tickloom.jobs.research import run_depth_research, run_research
+from tickloom.operators.barriers import Barriers, barrier_labels
 from tickloom.operators.bars import preview
 from tickloom.operators.depth import preview_markouts
 from tickloom.operators.feeds import decode_depth, decode_quotes, decode_trades
@@ -20,11 +26,13 @@ from tickloom.operators.sweeps import Strategy
 from tickloom.session import build_session
 from tickloom.settings import DEPTH_BARS, LOGISTIC_FOLDS, BarSpec, Fees, Folds
 from tickloom.sources import reports, schemas
+from tickloom.sources.commits import WriteConflict
 from tickloom.sources.features import FeatureStore
 from tickloom.sources.quotes import LATEST_DATE, Series
 from tickloom.sources.store import ROWS_PER_FILE
 from tickloom.sources.tables import FILES_PER_BATCH, file_stream
 from tickloom.sources.ticks import DEPTH, QUOTES, TRADES
+from tickloom.sources.versions import VersionedStore, open_features
 from tickloom.sources.workspace import materialize
 from tickloom.streaming import ingest, job
 from tickloom.streaming.bars import live_bars, live_book, live_flow
@@ -54,7 +62,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     args = parser.parse_args(argv)
     try:
         result = args.command(build_session(args.master), args)
-    except (FileNotFoundError, ValueError) as error:
+    except (FileNotFoundError, ValueError, WriteConflict) as error:
         parser.exit(1, f"{parser.prog}: {error}\n")
     if result is not None:
         result.orderBy(*result.columns).show(_SHOWN_ROWS, truncate=False)
@@ -72,56 +80,104 @@ def _live(spark: SparkSession, args: argparse.Namespace) -> None:
     job.run([_LIVE_TABLES[args.table](feed, args.store)], args.seconds)
 
 
+def _intake(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Store new and late quote and trade captures, and update the features that they reach."""
+    intake = Intake.below(spark, args.output, _spec(args))
+    intake.run(_feed(spark, args, args.quotes), _feed(spark, args, args.trades), args.seconds)
+    return intake.stored_days()
+
+
+def _daily(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take stock of a quote store's new files, and build each series' newest date."""
+    return run_daily_build(spark, args.ticks, _target(spark, args), _spec(args))
+
+
 def _quote_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Build labelled top-of-book bars from quote ticks."""
-    spec = _spec(args)
-    built = features.build_quote_features(
-        spark, args.ticks, args.store, spec, args.date, args.series
-    )
+    spec, target = _spec(args), _target(spark, args)
+    built = features.build_quote_features(spark, args.ticks, target, spec, args.date, args.series)
     return preview(built.bars(spec, args.series), spec) if args.preview else None
 
 
 def _depth_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Build best-quote bars with markouts from depth changes."""
     sources, spec = [args.levels, *args.fallback], BarSpec.parse(args.width)
-    built = features.build_depth_features(spark, sources, args.store, spec, args.series)
+    built = features.build_depth_features(spark, sources, _target(spark, args), spec, args.series)
     return preview_markouts(built.bars(spec, args.series)) if args.preview else None
 
 
 def _trade_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Add trade flow to stored quote features."""
-    quote_store, spec = FeatureStore(spark, args.features), _spec(args)
-    built = features.build_trade_features(quote_store, args.trades, args.store, spec, args.series)
+    quote_store, spec, target = open_features(spark, args.features), _spec(args), _target(spark, args)
+    built = features.build_trade_features(quote_store, args.trades, target, spec, args.series)
     return preview_flow(built.bars(spec, args.series), spec) if args.preview else None
 
 
 def _repair(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Relabel stored quote features across dates, at one horizon."""
-    return repair_labels(FeatureStore(spark, args.store), _spec(args))
+    return repair_labels(open_features(spark, args.store), _spec(args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Update stored quote features with new and late ticks."""
     quotes = normalize_quotes(QUOTES.read(spark, args.ticks))
-    changes = features.refresh_quote_features(FeatureStore(spark, args.store), quotes, _spec(args))
+    changes = features.refresh_quote_features(open_features(spark, args.store), quotes, _spec(args))
     return changes.groupBy("change").count()
 
 
+def _changes(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show what a version of a quote feature store changed."""
+    store = VersionedStore(spark, args.store)
+    days = version_changes(store, [args.version or store.version], _spec(args))
+    return days.where("n_new + n_changed > 0")
+
+
+def _roll_back(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Publish an earlier version of a feature store again."""
+    VersionedStore(spark, args.store).roll_back(args.version)
+
+
+def _barriers(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Label stored quote bars by the price barrier that they reach first."""
+    barriers = Barriers(args.move_bps, args.limit_ms, args.silence_ms)
+    barrier_labels(_bars(spark, args), barriers).write.parquet(args.output)
+
+
+def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Compare classifiers on the taker's folds and publish the comparison."""
+    rows, spec = _bars(spark, args), _spec(args)
+    named = {name: CLASSIFIERS[name]() for name in args.classifiers}
+    return compare_classifiers(rows, named, args.metrics, spec, _fees(args), _folds(args, spec))
+
+
+def _release(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Choose each series' gates by cross-validation, and save them with a final boosted model."""
+    spec = _spec(args)
+    release(_bars(spark, args), args.mode, args.output, spec, _fees(args), _folds(args, spec))
+
+
+def _forward_test(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    """Trade the bars that came after a release by its models and gates."""
+    result = trade_released(_bars(spark, args), args.mode, args.output, _spec(args))
+    return result.write.parquet(args.save) if args.save else result
+
+
 def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cross-validate a model on stored features and publish its metrics."""
     spec = DEPTH_BARS if args.model == "baseline" else _spec(args)
-    rows, fees = FeatureStore(spark, args.features).bars(spec, args.series), _fees(args)
+    rows, fees = open_features(spark, args.features).bars(spec, args.series), _fees(args)
+    swap = {"learner": CLASSIFIERS[args.classifier]()} if args.classifier else {}
     if args.model == "taker":
-        grid = evaluation.evaluate_taker(rows, spec, fees, _folds(args, spec))
+        grid = evaluation.evaluate_taker(rows, spec, fees, _folds(args, spec), **swap)
         return evaluation.publish_grid(grid, Strategy.taker(spec, fees), args.metrics)
     if args.model == "maker":
-        grid = evaluation.evaluate_maker(rows, spec, fees, _folds(args, spec))
+        grid = evaluation.evaluate_maker(rows, spec, fees, _folds(args, spec), **swap)
         return evaluation.publish_grid(grid, Strategy.maker(spec, fees), args.metrics)
     if args.model == "baseline":
-        report = evaluation.evaluate_baseline(rows, fees, _folds(args, spec, Folds().embargo))
+        report = evaluation.evaluate_baseline(rows, fees, _folds(args, spec, Folds().embargo), **swap)
     else:
         folds = _folds(args, BarSpec(spec.width_ms, 1), LOGISTIC_FOLDS.embargo)
-        report = evaluation.evaluate_logistic(rows, spec.width_ms, fees, folds)
+        report = evaluation.evaluate_logistic(rows, spec.width_ms, fees, folds, **swap)
     report = materialize(report)
     reports.publish(report, args.metrics, f"{args.model}_folds", reports.utc_stamp())
     return report
@@ -129,9 +185,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _fit(spark: SparkSession, args: argparse.Namespace) -> None:
     """Fit and save a final logistic model per series."""
-    spec = _spec(args)
-    rows = FeatureStore(spark, args.features).bars(spec, args.series)
-    models.fit_direction_models(rows, args.store, spec.width_ms)
+    models.fit_direction_models(_bars(spark, args), args.store, _spec(args).width_ms)
 
 
 def _research(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -169,6 +223,14 @@ def _feed(spark: SparkSession, args: argparse.Namespace, path: str) -> DataFrame
     return file_stream(spark, path, schemas.FEED, args.files_per_batch)
 
 
+def _bars(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    return open_features(spark, args.features).bars(_spec(args), args.series)
+
+
+def _target(spark: SparkSession, args: argparse.Namespace) -> FeatureStore:
+    return (VersionedStore if args.versioned else open_features)(spark, args.store)
+
+
 def _spec(args: argparse.Namespace) -> BarSpec:
     return BarSpec.parse(args.width, args.horizon)
 
@@ -201,6 +263,15 @@ _OPTIONS = {
     "table": {"choices": list(_LIVE_TABLES)},
     "kind": {"choices": list(_KINDS)},
     "model": {"choices": ["baseline", "logistic", "taker", "maker"]},
+    "mode": {"choices": ["taker", "maker"]},
+    "version": {"type": int},
+    "--version": {"type": int, "help": "the newest unless given"},
+    "--versioned": {"action": "store_true", "help": "make a new store one that keeps versions"},
+    "--classifier": {"choices": list(CLASSIFIERS), "help": "instead of the model's usual one"},
+    "--classifiers": {"choices": list(CLASSIFIERS), "nargs": "+", "default": list(CLASSIFIERS)},
+    "--move-bps": {"type": float, "default": Barriers.move_bps, "help": "distance of the barriers"},
+    "--limit-ms": {"type": int, "default": Barriers.limit_ms, "help": "longest holding time"},
+    "--silence-ms": {"type": int, "default": Barriers.silence_ms, "help": "allowed before the limit"},
     "--series": {
         "type": _series,
         "nargs": "+",
@@ -237,20 +308,27 @@ def _parser() -> argparse.ArgumentParser:
             subparser.add_argument(argument, **_OPTIONS.get(argument, {}))
         subparser.set_defaults(command=command, **defaults)
 
-    bars = ("--width", "--horizon")
+    bars, barriers = ("--width", "--horizon"), ("--move-bps", "--limit-ms", "--silence-ms")
     testing = ("--taker-fee", "--maker-fee", "--folds", "--embargo")
     study, stream = (*bars, *testing), ("--seconds", "--files-per-batch")
-    quote = ("--date", "--series", "--preview")
-    depth = ("--fallback", "--series", "--width", "--preview")
-    trade = ("--series", "--preview")
+    trade = ("--series", "--preview", "--versioned")
+    quote, depth = ("--date", *trade), ("--fallback", "--width", *trade)
     add("ingest", _ingest, "kind", "feed", "store", "--rows-per-file", *stream)
     add("live", _live, "table", "feed", "store", *stream)
+    add("intake", _intake, "quotes", "trades", "output", *stream, *bars)
+    add("daily", _daily, "ticks", "store", "--versioned", *bars)
     add("quote-features", _quote_features, "ticks", "store", *quote, *bars)
     add("depth-features", _depth_features, "levels", "store", *depth, width=DEPTH_BARS.resample)
     add("trade-features", _trade_features, "features", "trades", "store", *trade, *bars)
     add("repair", _repair, "store", *bars)
     add("refresh", _refresh, "ticks", "store", *bars)
-    add("evaluate", _evaluate, "model", "features", "metrics", "--series", *study)
+    add("changes", _changes, "store", "--version", *bars)
+    add("roll-back", _roll_back, "store", "version")
+    add("barriers", _barriers, "features", "output", "--series", *barriers, *bars)
+    add("evaluate", _evaluate, "model", "features", "metrics", "--series", "--classifier", *study)
+    add("compare", _compare, "features", "metrics", "--series", "--classifiers", *study)
+    add("release", _release, "mode", "features", "output", "--series", *study)
+    add("forward-test", _forward_test, "mode", "features", "output", "--series", "--save", *bars)
     add("fit", _fit, "features", "store", "--series", *bars)
     add("research", _research, "quotes", "trades", "output", *stream, *study)
     add("depth-research", _depth_research, "feed", "store", "output", *stream, *testing)

@@ -21,7 +21,7 @@ def likelier_side() -> Column:
     return F.when(F.col("p_up") >= F.col("p_down"), 1).otherwise(-1)
 
 
-def gate(decision: Column, measure: Column, minimum: float) -> Column:
+def gate(decision: Column, measure: Column, minimum: Column | float) -> Column:
     """Cancel a decision unless ``measure`` reaches ``minimum``. A gate never reverses one."""
     return F.when(measure >= minimum, decision).otherwise(0)
 

@@ -2,5 +2,5 @@
 
 A study needs one model per series and fold. Fitting them one after another, each as a chain of
 Spark jobs, takes far too long, so the learners here fit all models in the same jobs. A single model
-of all series is left to MLlib.
+of all series is left to MLlib, and `classifiers` lets any of its classifiers stand in per group.
 """

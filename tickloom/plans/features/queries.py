@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import features
 from tickloom.operators import bars, depth, flow
+from tickloom.operators.barriers import Barriers, barrier_labels
 from tickloom.operators.frames import BAR_KEY, lookup, tagged_union
 from tickloom.plans import inputs
 from tickloom.settings import DEPTH_BARS, SERIES, BarSpec
@@ -77,6 +78,13 @@ def fixed_grid_features(spark: SparkSession, folder: str) -> DataFrame:
     return bars.fixed_grid(inputs.bars(spark, folder))
 
 
+def barrier_exit_labels(
+    spark: SparkSession, folder: str, barriers: Barriers = Barriers()
+) -> DataFrame:
+    """Whether each bar's price first rises or falls by two taker fees, and the label's weight."""
+    return barrier_labels(inputs.bars(spark, folder), barriers)
+
+
 def tob_trade_features(spark: SparkSession, folder: str) -> DataFrame:
     """Build, store and return the quote features with the trade flow that follows each bar."""
     rows = inputs.trade_feature_store(spark, folder).bars()

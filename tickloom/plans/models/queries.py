@@ -7,11 +7,14 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import evaluation, models
+from tickloom.jobs.comparison import CLASSIFIERS, compare_classifiers
+from tickloom.jobs.release import Recording, run_forward_test
 from tickloom.jobs.research import run_depth_research, run_research
 from tickloom.learning.boosting import BoostedLearner
 from tickloom.learning.importance import permutation_importance
 from tickloom.learning.logistic import LogisticLearner, coefficient_table
 from tickloom.operators import samples
+from tickloom.operators.feeds import decode_trades
 from tickloom.operators.folds import assign_folds
 from tickloom.operators.samples import ORDER_FLOW_FEATURES, TAKER_FEATURES
 from tickloom.operators.sweeps import Strategy
@@ -73,6 +76,21 @@ def maker_grid(spark: SparkSession, folder: str) -> DataFrame:
     return evaluation.publish_grid(grid, Strategy.maker(), new_folder(spark, "metrics"))
 
 
+def classifier_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Class shares, boosted trees and a random forest on the taker's folds, side by side."""
+    classifiers = {name: CLASSIFIERS[name]() for name in ("prior", "boosted", "forest")}
+    output = new_folder(spark, "comparison")
+    return compare_classifiers(inputs.bars(spark, folder), classifiers, output)
+
+
+def strategy_forward_test(spark: SparkSession, folder: str) -> DataFrame:
+    """Release a taker and a maker on the stored ticks, and trade the later raw feeds with them."""
+    tables = Tables(spark, folder)
+    history = Recording(tables.quotes(), tables.trades())
+    later = Recording(inputs.feed_quotes(tables), decode_trades(tables.feed("trade")))
+    return run_forward_test(history, later, new_folder(spark, "release"))
+
+
 def feeds_to_grids(spark: SparkSession, folder: str) -> DataFrame:
     """The whole study, from the raw quote and trade feeds to both grids."""
     feeds = Tables(spark, folder, streaming=True).feeds("ticker", "trade")
