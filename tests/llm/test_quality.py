@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+import re
+
 import numpy as np
 import pyarrow as pa
 import pytest
@@ -9,7 +12,15 @@ import pytest
 from tests.llm.corpus import ODD_TEXTS, column, documents, prose, rows, table, words
 from tests.support import assert_same_rows, run_sql
 from tickloom.llm import queries, statements
-from tickloom.llm.quality_model import estimate_prior, fit_quality, score_quality, trusted_documents
+from tickloom.llm.quality_model import (
+    counts_above,
+    describe_sides,
+    estimate_prior,
+    fit_quality,
+    risk,
+    score_quality,
+    trusted_documents,
+)
 from tickloom.llm.quality_rules import QualityRules, apply_quality_rules
 from tickloom.llm.text_stats import doubled_words, spaced_words, text_counts
 
@@ -82,7 +93,28 @@ def test_verdicts_match_their_sql(spark, medium_tables):
 def test_prior_of_a_known_mixture(prior):
     chance = np.random.default_rng(0)
     unlabelled = chance.normal(4.0 * (chance.random(20_000) < prior))
-    assert estimate_prior(chance.normal(4, 1, 20_000), unlabelled) == pytest.approx(prior, abs=0.03)
+    positive = chance.normal(4, 1, 20_000)
+    counts = (counts_above(np.sort(positive), scores) for scores in (positive, unlabelled))
+    assert estimate_prior(*counts) == pytest.approx(prior, abs=0.03)
+
+
+@pytest.mark.parametrize("prior", [0.3, 0.99])
+def test_the_risk_covers_all_web_rows_and_has_the_gradient_of_a_plain_one(spark, prior):
+    web = [prose(n, 40 + n % 90) if n % 2 else junk(n) for n in range(1000, 1200)]
+    sides, wording = describe_sides(documents(spark, [*map(prose, range(60))]), documents(spark, web), 20)
+    good = sides.basis(sides.trusted[:, 1:])
+    mixed = sides.basis(wording.describe(pa.array(web, pa.binary()))[:, 1:])
+
+    def plain_risk(weights: np.ndarray) -> float:
+        on_good, on_web = (np.mean(1 / (1 + np.exp(-rows @ weights))) for rows in (good, mixed))
+        return prior * (1 - on_good) + max(on_web - prior * on_good, 0)
+
+    weights = sides.basis.presumption() / 50 + np.random.default_rng(0).normal(0, 0.002, good.shape[1])
+    (value,), (gradient,), _ = risk(sides, weights[None], prior)
+    steps = 1e-7 * np.eye(len(weights))
+    slopes = [(plain_risk(weights + step) - plain_risk(weights - step)) / 2e-7 for step in steps]
+    assert len(good) == 20 and value == pytest.approx(plain_risk(weights))
+    np.testing.assert_allclose(gradient, slopes, atol=1e-6)
 
 
 def test_junk_is_found_without_a_bad_example(spark):
@@ -90,8 +122,8 @@ def test_junk_is_found_without_a_bad_example(spark):
     web = [prose(n, 40 + n % 90) if n % 10 < 6 else junk(n) for n in range(1000, 1800)]
     model = fit_quality(trusted, documents(spark, web), max_documents=500)
     assert model.prior == pytest.approx(0.6, abs=0.08)
-    again = fit_quality(trusted.repartition(5), documents(spark, web[::-1] + web), 500)
-    np.testing.assert_array_equal(again.weights, model.weights)
+    again = fit_quality(trusted.repartition(5), documents(spark, web[::-1]), 500)
+    np.testing.assert_allclose(again.weights, model.weights, atol=1e-6)
 
     unseen = [*map(prose, range(5000, 5030)), *map(junk, range(6000, 6030)), *ODD_TEXTS]
     scores = column(score_quality(documents(spark, unseen), model), "score")
@@ -114,6 +146,16 @@ def test_nothing_to_learn_from_gives_even_odds(spark):
     assert column(score_quality(documents(spark, [prose(3)]), model), "score") == [0.5]
 
 
+def test_gibberish_fails_although_it_looks_like_prose(spark, medium_tables):
+    web = spark.read.parquet(f"{medium_tables}/documents.parquet")
+    good = spark.read.parquet(f"{medium_tables}/labels.parquet").where("quality = 1")
+    trusted, chance = trusted_documents(web, good), random.Random(0)
+    # Deliberately corrupted: good texts with every small letter replaced at random.
+    texts = [re.sub("[a-z]", lambda _: chance.choice("qxzjkvw"), t) for t in column(trusted, "text")]
+    long_enough = documents(spark, [text for text in texts if len(text) >= 100])
+    assert max(column(score_quality(long_enough, fit_quality(trusted, web)), "score")) < 0.3
+
+
 def test_held_out_labels_are_predicted(spark, medium_tables):
     truth = {row["doc_id"]: row["quality"] for row in table(medium_tables, "labels")}
     unseen = [row for row in rows(queries.quality_scores(spark, medium_tables)) if row["held_out"]]

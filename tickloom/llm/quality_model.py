@@ -5,52 +5,56 @@ web text resembles the trusted texts (Garg et al., "Mixture proportion estimatio
 With it, the risk on bad texts is that on web text less the good texts' part of it. The classifier
 minimises this unbiased risk, which it never lets fall below zero (Kiryo et al., "Positive-unlabeled
 learning with non-negative risk estimator").
+
+The trusted texts are a bounded sample. All web text counts: its features are stored once, and Spark
+sums its part of the prior, the risk and the gradient pass by pass.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame
 
 from tickloom.llm.frames import hash_sample, join_side, text_udf, utf8, with_fields
-from tickloom.llm.text_stats import doubled_words, spaced_words, text_counts
-from tickloom.llm.texts import ByteClass, flatten, lists, records, totals
-
-# Kinds of characters whose share of a text is a feature.
-_SHARES = {
-    "capitals": ByteClass(rb"[A-Z]"),
-    "digits": ByteClass(rb"[0-9]"),
-    "stops": ByteClass(rb"[.,;:]"),
-    "exclamations": ByteClass(rb"[!?]"),
-    "code": ByteClass(rb"[{}\[\]=_\\/@^~+]"),
-    "line_breaks": ByteClass(rb"\n"),
-}
-FEATURES = (
-    "log_words",
-    "log_word_length",
-    "symbols",
-    "repeated_lines",
-    "repeated_words",
-    "doubled_words",
-    *_SHARES,
-)
-
-# How many texts of each side a model learns from, unless it is told otherwise.
+from tickloom.llm.quality_features import FEATURES, Wording
+from tickloom.llm.texts import lists, records
+from tickloom.sources.workspace import materialize
+
+# How many trusted texts a model learns from, unless it is told otherwise.
 MAX_DOCUMENTS = 20_000
 
-_STEPS = 400
-_LEARNING_RATE = 0.05
-_WEIGHT_DECAY = 1e-4
+_MAX_PASSES = 12
+_TOLERANCE = 1e-4
+_WEIGHT_DECAY = 1e-3
+
+# Each pass tries all these multiples of one step.
+_STEP_SIZES = np.array([8, 3, 1, 1 / 3, 1 / 10, 1 / 50])
+
+_CUTS = 256
+_ROWS_PER_TASK = 500_000
+
+# A feature this many deviations beyond the usual range is far from it.
+_FAR = 10
+
+# The value, gradient and curvature of something to minimise, for each of several weight vectors.
+_Slopes = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
 class Basis:
-    """Each feature, and how far it lies below or above the range usual in trusted texts."""
+    """Each feature within the range usual in trusted texts, and how much it lies below or above.
+
+    Whatever lies far outside is added up over all features. The junk that the web happens to hold
+    thus also teaches the model to reject kinds that it doesn't.
+    """
 
     centre: np.ndarray
     low: np.ndarray
@@ -58,9 +62,15 @@ class Basis:
     scale: np.ndarray
 
     def __call__(self, features: np.ndarray) -> np.ndarray:
-        below, above = np.maximum(self.low - features, 0), np.maximum(features - self.high, 0)
-        scaled = [part / self.scale for part in (features - self.centre, below, above)]
-        return np.hstack([np.ones((len(features), 1)), *scaled])
+        usual = np.clip(features, self.low, self.high)
+        outside = np.maximum(np.hstack([usual - features, features - usual]), 0)
+        outside /= np.tile(self.scale, 2)
+        far, ones = np.maximum(outside - _FAR, 0).sum(axis=1), np.ones(len(features))
+        return np.column_stack([ones, (usual - self.centre) / self.scale, outside.clip(0, _FAR), far])
+
+    def presumption(self) -> np.ndarray:
+        """The weights that hold where the data says nothing: whatever is unusual is suspect."""
+        return np.repeat([0.0, -0.5], [1 + len(self.centre), 2 * len(self.centre) + 1])
 
 
 @dataclass(frozen=True)
@@ -71,13 +81,42 @@ class QualityModel:
     """
 
     prior: float
+    wording: Wording | None = None
     basis: Basis | None = None
     weights: np.ndarray | None = None
 
     def scores(self, texts: pa.Array) -> np.ndarray:
         if self.basis is None:
             return np.full(len(texts), self.prior)
-        return _sigmoid(self.basis(_features(texts)) @ self.weights)
+        return _sigmoid(self.basis(self.wording.describe(texts)[:, 1:]) @ self.weights)
+
+
+@dataclass(frozen=True)
+class Sides:
+    """Rows of `Wording.describe`: the ``trusted`` ones in memory, and the ``web``'s in Spark."""
+
+    trusted: np.ndarray
+    web: DataFrame
+    basis: Basis
+    n_tasks: int
+
+    def sums(self, measure: Callable[[np.ndarray, np.ndarray], np.ndarray]) -> np.ndarray:
+        """For each side, the sum of ``measure(halves, rows in the basis)`` over all its rows."""
+        basis = self.basis
+
+        def measured(described: np.ndarray) -> np.ndarray:
+            return measure(described[:, 0], basis(described[:, 1:])).astype(float)
+
+        def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = sum((measured(_matrix(batch["features"])) for batch in batches), np.zeros(shape))
+            yield pa.record_batch({"sums": lists([0, total.size], total.ravel())})
+
+        own = measured(self.trusted)
+        shape = own.shape
+        parts = self.web.coalesce(self.n_tasks).mapInArrow(per_task, "sums array<double>")
+        relayed = parts.repartition(math.isqrt(self.n_tasks))
+        (total,) = relayed.agg(Summarizer.sum(array_to_vector("sums"))).first()
+        return np.array([own, total.toArray().reshape(shape)])
 
 
 def trusted_documents(
@@ -95,27 +134,50 @@ def trusted_documents(
 def fit_quality(
     trusted: DataFrame, web: DataFrame, max_documents: int = MAX_DOCUMENTS
 ) -> QualityModel:
-    """Learn from the ``text`` of both, taking at most ``max_documents`` distinct texts from each.
+    """Learn from the ``text`` of every web row and of at most ``max_documents`` trusted ones.
 
     With fewer than two texts on either side, the model scores everything 0.5.
     """
-    positive, unlabelled = _sample(trusted, max_documents), _sample(web, max_documents)
-    if min(len(positive), len(unlabelled)) < 2:
+    sides, wording = describe_sides(trusted, web, max_documents)
+    if sides is None:
         return QualityModel(0.5)
-    low, centre, high = np.quantile(positive, [0.01, 0.5, 0.99], axis=0)
-    basis = Basis(centre, low, high, np.maximum(unlabelled.std(axis=0), 1e-2))
-    positive, unlabelled = basis(positive), basis(unlabelled)
 
     # Either half is ranked by a model of the other, as the prior needs scores of unseen texts.
-    halves = [(positive[half::2], unlabelled[half::2]) for half in (0, 1)]
-    rankers = [_tell_apart(*half) for half in reversed(halves)]
-    scores = [[rows @ ranker for rows in half] for half, ranker in zip(halves, rankers)]
-    prior = estimate_prior(*map(np.concatenate, zip(*scores)))
+    presumed = sides.basis.presumption()
+    rankers = _minimise(lambda at: _confusion(sides, at), np.tile(presumed, 2)).reshape(2, -1)
+
+    def ranks(halves: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        return np.where(halves, *(rankers @ rows.T))
 
-    weights = np.mean(rankers, axis=0)
-    weights[0] -= np.quantile(unlabelled @ weights, 1 - prior)
-    weights = _descend(weights, lambda at: _risk_gradient(at, positive, unlabelled, prior))
-    return QualityModel(prior, basis, weights)
+    own_ranks = ranks(sides.trusted[:, 0], sides.basis(sides.trusted[:, 1:]))
+    cuts = np.quantile(own_ranks, np.linspace(0, 1, _CUTS, endpoint=False))
+    prior = estimate_prior(*sides.sums(lambda *texts: counts_above(cuts, ranks(*texts))))
+    weights = _minimise(lambda at: risk(sides, at, prior), presumed, rankers.mean(axis=0))
+    return QualityModel(prior, wording, sides.basis, weights)
+
+
+def describe_sides(
+    trusted: DataFrame, web: DataFrame, max_documents: int
+) -> tuple[Sides | None, Wording]:
+    """The features of both sides, unless one has fewer than two texts, and the wording behind them."""
+    sample = materialize(hash_sample(trusted.select(utf8().alias("text")), max_documents))
+    wording = Wording.learn(sample, web)
+
+    def as_lists(texts: pa.Array) -> pa.Array:
+        described = wording.describe(texts)
+        return lists(np.arange(len(texts) + 1) * described.shape[1], described.ravel())
+
+    describe = text_udf(as_lists, "array<double>")
+    drawn = sample.select("draw", describe("text").alias("features")).toArrow().sort_by("draw")
+    unlabelled = materialize(web.select(describe(utf8()).alias("features")))
+    n_rows = unlabelled.count()
+    if min(len(drawn), n_rows) < 2:
+        return None, wording
+    positive = _matrix(drawn["features"])
+    low, centre, high = np.quantile(positive[:, 1:], [0.01, 0.5, 0.99], axis=0)
+    basis = Basis(centre, low, high, np.maximum(positive[:, 1:].std(axis=0), 1e-2))
+    n_tasks = max(n_rows // _ROWS_PER_TASK, web.sparkSession.sparkContext.defaultParallelism)
+    return Sides(positive, unlabelled, basis, n_tasks), wording
 
 
 def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
@@ -131,82 +193,91 @@ def score_quality(documents: DataFrame, model: QualityModel) -> DataFrame:
     return with_fields(documents, text_udf(scored, "score double")(utf8()))
 
 
+def counts_above(cuts: np.ndarray, scores: np.ndarray) -> np.ndarray:
+    """How many scores there are, and then how many reach each cut."""
+    return len(scores) - np.searchsorted(np.sort(scores), np.append(-np.inf, cuts))
+
+
 def estimate_prior(positive: np.ndarray, unlabelled: np.ndarray) -> float:
-    """The share of positives among unlabelled scores.
+    """The share of positives among the unlabelled, from both sides' `counts_above` the same cuts.
 
     Above a high enough score nearly all are positives, and there the two sides' shares stand in
     the ratio sought. The cut is the one whose ratio has the least upper confidence bound.
     """
-    cuts = np.sort(positive)
-    above_positive, above_unlabelled = (
-        1 - np.searchsorted(np.sort(scores), cuts) / len(scores) for scores in (cuts, unlabelled)
-    )
-    slack = sum(np.sqrt(np.log(40) / (2 * len(scores))) for scores in (positive, unlabelled))
+    above_positive, above_unlabelled = (counts[1:] / counts[0] for counts in (positive, unlabelled))
+    slack = sum(np.sqrt(np.log(40) / (2 * counts[0])) for counts in (positive, unlabelled))
     best = np.argmin((above_unlabelled + slack) / above_positive)
     return float(np.clip(above_unlabelled[best] / above_positive[best], 0.01, 0.99))
 
 
-def _features(texts: pa.Array) -> np.ndarray:
-    """The ``FEATURES`` of each text. None depends on its language or subject."""
-    (data, offsets), split = flatten(texts), spaced_words(texts)
-    counts = text_counts(texts, split)
-    kinds = {name: totals(is_kind(data), offsets) for name, is_kind in _SHARES.items()}
-    # The added counts pull the shares of a text of a few words towards zero.
-    words, chars = counts["n_words"] + 10, counts["word_chars"] + 50
-    return np.column_stack(
-        [
-            np.log(words),
-            np.log(chars / words),
-            counts["n_symbols"] / chars,
-            counts["n_dup_lines"] / (kinds["line_breaks"] + 3),
-            counts["n_repeat_words"] / words,
-            doubled_words(split) / words,
-            *(count / chars for count in kinds.values()),
-        ]
-    )
-
-
-def _sample(documents: DataFrame, max_documents: int) -> np.ndarray:
-    def as_lists(texts: pa.Array) -> pa.Array:
-        return lists(np.arange(len(texts) + 1) * len(FEATURES), _features(texts).ravel())
+def risk(sides: Sides, trials: np.ndarray, prior: float) -> _Slopes:
+    """The non-negative risk under the sigmoid loss, at each row of weights, in one pass."""
 
-    drawn = hash_sample(documents.select(utf8().alias("text")), max_documents)
-    rows = drawn.select("draw", text_udf(as_lists, "array<double>")("text").alias("features"))
-    values = pc.list_flatten(rows.toArrow().sort_by("draw")["features"])
-    return values.to_numpy().reshape(-1, len(FEATURES))
+    def measure(_: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        scores = _sigmoid(trials @ rows.T)
+        slopes = scores * (1 - scores)
+        return _moments(rows, scores, slopes, slopes)
 
+    (good, good_slope, _), (web, web_slope, curvature) = map(_means, sides.sums(measure))
+    on_bad, bad_slope = web - prior * good, web_slope - prior * good_slope
+    gradient = (on_bad > 0)[:, None] * bad_slope - prior * good_slope
+    return prior * (1 - good) + np.maximum(on_bad, 0), gradient, curvature
 
-def _sigmoid(margins: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -margins))
 
+def _confusion(sides: Sides, trials: np.ndarray) -> _Slopes:
+    """The logistic loss of trusted against web text, with weights of its own for either half.
 
-def _tell_apart(positive: np.ndarray, unlabelled: np.ndarray) -> np.ndarray:
-    """Logistic regression of trusted against web text. It ranks well, but its scores are biased."""
+    Minimising it ranks well, but gives biased scores.
+    """
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        towards_web = _sigmoid(unlabelled @ weights) @ unlabelled / len(unlabelled)
-        return towards_web - _sigmoid(-(positive @ weights)) @ positive / len(positive)
+    def measure(halves: np.ndarray, rows: np.ndarray) -> np.ndarray:
+        rows = np.hstack([rows * (halves == half)[:, None] for half in (0, 1)])
+        margins = trials @ rows.T
+        scores = _sigmoid(margins)
+        return _moments(rows, np.logaddexp(0, margins), scores, scores * (1 - scores))
 
-    return _descend(np.zeros(positive.shape[1]), gradient)
+    # Calling a text trusted costs what calling it web text does, less its margin.
+    halves, rows = sides.trusted[:, 0], sides.basis(sides.trusted[:, 1:])
+    mean = np.concatenate([rows[halves == half].sum(axis=0) for half in (0, 1)]) / len(rows)
+    loss, gradient, curvature = map(sum, zip(*map(_means, sides.sums(measure))))
+    return loss - trials @ mean, gradient - mean, curvature
 
 
-def _risk_gradient(
-    weights: np.ndarray, positive: np.ndarray, unlabelled: np.ndarray, prior: float
+def _moments(
+    rows: np.ndarray, values: np.ndarray, slopes: np.ndarray, bends: np.ndarray
 ) -> np.ndarray:
-    """The gradient of the non-negative risk under the sigmoid loss."""
-    on_positive, on_web = _sigmoid(positive @ weights), _sigmoid(unlabelled @ weights)
-    positive_slope = prior * (on_positive * (1 - on_positive)) @ positive / len(positive)
-    negative_slope = (on_web * (1 - on_web)) @ unlabelled / len(unlabelled) - positive_slope
-    negative_risk = on_web.mean() - prior * on_positive.mean()
-    return (negative_slope if negative_risk > 0 else 0) - positive_slope
-
-
-def _descend(weights: np.ndarray, gradient_at: Callable[[np.ndarray], np.ndarray]) -> np.ndarray:
-    """Adam steps at a rate that falls to zero, with a slight decay of all weights but the first."""
-    mean, square = np.zeros((2, len(weights)))
-    for step in range(1, _STEPS + 1):
-        gradient = gradient_at(weights) + _WEIGHT_DECAY * np.append(0, weights[1:])
-        mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
-        direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.99**step)) + 1e-12)
-        weights = weights - _LEARNING_RATE * (1 - step / _STEPS) * direction
-    return weights
+    """Per trial: the number of rows, and the sums of their value, gradient and curvature."""
+    curvature = [((rows.T * bend) @ rows).ravel() for bend in bends]
+    counts = np.full(len(values), len(rows))
+    return np.column_stack([counts, values.sum(axis=1), slopes @ rows, curvature])
+
+
+def _means(moments: np.ndarray) -> _Slopes:
+    size, means = math.isqrt(moments.shape[1] - 2), moments[:, 1:] / moments[:, :1]
+    return means[:, 0], means[:, 1 : size + 1], means[:, size + 1 :].reshape(-1, size, size)
+
+
+def _minimise(
+    objective: Callable[[np.ndarray], _Slopes], presumed: np.ndarray, start: np.ndarray | None = None
+) -> np.ndarray:
+    """Newton steps of the best of several sizes, with a slight pull towards ``presumed`` weights."""
+    trials, best, least = (presumed if start is None else start)[None], None, np.inf
+    for _ in range(_MAX_PASSES):
+        values, gradients, curvatures = objective(trials)
+        values += _WEIGHT_DECAY / 2 * ((trials - presumed) ** 2).sum(axis=1)
+        at = values.argmin()
+        if values[at] > least - _TOLERANCE:
+            break
+        best, least = trials[at], values[at]
+        gradient = gradients[at] + _WEIGHT_DECAY * (best - presumed)
+        step = np.linalg.solve(curvatures[at] + _WEIGHT_DECAY * np.eye(len(best)), gradient)
+        trials = best - _STEP_SIZES[:, None] * step
+    return best
+
+
+def _matrix(features: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    return pc.list_flatten(features).to_numpy().reshape(-1, 1 + len(FEATURES))
+
+
+def _sigmoid(margins: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -margins))
