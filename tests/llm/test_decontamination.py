@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import random
 import re
+from itertools import groupby
 
 from tests.llm.corpus import column, documents, prose, table, words
 from tickloom.llm import queries
@@ -53,6 +55,81 @@ def test_tables_of_numbers_and_lists_of_names_are_no_evidence(spark):
     assert column(found, "contaminated") == [False, False, True]
 
 
+def test_short_items_and_unspaced_scripts_are_caught(spark):
+    items = ["Who wrote the novel Moby Dick?", "如果一个篮子里有五个苹果，拿走两个以后还剩下几个苹果？"]
+    passages = ["who wrote the novel MOBY DICK", "Who wrote the novel Emma?", "Who wrote the novel"]
+    texts = [*within_prose(passages), f"请看例题：{items[1]}答案是三个。", "我今天买了五个苹果。"]
+    found = find_leaks(documents(spark, texts), benchmark(spark, items))
+    assert column(found, "contaminated") == [True, False, False, True, False]
+
+
+def test_an_instruction_that_many_items_share_is_no_evidence(spark):
+    instruction = prose(1, 16)
+    items = [f"{instruction} {prose(1000 + n, 5 + n % 7)}" for n in range(300)]
+    passages = [instruction, items[7], prose(1004, 9), f"{instruction} {prose(1003, 2)}"]
+    found = find_leaks(documents(spark, within_prose(passages)), benchmark(spark, items))
+    assert [[leak["item_id"] for leak in row] for row in column(found, "leaks")] == [[], [7], [4], []]
+
+
+def test_a_family_of_items_is_met_once_and_a_copied_member_is_named(spark):
+    items = [QUESTION.format("Tom", n, "km", "Lena", n + 1, "km", "Lena", "Tom") for n in range(300)]
+    fresh = QUESTION.format("Jo Li", "two hundred", "m", "Ann", 9, "m", "Ann", "Jo Li")
+    found = find_leaks(documents(spark, within_prose([fresh, items[17]])), benchmark(spark, items))
+    assert [[leak["item_id"] for leak in row] for row in column(found, "leaks")] == [[0], [0, 17]]
+
+
+def plainly_leaks(item: list[str], document: list[str]) -> bool:
+    """Slide the item along the document in each reading, without hashes."""
+
+    def tokens(text: list[str], kinds: str) -> list[tuple[str, tuple]]:
+        def kind(word: str) -> str:
+            found = "#" if word.isdigit() else "@" if word.istitle() else ""
+            return found if found in kinds else ""
+
+        runs = [(key, tuple(run)) for key, run in groupby(text, kind)]
+        return [t for key, run in runs for t in ([(key, run)] if key else [(w, (w,)) for w in run])]
+
+    for kinds in ("#@", "#", ""):
+        ours, theirs, covered = tokens(item, kinds), tokens(document, kinds), set()
+        for offset in range(-len(ours), len(theirs)):
+            passage = {
+                at
+                for start in range(max(0, -offset), len(ours) - 7)
+                for run in [[key for key, _ in ours[start : start + 8]]]
+                if run == [key for key, _ in theirs[start + offset :][:8]]
+                and sum(key not in "#@" and not key.isdigit() for key in run) >= 3
+                for at in range(start, start + 8)
+            }
+            filled = [(ours[at][1], theirs[at + offset][1]) for at in passage if ours[at][0] in "#@"]
+            conflicts = sum(len(set(filled)) - len(set(side)) for side in zip(*filled))
+            if len(filled) - conflicts >= 0.8 * len(filled):
+                covered |= passage
+        if sum(len(ours[at][1]) for at in covered) >= min(13, 0.8 * len(item)):
+            return True
+    return False
+
+
+def test_generated_rewrites_are_judged_as_a_plain_matcher_judges_them(spark):
+    chance = random.Random(5)
+    fillers = [["Ann", "Joe", "Joe Smith", "Mary Ann Lee"], ["3", "40", "7 500"]]
+
+    def filled(template: list, slip: float) -> list[str]:
+        chosen = [chance.choice(fillers[slot % 2]) for slot in range(4)]
+        parts = (part if isinstance(part, str) else chosen[part] for part in template)
+        return " ".join("other" if chance.random() < slip else part for part in parts).split()
+
+    templates = [
+        [chance.randrange(4) if chance.random() < 0.3 else word for word in words(n, 14 + n % 12)]
+        for n in range(1000, 1120)
+    ]
+    items, rewrites = ([filled(t, slip) for t in templates] for slip in (0, 0.04))
+    expected = list(map(plainly_leaks, items, rewrites))
+    texts = within_prose(list(map(" ".join, rewrites)))
+    found = find_leaks(documents(spark, texts), benchmark(spark, list(map(" ".join, items))))
+    leaked = [n in [leak["item_id"] for leak in row] for n, row in enumerate(column(found, "leaks"))]
+    assert leaked == expected and 30 < sum(expected) < 100
+
+
 def test_odd_benchmarks(spark):
     frame = documents(spark, [prose(1), prose(2), "too short", None])
     items = benchmark(spark, [prose(1), prose(1), prose(2), "too short", None], [4, 4, None, 5, 6])

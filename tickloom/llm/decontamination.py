@@ -1,25 +1,30 @@
 """Benchmark items in documents, also where their numbers, names and units were exchanged.
 
-Texts are read as words, without case or punctuation. Numbers, units and names become typed *slots*,
-which turns "Tom walks 3 km" and "Ann walks 12 miles" into one *template*. Capitals mark names in
-prose but mean nothing in a headline or a lower-cased copy, so every text is read twice: with name
-slots and without. Windows of both readings are hash-joined with those of the benchmark.
+Texts are read as words, without case or punctuation. Runs of numbers, units and names become typed
+*slots*, which turns "Tom walks 3 km" and "Ann Lee walks twenty one miles" into one *template*.
+Capitals mark names in prose but mean nothing in a headline or a lower-cased copy, so every text has
+three *readings*: with all slots, without names, and word for word. Windows of each reading are
+hash-joined with those of the benchmark.
 """
 
 from __future__ import annotations
 
+from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import ROW, expand_texts, join_side, row_key, with_findings
 from tickloom.llm.texts import (
     ByteClass,
+    Words,
+    cut,
     flatten,
     hash_strings,
     lists,
@@ -28,6 +33,7 @@ from tickloom.llm.texts import (
     window_hashes,
     window_starts,
 )
+from tickloom.sources.workspace import materialize
 
 # Words that fill a number slot, like any word that starts with a digit.
 NUMBER_WORDS = """
@@ -51,8 +57,15 @@ it its of on she so solve suppose that the their then there these they this thos
 where which while who why with you
 """.split()
 
+# Scripts that leave no space between words, and their punctuation.
+_UNSPACED = r"[\p{Han}\p{Hiragana}\p{Katakana}\p{Thai}\p{Lao}\p{Khmer}\p{Myanmar}]"
+_WIDE_PUNCTUATION = r"[\x{3000}-\x{3004}\x{3008}-\x{3020}！-／：-＠［-｀｛-･]"
+
 _LITERAL, _NUMBER, _UNIT, _NAME = range(4)
 
+# A reading is named by the last kind of word that it makes a slot.
+_READINGS = (_NAME, _UNIT, _LITERAL)
+
 # The sieve of benchmark windows takes this many bits per window, and at most 32 megabytes.
 _SIEVE_BITS_PER_WINDOW = 1024
 _MAX_SIEVE_BITS = 1 << 28
@@ -60,16 +73,24 @@ _MAX_SIEVE_BITS = 1 << 28
 _is_word_byte = ByteClass(rb"[0-9A-Za-z\x80-\xFF]")
 _is_digit = ByteClass(rb"[0-9]")
 
-_WINDOW = "template long, word long, n_words long, slots array<long>"
+# A token is a literal word or a slot. ``outline`` hashes all tokens of the text in this reading, and
+# the window holds the text's words from ``first`` up to ``end``.
+_WINDOW = (
+    "template long, reading long, outline long, token long, first long, end long, slots array<long>"
+)
+
+# A reading and a number of tokens.
+_Shape = tuple[int, int]
 
 
 @dataclass(frozen=True)
 class LeakRule:
-    """Texts match in runs of ``window`` words, of which ``min_literals`` must be no slots.
+    """Texts match in runs of ``window`` tokens, of which ``min_literals`` must be plain words.
 
-    An item has leaked if such runs cover ``min_words`` of its words, or the share ``min_share``.
+    An item has leaked if such runs cover ``min_words`` of its own words, or the share ``min_share``.
     Runs count only where the share ``min_consistency`` of their slots map one to one: a name or
     number that the item repeats must be repeated alike, and different ones must stay different.
+    A run that over ``max_sharing`` different templates have, such as an instruction, is nobody's own.
     """
 
     window: int = 8
@@ -77,6 +98,7 @@ class LeakRule:
     min_words: int = 13
     min_share: float = 0.8
     min_consistency: float = 0.8
+    max_sharing: int = 4
 
 
 def find_leaks(
@@ -84,29 +106,25 @@ def find_leaks(
 ) -> DataFrame:
     """Append ``contaminated`` and ``leaks``, the items of ``benchmark`` that a document holds.
 
-    A leak has ``item_id``, ``n_words`` (the item's words covered), ``share`` (of all its words) and
-    ``n_changed`` (slots filled otherwise). Items without a text or shorter than the window match
-    nothing. Repeated items count once, and a null ``item_id`` is reported as null.
+    A leak has ``item_id``, ``n_words`` (the item's own words covered), ``share`` (of all of those)
+    and ``n_changed`` (slots filled otherwise). In an unspaced script, each character is a word.
+    An item shorter than the window must appear whole and word for word; one without a text or with
+    fewer than ``min_literals`` plain words matches nothing. Items that read alike are reported
+    under their least ``item_id``, and a null one as null.
     A null or empty document is clean, as all are under an empty benchmark, and a long one is read
     whole. Each row gives one row; columns of the two names are replaced and others pass through.
     """
-    key = {"item_id": F.col("item_id"), "item_hash": F.xxhash64("text")}
-    windows = expand_texts(benchmark, key, partial(_windows, rule=rule), _WINDOW).distinct()
-    items = join_side(
-        windows.withColumnsRenamed({"word": "item_word", "slots": "item_slots"}), F.lit(rule.window)
-    )
+    items = join_side(_telling_windows(benchmark, rule), F.lit(rule.window))
+    shapes = set(map(tuple, items.select("reading", F.size("item_slots")).distinct().collect()))
     sieve = documents.sparkSession.sparkContext.broadcast(_sieve(items))
 
     def sieved_windows(texts: pa.Array) -> tuple[np.ndarray, dict]:
-        return _windows(texts, rule, sieve.value)
+        return _document_windows(texts, rule, shapes, sieve.value)
 
-    probes = expand_texts(documents, row_key(), sieved_windows, _WINDOW).drop("n_words")
+    probes = expand_texts(documents, row_key(), sieved_windows, _WINDOW)
+    hits = probes.select(*ROW, "template", "token", "slots").join(items, "template")
     leak = F.struct("item_id", "n_words", "share", "n_changed")
-    per_row = (
-        _leaks(probes.join(items, "template"), rule)
-        .groupBy(*ROW)
-        .agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
-    )
+    per_row = _leaks(hits, rule).groupBy(*ROW).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
     marked = with_findings(documents, join_side(per_row, F.size("leaks")), row_key())
     leaks = F.col("leaks")
     return marked.withColumns(
@@ -114,36 +132,69 @@ def find_leaks(
     )
 
 
+def _telling_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
+    """The windows that point to few items, so that no document meets many through one of them.
+
+    ``first`` and ``end`` are narrowed to the item's own words, of which it has ``n_own``. An item
+    that has next to none keeps all the words of its telling windows.
+    """
+    key = {"item_id": F.col("item_id"), "item_hash": F.xxhash64("text")}
+    windows = expand_texts(benchmark, key, partial(_item_windows, rule=rule), _WINDOW).distinct()
+    item, alike = F.struct(*key), Window.partitionBy("outline")
+    windows = materialize(windows.withColumn("least", item == F.min(item).over(alike)).where("least"))
+    is_shared = (F.count_distinct("outline") > rule.max_sharing).alias("is_shared")
+    marked = windows.join(windows.groupBy("template").agg(is_shared), "template")
+
+    forwards, backwards = alike.orderBy("token"), alike.orderBy(F.desc("token"))
+    shared_until = F.max(F.when(F.col("is_shared"), F.col("end"))).over(forwards)
+    shared_from = F.min(F.when(F.col("is_shared"), F.col("first"))).over(backwards)
+    own = {"own_first": F.greatest("first", shared_until), "own_end": F.least("end", shared_from)}
+
+    def extent(first: str, end: str) -> Column:
+        added = F.col(end) - F.greatest(first, F.lag(end).over(forwards))
+        n_words = F.sum(F.greatest(added, F.lit(0))).over(alike)
+        return F.struct(F.col(first).alias("first"), F.col(end).alias("end"), n_words.alias("n_own"))
+
+    narrow, wide = extent(*own), extent("first", "end")
+    words = F.when(narrow["n_own"] >= rule.min_literals, narrow).otherwise(wide)
+    telling = marked.withColumns(own).where("NOT is_shared").withColumn("words", words)
+    renamed = (f"{name} AS item_{name}" for name in ("token", "slots"))
+    return telling.selectExpr("template", "reading", "outline", "item_id", *renamed, "words.*")
+
+
 def _leaks(hits: DataFrame, rule: LeakRule) -> DataFrame:
     """Judge matching windows. Those at one offset between item and document form a passage."""
-    pair = (*ROW, "item_id", "item_hash", "n_words")
+    pair = (*ROW, "item_id", "outline", "n_own")
     aligned = hits.select(
-        *pair,
-        "item_word",
-        (F.col("word") - F.col("item_word")).alias("offset"),
+        "*",
+        (F.col("token") - F.col("item_token")).alias("offset"),
         F.posexplode(F.arrays_zip("item_slots", "slots")).alias("step", "filling"),
     )
-    word = F.col("item_word") + F.col("step")
+    token = F.col("item_token") + F.col("step")
+    words = F.when(F.expr("step = 0 AND first < end"), F.sequence("first", F.col("end") - 1))
     was, now = F.col("filling.item_slots").alias("was"), F.col("filling.slots").alias("now")
     passages = aligned.groupBy(*pair, "offset").agg(
-        F.collect_set(word).alias("covered"),
-        F.collect_set(F.when(was != now, word)).alias("changed"),
-        F.collect_set(F.when(was != 0, word)).alias("slots"),
+        F.array_distinct(F.flatten(F.collect_list(words))).alias("covered"),
+        F.collect_set(F.when(was != now, token)).alias("changed"),
+        F.collect_set(F.when(was != 0, token)).alias("slots"),
         F.collect_set(F.when(was != 0, F.struct(was, now))).alias("mapping"),
     )
     n_was, n_now = (F.size(F.array_distinct(f"mapping.{side}")) for side in ("was", "now"))
     conflicts = (F.size("mapping") - n_was) + (F.size("mapping") - n_now)
     consistent = F.size("slots") - conflicts >= rule.min_consistency * F.size("slots")
-    n_covered, n_changed = (
+    n_words, n_changed = (
         F.size(F.array_distinct(F.flatten(F.collect_set(name)))) for name in ("covered", "changed")
     )
+    merit = F.struct("share", "n_words", -F.col("n_changed"), "n_changed")
     return (
         passages.where(consistent)
         .groupBy(*pair)
-        .agg(n_covered.alias("n_covered"), n_changed.alias("n_changed"))
-        .withColumn("share", F.col("n_covered") / F.col("n_words"))
-        .withColumn("n_words", F.col("n_covered"))
+        .agg(n_words.alias("n_words"), n_changed.alias("n_changed"))
+        .withColumn("share", F.col("n_words") / F.col("n_own"))
         .where((F.col("n_words") >= rule.min_words) | (F.col("share") >= rule.min_share))
+        .groupBy(*ROW, "item_id")
+        .agg(F.max(merit).alias("best"))
+        .select(*ROW, "item_id", "best.*")
     )
 
 
@@ -159,33 +210,97 @@ def _sieve(items: DataFrame) -> np.ndarray:
     return sieve
 
 
-def _windows(
-    texts: pa.Array, rule: LeakRule, sieve: np.ndarray | None = None
-) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
-    """The windows of both readings. ``slots`` hashes what fills each slot and is 0 elsewhere."""
+class _Reading:
+    """Some texts as tokens: text ``i`` has those from ``offsets[i]`` up to ``offsets[i + 1]``."""
+
+    def __init__(self, words: Words, spellings: np.ndarray, kinds: np.ndarray, name: int) -> None:
+        self.name, self._word_offsets = name, words.offsets
+        slots = np.where(kinds <= name, kinds, _LITERAL)
+        self._is_slot, self._spellings = slots != _LITERAL, spellings
+        self._is_plain = ~self._is_slot & ((kinds == _LITERAL) | (kinds == _NAME))
+        opens = np.ones(len(kinds) + 1, bool)
+        opens[1:-1] = ~self._is_slot[1:] | (slots[1:] != slots[:-1])
+        opens[words.offsets] = True
+        self._words = np.flatnonzero(opens)
+        self.offsets = np.searchsorted(self._words, words.offsets)
+        placeholders = mix(np.arange(_NAME + 1, dtype=np.uint64))
+        tokens = np.where(self._is_slot, placeholders[slots], spellings)
+        self._tokens = tokens[self._words[:-1]] + np.uint64(name)
+
+    def templates(self, width: int) -> tuple[np.ndarray, np.ndarray]:
+        """The first token and the hash of every run of ``width`` tokens."""
+        starts = window_starts(self.offsets, width)
+        return starts, mix(window_hashes(self._tokens, width)[starts]).view(np.int64)
+
+    def describe(
+        self, starts: np.ndarray, templates: np.ndarray, width: int, min_literals: int
+    ) -> pa.RecordBatch:
+        """The text's ``number`` and a `_WINDOW` for those of some runs with enough plain words.
+
+        ``slots`` hashes what fills each slot and is 0 elsewhere.
+        """
+        words = self._words[starts[:, None] + np.arange(width + 1)]
+        telling = self._is_plain[words[:, :-1]].sum(axis=1) >= min_literals
+        starts, templates, words = starts[telling], templates[telling], words[telling]
+        numbers = np.searchsorted(self.offsets, starts, "right") - 1
+        fillings = np.add.reduceat(self._spellings, self._words[:-1]).view(np.int64)
+        slots = fillings[starts[:, None] + np.arange(width)] * self._is_slot[words[:, :-1]]
+        outlines = hash_strings(cut(self._tokens.view(np.uint8), 8 * self.offsets)).view(np.int64)
+        return pa.record_batch(
+            {
+                "number": numbers,
+                "template": templates,
+                "reading": np.full(len(starts), self.name),
+                "outline": outlines[numbers],
+                "token": starts - self.offsets[numbers],
+                "first": words[:, 0] - self._word_offsets[numbers],
+                "end": words[:, -1] - self._word_offsets[numbers],
+                "slots": lists(np.arange(len(starts) + 1) * width, slots.ravel()),
+            }
+        )
+
+
+def _readings(texts: pa.Array) -> Iterator[_Reading]:
     data, offsets = flatten(texts)
+    if ((data >= 0xE0) & (data != 0xE2)).any():
+        spaced = pc.replace_substring_regex(texts.cast(pa.large_string()), _UNSPACED, r" \0 ")
+        data, offsets = flatten(pc.replace_substring_regex(spaced, _WIDE_PUNCTUATION, " "))
     words = split_words(data, offsets, _in_word(data))
     spellings, kinds = _classify(words.vocabulary.cast(pa.large_string()))
-    all_starts, readings = window_starts(words.offsets, rule.window), []
-    for kind in (kinds, np.where(kinds == _NAME, _LITERAL, kinds)):
-        canonical = np.where(kind == _LITERAL, spellings, mix(kind.astype(np.uint64)))
-        templates = window_hashes(canonical[words.codes], rule.window)[all_starts].view(np.int64)
-        starts = all_starts
-        if sieve is not None:
-            passing = sieve[templates >> 6 & len(sieve) - 1] >> (templates & 63) & 1 == 1
-            starts, templates = starts[passing], templates[passing]
-        codes = words.codes[starts[:, None] + np.arange(rule.window)]
-        slots = np.where(kind[codes] == _LITERAL, 0, spellings.view(np.int64)[codes])
-        telling = (slots == 0).sum(axis=1) >= rule.min_literals
-        readings.append((starts[telling], templates[telling], slots[telling].ravel()))
-    starts, templates, slots = map(np.concatenate, zip(*readings))
-    numbers = np.searchsorted(words.offsets, starts, "right") - 1
-    return numbers, {
-        "template": templates,
-        "word": starts - words.offsets[numbers],
-        "n_words": np.diff(words.offsets)[numbers],
-        "slots": lists(np.arange(len(starts) + 1) * rule.window, slots),
-    }
+    spellings, kinds = spellings[words.codes], kinds.astype(np.uint8)[words.codes]
+    return (_Reading(words, spellings, kinds, name) for name in _READINGS)
+
+
+def _item_windows(texts: pa.Array, rule: LeakRule) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """All full windows, and each item of fewer tokens as a whole."""
+    found = []
+    for reading, width in product(_readings(texts), range(1, rule.window + 1)):
+        starts, templates = reading.templates(width)
+        is_whole = np.isin(starts, reading.offsets) & np.isin(starts + width, reading.offsets)
+        chosen = is_whole | (width == rule.window)
+        windows = reading.describe(starts[chosen], templates[chosen], width, rule.min_literals)
+        n_words = windows["end"].to_numpy() - windows["first"].to_numpy()
+        found.append(windows.filter((n_words >= rule.window) | (reading.name == _LITERAL)))
+    return _as_columns(found)
+
+
+def _document_windows(
+    texts: pa.Array, rule: LeakRule, shapes: Collection[_Shape], sieve: np.ndarray
+) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    """The windows of the benchmark's shapes that pass its sieve."""
+    found = []
+    for reading in _readings(texts):
+        for width in {rule.window, *(width for name, width in shapes if name == reading.name)}:
+            starts, templates = reading.templates(width)
+            kept = sieve[templates >> 6 & len(sieve) - 1] >> (templates & 63) & 1 == 1
+            found.append(reading.describe(starts[kept], templates[kept], width, rule.min_literals))
+    return _as_columns(found)
+
+
+def _as_columns(windows: list[pa.RecordBatch]) -> tuple[np.ndarray, dict[str, pa.Array]]:
+    table = pa.Table.from_batches(windows)
+    columns = {name: table[name].combine_chunks() for name in table.column_names}
+    return columns.pop("number").to_numpy(), columns
 
 
 def _in_word(data: np.ndarray) -> np.ndarray:
