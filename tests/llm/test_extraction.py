@@ -61,6 +61,36 @@ def test_layouts_that_were_never_seen(spark, weights):
     assert column(extract_main_text(pages(spark, [*cases]), weights), "text") == [*cases.values()]
 
 
+def test_misleading_names_hide_no_content(spark, weights):
+    text, noise = prose(1, 80), prose(2, 30)
+    body, menu = f"<h1>Title</h1><p>{text}</p>", f"<nav>{LINKS}</nav>"
+    layouts = [
+        f"{menu}<div class=content-sidebar-wrap><article>{body}</article><aside>{noise}</div>",
+        f"<form>{menu}<div>{body}</div><footer>{noise}</footer></form>",
+        f"{menu}<article class='post category-social'>{body}</article>",
+        f"<article class='post comments-open'>{body}<div class=comments>{noise}</div></article>",
+        f"<article>{body}<section id=responses><p>{noise}</p></section></article>",
+    ]
+    cases = dict.fromkeys(layouts, f"Title {text}") | {
+        f"<p>{text} at <span class=share-price>12 euro</span> now": f"{text} at 12 euro now",
+        f"<form>{menu}<p>{text}</form>": text,
+    }
+    assert column(extract_main_text(pages(spark, [*cases]), weights), "text") == [*cases.values()]
+
+
+def test_labelled_pages_overrule_a_hint_and_uniform_weights_keep_everything(spark, weights):
+    def page(n: int) -> str:
+        return f"<p>{prose(n)}<div class=notice>{prose(n + 1, 20)}</div><div class=ad>Buy it now</div>"
+
+    truths = [f"{prose(n)} {prose(n + 1, 20)}" for n in range(31)]
+    taught = fit_weights(pages(spark, [*map(page, range(30))], truth=truths[:30]), "truth")
+    uniform = {kind: -1.0 if kind[2] else 1.0 for kind in weights}
+    unseen = pages(spark, [page(30)])
+    assert [column(extract_main_text(unseen, w), "text") for w in (weights, taught, uniform)] == [
+        [prose(30)], [truths[30]], [f"{truths[30]} Buy it now"]
+    ]
+
+
 def test_markup_of_every_quality(spark, weights):
     cases = {
         None: "",

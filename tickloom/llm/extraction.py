@@ -3,7 +3,8 @@
 Words score positive and tags negative, so the best contiguous run is where prose is dense and
 markup is sparse (Pasternack and Roth, "Extracting article text from the web with maximum
 subsequence segmentation"). Labelled pages tell how likely each kind of token is to lie within the
-content: a word scores that probability and a tag its logarithm.
+content: a word scores that probability and a tag its logarithm. A box, such as an advert between
+two paragraphs, is scored as a whole, and one that scores below zero is stepped over like a tag.
 """
 
 from __future__ import annotations
@@ -11,25 +12,25 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Iterator, Mapping
-from itertools import product
+from itertools import groupby, product
+from operator import attrgetter
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import text_udf, use_small_batches, utf8, with_fields
-from tickloom.llm.markup import BLOCKS, Token, text_of, tokenize
+from tickloom.llm.markup import BLOCKS, HINTS, Token, text_of, tokenize
 from tickloom.llm.texts import pieces, records
 
-# A token's zone, its name, and whether it is a tag.
+# A token's zone, its name, and whether it is a tag. In a box, the zone is "box" and the name its
+# hint; stepping over one is the tag "box".
 Kind = tuple[str, str, bool]
 
-KINDS = tuple(
-    product(
-        ("article", "insert", "chrome", "outside", "headed", "beside", "plain"),
-        (*sorted(BLOCKS), "a", "inline"),
-        (False, True),
-    )
+_ZONES = ("article", "outside", "headed", "beside", "plain")
+KINDS = (
+    *product(_ZONES, (*sorted(BLOCKS), "a", "inline", "box"), (False, True)),
+    *product(["box"], sorted(HINTS), (False, True)),
 )
 
 # The elements in which prose is usually written.
@@ -56,10 +57,7 @@ def fit_weights(pages: DataFrame, main_text: str | None = None) -> dict[Kind, fl
         for batch in batches:
             for rows in pieces(batch["html"]):
                 for page in batch[rows].to_pylist():
-                    tokens = tokenize(page["html"].decode())
-                    if (content := _labelled_region(tokens, page["truth"])) is not None:
-                        _tally(seen, tokens)
-                        _tally(inside, tokens[content])
+                    _tally(_units(tokenize(page["html"].decode())), page["truth"], seen, inside)
         kinds = [number for number, kind in enumerate(KINDS) if seen[kind]]
         counts = ([tally[KINDS[number]] for number in kinds] for tally in (seen, inside))
         columns = [pa.array(values, pa.int64()) for values in (kinds, *counts)]
@@ -77,16 +75,25 @@ def fit_weights(pages: DataFrame, main_text: str | None = None) -> dict[Kind, fl
 def extract_main_text(pages: DataFrame, weights: Mapping[Kind, float]) -> DataFrame:
     """Append ``text``, the main text of ``html``; it is empty for a null page or one without any.
 
-    Adverts and other chrome within the best region are left out. Character references are decoded,
-    and words and blocks are joined by single spaces. Of equally good regions, the first wins.
+    Character references are decoded, and words and blocks are joined by single spaces. Of equally
+    good regions, the first wins.
     Pages of any length are read whole. Each row gives one row, so repeats stay and an empty table
     stays empty; a ``text`` column is replaced and all others pass through, null or not.
     """
 
+    def score(token: Token) -> float:
+        return weights[_kind(token, token.zone)] * _size(token)
+
+    def scored(unit: list[Token]) -> tuple[float, list[Token]]:
+        total = sum(map(score, unit))
+        if unit[0].box and total <= 0:
+            return weights[unit[0].zone, "box", True], unit[:1]
+        return total, unit
+
     def main_text(html: bytes) -> str:
-        tokens = tokenize(html.decode())
-        scores = (weights[t.zone, t.name, t.text is None] * _size(t) for t in tokens)
-        return text_of(tokens[best_region(scores)])
+        units = list(map(scored, _units(tokenize(html.decode()))))
+        best = units[best_region(total for total, _ in units)]
+        return text_of([token for _, unit in best for token in unit])
 
     def extracted(htmls: pa.Array) -> pa.Array:
         return records({"text": pa.array(map(main_text, htmls.to_pylist()), pa.string())})
@@ -110,19 +117,45 @@ def _size(token: Token) -> int:
     return 1 if token.text is None else token.n_words
 
 
-def _labelled_region(tokens: list[Token], truth: str | None) -> slice | None:
+def _kind(token: Token, zone: str) -> Kind:
+    return *(("box", token.hint) if token.box else (zone, token.name)), token.text is None
+
+
+def _units(tokens: list[Token]) -> list[list[Token]]:
+    """What the scan takes or leaves as one: a whole box, or any other token."""
+    units = []
+    for box, run in groupby(tokens, attrgetter("box")):
+        units += [list(run)] if box else ([token] for token in run)
+    return units
+
+
+def _tally(units: list[list[Token]], truth: str | None, seen: Counter, inside: Counter) -> None:
+    """Count a page's kinds, and those within its content, if the page is labelled."""
     if truth is None:
-        marked = [at for at, token in enumerate(tokens) if token.zone == "article"]
-        return slice(marked[0], marked[-1] + 1) if marked else None
-    truth = " ".join(truth.split())
-    signs = (1 if " ".join((token.text or "").split()) in truth else -1 for token in tokens)
-    return best_region(sign * token.n_words for sign, token in zip(signs, tokens))
+        marked = [at for at, unit in enumerate(units) if unit[0].zone == "article"]
+        if not marked:
+            return
+        region, agreement = range(marked[0], marked[-1] + 1), [0] * len(units)
+    else:
+        truth = " ".join(truth.split())
+        agreement = [sum(_agreement(token, truth) for token in unit) for unit in units]
+        scores = (max(n, 0) if unit[0].box else n for n, unit in zip(agreement, units))
+        region = range(len(units))[best_region(scores)]
+
+    def count(kind: Kind, size: int, is_content: bool) -> None:
+        seen[kind] += size
+        inside[kind] += size * is_content
+
+    for at, unit in enumerate(units):
+        first, is_within = unit[0], at in region
+        for zone in {first.zone, first.unmarked_zone}:
+            count((zone, "box", True) if first.box else _kind(first, zone), _size(first), is_within)
+        for token in unit if first.box else ():
+            count(_kind(token, "box"), _size(token), is_within and agreement[at] > 0)
 
 
-def _tally(counts: Counter, tokens: list[Token]) -> None:
-    for token in tokens:
-        for zone in {token.zone, token.unmarked_zone}:
-            counts[zone, token.name, token.text is None] += _size(token)
+def _agreement(token: Token, truth: str) -> int:
+    return token.n_words * (1 if " ".join((token.text or "").split()) in truth else -1)
 
 
 def _weight(kind: Kind, seen: int, inside: int) -> float:
@@ -131,9 +164,9 @@ def _weight(kind: Kind, seen: int, inside: int) -> float:
 
 
 def _prior(zone: str, name: str, is_tag: bool) -> float:
-    if zone in ("chrome", "outside"):
+    if zone in ("box", "outside"):
         return 1e-5
-    if zone in ("article", "insert"):
+    if zone == "article" or (zone, name) == ("headed", "box"):
         return 0.99
     if zone == "beside":
         return 0.1

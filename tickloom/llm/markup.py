@@ -1,9 +1,11 @@
 """A web page as a flat sequence of tags and runs of words, each with the zone it stands in.
 
-The zones are ``chrome`` (menus, adverts, comments and the like, by tag or by name), ``article``
-(the element that the page itself marks as its content), ``insert`` (chrome within the content)
-and ``outside`` (the rest). A page without such a mark has ``headed`` (the element around its
-headline) and ``beside`` instead, or just ``plain`` if it has no headline either.
+The zones are ``article`` (the element that the page itself marks as its content) and ``outside``.
+A page without such a mark has ``headed`` (the element around its headline) and ``beside`` instead,
+or just ``plain`` if it has no headline either.
+
+A *box* is an element whose tag or name hints at a menu, an advert, comments or the like. The hint is
+a feature of its tokens, and their weights decide whether it stays.
 """
 
 from __future__ import annotations
@@ -26,17 +28,25 @@ BLOCKS = frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _CONTAINERS = frozenset("article center div main section table td".split())
 _ENDED_BY_SIBLING = frozenset("dd dt li td th tr".split())
-_CHROME = frozenset("aside button dialog footer form header menu nav select svg".split())
 
-# Words in a class, id or role that give an element away as chrome.
-_CHROME_NAMES = frozenset(
+# Tags that hint at a box.
+_HINT_TAGS = frozenset("aside button dialog footer form header menu nav select svg".split())
+
+# Words in a class, id or role that hint at adverts, at readers' comments and at other boxes.
+_ADVERTS = frozenset("ad ads advert adverts advertisement promo sponsor sponsored".split())
+_COMMENTS = frozenset("comment comments discussion replies reply respond responses".split())
+_FURNITURE = frozenset(
     """
-    ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary
-    consent contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation
-    newsletter notice pagination popup promo related replies reply share sidebar social sponsor
-    sponsored subscribe widget
+    banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies dialog footer
+    masthead menu modal nav navbar navigation newsletter notice pagination popup related share
+    sidebar social subscribe widget
     """.split()
 )
+_HINT_WORDS = _ADVERTS | _COMMENTS | _FURNITURE
+HINTS = _HINT_TAGS | _HINT_WORDS | {"hidden"}
+
+# Hints that are often found on an element around the whole page.
+_LAYOUT = frozenset("form sidebar widget".split())
 
 # Comments, elements whose content is never shown, declarations, and tags; each may be cut off.
 _MARKUP = re.compile(
@@ -47,7 +57,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
-_NAME_PART = re.compile(r"\b(?:has|no|with)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
+_NAME_PART = re.compile(r"\b(?:category|has|no|tag|with)[-_]\S+|([A-Z]?[a-z]+|[A-Z]+)")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
 
@@ -55,6 +65,7 @@ class Token(NamedTuple):
     """A tag if ``text`` is None. ``name`` is the tag's or the enclosing block's; ``a`` in links.
 
     ``unmarked_zone`` is the zone that the token would have if its page didn't mark its content.
+    The tokens of a box have its number from 1 as ``box``, and its ``hint``.
     """
 
     zone: str
@@ -62,17 +73,42 @@ class Token(NamedTuple):
     name: str
     text: str | None
     n_words: int
+    box: int
+    hint: str
+
+
+@dataclass(slots=True)
+class _Suspect:
+    """The page or an element with a hint, and what it holds outside further such elements."""
+
+    hint: str = ""
+    outer: _Suspect | None = None
+    in_block: _Element | None = None
+    n_words: int = 0
+    has_title: bool = False
+    has_mark: bool = False
+    is_cleared: bool = False
+    box: tuple[int, str] = (0, "")
+
+    def claim(self) -> int:
+        """How strongly this seems to hold the content: its words, times the signs of an article."""
+        if self.outer and not (self.has_title or self.has_mark or self.hint in _LAYOUT):
+            return 0
+        if self.hint in ("aside", "footer", "header", "hidden", "nav"):
+            return 0
+        return self.n_words * 8**self.has_title * 3**self.has_mark * (1 if self.outer else 4)
 
 
 @dataclass(slots=True)
 class _Element:
-    """An element, the block that it is or lies in, and its tokens; ``end`` is 0 while open."""
+    """An element, the block that it lies in, and its tokens; ``end`` is 0 while open."""
 
     name: str
     block: str
-    in_chrome: bool = False
+    suspect: _Suspect
     start: int = 0
     end: int = 0
+    has_words: bool = False
 
 
 def tokenize(html: str) -> list[Token]:
@@ -91,12 +127,8 @@ def tokenize(html: str) -> list[Token]:
 
 
 def text_of(tokens: list[Token]) -> str:
-    """The words outside chrome, with single spaces between words and between blocks."""
-    parts = [
-        " " * (token.name in BLOCKS) if token.text is None else token.text
-        for token in tokens
-        if token.text is None or token.zone not in ("chrome", "insert")
-    ]
+    """The words, with single spaces between words and between blocks."""
+    parts = [" " * (token.name in BLOCKS) if token.text is None else token.text for token in tokens]
     return " ".join("".join(parts).split())
 
 
@@ -104,15 +136,20 @@ class _Reader:
     """Follows the open elements, forgiving the end tags that browsers forgive."""
 
     def __init__(self) -> None:
-        self._stack, self._open = [_Element("body", "body")], Counter()
+        self._suspects = [_Suspect()]
+        self._stack, self._open = [_Element("body", "body", self._suspects[0])], Counter()
         self._containers: list[_Element] = []
         self._found: list[tuple[_Element, str, str | None, int]] = []
 
     def text(self, raw: str) -> None:
         if raw:
             around, text = self._stack[-1], unescape(raw)
-            name = "a" if self._open["a"] else around.block
-            self._found.append((around, name, text, len(text.split())))
+            name, n_words = "a" if self._open["a"] else around.block, len(text.split())
+            self._found.append((around, name, text, n_words))
+            if n_words and name != "a":
+                around.has_words = True
+                around.suspect.n_words += n_words
+                around.suspect.has_title |= name == "h1"
 
     def open(self, name: str, attributes: str) -> None:
         block = self._stack[-1].block
@@ -120,13 +157,12 @@ class _Reader:
             if block == "p" or (block == name and name in _ENDED_BY_SIBLING):
                 self.close(block)
             block = name
-        in_chrome = self._stack[-1].in_chrome or _is_chrome(name, attributes, self._open)
-        element = _Element(name, block, in_chrome and name != "main", len(self._found))
+        element = _Element(name, block, self._suspect_for(name, attributes), len(self._found))
         self._note_tag(element, name)
         if name not in _VOID and not (attributes.endswith("/") and name == "svg"):
             self._stack.append(element)
             self._open[name] += 1
-            if name in _CONTAINERS and not element.in_chrome:
+            if name in _CONTAINERS:
                 self._containers.append(element)
 
     def close(self, name: str) -> None:
@@ -137,24 +173,42 @@ class _Reader:
             self._open[element.name] -= 1
         self._note_tag(element, name)
 
+    def _suspect_for(self, name: str, attributes: str) -> _Suspect:
+        around = self._stack[-1]
+        suspect, hint = around.suspect, _hint(name, attributes, self._open)
+        if hint:
+            may_be_prose = not (name in BLOCKS or name == hint or hint in _ADVERTS | {"hidden"})
+            suspect = _Suspect(hint, suspect, around if may_be_prose else None)
+            self._suspects.append(suspect)
+        # Each of the readers' comments is often an article of its own.
+        if name == "main" or (name == "article" and around.suspect.hint not in _COMMENTS):
+            suspect.has_mark = True
+        return suspect
+
     def _note_tag(self, element: _Element, name: str) -> None:
-        """A piece of chrome counts by its outer tags, so that its size doesn't split an article."""
-        if not (element.in_chrome and self._stack[-1].in_chrome):
-            known = name in BLOCKS or name == "a"
-            self._found.append((element, name if known else "inline", None, 0))
+        self._found.append((element, name if name in BLOCKS or name == "a" else "inline", None, 0))
 
     def zoned(self) -> list[Token]:
+        self._find_boxes()
         marked, headed = self._content()
-        unmarked_names = ("headed", "beside" if headed else "plain")
 
-        def zone(at: int, in_chrome: bool, marked: range) -> str:
-            names = ("article", "outside") if marked else unmarked_names
-            return (("insert", "chrome") if in_chrome else names)[at not in (marked or headed)]
+        def zones(at: int) -> tuple[str, str]:
+            unmarked = "headed" if at in headed else "beside" if headed else "plain"
+            return "article" if at in marked else "outside" if marked else unmarked, unmarked
+
+        found = enumerate(self._found)
+        return [Token(*zones(at), *rest, *around.suspect.box) for at, (around, *rest) in found]
 
-        return [
-            Token(zone(at, around.in_chrome, marked), zone(at, around.in_chrome, range(0)), *rest)
-            for at, (around, *rest) in enumerate(self._found)
-        ]
+    def _find_boxes(self) -> None:
+        """A hint says nothing of what lies around the content, or of a phrase within a sentence."""
+        host = max(self._suspects, key=_Suspect.claim)
+        while host:
+            host.is_cleared, host = True, host.outer
+        for number, suspect in enumerate(self._suspects[1:], 1):
+            if suspect.outer.box[0]:
+                suspect.box = suspect.outer.box
+            elif not (suspect.is_cleared or (suspect.in_block and suspect.in_block.has_words)):
+                suspect.box = (number, suspect.hint)
 
     def _content(self) -> tuple[range, range]:
         """The tokens of the page's own mark, and those of the element around its headline.
@@ -162,7 +216,7 @@ class _Reader:
         An ``article`` or ``main`` may be a mere teaser, so it needs an ``h1`` or a third of the
         words. The headline's element is the smallest with a fifth of them.
         """
-        prose = [0 if e.in_chrome or name == "a" else n for e, name, _, n in self._found]
+        prose = [0 if e.suspect.box[0] or name == "a" else n for e, name, _, n in self._found]
         words_before = list(accumulate(prose, initial=0))
         blocks = [e.block if n else "" for (e, *_), n in zip(self._found, prose)]
         headline = "h1" if "h1" in blocks else "h2"
@@ -181,19 +235,19 @@ class _Reader:
         return max(marks, default=[range(0)])[-1], min(headed, key=len, default=range(0))
 
 
-def _is_chrome(name: str, attributes: str, around: Counter) -> bool:
-    """An article's own header holds its headline, so only other headers are chrome."""
+def _hint(name: str, attributes: str, around: Counter) -> str:
+    """One of `HINTS`, or nothing. An article's own header holds its headline, and has none."""
     in_article = around["article"] or around["main"]
-    if name in _CHROME:
-        return not (name == "header" and in_article)
+    if name in _HINT_TAGS:
+        return "" if name == "header" and in_article else name
     if name in ("html", "body"):
-        return False
+        return ""
     for key, value in _ATTRIBUTE.findall(attributes):
         key = key.lower()
         if key == "hidden" or (key == "style" and _INVISIBLE.search(value)):
-            return True
+            return "hidden"
         if key in ("class", "id", "role"):
-            parts = {part.lower() for part in _NAME_PART.findall(value)}
-            if parts & _CHROME_NAMES or ("header" in parts and not in_article):
-                return True
-    return False
+            for part in map(str.lower, _NAME_PART.findall(value)):
+                if part in _HINT_WORDS or (part == "header" and not in_article):
+                    return part
+    return ""
