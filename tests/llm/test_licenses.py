@@ -9,7 +9,7 @@ import pytest
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows, table
 from tickloom.llm import queries
-from tickloom.llm.licenses import PHRASES, TEMPLATES, scan_licenses
+from tickloom.llm.licenses import PHRASES, SAME_NOTICE_WORDS, TEMPLATES, scan_licenses
 
 
 def split(text: str | None) -> list[bytes]:
@@ -27,14 +27,20 @@ def places(text: str | None) -> list[tuple[int, str]]:
 
 
 def matches(text: str | None, threshold: float) -> list[tuple]:
-    found, stride = split(text), max(len(split(wording)) for _, wording in TEMPLATES)
-    sets = [(label, set(split(wording))) for label, wording in TEMPLATES]
-    shares = {
-        (at, label, len(wanted & set(found[at : at + 2 * stride])) / len(wanted))
-        for at in range(0, len(found), stride)
-        for label, wanted in sets
+    found, wordings = split(text), [(label, split(wording)) for label, wording in TEMPLATES]
+    blocks = {
+        (at, label, overlap / len(set(wording)), overlap)
+        for at, word in enumerate(found)
+        for label, wording in wordings
+        if word in wording
+        for overlap in [len(set(wording) & set(found[at : at + len(wording) * 5 // 4]))]
+        if overlap / len(set(wording)) >= threshold
     }
-    return sorted(match for match in shares if match[2] >= threshold)
+    return sorted(
+        block[:3]
+        for block in blocks
+        if block[2:] == max(b[2:] for b in blocks if abs(b[0] - block[0]) <= SAME_NOTICE_WORDS)
+    )
 
 
 @pytest.mark.parametrize("threshold", [0.6, 0.9, 1.0])
@@ -65,6 +71,23 @@ def test_labels_by_hand(spark):
     assert [row["score"] for row in found] == [1, 1, 0, 0, 0]
 
 
+def test_scattered_words_are_no_notice_and_a_variant_is_not_its_original(spark):
+    terms = (
+        "You can redistribute it and/or modify it under the terms of the GNU {} General Public "
+        "License as published by the Free Software Foundation. All rights reserved."
+    )
+    cases = {
+        "We reserved a table and all of us talked about human rights.": [],
+        "The MIT study released today follows drivers under 25 who lost their license.": [],
+        "Licensed under CC BY-NC-SA": ["cc-by-nc", "cc-by-nc-sa"],
+        "It is licensed under the GNU Lesser General Public License.": ["lgpl"],
+        terms.format("Lesser"): ["all-rights-reserved", "lgpl"],
+        terms.format(""): ["all-rights-reserved", "gpl"],
+    }
+    found = rows(scan_licenses(documents(spark, list(cases))))
+    assert [row["labels"] for row in found] == list(cases.values())
+
+
 def test_report_on_the_given_documents(spark, medium_tables):
     report = rows(queries.license_report(spark, medium_tables))
     for row, document in zip(report, table(medium_tables, "documents"), strict=True):

@@ -13,7 +13,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickloom.llm.frames import (
@@ -52,6 +52,12 @@ PHRASES = (
 
 # The customary notices and opening sentences of common licences.
 TEMPLATES = (
+    ("agpl", "licensed under the GNU Affero General Public License"),
+    (
+        "agpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Affero General Public "
+        "License as published by the Free Software Foundation",
+    ),
     ("all-rights-reserved", "All rights reserved"),
     ("apache-2", "Licensed under the Apache License, Version 2.0"),
     (
@@ -61,6 +67,12 @@ TEMPLATES = (
     ),
     ("cc-by-nc", "Licensed under CC BY-NC"),
     ("cc-by-nc", "Creative Commons Attribution-NonCommercial"),
+    ("cc-by-nc-nd", "Licensed under CC BY-NC-ND"),
+    ("cc-by-nc-nd", "Creative Commons Attribution-NonCommercial-NoDerivatives"),
+    ("cc-by-nc-sa", "Licensed under CC BY-NC-SA"),
+    ("cc-by-nc-sa", "Creative Commons Attribution-NonCommercial-ShareAlike"),
+    ("cc-by-nd", "Licensed under CC BY-ND"),
+    ("cc-by-nd", "Creative Commons Attribution-NoDerivatives"),
     ("cc-by-sa", "Licensed under CC BY-SA"),
     ("cc-by-sa", "Creative Commons Attribution-ShareAlike"),
     ("gpl", "licensed under the GNU General Public License"),
@@ -69,6 +81,12 @@ TEMPLATES = (
         "you can redistribute it and/or modify it under the terms of the GNU General Public "
         "License as published by the Free Software Foundation",
     ),
+    ("lgpl", "licensed under the GNU Lesser General Public License"),
+    (
+        "lgpl",
+        "you can redistribute it and/or modify it under the terms of the GNU Lesser General Public "
+        "License as published by the Free Software Foundation",
+    ),
     ("mit", "Licensed under the MIT License"),
     ("mit", "Released under the MIT License"),
     (
@@ -80,6 +98,9 @@ TEMPLATES = (
     ("public-domain", "This is free and unencumbered software released into the public domain"),
 )
 
+# Matching blocks that start at most this many words apart are readings of one notice.
+SAME_NOTICE_WORDS = 2
+
 _in_word = ByteClass(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]")
 
 
@@ -92,8 +113,9 @@ def scan_licenses(
     """Find the licences that each document names.
 
     A template matches a block of text that holds the share ``containment`` of its distinct words,
-    in any order. Blocks are twice as long as the longest template and overlap by half, so a notice
-    always lies whole in one of them, however its lines are wrapped.
+    in any order and however its lines are wrapped. A block starts at any of those words and is a
+    quarter longer than the template. Of matches that start within `SAME_NOTICE_WORDS` of each other
+    the most complete wins, and then the longest, so a variant isn't also taken for its original.
 
     Appends ``n_words``, ``phrases`` (``word, label`` of every place, words counted from 0),
     ``matches`` (``word, label, containment`` of every matching block), ``labels`` (of both,
@@ -133,43 +155,65 @@ def distinct_labels(labels: Column) -> Column:
 def _matching_blocks(
     documents: DataFrame, templates: Sequence[Notice], containment: Fraction
 ) -> DataFrame:
-    """Join blocks and templates, with the words of both ordered from rare to frequent.
+    """Join stretches of text and templates, with the words of both ordered from rare to frequent.
 
+    Stretches are twice the longest block and overlap by half, so every block lies whole in one.
     Two sets that have ``needed`` words in common have the first of them at a place in each that
     leaves room for the rest. So only prefixes are joined, and frequent words make no candidates.
     """
     wording = _wording(templates)
     sets = [np.unique(codes) for codes in np.split(wording.codes, wording.offsets[1:-1])]
     needed = [math.ceil(containment * len(words)) for words in sets]
-    stride = int(np.diff(wording.offsets).max())
-    kernel = partial(_blocks, vocabulary=wording.vocabulary, stride=stride)
-    blocks = materialize(expand_texts(documents, row_key(), kernel, "word long, words array<int>"))
+    spans = np.diff(wording.offsets) * 5 // 4
+    kernel = partial(_stretches, vocabulary=wording.vocabulary, stride=int(spans.max()))
+    schema = "word long, codes array<int>, places array<int>"
+    stretches = materialize(expand_texts(documents, row_key(), kernel, schema))
 
-    counted = blocks.select(F.explode("words")).groupBy("col").count()
+    counted = stretches.select(F.explode("codes")).groupBy("col").count()
     frequency = dict(counted.collect())
     frequencies = [frequency.get(code, 0) for code in range(len(wording.vocabulary))]
     ranks = np.argsort(np.argsort(frequencies, kind="stable"))
     ordered = [np.sort(ranks[words]).tolist() for words in sets]
     labels = [label for label, _ in templates]
     index = documents.sparkSession.createDataFrame(
-        pa.table({"label": labels, "wanted": ordered, "needed": needed}),
-        "label string, wanted array<int>, needed int",
+        pa.table({"label": labels, "wanted": ordered, "needed": needed, "span": spans}),
+        "label string, wanted array<int>, needed int, span int",
     ).select("*", F.explode(_prefix(F.col("wanted"), F.col("needed"))).alias("rank"))
 
     rank_of, words = F.lit(ranks.tolist()), F.col("words")
     probes = (
-        blocks.where(F.size(words) >= min(needed))
-        .withColumn("words", F.sort_array(F.transform(words, lambda code: rank_of[code])))
+        stretches.where(F.size(F.array_distinct("codes")) >= min(needed))
+        .withColumn("codes", F.transform("codes", lambda code: rank_of[code]))
+        .withColumn("words", F.sort_array(F.array_distinct("codes")))
         .select("*", F.posexplode_outer(_prefix(words, F.lit(min(needed)))).alias("place", "rank"))
     )
     long_enough = F.size(words) >= F.col("needed")
     early_enough = F.size(words) - F.col("place") >= F.col("needed")
     overlap = F.size(F.array_intersect(words, "wanted"))
-    return (
-        probes.join(join_side(index, F.size("wanted")), "rank")
-        .where(long_enough & early_enough & (overlap >= F.col("needed")))
-        .select(*ROW, "word", "label", (overlap / F.size("wanted")).alias("containment"))
+    joined = probes.join(join_side(index, F.size("wanted")), "rank")
+    return _best_blocks(joined.where(long_enough & early_enough & (overlap >= F.col("needed"))))
+
+
+def _best_blocks(pairs: DataFrame) -> DataFrame:
+    """Test the blocks of each stretch that holds enough of a template's words."""
+    start = F.col("start")
+
+    def is_inside(_: Column, at: Column) -> Column:
+        return F.col("places")[at].between(start["places"], start["places"] + F.col("span") - 1)
+
+    overlap = F.size(F.array_intersect("wanted", F.filter("codes", is_inside))).alias("overlap")
+    merit = F.struct((F.col("overlap") / F.size("wanted")).alias("containment"), "overlap")
+    matches = (
+        pairs.withColumn("start", F.explode(F.arrays_zip("places", "codes")))
+        .where(F.array_contains("wanted", start["codes"]))
+        .select("*", overlap)
+        .where("overlap >= needed")
+        .select(*ROW, (F.col("word") + start["places"]).alias("word"), "label", merit.alias("merit"))
     )
+    in_order = Window.partitionBy(*ROW).orderBy("word")
+    best = F.max("merit").over(in_order.rangeBetween(-SAME_NOTICE_WORDS, SAME_NOTICE_WORDS))
+    rated = matches.distinct().withColumn("best", best)
+    return rated.where("merit = best").select(*ROW, "word", "label", "merit.containment")
 
 
 def _prefix(ordered: Column, needed: Column) -> Column:
@@ -211,22 +255,27 @@ def _places(texts: pa.Array, phrases: Sequence[Notice]) -> pa.Array:
     return records({"n_words": np.diff(words.offsets), "phrases": lists(offsets, places)})
 
 
-def _blocks(
+def _stretches(
     texts: pa.Array, vocabulary: pa.Array, stride: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
-    """Each block's first word and its set of template words; no other word can add an overlap."""
+    """Each stretch's first word, and its template words with their places; no others can overlap."""
     words = _words(texts)
     codes = _recoded(words, vocabulary)
     known = np.flatnonzero(codes >= 0)
     numbers = np.searchsorted(words.offsets, known, "right") - 1
-    first_blocks = offsets_of(-(-np.diff(words.offsets) // stride))
-    own_block = (known - words.offsets[numbers]) // stride
-    blocks = first_blocks[numbers] + np.stack([own_block, np.maximum(own_block - 1, 0)])
-    pairs = np.sort(blocks * len(vocabulary) + codes[known], axis=None)
-    blocks, members = np.divmod(pairs[run_offsets(pairs)[:-1]], len(vocabulary))
-    runs = run_offsets(blocks)
-    numbers = np.searchsorted(first_blocks, blocks[runs[:-1]], "right") - 1
+    first_stretches = offsets_of(-(-np.diff(words.offsets) // stride))
+    own, places = np.divmod(known - words.offsets[numbers], stride)
+    stretches, also_earlier = first_stretches[numbers] + own, own > 0
+    stretches = np.append(stretches, stretches[also_earlier] - 1)
+    order = np.argsort(stretches, kind="stable")
+    runs = run_offsets(stretches[order])
+    stretches = stretches[order[runs[:-1]]]
+    numbers = np.searchsorted(first_stretches, stretches, "right") - 1
+    members = {
+        "codes": codes[np.append(known, known[also_earlier])],
+        "places": np.append(places, places[also_earlier] + stride),
+    }
     return numbers, {
-        "word": (blocks[runs[:-1]] - first_blocks[numbers]) * stride,
-        "words": lists(runs, members.astype(np.int32)),
+        "word": (stretches - first_stretches[numbers]) * stride,
+        **{name: lists(runs, values[order].astype(np.int32)) for name, values in members.items()},
     }
