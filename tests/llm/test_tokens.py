@@ -56,6 +56,18 @@ def unpacked(frame) -> list[list[int]]:
     return [np.frombuffer(row["ids"], "<u4").tolist() for row in rows(frame, "start")]
 
 
+def test_every_code_point_is_split_as_the_library_splits_it():
+    everything = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
+    single_bytes, is_whole = {bytes([n]): n for n in range(256)}, bpe._pinned_pattern().fullmatch
+    for kind, example in ((r"\p{L}+", "a"), (r"\p{N}+", "1"), (r"[^\s\p{L}\p{N}]+", "!")):
+        # The library leaves out whatever its pattern doesn't match.
+        only = tiktoken.Encoding("x", pat_str=kind, mergeable_ranks=single_bytes, special_tokens={})
+        joining = {character for character in everything if is_whole(example + character)}
+        assert joining == set(only.decode(only.encode_ordinary(everything)))
+    text = "a\u0558's 1\U00011de0'll"
+    assert bpe.Merger(ranks()).encode_all([text])[0].tolist() == library_encoding().encode(text)
+
+
 def test_rank_queue_pops_like_a_heap():
     chance, queue, heap = random.Random(0), bpe.RankQueue(300_000), [(299_999, 0)]
     queue.push(*heap[0])

@@ -25,6 +25,17 @@ from tickloom.llm.texts import cut, flatten, lists, offsets_of, records
 
 Ranks = Mapping[bytes, int]
 
+# The letters and numbers that were assigned after Unicode 16. The encoders of rank files go by that
+# version, and split these as they do punctuation.
+_NEWER_CODE_POINTS = """
+558 58B-58C 88F C5C CDC 208F 209D-209F A7CE-A7CF A7D2 A7D4 A7DD A7E2 A7F1 AB6C-AB6D 107BB-107BF
+10940-10959 10EC5-10EC7 10ED9-10EEE 11B0A 11DB0-11DDB 11DE0-11DE9 11DF1 1246F 12475-1247F
+12550-12686 16EA0-16EB8 16EBB-16ED3 16FF2-16FF6 187F8-187FF 18CD6-18CDA 18D09-18D20 18D80-18DF2
+18E00-19191 191A0-191D2 1B123-1B128 1B168 1D6A6 1DF1F-1DF24 1DF2B-1DF81 1DF90-1DF96 1DFCD-1DFFF
+1E6C0-1E6DE 1E6E0-1E6E2 1E6E4-1E6E5 1E6E7-1E6ED 1E6F0-1E6F4 1E6FE-1E6FF 2B73A-2B73F 2B81E
+2CEA2-2CEAD 323B0-33479 3D000-3FC3F
+"""
+
 
 def read_ranks(path: str | Path) -> dict[bytes, int]:
     """A rank file, whose lines each hold a token in base 64 and its rank."""
@@ -83,6 +94,13 @@ def _decoder(ranks: Ranks) -> Callable[[pa.Array], pa.Array]:
     return decoded
 
 
+def _pinned_pattern() -> regex.Pattern:
+    """The split pattern with the letters and numbers of Unicode 16."""
+    newer = regex.sub(r"\s*(\w+)\s*", lambda code: chr(int(code[1], 16)), _NEWER_CODE_POINTS)
+    pinned = regex.sub(r"\\p\{[LN]\}", lambda kind: f"[{kind[0]}--[{newer}]]", SPLIT_PATTERN)
+    return regex.compile(pinned, regex.VERSION1)
+
+
 class RankQueue:
     """A priority queue of positions by merge rank, leftmost first within a rank.
 
@@ -134,9 +152,10 @@ class Merger:
 
     def encode_all(self, texts: list[str]) -> Ids:
         """Split each text into pre-tokens and merge each of them."""
-        split, ids, offsets = regex.compile(SPLIT_PATTERN).findall, array("i"), [0]
+        plain, pinned = regex.compile(SPLIT_PATTERN), _pinned_pattern()
+        ids, offsets = array("i"), [0]
         for text in texts:
-            for pre_token in split(text):
+            for pre_token in (plain if text.isascii() else pinned).findall(text):
                 ids.extend(self.merge(pre_token.encode()))
             offsets.append(len(ids))
         return np.array(ids, np.int32), np.array(offsets)
