@@ -75,6 +75,13 @@ def test_a_segment_holds_about_half_as_many_windows_as_have_its_anchor():
     assert len(text) / len(numbers) == pytest.approx(338 / 2, rel=0.1)
 
 
+@pytest.mark.parametrize("period", [b"a", b"abcdefg"])
+def test_a_periodic_text_makes_a_handful_of_segments(period):
+    text = period * (1_000_000 // len(period))
+    numbers, segments = _segments(pa.array([text]), min_bytes=400, anchor_bytes=64)
+    assert len(numbers) <= 4 and (segments["start"][0], segments["end"][-1]) == (0, len(text))
+
+
 def test_a_long_text_is_cut_into_very_many_slices(spark):
     starts = F.sequence(F.lit(0), F.length("text") - 100, F.lit(100))
     parts = _slices(F.col("text").cast("binary"), starts, F.transform(starts, lambda at: at + 2))

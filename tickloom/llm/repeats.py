@@ -14,6 +14,7 @@ piece of boilerplate does, they are cut again at longer anchors, which take in w
 from __future__ import annotations
 
 import math
+import warnings
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -86,7 +87,7 @@ def remove_repeats(
 
     The other arguments shape the plan, never the result. A shard is dealt about ``shard_bytes`` of
     segments, and at most ``max_variants`` from one anchor. ``spill`` says where shards are sorted:
-    by default in the shared folder if that is a mounted path, and otherwise in memory.
+    by default in the shared folder if that is a mounted path, else in memory, with a warning.
     """
     if not ANCHOR_BYTES <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be from {ANCHOR_BYTES} to {MAX_DEPTH}")
@@ -99,7 +100,10 @@ def remove_repeats(
 
 def _shared_spill(documents: DataFrame) -> Spill:
     folder = urlparse(shared_folder(documents.sparkSession))
-    return Spill(folder.path if folder.scheme in ("", "file") else None)
+    if folder.scheme in ("", "file"):
+        return Spill(folder.path)
+    warnings.warn("the shared folder is not mounted, so shards are sorted in memory", stacklevel=3)
+    return Spill()
 
 
 @dataclass(frozen=True)
@@ -165,7 +169,11 @@ def _sliding(values: np.ndarray, covered: int, width: int, combine: Callable) ->
 def _segments(
     texts: pa.Array, min_bytes: int, anchor_bytes: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray]]:
-    """Cut texts into segments; ``variant`` is a hash of all of a segment's bytes."""
+    """Cut texts into segments; ``variant`` is a hash of all of a segment's bytes.
+
+    A periodic stretch is one segment over and over. All but the first of those become a single
+    long copy, which goes whole as any copy does.
+    """
     data, offsets = flatten(texts)
     windows = window_starts(offsets, min_bytes)
     padded = np.append(data, np.zeros(min_bytes, np.uint8))
@@ -181,12 +189,16 @@ def _segments(
     starts, ends = windows[runs[:-1]], windows[runs[1:] - 1] + min_bytes
     content = data.tobytes()
     variants = [xxh3_64_intdigest(content[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    variants = np.array(variants, np.uint64).view(np.int64)
     numbers = np.searchsorted(offsets, starts, "right") - 1
+    alike = run_offsets(numbers, variants)
+    borders = np.union1d(alike, alike[:-1] + 1)
+    firsts, numbers = borders[:-1], numbers[borders[:-1]]
     return numbers, {
-        "start": starts - offsets[numbers],
-        "end": ends - offsets[numbers],
-        "anchor": hashes[anchors[runs[:-1]]].view(np.int64),
-        "variant": np.array(variants, np.uint64).view(np.int64),
+        "start": starts[firsts] - offsets[numbers],
+        "end": ends[borders[1:] - 1] - offsets[numbers],
+        "anchor": hashes[anchors[runs[firsts]]].view(np.int64),
+        "variant": variants[firsts],
     }
 
 
