@@ -91,9 +91,9 @@ def test_a_family_under_an_unlike_leader_is_not_compared_in_pairs(spark, monkeyp
     texts += [f"{prose(100 + n, 200)} {rest}" for n in range(500)]
     n_probes, against_all = [], near_duplicates._Join._against_all
 
-    def counted(join, probes):
+    def counted(join, probes, seats):
         n_probes.append(probes.count())
-        return against_all(join, probes)
+        return against_all(join, probes, seats)
 
     monkeypatch.setattr(near_duplicates._Join, "_against_all", counted)
     grouped = near_duplicate_groups(documents(spark, texts), Similarity(block_shingles=5000))
@@ -101,6 +101,27 @@ def test_a_family_under_an_unlike_leader_is_not_compared_in_pairs(spark, monkeyp
     assert n_probes == [2]
 
 
+def test_filled_in_templates_are_split_and_lose_no_link(spark, monkeypatch):
+    chance, texts = random.Random(3), []
+    for _ in range(700):
+        filled = words(1, 100)
+        filled[5::10] = (f"value{chance.randrange(6)}" for _ in range(10))
+        texts.append(" ".join(filled[: chance.choice([100, 100, 98])]))
+    texts += [text.replace("value1", "value2", 2) for text in texts[:100]]
+    shipped, against_all = [], near_duplicates._Join._against_all
+
+    def counted(*arguments):
+        blocks = against_all(*arguments)
+        shipped.append(sum(values(blocks.count(), "count")))
+        return blocks
+
+    monkeypatch.setattr(near_duplicates._Join, "_against_all", counted)
+    grouped = near_duplicate_groups(documents(spark, texts), Similarity(block_shingles=3000))
+    links = all_links(texts)
+    assert column(grouped, "component_id") == components(len(texts), links) and len(links) > 50
+    assert shipped[0] < 30 * len(texts)
+
+
 def test_pairs_and_members_spell_out_every_link(spark, families):
     links, members = similar_pairs(documents(spark, families), Similarity(block_shingles=2000))
     original = column(members, "original_id")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tickloom.llm.components import smallest_reachable
+from tickloom.llm.crowds import CrowdSplitter
 from tickloom.llm.frames import join_side, spare_name, with_findings
 from tickloom.llm.prefix_tree import PrefixTree
 from tickloom.llm.shingles import ShingleSets, shingle_sets
@@ -130,7 +131,7 @@ class _Join:
         def pairs(block: pa.Table) -> pa.Table:
             return _pairs(block, ratio)
 
-        return self._against_all(self._seats).applyInArrow(pairs, schema).distinct()
+        return self._against_all(self._seats, self._seats).applyInArrow(pairs, schema).distinct()
 
     def spanning_links(self) -> DataFrame:
         """Enough links to connect exactly what all links connect.
@@ -138,7 +139,8 @@ class _Join:
         Each block is first joined with itself and the leader, which settles most groups. Sets that
         this leaves apart from their leader are dealt into other blocks once more, so that a family
         joins up even under a leader that is unlike it. Sets in the largest component of a group
-        then needn't meet each other, and only the rest go on to probe all of its blocks.
+        then needn't meet each other, and only the rest go on to probe all of its blocks. A group in
+        which those are many is split first.
         """
         first = self._within_blocks(self._seats, deal=0)
         links = first.select("doc_id", "root")
@@ -148,8 +150,13 @@ class _Join:
         second = self._within_blocks(strays, deal=1)
         known = smallest_reachable(links.union(second.select("doc_id", "root")))
         unsettled = join_side(strays.select("leader").distinct())
-        outsiders = _outside_largest(self._seats.join(unsettled, "leader", "semi"), known)
-        return known.union(self._forests(self._against_all(outsiders)).select("doc_id", "root"))
+        seats = self._seats.join(unsettled, "leader", "semi")
+        component = F.coalesce("component", "doc_id").alias("component")
+        placed = seats.join(known, F.col("doc_id") == F.col("node"), "left")
+        splitter = CrowdSplitter(self._sets, self._rule.ratio, self._rule.block_shingles)
+        seats = splitter.regroup(materialize(placed.select(*seats.columns, component)))
+        forests = self._forests(self._against_all(_outside_largest(seats), seats))
+        return known.union(forests.select("doc_id", "root"))
 
     def _within_blocks(self, seats: DataFrame, deal: int) -> DataFrame:
         """Join each block with itself and its leader. Each ``deal`` forms other blocks."""
@@ -172,11 +179,11 @@ class _Join:
         blocks = F.least(F.ceil(F.sum("weight") / self._rule.block_shingles), F.count("*"))
         return seats.groupBy("leader").agg(blocks.alias(name))
 
-    def _against_all(self, probes: DataFrame) -> GroupedData:
+    def _against_all(self, probes: DataFrame, seats: DataFrame) -> GroupedData:
         """Let the probes visit each block of their group, in turns of bounded size."""
-        n_blocks = self._block_counts(self._seats, "n_blocks")
+        n_blocks = self._block_counts(seats, "n_blocks")
         counts = join_side(self._block_counts(probes, "n_turns").join(n_blocks, "leader"))
-        hosts = self._seats.join(counts, "leader").withColumns(
+        hosts = seats.join(counts, "leader").withColumns(
             {"block": _one_of("n_blocks"), "turn": F.explode(_each("n_turns"))}
         )
         guests = probes.join(counts, "leader").withColumns(
@@ -188,18 +195,15 @@ class _Join:
         return seats.join(self._sets, "doc_id").groupBy("leader", "block", "turn")
 
 
-def _outside_largest(seats: DataFrame, components: DataFrame) -> DataFrame:
-    """The seats of sets that aren't in the component with the most weight in their group."""
-    placed = seats.join(components, F.col("doc_id") == F.col("node"), "left")
-    placed = materialize(placed.withColumn("component", F.coalesce("component", "doc_id")))
+def _outside_largest(seats: DataFrame) -> DataFrame:
+    """The seats of sets that aren't in the ``component`` with the most weight in their group."""
     largest = (
-        placed.groupBy("leader", "component")
+        seats.groupBy("leader", "component")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("leader")
         .agg(F.max(F.struct("weight", "component"))["component"].alias("component"))
     )
-    outside = placed.join(join_side(largest), ["leader", "component"], "anti")
-    return materialize(outside.select(*seats.columns))
+    return materialize(seats.join(join_side(largest), ["leader", "component"], "anti"))
 
 
 def _in_role(seats: DataFrame, *, stored: bool = False, probes: bool = False) -> DataFrame:
