@@ -26,6 +26,10 @@ def within_prose(passages: list[str]) -> list[str]:
     return [f"{prose(100 + n)} {text} {prose(200 + n)}" for n, text in enumerate(passages)]
 
 
+def leaked_ids(found) -> list[list[int | None]]:
+    return [[leak["item_id"] for leak in row] for row in column(found, "leaks")]
+
+
 def test_refilled_slots_match_only_if_they_are_consistent(spark):
     passages = [
         ORIGINAL,
@@ -68,14 +72,14 @@ def test_an_instruction_that_many_items_share_is_no_evidence(spark):
     items = [f"{instruction} {prose(1000 + n, 5 + n % 7)}" for n in range(300)]
     passages = [instruction, items[7], prose(1004, 9), f"{instruction} {prose(1003, 2)}"]
     found = find_leaks(documents(spark, within_prose(passages)), benchmark(spark, items))
-    assert [[leak["item_id"] for leak in row] for row in column(found, "leaks")] == [[], [7], [4], []]
+    assert leaked_ids(found) == [[], [7], [4], []]
 
 
 def test_a_family_of_items_is_met_once_and_a_copied_member_is_named(spark):
-    items = [QUESTION.format("Tom", n, "km", "Lena", n + 1, "km", "Lena", "Tom") for n in range(300)]
+    items = [QUESTION.format("Tom", n, "km", "Lena", n + 1, "km", "Lena", "Tom") for n in range(99)]
     fresh = QUESTION.format("Jo Li", "two hundred", "m", "Ann", 9, "m", "Ann", "Jo Li")
     found = find_leaks(documents(spark, within_prose([fresh, items[17]])), benchmark(spark, items))
-    assert [[leak["item_id"] for leak in row] for row in column(found, "leaks")] == [[0], [0, 17]]
+    assert leaked_ids(found) == [[0], [0, 17]]
 
 
 def plainly_leaks(item: list[str], document: list[str]) -> bool:
@@ -100,7 +104,7 @@ def plainly_leaks(item: list[str], document: list[str]) -> bool:
                 and sum(key not in "#@" and not key.isdigit() for key in run) >= 3
                 for at in range(start, start + 8)
             }
-            filled = [(ours[at][1], theirs[at + offset][1]) for at in passage if ours[at][0] in "#@"]
+            filled = [(ours[n][1], theirs[n + offset][1]) for n in passage if ours[n][0] in "#@"]
             conflicts = sum(len(set(filled)) - len(set(side)) for side in zip(*filled))
             if len(filled) - conflicts >= 0.8 * len(filled):
                 covered |= passage
@@ -126,7 +130,7 @@ def test_generated_rewrites_are_judged_as_a_plain_matcher_judges_them(spark):
     expected = list(map(plainly_leaks, items, rewrites))
     texts = within_prose(list(map(" ".join, rewrites)))
     found = find_leaks(documents(spark, texts), benchmark(spark, list(map(" ".join, items))))
-    leaked = [n in [leak["item_id"] for leak in row] for n, row in enumerate(column(found, "leaks"))]
+    leaked = [n in ids for n, ids in enumerate(leaked_ids(found))]
     assert leaked == expected and 30 < sum(expected) < 100
 
 

@@ -80,7 +80,7 @@ def test_misleading_names_hide_no_content(spark, weights):
 
 def test_labelled_pages_overrule_a_hint_and_uniform_weights_keep_everything(spark, weights):
     def page(n: int) -> str:
-        return f"<p>{prose(n)}<div class=notice>{prose(n + 1, 20)}</div><div class=ad>Buy it now</div>"
+        return f"<p>{prose(n)}<div class=notice>{prose(n + 1, 20)}</div><p class=ad>Buy it now</p>"
 
     truths = [f"{prose(n)} {prose(n + 1, 20)}" for n in range(31)]
     taught = fit_weights(pages(spark, [*map(page, range(30))], truth=truths[:30]), "truth")

@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import documents, rows, table
+from tickloom.llm import language as identification
 from tickloom.llm import queries
 from tickloom.llm.language import Training, fit_languages, identify_languages
 
@@ -54,6 +58,46 @@ def test_a_stronger_penalty_leaves_fewer_weights(labelled, model):
     assert 1 < np.count_nonzero(sparse.weights) < np.count_nonzero(model.weights) / 2
 
 
+def test_vectors_are_the_tf_idf_of_plainly_counted_n_grams():
+    def feature(gram: str) -> int:
+        hashed = 0
+        for character in gram:
+            hashed = (hashed + ord(character)) * 0x9E3779B1 % 2**32
+        return hashed >> 32 - identification.FEATURE_BITS
+
+    idf = np.random.default_rng(0).uniform(1, 5, identification.N_FEATURES)
+    offsets, features, found = identification._tf_idf(pa.array([b"x", "TaTa, 7漢".encode()]), idf)
+    padded = "  tata   漢    "
+    counts = Counter(feature(padded[at : at + n]) for at in range(12) for n in (1, 2, 3))
+    plain = [(1 + math.log(counts[cell])) * idf[cell] for cell in sorted(counts)]
+    assert features[offsets[1] :].tolist() == sorted(counts)
+    np.testing.assert_allclose(found[offsets[1] :], plain / np.linalg.norm(plain), rtol=1e-6)
+
+
+def test_without_penalties_the_leader_follows_plain_adaptive_gradient_descent():
+    chance, training = np.random.default_rng(1), Training(l1=0, l2=0)
+    z, n, weights, squares = np.zeros((4, 6, 3))
+    for label in chance.integers(0, 3, 40):
+        features, values = chance.choice(6, 4, replace=False), chance.random(4)
+        identification._follow(z, n, features, values, label, training)
+        odds = np.exp(values @ weights[features])
+        gradient = np.outer(values, odds / odds.sum() - np.eye(3)[label])
+        squares[features] += gradient**2
+        weights[features] -= training.alpha * gradient / (training.beta + squares[features] ** 0.5)
+    np.testing.assert_allclose(training.weights(z, n), weights)
+
+
+def test_equally_likely_languages_go_to_the_first_by_name(spark, labelled):
+    untrained = fit_languages(labelled, Training(passes=0))
+    (row,) = rows(identify_languages(documents(spark, ["漢字"]), untrained))
+    assert (row["lang_pred"], row["score"]) == ("ab", pytest.approx(1 / 3))
+
+
+def test_too_many_languages_are_an_error(spark):
+    with pytest.raises(ValueError, match="at most 128 languages"):
+        fit_languages(documents(spark, ["tako"] * 129, lang=list(map(str, range(129)))))
+
+
 def test_nothing_to_learn_from(spark):
     blank = fit_languages(documents(spark, [], lang=[]), Training(passes=1))
     (row,) = rows(identify_languages(documents(spark, ["tako"]), blank))

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -83,6 +84,34 @@ def test_a_text_of_very_many_frequent_lines(spark):
     assert column(judged, "kept_text") == [*map(prose, range(4)), "x\n" * 100_000]
 
 
+def test_generated_pages_are_judged_as_plain_loops_judge_them(spark):
+    chance, rules = random.Random(2), QualityRules(min_words=12, max_line_share=0.15)
+    stock = [*(prose(n, 1 + n % 7) for n in range(25)), "Page 1", "page  22", "", " "]
+    texts = ["\n".join(chance.choices([*stock, *[prose(99 + n, 9)] * 6], k=6)) for n in range(150)]
+    hosts = chance.choices(["a", "b", None], [6, 2, 1], k=150)
+
+    def key(line: str) -> str:
+        return re.sub("[0-9]+", "0", "".join(line.lower().split()))
+
+    holders = defaultdict(set)
+    for text, host in zip(texts, hosts):
+        for line in ["", *text.split("\n")]:
+            holders[host, key(line)].add(text)
+
+    def verdict(text: str, host: str | None) -> tuple[bool, str]:
+        limit, parts = max(3, 0.15 * len(holders[host, ""])), text.split()
+        left = [x for x in text.split("\n") if not key(x) or len(holders[host, key(x)]) <= limit]
+        triples = list(zip(parts, parts[1:], parts[2:]))
+        twice = [at for at, triple in enumerate(triples) if Counter(triples)[triple] > 1]
+        repeated = {at + step for at in twice for step in range(3)}
+        remains = 2 * len("".join("".join(left).split())) >= len("".join(parts))
+        return len(parts) >= 12 and 2 * len(repeated) <= len(parts) and remains, "\n".join(left)
+
+    found = rows(apply_quality_rules(documents(spark, texts, source=hosts), rules))
+    assert [(row["kept"], row["kept_text"]) for row in found] == list(map(verdict, texts, hosts))
+    assert 10 < sum(row["kept"] for row in found) < 140
+
+
 def test_verdicts_match_their_sql(spark, medium_tables):
     expected = run_sql(medium_tables, statements.QUALITY_VERDICTS)
     assert sum(expected["n_removed_lines"].to_pylist()) > 0
@@ -101,7 +130,8 @@ def test_prior_of_a_known_mixture(prior):
 @pytest.mark.parametrize("prior", [0.3, 0.99])
 def test_the_risk_covers_all_web_rows_and_has_the_gradient_of_a_plain_one(spark, prior):
     web = [prose(n, 40 + n % 90) if n % 2 else junk(n) for n in range(1000, 1200)]
-    sides, wording = describe_sides(documents(spark, [*map(prose, range(60))]), documents(spark, web), 20)
+    trusted = documents(spark, [*map(prose, range(60))])
+    sides, wording = describe_sides(trusted, documents(spark, web), 20)
     good = sides.basis(sides.trusted[:, 1:])
     mixed = sides.basis(wording.describe(pa.array(web, pa.binary()))[:, 1:])
 
@@ -109,7 +139,7 @@ def test_the_risk_covers_all_web_rows_and_has_the_gradient_of_a_plain_one(spark,
         on_good, on_web = (np.mean(1 / (1 + np.exp(-rows @ weights))) for rows in (good, mixed))
         return prior * (1 - on_good) + max(on_web - prior * on_good, 0)
 
-    weights = sides.basis.presumption() / 50 + np.random.default_rng(0).normal(0, 0.002, good.shape[1])
+    weights = np.random.default_rng(0).normal(sides.basis.presumption() / 50, 0.002)
     (value,), (gradient,), _ = risk(sides, weights[None], prior)
     steps = 1e-7 * np.eye(len(weights))
     slopes = [(plain_risk(weights + step) - plain_risk(weights - step)) / 2e-7 for step in steps]
@@ -151,9 +181,9 @@ def test_gibberish_fails_although_it_looks_like_prose(spark, medium_tables):
     good = spark.read.parquet(f"{medium_tables}/labels.parquet").where("quality = 1")
     trusted, chance = trusted_documents(web, good), random.Random(0)
     # Deliberately corrupted: good texts with every small letter replaced at random.
-    texts = [re.sub("[a-z]", lambda _: chance.choice("qxzjkvw"), t) for t in column(trusted, "text")]
-    long_enough = documents(spark, [text for text in texts if len(text) >= 100])
-    assert max(column(score_quality(long_enough, fit_quality(trusted, web)), "score")) < 0.3
+    texts = [text for text in column(trusted, "text") if len(text) >= 100]
+    bad = documents(spark, [re.sub("[a-z]", lambda _: chance.choice("qxzjkvw"), t) for t in texts])
+    assert max(column(score_quality(bad, fit_quality(trusted, web)), "score")) < 0.3
 
 
 def test_held_out_labels_are_predicted(spark, medium_tables):

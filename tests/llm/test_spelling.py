@@ -26,7 +26,7 @@ def are_near(one: str, other: str) -> bool:
 
 
 def brute_force(counts: dict[str, int], rule: VariantRule) -> list[dict]:
-    words = sorted(w for w, n in counts.items() if len(w) >= rule.min_length and n >= rule.min_count)
+    words = sorted(w for w in counts if len(w) >= rule.min_length and counts[w] >= rule.min_count)
     found = {}
     for word in words:
         near = [other for other in words if are_near(word, other)]

@@ -28,13 +28,13 @@ class PlainTree:
                 self.following[before[start:]][token] += 1
         self.totals = Counter({context: seen.total() for context, seen in self.following.items()})
         enough = max(rule.min_count, rule.min_share * self.totals[()])
-        frequent = [context for context, total in self.totals.items() if context and total >= enough]
+        frequent = [context for context, n in self.totals.items() if context and n >= enough]
         divergent = [c for c in frequent if self.divergence(c) >= rule.min_divergence]
         self.retained = {()} | {c[start:] for c in divergent for start in range(len(c))}
 
     def places(self, text: str | None) -> list[tuple[bytes, tuple]]:
         stream, depth = [END, *(text or "").encode().lower().split(), END], self.rule.max_depth
-        return [(stream[at], tuple(stream[max(at - depth, 0) : at])) for at in range(1, len(stream))]
+        return [(stream[n], tuple(stream[max(n - depth, 0) : n])) for n in range(1, len(stream))]
 
     def chance(self, token: bytes, context: tuple, left_out: int = 0) -> float:
         seen, total = self.following[context], self.totals[context] - left_out
@@ -66,7 +66,8 @@ class PlainTree:
 
 
 def scores_of(found: list[dict]) -> np.ndarray:
-    return np.array([[row[n] for n in ("n_tokens", "n_known", "base_score", "score")] for row in found])
+    names = ("n_tokens", "n_known", "base_score", "score")
+    return np.array([[row[name] for name in names] for row in found])
 
 
 def phrased_texts(seed: int, count: int) -> list[str]:

@@ -131,6 +131,13 @@ def test_files_hold_the_library_ids_in_id_order(spark, tmp_path, name):
     assert len(list(tmp_path.glob("shards/*"))) > 3
 
 
+def test_a_very_long_text_is_stored_whole_beside_clashing_columns(spark, tmp_path):
+    texts, name = [prose(1, 150_000), None], queries.TRAINING_TOKENIZER
+    frame = documents(spark, texts, **dict.fromkeys(["shard", "start", "n_tokens"], ["x", "y"]))
+    write_tokens(frame, str(tmp_path), tokenizer_file(name), 2)
+    assert unpacked(read_tokens(spark, str(tmp_path))) == library_ids(texts, name)
+
+
 def test_only_requested_frames_are_read_and_damage_is_noticed(spark, tmp_path):
     texts, name = [prose(n, 300) for n in range(12)], queries.TRAINING_TOKENIZER
     write_tokens(documents(spark, texts), str(tmp_path), tokenizer_file(name), 2, Layout(100))

@@ -4,7 +4,8 @@ A *document* is a row with an integer ``doc_id`` and a string ``text``. Unless a
 otherwise, these rules hold for all of them:
 
 - Every input row gives one output row, so repeated rows stay repeated and no rows give no rows.
-- A null text is an empty text. A null or repeated ``doc_id`` is carried along like any other.
+- A null text is an empty text. A null or repeated ``doc_id`` is carried along like any other;
+  one that is no whole number is an error.
 - Texts are processed whole. A task holds a few megabytes of text at a time, or one longer text. For
   that, the operators lower the session's Arrow batch size unless it was set explicitly.
 - Results are appended as columns. An input column of the same name is replaced, and all other

@@ -44,7 +44,7 @@ def chunks(batches: Iterator[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.T
 
 
 def tokenize(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
-    """A hash for each code, and the codes of the lower-cased words with a `BOUNDARY` around texts."""
+    """A hash for each code, and the lower-cased words' codes with a `BOUNDARY` around texts."""
     data, offsets = flatten(texts.combine_chunks())
     words = split_words(ascii_lower(data), offsets, ~is_space(data))
     # Frequent words get small codes, which pack into few bytes.

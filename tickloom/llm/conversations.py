@@ -131,7 +131,7 @@ def _joined(parts: DataFrame) -> PrefixTrie:
     spanning = parts.where(F.col("prefix").isNotNull()).groupBy("prefix", "parent", "depth")
     totals = (F.sum(name).alias(name) for name in _TOTALS)
     merged = materialize(spanning.agg(F.min("conv_id").alias("conv_id"), *totals))
-    smallest = join_side(merged.select(F.col("prefix").alias("of"), F.col("conv_id").alias("least")))
+    smallest = join_side(merged.select("prefix", "conv_id").toDF("of", "least"))
 
     whole = parts.where(F.col("prefix").isNull()).unionByName(merged, allowMissingColumns=True)
     nodes = whole.join(smallest, F.col("parent") == F.col("of"), "left").select(

@@ -73,8 +73,8 @@ _MAX_SIEVE_BITS = 1 << 28
 _is_word_byte = ByteClass(rb"[0-9A-Za-z\x80-\xFF]")
 _is_digit = ByteClass(rb"[0-9]")
 
-# A token is a literal word or a slot. ``outline`` hashes all tokens of the text in this reading, and
-# the window holds the text's words from ``first`` up to ``end``.
+# A token is a literal word or a slot. ``outline`` hashes all tokens of the text in this reading,
+# and the window holds the text's words from ``first`` up to ``end``.
 _WINDOW = (
     "template long, reading long, outline long, token long, first long, end long, slots array<long>"
 )
@@ -87,10 +87,10 @@ _Shape = tuple[int, int]
 class LeakRule:
     """Texts match in runs of ``window`` tokens, of which ``min_literals`` must be plain words.
 
-    An item has leaked if such runs cover ``min_words`` of its own words, or the share ``min_share``.
+    An item has leaked if such runs cover ``min_words`` of its own words, or ``min_share`` of them.
     Runs count only where the share ``min_consistency`` of their slots map one to one: a name or
     number that the item repeats must be repeated alike, and different ones must stay different.
-    A run that over ``max_sharing`` different templates have, such as an instruction, is nobody's own.
+    A run that over ``max_sharing`` different templates have, like an instruction, is nobody's own.
     """
 
     window: int = 8
@@ -124,7 +124,8 @@ def find_leaks(
     probes = expand_texts(documents, row_key(), sieved_windows, _WINDOW)
     hits = probes.select(*ROW, "template", "token", "slots").join(items, "template")
     leak = F.struct("item_id", "n_words", "share", "n_changed")
-    per_row = _leaks(hits, rule).groupBy(*ROW).agg(F.sort_array(F.collect_list(leak)).alias("leaks"))
+    listed = F.sort_array(F.collect_list(leak)).alias("leaks")
+    per_row = _leaks(hits, rule).groupBy(*ROW).agg(listed)
     marked = with_findings(documents, join_side(per_row, F.size("leaks")), row_key())
     leaks = F.col("leaks")
     return marked.withColumns(
@@ -141,7 +142,8 @@ def _telling_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
     key = {"item_id": F.col("item_id"), "item_hash": F.xxhash64("text")}
     windows = expand_texts(benchmark, key, partial(_item_windows, rule=rule), _WINDOW).distinct()
     item, alike = F.struct(*key), Window.partitionBy("outline")
-    windows = materialize(windows.withColumn("least", item == F.min(item).over(alike)).where("least"))
+    is_least = item == F.min(item).over(alike)
+    windows = materialize(windows.withColumn("is_least", is_least).where("is_least"))
     is_shared = (F.count_distinct("outline") > rule.max_sharing).alias("is_shared")
     marked = windows.join(windows.groupBy("template").agg(is_shared), "template")
 
@@ -152,8 +154,8 @@ def _telling_windows(benchmark: DataFrame, rule: LeakRule) -> DataFrame:
 
     def extent(first: str, end: str) -> Column:
         added = F.col(end) - F.greatest(first, F.lag(end).over(forwards))
-        n_words = F.sum(F.greatest(added, F.lit(0))).over(alike)
-        return F.struct(F.col(first).alias("first"), F.col(end).alias("end"), n_words.alias("n_own"))
+        n_own = F.sum(F.greatest(added, F.lit(0))).over(alike).alias("n_own")
+        return F.struct(F.col(first).alias("first"), F.col(end).alias("end"), n_own)
 
     narrow, wide = extent(*own), extent("first", "end")
     words = F.when(narrow["n_own"] >= rule.min_literals, narrow).otherwise(wide)

@@ -80,7 +80,7 @@ def fit_languages(labelled: DataFrame, training: Training = Training()) -> Langu
     """Learn from ``text`` and ``lang``. Rows without a language or a letter are ignored.
 
     With nothing to learn from, the model knows only the language ``und``. Repeated rows are one
-    example.
+    example. More than `MAX_LANGUAGES` in the sample are an error.
     """
     use_small_batches()
     usable = labelled.where(F.col("lang").isNotNull() & _has_letter())

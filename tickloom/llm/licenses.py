@@ -208,7 +208,8 @@ def _best_blocks(pairs: DataFrame) -> DataFrame:
         .where(F.array_contains("wanted", start["codes"]))
         .select("*", overlap)
         .where("overlap >= needed")
-        .select(*ROW, (F.col("word") + start["places"]).alias("word"), "label", merit.alias("merit"))
+        .withColumn("word", F.col("word") + start["places"])
+        .select(*ROW, "word", "label", merit.alias("merit"))
     )
     in_order = Window.partitionBy(*ROW).orderBy("word")
     best = F.max("merit").over(in_order.rangeBetween(-SAME_NOTICE_WORDS, SAME_NOTICE_WORDS))
@@ -258,7 +259,7 @@ def _places(texts: pa.Array, phrases: Sequence[Notice]) -> pa.Array:
 def _stretches(
     texts: pa.Array, vocabulary: pa.Array, stride: int
 ) -> tuple[np.ndarray, dict[str, np.ndarray | pa.Array]]:
-    """Each stretch's first word, and its template words with their places; no others can overlap."""
+    """Each stretch's first word, and its template words with their places; no others count."""
     words = _words(texts)
     codes = _recoded(words, vocabulary)
     known = np.flatnonzero(codes >= 0)

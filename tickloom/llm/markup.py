@@ -4,8 +4,8 @@ The zones are ``article`` (the element that the page itself marks as its content
 A page without such a mark has ``headed`` (the element around its headline) and ``beside`` instead,
 or just ``plain`` if it has no headline either.
 
-A *box* is an element whose tag or name hints at a menu, an advert, comments or the like. The hint is
-a feature of its tokens, and their weights decide whether it stays.
+A *box* is an element whose tag or name hints at a menu, an advert, comments or the like. The hint
+is a feature of its tokens, and their weights decide whether it stays.
 """
 
 from __future__ import annotations

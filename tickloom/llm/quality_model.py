@@ -66,7 +66,8 @@ class Basis:
         outside = np.maximum(np.hstack([usual - features, features - usual]), 0)
         outside /= np.tile(self.scale, 2)
         far, ones = np.maximum(outside - _FAR, 0).sum(axis=1), np.ones(len(features))
-        return np.column_stack([ones, (usual - self.centre) / self.scale, outside.clip(0, _FAR), far])
+        inside = (usual - self.centre) / self.scale
+        return np.column_stack([ones, inside, np.minimum(outside, _FAR), far])
 
     def presumption(self) -> np.ndarray:
         """The weights that hold where the data says nothing: whatever is unusual is suspect."""
@@ -108,7 +109,8 @@ class Sides:
             return measure(described[:, 0], basis(described[:, 1:])).astype(float)
 
         def per_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = sum((measured(_matrix(batch["features"])) for batch in batches), np.zeros(shape))
+            matrices = (_matrix(batch["features"]) for batch in batches)
+            total = sum(map(measured, matrices), np.zeros(shape))
             yield pa.record_batch({"sums": lists([0, total.size], total.ravel())})
 
         own = measured(self.trusted)
@@ -144,7 +146,8 @@ def fit_quality(
 
     # Either half is ranked by a model of the other, as the prior needs scores of unseen texts.
     presumed = sides.basis.presumption()
-    rankers = _minimise(lambda at: _confusion(sides, at), np.tile(presumed, 2)).reshape(2, -1)
+    for_both = np.tile(presumed, 2)
+    rankers = _minimise(lambda at: _confusion(sides, at), for_both, for_both).reshape(2, -1)
 
     def ranks(halves: np.ndarray, rows: np.ndarray) -> np.ndarray:
         return np.where(halves, *(rankers @ rows.T))
@@ -159,7 +162,7 @@ def fit_quality(
 def describe_sides(
     trusted: DataFrame, web: DataFrame, max_documents: int
 ) -> tuple[Sides | None, Wording]:
-    """The features of both sides, unless one has fewer than two texts, and the wording behind them."""
+    """The features of both sides, unless one has fewer than two texts, and their wording."""
     sample = materialize(hash_sample(trusted.select(utf8().alias("text")), max_documents))
     wording = Wording.learn(sample, web)
 
@@ -258,10 +261,10 @@ def _means(moments: np.ndarray) -> _Slopes:
 
 
 def _minimise(
-    objective: Callable[[np.ndarray], _Slopes], presumed: np.ndarray, start: np.ndarray | None = None
+    objective: Callable[[np.ndarray], _Slopes], presumed: np.ndarray, start: np.ndarray
 ) -> np.ndarray:
-    """Newton steps of the best of several sizes, with a slight pull towards ``presumed`` weights."""
-    trials, best, least = (presumed if start is None else start)[None], None, np.inf
+    """Newton steps of the best of several sizes, with a slight pull towards ``presumed``."""
+    trials, best, least = start[None], None, np.inf
     for _ in range(_MAX_PASSES):
         values, gradients, curvatures = objective(trials)
         values += _WEIGHT_DECAY / 2 * ((trials - presumed) ** 2).sum(axis=1)

@@ -96,7 +96,7 @@ class _Smoothing:
     discount: float
 
     def word_counts(self, pairs: Pairs, symbols: np.ndarray) -> np.ndarray:
-        """How often the word of each sorted pair occurs at all. A symbol precedes as many tokens."""
+        """How often the word of each sorted pair occurs. A symbol precedes as many tokens."""
         counts, alone = self.n_tokens[symbols], pairs[pairs.contexts == 0]
         counts[alone.codes] = alone.counts
         return counts[pairs.codes]

@@ -1,4 +1,4 @@
-"""Lists of small whole numbers as bytes: seven bits each, lowest first, the eighth saying "more"."""
+"""Lists of small whole numbers as bytes: seven bits each, lowest first; the eighth says more."""
 
 from __future__ import annotations
 
