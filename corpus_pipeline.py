@@ -27,7 +27,10 @@ MIN_PASSAGE_BYTES = 250
 
 
 def filter_by_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop short, repetitive and depleted documents, null texts too, and strip boilerplate."""
+    """Drop short, repetitive and depleted documents, null texts too, and strip boilerplate.
+
+    Lines are counted per ``source``, and the rows without one are a host of their own.
+    """
     return _rewritten(apply_quality_rules(_wrapped(docs, "source")).where("kept"))
 
 
