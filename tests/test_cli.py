@@ -4,10 +4,11 @@ from __future__ import annotations
 
 import pytest
 
-from tests.builders import level, odd_ticks, trade, write_file
+from tests.builders import level, odd_ticks, ticks, trade, write_file
 from tests.support import values
 from tickloom import cli
 from tickloom.sources import schemas
+from tickloom.sources.ticks import QUOTES
 
 
 @pytest.fixture
@@ -18,7 +19,7 @@ def run(spark, monkeypatch):
 
 def test_from_ticks_to_a_maker_grid_at_other_settings(spark, run, tmp_path, capsys):
     rows = odd_ticks(1, 400)
-    ticks = write_file(
+    source = write_file(
         tmp_path / "ticks.parquet", rows + odd_ticks(2, 9, "BBB"), schemas.QUOTE_TICKS
     )
     sales = [trade(row[0], 40.0) for row in rows]
@@ -26,7 +27,7 @@ def test_from_ticks_to_a_maker_grid_at_other_settings(spark, run, tmp_path, caps
     bars = ["--width", "500ms", "--horizon", "3"]
 
     choice = ["--date", "*", "--series", "venue:aaa", "--preview"]
-    run("quote-features", ticks, tmp_path / "quote", *choice, *bars)
+    run("quote-features", source, tmp_path / "quote", *choice, *bars)
     assert "ret_3s" in capsys.readouterr().out
     run("trade-features", tmp_path / "quote", trades, tmp_path / "trade", "--preview", *bars)
     assert "hit_ask_notional_fwd3s" in capsys.readouterr().out
@@ -37,6 +38,27 @@ def test_from_ticks_to_a_maker_grid_at_other_settings(spark, run, tmp_path, caps
     assert cells == [("AAA", "500ms", "3", "3")] * 27
 
 
+def test_from_a_versioned_store_to_a_forward_test(spark, run, tmp_path, capsys):
+    rows, bars = sorted(odd_ticks(1, 150), key=lambda row: row[0]), tmp_path / "bars"
+    early = write_file(tmp_path / "early.parquet", rows[:100], schemas.QUOTE_TICKS)
+    run("quote-features", early, bars, "--date", "*", "--versioned")
+    run("release", "taker", bars, tmp_path / "release")
+    run("compare", bars, tmp_path / "metrics", "--classifiers", "prior")
+    assert "brier" in capsys.readouterr().out
+
+    QUOTES.append(ticks(spark, rows), str(tmp_path / "quotes"))
+    run("daily", tmp_path / "quotes", bars)
+    run("refresh", tmp_path / "quotes", bars)
+    run("changes", bars)
+    assert "n_changed" in capsys.readouterr().out
+    run("forward-test", "taker", bars, tmp_path / "release")
+    assert "AAA" in capsys.readouterr().out
+
+    run("roll-back", bars, 1)
+    run("barriers", bars, tmp_path / "labels", "--move-bps", "2")
+    assert max(values(spark.read.parquet(str(tmp_path / "labels")), "ts")) < rows[99][0] + 200
+
+
 def test_depth_features_show_their_first_eight_bars(run, tmp_path, capsys):
     rows = [level(1000 * second, side, 9.0) for second in range(12) for side in ("bid", "ask")]
     changes = write_file(tmp_path / "levels.parquet", rows, schemas.DEPTH_LEVELS)

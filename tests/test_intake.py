@@ -34,7 +34,8 @@ def test_a_stopped_refresh_is_completed_and_reaches_no_further_than_it_must(
         bars = quote_features(quotes(spark, stored_ticks)).drop(*PROVENANCE)
         expected = trade_features(bars, trades(spark, stored_trades))
         assert_same_rows(intake.store.bars().select(*expected.columns), expected)
-        return sorted(int(Path(f).parent.name[-2:]) - 4 for f in data_files(intake.features) - before)
+        written = data_files(intake.features) - before
+        return sorted(int(Path(file).parent.name[-2:]) - 4 for file in written)
 
     sizes = {0: 30, 1: 30, 2: 12, 3: 30, 4: 30, 5: 30, 6: 3, 7: 30}
     times = [MIDNIGHT + day * DAY + 400 * (i + 1) for day, n in sizes.items() for i in range(n)]

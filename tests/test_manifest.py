@@ -27,7 +27,7 @@ def put(root: Path, symbol: str, ms: int, name: str = "usual", hourly: bool = Tr
 
 
 def quotes_in(scanned) -> list[tuple]:
-    return [(symbol, ms - MIDNIGHT, bid) for symbol, ms, bid in values(scanned, "symbol", "ts", "bid")]
+    return [(name, ms - MIDNIGHT, bid) for name, ms, bid in values(scanned, "symbol", "ts", "bid")]
 
 
 @pytest.fixture

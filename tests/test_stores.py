@@ -20,7 +20,7 @@ from tests.support import (
     values,
 )
 from tickloom.jobs import features, maintenance
-from tickloom.jobs.repair import repair_labels
+from tickloom.jobs.repair import repair_and_rebuild, repair_labels
 from tickloom.operators import bars, samples
 from tickloom.plans.storage.queries import tick_shard_compaction
 from tickloom.settings import DEPTH_BARS, BarSpec
@@ -146,6 +146,17 @@ def test_mixed_horizons_fail_until_they_are_repaired(spark, tmp_path, rising_tic
     assert data_files(root) == repaired
 
 
+def test_the_repair_report_reads_both_stores_back(spark, tmp_path, rising_ticks):
+    source, root = rising_ticks[1], str(tmp_path / "features")
+    for date in ("2025-03-04", "2025-03-05"):
+        built = features.build_quote_features(spark, source, root, date=date)
+    traded = write_file(tmp_path / "trades.parquet", [trade(MIDNIGHT + 1)], schemas.TRADE_TICKS)
+    report = repair_and_rebuild(built, traded, str(tmp_path / "out"))
+    assert values(report, *report.columns[2:]) == [
+        ("2025-03-04", 2, 30, 10, 0, 30, 0, 0, 1), ("2025-03-05", 2, 30, 0, 10, 20, 0, 0, 0)
+    ]
+
+
 def test_missing_input_fails_clearly(spark, mixed_store, tmp_path):
     nowhere = str(tmp_path / "nowhere")
     with pytest.raises(FileNotFoundError, match="no quote files"):

@@ -108,8 +108,8 @@ def _depth_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame
 
 def _trade_features(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Add trade flow to stored quote features."""
-    quote_store, spec, target = open_features(spark, args.features), _spec(args), _target(spark, args)
-    built = features.build_trade_features(quote_store, args.trades, target, spec, args.series)
+    quoted, spec, target = open_features(spark, args.features), _spec(args), _target(spark, args)
+    built = features.build_trade_features(quoted, args.trades, target, spec, args.series)
     return preview_flow(built.bars(spec, args.series), spec) if args.preview else None
 
 
@@ -174,7 +174,8 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
         grid = evaluation.evaluate_maker(rows, spec, fees, _folds(args, spec), **swap)
         return evaluation.publish_grid(grid, Strategy.maker(spec, fees), args.metrics)
     if args.model == "baseline":
-        report = evaluation.evaluate_baseline(rows, fees, _folds(args, spec, Folds().embargo), **swap)
+        folds = _folds(args, spec, Folds().embargo)
+        report = evaluation.evaluate_baseline(rows, fees, folds, **swap)
     else:
         folds = _folds(args, BarSpec(spec.width_ms, 1), LOGISTIC_FOLDS.embargo)
         report = evaluation.evaluate_logistic(rows, spec.width_ms, fees, folds, **swap)
@@ -271,7 +272,7 @@ _OPTIONS = {
     "--classifiers": {"choices": list(CLASSIFIERS), "nargs": "+", "default": list(CLASSIFIERS)},
     "--move-bps": {"type": float, "default": Barriers.move_bps, "help": "distance of the barriers"},
     "--limit-ms": {"type": int, "default": Barriers.limit_ms, "help": "longest holding time"},
-    "--silence-ms": {"type": int, "default": Barriers.silence_ms, "help": "allowed before the limit"},
+    "--silence-ms": {"type": int, "default": Barriers.silence_ms, "help": "longest final gap"},
     "--series": {
         "type": _series,
         "nargs": "+",

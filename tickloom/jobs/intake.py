@@ -1,7 +1,7 @@
 """Take in captures however late they come, and keep the quote-and-trade features up to date.
 
-What is new is told by comparing the tick stores with manifests that are saved only once the features
-are written. Each step before that can be repeated, so a stopped run is completed by the next.
+Manifests of the tick stores tell what is new, and are saved only once the features are written.
+Each step before that can be repeated, so a stopped run is completed by the next.
 """
 
 from __future__ import annotations

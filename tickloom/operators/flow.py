@@ -75,7 +75,7 @@ def forward_sums(buckets: DataFrame, spec: BarSpec = BarSpec()) -> DataFrame:
 
 
 def attach_flow(bars: DataFrame, flow: DataFrame) -> DataFrame:
-    """Add `forward_sums` to bars. They are 0 where unknown, and for a bar without its own bucket."""
+    """Add `forward_sums` to bars. They are 0 where unknown, and for a bar without a bucket."""
     return lookup(bars, flow, BAR_KEY).fillna(0.0, flow.drop(*BAR_KEY).columns)
 
 

@@ -40,7 +40,7 @@ class Listing:
         folders: Sequence[str] | None = None,
         whole: tuple[str, ...] = (),
     ) -> Listing:
-        """List the store at ``root``, or the ``folders`` that some patterns match. None is opened."""
+        """List the store at ``root``, or the ``folders`` that some patterns match."""
         patterns = [f"{root}/exchange=*"] if folders is None else folders
         store = SharedStore(spark, root, HOURLY)
         found = store.between_rewrites(lambda: raw_files(spark, patterns))
@@ -72,7 +72,7 @@ class Listing:
 
 
 def raw_files(spark: SparkSession, patterns: Sequence[str]) -> DataFrame:
-    """The `IDENTITY` of the data files at or below some paths, and their ``content`` if it is used."""
+    """The `IDENTITY` of the data files at or below some paths, and their lazy ``content``."""
     reader = spark.read.format("binaryFile")
     found = matching(reader.options(recursiveFileLookup=True, pathGlobFilter=DATA_FILES), *patterns)
     return found.withColumnsRenamed({"path": "file", "modificationTime": "modified"})

@@ -41,7 +41,7 @@ class Manifest:
         return self.folder is None or self.table.is_empty()
 
     def entries(self) -> DataFrame:
-        """Each file's series, date, hour, ``layout``, ``columns``, ``n_rows`` and ``inspected_at``."""
+        """Each file with its folders, ``layout``, ``columns``, ``n_rows`` and ``inspected_at``."""
         stored = no_rows(self.spark, _ENTRY) if self.is_empty() else self.table.read()
         layout = F.when(F.col("hour").isNull(), "flat").otherwise("hourly")
         return stored.withColumn("layout", layout)

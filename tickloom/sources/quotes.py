@@ -16,7 +16,6 @@ from operator import or_
 
 from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from tickloom.functions.clock import DAY_MS, HOUR_MS, shifted, utc_date
 from tickloom.operators.frames import broadcast_if_small, lookup

@@ -171,10 +171,10 @@ class SharedStore(Store):
         last = self.log.record(self.log.last())
         done = f"{self.log.path(last['number'])}/done"
         if last["number"] and not self.files.exists(done):
-            retired, replaced = self.state_path(f"retired/{last['number']}"), self._replaced
-            moves = ((f"{self.root}/{f}", f"{retired}/{f}") for f in replaced(last["stage"]))
+            stage, retired = last["stage"], self.state_path(f"retired/{last['number']}")
+            moves = ((f"{self.root}/{file}", f"{retired}/{file}") for file in self._replaced(stage))
             try:
-                self.files.move_into(f"{self.log.stages}/{last['stage']}/rows", self.root)
+                self.files.move_into(f"{self.log.stages}/{stage}/rows", self.root)
                 self.files.move_all(moves)
             except Exception:
                 # The writer itself may finish first, and clear its stage away.

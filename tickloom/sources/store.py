@@ -59,8 +59,8 @@ class Store:
     """Parquet files below ``root``, in folders by ``partitions`` and sorted by ``order``.
 
     Without a ``schema``, that of the files is used. If it ``shares_root`` with files that lie above
-    its own folders, it neither reads nor changes those. It belongs to one job at a time; a table that
-    several jobs write is a `SharedStore`.
+    its own folders, it neither reads nor changes those. It belongs to one job at a time; a table
+    that several jobs write is a `SharedStore`.
     """
 
     spark: SparkSession

@@ -33,7 +33,7 @@ def file_stream(
     """A Parquet file, or a folder into which such files arrive, as a stream.
 
     A file is known by its path alone: it is read once, however old it is and however often it is
-    delivered again. A micro-batch takes at most ``files_per_batch``, and the rest wait for the next.
+    delivered again. A micro-batch takes at most ``files_per_batch``; the rest wait for the next.
     """
     folder, _, name = path.rstrip("/").rpartition("/")
     limits = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": _ANY_AGE}

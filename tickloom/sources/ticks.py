@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,7 +48,8 @@ class TickKind:
         """The ticks of the first location that has files, be it a store or a plain table."""
         for location in locations:
             if FileSystem(spark, location).first_data_file(location):
-                return spark.read.schema(self.schema).parquet(location).select(*self.columns)
+                scan = partial(spark.read.schema(self.schema).parquet, location)
+                return self.store(spark, location).between_rewrites(scan).select(*self.columns)
         raise FileNotFoundError(f"there are no {self.name} files under {' or '.join(locations)}")
 
 

@@ -1,8 +1,8 @@
 """A feature store in which every write publishes a whole new version, in one atomic step.
 
 A write adds files for the dates that it produces and never touches older ones. A version is an
-index that says which write holds each date. So a reader keeps the version it began with, any earlier
-version can be read by its number, and rolling back copies nothing.
+index that says which write holds each date. So a reader keeps the version it began with, any
+earlier version can be read by its number, and rolling back copies nothing.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ class VersionedStore(FeatureStore):
         folders: DataFrame | None = None,
         check: Callable[[DataFrame], None] | None = None,
     ) -> None:
-        """Publish a version with ``rows`` in place of their dates, and without other ``folders``."""
+        """Publish a version with ``rows`` for their dates, and without other ``folders``."""
         if self.files.first_data_file(self.root):
             raise ValueError(f"{self.root} is a plain store; keep versions in a new folder")
         base, names = self.for_update(), list(self.partitions)
@@ -123,7 +123,8 @@ class VersionedStore(FeatureStore):
         schema = with_folder_fields([], (*self.partitions, STAGE))
         if "index" not in self.pinned:
             return no_rows(self.spark, schema)
-        entries = self.spark.read.schema(schema).parquet(f"{self.log.stages}/{self.pinned['index']}")
+        path = f"{self.log.stages}/{self.pinned['index']}"
+        entries = self.spark.read.schema(schema).parquet(path)
         for column, value in partition.items():
             entries = entries.where(F.col(column) == value)
         return entries
