@@ -69,11 +69,15 @@ def test_misleading_names_hide_no_content(spark, weights):
         f"<form>{menu}<div>{body}</div><footer>{noise}</footer></form>",
         f"{menu}<article class='post category-social'>{body}</article>",
         f"<article class='post comments-open'>{body}<div class=comments>{noise}</div></article>",
+        f"<div class='page sticky-header'>{menu}<div>{body}</div></div>",
+        f"<nav>{LINKS}<main>{body}</main>",
         f"<article>{body}<section id=responses><p>{noise}</p></section></article>",
     ]
     cases = dict.fromkeys(layouts, f"Title {text}") | {
         f"<p>{text} at <span class=share-price>12 euro</span> now": f"{text} at 12 euro now",
         f"<form>{menu}<p>{text}</form>": text,
+        f"<div class=menu-closed>{menu}<p>{text}</div>": text,
+        f"<div class=cookie-notice>{text}</div>": "",
     }
     assert column(extract_main_text(pages(spark, [*cases]), weights), "text") == [*cases.values()]
 

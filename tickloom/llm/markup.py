@@ -48,6 +48,9 @@ HINTS = _HINT_TAGS | _HINT_WORDS | {"hidden"}
 # Hints that are often found on an element around the whole page.
 _LAYOUT = frozenset("form sidebar widget".split())
 
+# Hints of a page's own parts. What holds one of them is probably the page.
+_LANDMARKS = frozenset("footer header nav".split())
+
 # Comments, elements whose content is never shown, declarations, and tags; each may be cut off.
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -79,11 +82,16 @@ class Token(NamedTuple):
 
 @dataclass(slots=True)
 class _Suspect:
-    """The page or an element with a hint, and what it holds outside further such elements."""
+    """The page or an element with a hint, and what it holds outside further such elements.
+
+    A hint ``is_declared`` if it is the element's very tag, or if the element is hidden.
+    """
 
     hint: str = ""
     outer: _Suspect | None = None
     in_block: _Element | None = None
+    is_declared: bool = False
+    may_wrap: bool = False
     n_words: int = 0
     has_title: bool = False
     has_mark: bool = False
@@ -92,9 +100,8 @@ class _Suspect:
 
     def claim(self) -> int:
         """How strongly this seems to hold the content: its words, times the signs of an article."""
-        if self.outer and not (self.has_title or self.has_mark or self.hint in _LAYOUT):
-            return 0
-        if self.hint in ("aside", "footer", "header", "hidden", "nav"):
+        signs = (self.has_title, self.has_mark)
+        if not (all(signs) if self.is_declared else any(signs) or self.may_wrap):
             return 0
         return self.n_words * 8**self.has_title * 3**self.has_mark * (1 if self.outer else 4)
 
@@ -136,7 +143,7 @@ class _Reader:
     """Follows the open elements, forgiving the end tags that browsers forgive."""
 
     def __init__(self) -> None:
-        self._suspects = [_Suspect()]
+        self._suspects = [_Suspect(may_wrap=True)]
         self._stack, self._open = [_Element("body", "body", self._suspects[0])], Counter()
         self._containers: list[_Element] = []
         self._found: list[tuple[_Element, str, str | None, int]] = []
@@ -177,8 +184,10 @@ class _Reader:
         around = self._stack[-1]
         suspect, hint = around.suspect, _hint(name, attributes, self._open)
         if hint:
-            may_be_prose = not (name in BLOCKS or name == hint or hint in _ADVERTS | {"hidden"})
-            suspect = _Suspect(hint, suspect, around if may_be_prose else None)
+            suspect.may_wrap |= hint in _LANDMARKS and suspect.hint not in _ADVERTS | _COMMENTS
+            is_declared = hint in (name, "hidden") and hint not in _LAYOUT
+            in_block = None if name in BLOCKS or is_declared or hint in _ADVERTS else around
+            suspect = _Suspect(hint, suspect, in_block, is_declared, may_wrap=hint in _LAYOUT)
             self._suspects.append(suspect)
         # Each of the readers' comments is often an article of its own.
         if name == "main" or (name == "article" and around.suspect.hint not in _COMMENTS):
