@@ -158,6 +158,11 @@ def test_only_requested_frames_are_read_and_damage_is_noticed(spark, tmp_path):
         FrameReader(pa.BufferReader(content[:-1]))
 
 
+def test_a_folder_that_only_spark_can_reach_is_refused_at_once(spark):
+    with pytest.raises(ValueError, match="can't reach madeup://tokens"):
+        write_tokens(documents(spark, ["a"]), "madeup://tokens", "unread.json", 2)
+
+
 def test_no_documents_give_no_files(spark, tmp_path):
     tokenizer = tokenizer_file(queries.TRAINING_TOKENIZER)
     write_tokens(documents(spark, [], shard=[]), str(tmp_path), tokenizer, 2)

@@ -66,6 +66,10 @@ def write_tokens(
     texts' hashes, and rows without an id come last. A long text is never split or cut, other
     columns are ignored, and an empty table gives no shards.
     """
+    try:
+        FileSystem.from_uri(folder)
+    except (OSError, pa.ArrowException) as error:
+        raise ValueError(f"shards are written by PyArrow, which can't reach {folder}") from error
     use_small_batches()
     definition, memo = Path(tokenizer).read_text(encoding="utf-8"), worker_memo()
     texts = documents.select(F.col("doc_id").cast("long"), utf8().alias("text"))
