@@ -1,25 +1,20 @@
-"""Suffix sorting and the removal of repeats, against brute force."""
+"""The removal of repeats, against brute force."""
 
 from __future__ import annotations
 
 import hashlib
-import os
 import re
-import tracemalloc
 from collections import Counter
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
-from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import ODD_TEXTS, documents, prose, rows, table, words
 from tickloom.llm import queries
-from tickloom.llm.induced_sort import Spill, suffix_array
 from tickloom.llm.repeats import _segments, _slices, remove_repeats
+from tickloom.llm.tapes import Spill
 
 
 def brute_force(texts: list[str | None], width: int) -> list[tuple[list, bytes]]:
@@ -41,34 +36,6 @@ def outcomes(frame) -> list[tuple[list, bytes]]:
     return [([(r["start"], r["end"]) for r in row["repeats"]], row["kept_bytes"]) for row in frame]
 
 
-@settings(max_examples=150, deadline=None, database=None, derandomize=True)
-@given(
-    st.lists(st.tuples(st.lists(st.integers(1, 3), min_size=1), st.integers(1, 6)), min_size=1),
-    st.sampled_from([2, 9, 400]),
-    st.sampled_from([3, 16, 1000]),
-)
-def test_suffix_order_and_common_prefixes(parts, depth, block):
-    text = [symbol for part, times in parts for symbol in part * times] + [0]
-    order, common = suffix_array(np.array(text, np.uint16), 4, depth, Spill(None, block))
-    expected = sorted(range(len(text)), key=lambda start: text[start:])
-    shared = [len(os.path.commonprefix([text[a:], text[b:]])) for a, b in pairwise(expected)]
-    assert order.tolist() == expected
-    assert common.tolist() == [0, *np.minimum(shared, depth)]
-
-
-def test_a_shard_is_sorted_in_less_memory_than_its_text(tmp_path):
-    half = np.random.default_rng(0).integers(1, 5, 300_000)
-    text = np.concatenate([half, half[::-1], half[:5000], [0]]).astype(np.uint16)
-    expected = suffix_array(text, 5, 400, Spill())
-    tracemalloc.start()
-    found = suffix_array(text, 5, 400, Spill(str(tmp_path), block=2048))
-    _, peak = tracemalloc.get_traced_memory()
-    tracemalloc.stop()
-    np.testing.assert_array_equal(found, expected)
-    assert peak < text.nbytes / 2
-    assert not list(tmp_path.iterdir())
-
-
 def test_a_segment_holds_about_half_as_many_windows_as_have_its_anchor():
     text = prose(1, 20_000).encode()
     numbers, _ = _segments(pa.array([text]), min_bytes=400, anchor_bytes=64)

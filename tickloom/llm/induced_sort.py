@@ -1,248 +1,326 @@
-"""The suffix array of one shard, with common-prefix lengths, by induced sorting on disk.
+"""The suffix array of one shard, with common-prefix lengths, by external induced sorting.
 
 A suffix is *rising* if it is smaller than the next one and *falling* otherwise; a rising suffix
 after a falling one is a *valley*. Once the valleys are in order, one upward sweep through a
 priority queue puts all falling suffixes in order and one downward sweep all rising ones. The
-valleys are ordered by recursion on the names of the stretches between them. Common-prefix lengths
-travel with the suffixes through the queues and back up the recursion.
+valleys are ordered by recursion on the names of the stretches between them.
+
+Texts, queues and results are tapes, of which memory holds a few blocks. A suffix travels as a tuple
+with the symbols before it and its common-prefix values, so a sweep doesn't consult the text. Only a
+stretch longer than a tuple can carry, which is rare in prose, costs a small extra read.
 
 See Nong, Zhang and Chan, "Two efficient algorithms for linear time suffix array construction", and
-Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external memory". Unlike there,
-tuples don't carry the symbols before them: those are looked up in the mapped text.
+Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external memory".
 """
 
 from __future__ import annotations
 
-import tempfile
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 
 import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
 
-from tickloom.llm.texts import run_offsets
-
-# Start positions of suffixes, and the length of the prefix that each shares with the one before.
-Suffixes = tuple[np.ndarray, np.ndarray]
+from tickloom.llm.suffix_queue import SuffixQueue
+from tickloom.llm.tapes import Buckets, Tape, look_up, packed
 
 MAX_DEPTH = np.iinfo(np.int16).max - 2
 
+# How many symbols a tuple carries.
+_CARRIED = 7
 
-@dataclass(frozen=True)
-class Spill:
-    """Keeps every array of over ``block`` items in a file, so that memory holds only blocks.
-
-    The files lie in ``folder`` without a name and vanish with their array or their process.
-    Without a folder, all arrays stay in memory.
-    """
 
-    folder: str | None = None
-    block: int = 1 << 18
+def suffix_array(text: Tape, n_symbols: int, depth: int) -> Iterator[np.ndarray]:
+    """Blocks of all suffixes in order: ``position``, and the prefix in ``common`` with the last.
 
-    def zeros(self, length: int, dtype: type | np.dtype) -> np.ndarray:
-        if self.folder is None or length <= self.block:
-            return np.zeros(length, dtype)
-        with tempfile.TemporaryFile(dir=self.folder) as file:
-            return np.asarray(np.memmap(file, dtype, "w+", shape=(length,)))
+    Common prefixes are counted up to ``depth``. The text holds symbols below ``n_symbols`` and ends
+    in its only 0, after at least one other.
+    """
+    return _turned(_Level(text, n_symbols, depth).descending_suffixes())
 
-    def blocks(self, length: int) -> list[slice]:
-        return [slice(at, min(at + self.block, length)) for at in range(0, length, self.block)]
 
+def _turned(suffixes: Tape) -> Iterator[np.ndarray]:
+    """Suffixes in the opposite order, in which each common prefix passes to the other neighbour."""
+    carried = 0
+    for block in suffixes.backwards():
+        common = np.append(carried, block["common"])
+        block["common"], carried = common[:-1], common[-1]
+        yield block
 
-class SuffixQueue:
-    """A disk-backed priority queue of (position, common prefix), first in first out per key.
 
-    Each key's share is known beforehand, so it gets its own stretch of the file: pushes append to
-    the stretches and pops read the file once from front to back. Slot 0 and the last are padding.
-    """
+class _Level:
+    """One text of the recursion.
 
-    def __init__(self, shares: np.ndarray, descending: bool, spill: Spill) -> None:
-        direction = -1 if descending else 1
-        filled_to = spill.zeros(len(shares) + 1, shares.dtype)
-        np.cumsum(shares[::direction], dtype=shares.dtype, out=filled_to[1:])
-        self.size, self.head, self._block = int(filled_to[-1]), 1, spill.block
-        self._filled_to = filled_to[:-1][::direction]
-        self._filled = spill.zeros(self.size + 2, np.bool_)
-        self.positions = spill.zeros(self.size + 2, shares.dtype)
-        self.common = spill.zeros(self.size + 2, np.int16)
-
-    def push(self, keys: np.ndarray, positions: np.ndarray, common: np.ndarray | int) -> None:
-        """Add tuples, among which equal keys stand together."""
-        runs = run_offsets(keys)
-        firsts, sizes = runs[:-1], runs[1:] - runs[:-1]
-        distinct = keys[firsts]
-        slots = (self._filled_to[distinct] - firsts).repeat(sizes) + np.arange(1, len(keys) + 1)
-        self._filled_to[distinct] += sizes
-        self.positions[slots], self.common[slots], self._filled[slots] = positions, common, True
-
-    def pop(self) -> slice:
-        """The slots of the foremost tuples: up to a block of those that none can overtake."""
-        ahead = self._filled[self.head : self.head + self._block]
-        start, self.head = self.head, self.head + (int(ahead.argmin()) or len(ahead))
-        return slice(start, self.head)
-
-    def backwards(self) -> Suffixes:
-        """All that went through the queue, last first."""
-        return self.positions[-2:0:-1], self.common[:1:-1]
-
-
-def suffix_array(text: np.ndarray, n_symbols: int, depth: int, spill: Spill) -> Suffixes:
-    """All suffixes in order, with common prefixes counted up to ``depth``.
-
-    The text holds symbols below ``n_symbols`` and ends in its only 0, after at least one other.
+    A tuple's ``key`` is twice its first symbol, plus one if it rises, and that symbol ``repeats``
+    so often. The first ``left`` symbols of ``before`` precede it in the text. `_Names` and
+    `_CommonPrefixes` say what ``origin``, ``common`` and ``tail`` hold.
     """
-    level = _Level(text, n_symbols, depth, spill)
-    names, n_names = level.name_stretches()
-    if n_names < len(names):
-        order, shared = suffix_array(names, n_names, depth, spill)
-    else:
-        order, shared = spill.zeros(n_names, names.dtype), spill.zeros(n_names, np.int16)
-        for block in spill.blocks(n_names):
-            order[names[block]] = np.arange(block.start, block.stop)
-    return level.induce(level.sorted_valleys(order, shared), measure=True)
-
 
-class _Level:
-    """One text of the recursion. A suffix's key is twice its first symbol, plus one if rising."""
-
-    def __init__(self, text: np.ndarray, n_symbols: int, depth: int, spill: Spill) -> None:
-        self.text, self.depth, self.spill = text, depth, spill
-        self.index = np.int32 if len(text) < 2**30 else np.int64
-        self.keys = spill.zeros(len(text), np.uint16 if n_symbols < 2**15 else self.index)
-        self.repeats = spill.zeros(len(text), np.int16)
-        self._classify()
-
-        self.upward_shares = spill.zeros(2 * n_symbols, self.index)
-        self.downward_shares = spill.zeros(2 * n_symbols, self.index)
-        valleys, found, one = spill.zeros(len(text) // 2, self.index), 0, self.index(1)
-        for block in spill.blocks(len(text)):
-            keys, here = self.keys[block], self._valleys_among(np.arange(block.start, block.stop))
-            np.add.at(self.downward_shares, keys, one)
-            np.add.at(self.upward_shares, np.append(keys[keys & 1 == 0], self.keys[here]), one)
-            valleys[found : found + len(here)] = here
-            found += len(here)
-        self.valleys = valleys[:found]
-
-    def _classify(self) -> None:
-        """From right to left, find each suffix's key and how often its first symbol repeats."""
-        self.keys[-1] = self.repeats[-1] = 1
-        for block in reversed(self.spill.blocks(len(self.text) - 1)):
-            here, after = self.text[block], self.text[block.start + 1 : block.stop + 1]
+    def __init__(self, text: Tape, n_symbols: int, depth: int) -> None:
+        self.text, self.size, self.depth, self.spill = text, len(text), depth, text.spill
+        self.index = index = np.int32 if self.size < 2**30 else np.int64
+        self.symbol = symbol = np.int16 if n_symbols < 2**14 else index
+        self.suffix = np.dtype([("position", index), ("common", np.int16)])
+        self.tuple = np.dtype(
+            [("position", index), ("origin", index), ("key", symbol), ("before", symbol, _CARRIED)]
+            + [(name, np.int16) for name in ("left", "repeats", "common", "tail")]
+        )
+        # Both list the valleys from right to left: as tuples, and with the symbols they begin with.
+        self.valleys = Tape(self.tuple, self.spill)
+        self.openings = Tape([("position", index), ("symbols", symbol, _CARRIED)], self.spill)
+        self.upward_shares, self.downward_shares = self._shares(self._classify(), 2 * n_symbols)
+
+    def descending_suffixes(self) -> Tape:
+        """All suffixes, largest first, each with the prefix that it shares with the one before."""
+        suffixes = Tape(self.suffix, self.spill)
+        for tuples in self._induce(self._sorted_valleys(), _CommonPrefixes):
+            positions = tuples["position"] % self.size
+            suffixes.append(packed(self.suffix, position=positions, common=tuples["common"]))
+        return suffixes
+
+    def _symbols(self, start: int, stop: int) -> np.ndarray:
+        """A part of the text, read as a ring: the final 0 also precedes the first symbol."""
+        size = self.size
+        if 0 <= start and stop <= size:
+            return self.text.read(slice(start, stop))
+        laps = range(start // size * size, stop, size)
+        return self.text.read(*(slice(max(start - lap, 0), min(stop - lap, size)) for lap in laps))
+
+    def _classify(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """From right to left, record the valleys; give all keys and whether they are valleys'."""
+        next_rises, next_repeats = True, 0
+        for block in reversed(self.spill.blocks(self.size)):
+            around = self._symbols(block.start - _CARRIED, block.stop + _CARRIED)
+            around = sliding_window_view(around.astype(self.symbol), 2 * _CARRIED + 1)
+            before, here, after = around.T[_CARRIED - 1 : _CARRIED + 2]
             at = np.arange(len(here))
             run_end = np.minimum.accumulate(np.where(here != after, at, len(at))[::-1])[::-1]
-            rising = np.append(here < after, self.keys[block.stop] & 1)[run_end]
-            repeats = run_end - at + np.where(run_end == len(at), self.repeats[block.stop], 1)
-            self.keys[block] = 2 * here.astype(self.keys.dtype) + rising
-            self.repeats[block] = np.minimum(repeats, self.depth)
-
-    def _valleys_among(self, positions: np.ndarray) -> np.ndarray:
-        return positions[self.keys[positions] & 1 > self.keys[positions - 1] & 1]
-
-    def name_stretches(self) -> tuple[np.ndarray, int]:
-        """The shorter text: the rank of each stretch from one valley to the next, ends included."""
-        spill, valleys = self.spill, self.valleys
-        numbers = spill.zeros(len(self.text) // 2 + 1, self.index)
-        for block in spill.blocks(len(valleys)):
-            numbers[valleys[block] // 2] = np.arange(block.start, block.stop)
-        unordered = (valleys[block] for block in spill.blocks(len(valleys)))
-        seeds = ((part[self.keys[part].argsort(kind="stable")], 0) for part in unordered)
-        by_stretch, _ = self.induce(seeds, measure=False)
-
-        # The final 0 comes first and keeps the name 0.
-        names, last_name, starts = spill.zeros(len(valleys), self.index), 0, valleys[-1:]
-        for block in spill.blocks(len(by_stretch) - 1):
-            starts = np.append(starts[-1], self._valleys_among(by_stretch[1:][block]))
-            number = numbers[starts // 2]
-            sizes = valleys.take(number + 1, mode="clip") - starts + 1
-            limits = np.where(sizes[1:] == sizes[:-1], sizes[1:], 0)
-            is_new = self._matching(starts[:-1], starts[1:], limits) < sizes[1:]
-            names[number[1:]] = last_name + is_new.cumsum()
-            last_name += int(is_new.sum())
-        return names, last_name + 1
-
-    def sorted_valleys(self, order: np.ndarray, shared: np.ndarray) -> Iterator[Suffixes]:
-        """Translate the shorter text's suffixes, and their shared stretches, into this text's."""
-        for block in self.spill.blocks(len(order)):
-            this, previous = order[block], order[np.arange(block.start - 1, block.stop - 1)]
-            left, right = self.valleys[previous + shared[block]], self.valleys[this + shared[block]]
-            whole = np.minimum(right - self.valleys[this], self.depth)
-            limits = np.where(left == right, 0, self.depth - whole)
-            yield self.valleys[this], whole + self._matching(left, right, limits)
+            rises = np.append(here < after, next_rises)[run_end]
+            repeats = run_end - at + np.where(run_end == len(at), next_repeats, 1)
+            next_rises, next_repeats = rises[0], repeats[0]
+
+            keys, is_valley = 2 * here + rises, rises & (before > here)
+            at = np.flatnonzero(is_valley)[::-1]
+            positions, around = at + block.start, around[at]
+            tuples = packed(self.tuple, position=positions, key=keys[at], left=_CARRIED)
+            tuples["before"] = around[:, :_CARRIED]
+            tuples["repeats"] = np.minimum(repeats[at], self.depth)
+            self.valleys.append(tuples)
+            self.openings.append(
+                packed(self.openings.dtype, position=positions, symbols=around[:, _CARRIED:-1])
+            )
+            yield keys, is_valley
+
+    def _shares(
+        self, classified: Iterable[tuple[np.ndarray, np.ndarray]], n_keys: int
+    ) -> tuple[Tape, Tape]:
+        """Each key's share of a sweep: upward of falling suffixes and valleys, downward of all."""
+        spill, tally = self.spill, [("key", self.index), ("upward", np.int8), ("n", self.index)]
+        tallies = Buckets(tally, spill, lambda counted: counted["key"] // spill.block)
+        for keys, is_valley in classified:
+            kinds = 2 * keys.astype(np.int64) + (is_valley | (keys & 1 == 0))
+            kinds, counts = np.unique(kinds, return_counts=True)
+            tallies.add(packed(tally, key=kinds >> 1, upward=kinds & 1, n=counts))
+        upward, both = Tape(self.index, spill), Tape(self.index, spill)
+        for number, keys in enumerate(spill.blocks(n_keys)):
+            shares = np.zeros(2 * (keys.stop - keys.start), self.index)
+            for part in tallies.drain(number):
+                np.add.at(shares, 2 * (part["key"] - keys.start) + part["upward"], part["n"].copy())
+            upward.append(shares[1::2])
+            both.append(shares[::2] + shares[1::2])
+        return upward, Tape(self.index, spill, both.backwards())
+
+    def _valley_order(self) -> Iterator[np.ndarray]:
+        """The suffix array of the shorter text that names each stretch from valley to valley."""
+        names, n_names = self._name_stretches()
+        if n_names < len(names):
+            yield from suffix_array(names, n_names, self.depth)
+            return
+        spill, pair = self.spill, [("name", self.index), ("position", self.index)]
+        by_name = Buckets(pair, spill, lambda pairs: pairs["name"] // spill.block)
+        for rows, block in zip(spill.blocks(n_names), names):
+            by_name.add(packed(pair, name=block, position=np.arange(rows.start, rows.stop)))
+        for pairs in map(by_name.take, range(len(spill.blocks(n_names)))):
+            yield packed(self.suffix, position=pairs["position"][pairs["name"].argsort()])
+
+    def _name_stretches(self) -> tuple[Tape, int]:
+        """The rank of each stretch, ends included, in text order; and how many ranks there are."""
+        spill, pair = self.spill, [("position", self.index), ("from_top", self.index)]
+        by_position = Buckets(pair, spill, lambda pairs: pairs["position"] // spill.block)
+        n_names, last_origin = 0, -1
+        for tuples in self._induce(self.valleys, _Names):
+            (at,) = (tuples["key"] & ~_keys_before(tuples) & 1).nonzero()
+            if len(at):
+                origins, positions = tuples["origin"][at], tuples["position"][at] % self.size
+                from_top = n_names + (origins != _shifted(origins, last_origin)).cumsum()
+                by_position.add(packed(pair, position=positions, from_top=from_top))
+                n_names, last_origin = int(from_top[-1]), origins[-1]
+        names = Tape(self.index, spill)
+        for pairs in map(by_position.take, range(len(spill.blocks(self.size)))):
+            names.append(n_names - pairs["from_top"][pairs["position"].argsort()])
+        return names, n_names
+
+    def _sorted_valleys(self) -> Iterator[np.ndarray]:
+        """The valleys in order. Neighbours share whole stretches, and the opening of one more."""
+        order, last = Tape(self.suffix, self.spill, self._valley_order()), len(self.valleys) - 1
+
+        def partings() -> Iterator[np.ndarray]:
+            previous = last
+            for block in order:
+                pairs = np.array([_shifted(block["position"], previous), block["position"]])
+                previous = pairs[1, -1]
+                yield last - (pairs + block["common"]).ravel()
+
+        valleys = look_up(self.valleys, (last - block["position"] for block in order))
+        for tuples, openings in zip(valleys, look_up(self.openings, partings())):
+            left, right = openings.reshape(2, -1)
+            whole = right["position"] - tuples["position"]
+            common = whole + self._matching(left, right, self.depth - whole)
+            tuples["common"] = np.minimum(common, self.depth)
+            yield tuples
 
     def _matching(self, left: np.ndarray, right: np.ndarray, limits: np.ndarray) -> np.ndarray:
-        """How many symbols agree from each pair of positions, up to its limit."""
-        matched, pairs, step = np.zeros(len(left), self.index), np.flatnonzero(limits), 0
-        while len(pairs):
-            pairs = pairs[self.text[left[pairs] + step] == self.text[right[pairs] + step]]
-            step += 1
-            matched[pairs] = step
-            pairs = pairs[limits[pairs] > step]
+        """How many symbols agree from each pair of openings, at least up to its limit."""
+        matched, agree = np.zeros(len(left), np.int16), np.ones(len(left), np.bool_)
+        for one, other in zip(left["symbols"].T, right["symbols"].T):
+            agree &= one == other
+            matched += agree
+        for pair in np.flatnonzero(agree & (limits > _CARRIED)):
+            starts = int(left["position"][pair]), int(right["position"][pair])
+            one, other = (self._symbols(start, start + int(limits[pair])) for start in starts)
+            matched[pair] = np.append(one == other, False).argmin()
         return matched
 
-    def induce(self, valleys: Iterable[Suffixes], measure: bool) -> Suffixes:
-        """Extend an order of the valleys to all suffixes; with ``measure``, common prefixes too."""
-        falling = self._falling_among(*self._sweep(valleys, False, measure))
-        order, common = self._sweep(falling, True, measure)
-        order[0] = len(self.text) - 1  # The final 0 was pushed as the position before the first.
-        return order, common
+    def _induce(
+        self, valleys: Iterable[np.ndarray], tracker: type[_Names | _CommonPrefixes]
+    ) -> Iterator[np.ndarray]:
+        """Extend an order of the valleys to all suffixes, which come out largest first."""
+
+        def falling() -> Iterator[np.ndarray]:
+            upward = self._sweep(valleys, False, tracker(self.depth))
+            parts = (tuples.compress(tuples["key"] & 1 == 0) for tuples in upward)
+            yield from _turned(Tape(self.tuple, self.spill, parts))
 
-    def _falling_among(self, positions: np.ndarray, common: np.ndarray) -> Iterator[Suffixes]:
-        for block in self.spill.blocks(len(positions)):
-            falls = self.keys[positions[block]] & 1 == 0
-            yield positions[block][falls], common[block][falls]
+        return self._sweep(falling(), True, tracker(self.depth))
 
-    def _sweep(self, seeds: Iterable[Suffixes], downward: bool, measure: bool) -> Suffixes:
+    def _sweep(
+        self, seeds: Iterable[np.ndarray], downward: bool, tracker: _Names | _CommonPrefixes
+    ) -> Iterator[np.ndarray]:
         """Pop suffixes in order; each pushes the one before it, if that is of the sweep's kind."""
         shares = self.downward_shares if downward else self.upward_shares
-        queue = SuffixQueue(shares, downward, self.spill)
-        for positions, common in seeds:
-            queue.push(self.keys[positions], positions, common)
-        minima = _RangeMinima(self.spill.zeros(len(shares), self.index), self.depth)
-        while queue.head <= queue.size:
-            slots = queue.pop()
-            before = queue.positions[slots].astype(np.intp) - 1
-            keys = self.keys[before]
-            pushing = (keys & 1 == downward).nonzero()[0]
-            pushing = pushing[keys[pushing].argsort(kind="stable")]
-            keys, common = keys[pushing], 0
-            if measure:
-                self._measure_borders(queue, slots)
-                common = minima.extend(slots, queue.common[slots], pushing, keys)
-            queue.push(keys, before[pushing], common)
-        return queue.backwards()
-
-    def _measure_borders(self, queue: SuffixQueue, slots: slice) -> None:
-        """Neighbours of different keys share nothing but repeats of their first symbol."""
-        positions = queue.positions[slots.start - 1 : slots.stop]
-        keys = self.keys[positions]
-        borders = (keys[1:] != keys[:-1]).nonzero()[0]
-        left, right = positions[borders], positions[borders + 1]
-        repeats = np.minimum(self.repeats[left], self.repeats[right])
-        queue.common[slots][borders] = repeats * (self.text[left] == self.text[right])
-
-
-class _RangeMinima:
+        queue = SuffixQueue(self.tuple, shares, downward)
+        for tuples in seeds:
+            queue.push(tuples)
+        for popped in queue:
+            self._refill(popped)
+            keys = _keys_before(popped)
+            (pushing,) = (keys & 1 == downward).nonzero()
+            pushing = pushing[queue.turns(keys[pushing]).argsort(kind="stable")]
+            pushed = popped.take(pushing)
+            pushed["key"] = keys[pushing]
+            pushed["position"] -= 1
+            pushed["left"] -= 1
+            tracker.carry(popped, pushing, pushed)
+            queue.push(pushed)
+            yield popped
+
+    def _refill(self, tuples: np.ndarray) -> None:
+        """Give more symbols to the tuples that have used up theirs."""
+        (empty,) = (tuples["left"] == 0).nonzero()
+        if len(empty):
+            positions = tuples["position"][empty].tolist()
+            tuples["before"][empty] = [self._symbols(at - _CARRIED, at) for at in positions]
+            tuples["left"][empty] = _CARRIED
+
+
+def _keys_before(tuples: np.ndarray) -> np.ndarray:
+    """The keys of the suffixes that are one symbol longer."""
+    # ``before`` follows ``key``, so in a flat view the wanted symbol lies ``left`` past the key.
+    symbol, offset = tuples.dtype.fields["key"]
+    flat, step = tuples.view(symbol), tuples.itemsize // symbol.itemsize
+    doubled = 2 * flat[np.arange(offset // symbol.itemsize, len(flat), step) + tuples["left"]]
+    return doubled + (doubled < tuples["key"])
+
+
+def _shifted(values: np.ndarray, first: int) -> np.ndarray:
+    """Each value's predecessor."""
+    before = np.empty(len(values), values.dtype)
+    before[0], before[1:] = first, values[:-1]
+    return before
+
+
+class _Names:
+    """Numbers the popped suffixes, alike where they agree up to their next valley.
+
+    A waiting tuple's ``origin`` is the number of the suffix that pushed it, a popped one's its own.
+    """
+
+    def __init__(self, _depth: int) -> None:
+        self._key, self._origin, self._name = -1, 0, 0
+
+    def carry(self, popped: np.ndarray, pushing: np.ndarray, pushed: np.ndarray) -> None:
+        keys, origins = popped["key"], popped["origin"]
+        is_new = (keys != _shifted(keys, self._key)) | (origins != _shifted(origins, self._origin))
+        names = self._name + is_new.cumsum()
+        self._key, self._origin, self._name = keys[-1], origins[-1], names[-1]
+        popped["origin"], pushed["origin"] = names, names[pushing]
+
+
+class _CommonPrefixes:
     """Common prefixes of pushed suffixes, from those of the popped suffixes that pushed them.
 
     Two suffixes pushed in turn under one key share their first symbol, and after it the least of
-    the common prefixes that were popped between the two pushes.
+    the common prefixes that were popped between the two pushes. A tuple takes along the number of
+    its batch as ``origin``, the least since the batch's start or last such push as ``common``, and
+    the least in the rest of the batch as ``tail``. Nothing is kept per key, only a least per batch.
     """
 
-    def __init__(self, pushed_from: np.ndarray, depth: int) -> None:
-        self._pushed_from, self._depth = pushed_from, depth
-        self._last_at_most = np.zeros(depth + 1, np.int64)
-
-    def extend(
-        self, slots: slice, common: np.ndarray, pushing: np.ndarray, keys: np.ndarray
-    ) -> np.ndarray:
-        """Take in popped tuples, of which those numbered ``pushing`` push these sorted keys."""
-        least = np.empty(len(keys), np.int16)
-        if len(keys):
-            runs = run_offsets(keys)
-            firsts, distinct = runs[:-1], keys[runs[:-1]]
-            least[1:] = np.minimum.reduceat(np.append(common[1:], common[:1]), pushing)[:-1]
-            earlier = self._last_at_most.searchsorted(self._pushed_from[distinct], "right")
-            least[firsts] = np.minimum(np.minimum.accumulate(common)[pushing[firsts]], earlier)
-            self._pushed_from[distinct] = pushing[runs[1:] - 1] + slots.start
-        self._last_at_most[common] = np.arange(slots.start, slots.stop)
-        np.maximum.accumulate(self._last_at_most, out=self._last_at_most)
-        return np.minimum(least + 1, self._depth)
+    def __init__(self, depth: int) -> None:
+        self._depth, self._n_batches = depth, 0
+        self._last = {"key": -2, "origin": 0, "repeats": 0, "tail": 0}
+        # Entry [b, k] is the least of the 2 ** k batches that end with batch b.
+        self._least = np.zeros((1, 1), np.int16)
+
+    def carry(self, popped: np.ndarray, pushing: np.ndarray, pushed: np.ndarray) -> None:
+        longer = np.minimum(self._settle(popped) + 1, self._depth)
+        heads = np.minimum.accumulate(longer)
+        if len(pushed):
+            keys, later = pushed["key"], np.append(longer[1:], np.int16(self._depth))
+            between = _shifted(np.minimum.reduceat(later, pushing), 0)
+            pushed["common"] = np.where(keys == _shifted(keys, -1), between, heads[pushing])
+            pushed["tail"] = np.minimum.accumulate(later[::-1])[::-1][pushing]
+            pushed["origin"] = self._n_batches
+            repeats = pushed["repeats"] * (keys == popped["key"][pushing])
+            pushed["repeats"] = np.minimum(repeats + 1, self._depth)
+        self._add_batch(heads[-1])
+
+    def _settle(self, popped: np.ndarray) -> np.ndarray:
+        """Complete ``common``, now that each tuple stands behind its neighbour."""
+        own = {name: popped[name].copy() for name in self._last}
+        previous = {name: _shifted(own[name], last) for name, last in self._last.items()}
+        self._last = {name: values[-1] for name, values in own.items()}
+        # Neighbours of different keys share nothing but repeats of their first symbol.
+        same_key, same_symbol = own["key"] == previous["key"], own["key"] ^ previous["key"] == 1
+        repeats = np.minimum(own["repeats"], previous["repeats"]) * same_symbol
+        common = np.where(same_key, popped["common"], repeats)
+        (apart,) = (same_key & (own["origin"] != previous["origin"])).nonzero()
+        if len(apart):
+            between = self._between(previous["origin"][apart], own["origin"][apart])
+            common[apart] = np.minimum(np.minimum(previous["tail"][apart], between), common[apart])
+        popped["common"], popped["origin"] = common, 0
+        return common
+
+    def _between(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
+        """The least of the batches that lie strictly between."""
+        gaps = later - earlier - 1
+        level = np.frexp(gaps | 1)[1] - 1
+        ends = self._least[earlier + (1 << level), level], self._least[later - 1, level]
+        return np.where(gaps, np.minimum(*ends), self._depth)
+
+    def _add_batch(self, least: int) -> None:
+        number, row = self._n_batches, [int(least)]
+        if number == len(self._least):
+            self._least = np.pad(self._least, ((0, number), (0, 1)))
+        for level in range((number + 1).bit_length() - 1):
+            row.append(min(row[-1], self._least.item(number - (1 << level), level)))
+        self._least[number, : len(row)] = row
+        self._n_batches += 1

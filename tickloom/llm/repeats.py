@@ -18,11 +18,11 @@ import warnings
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import chain
 from urllib.parse import urlparse
 
 import numpy as np
 import pyarrow as pa
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -38,7 +38,8 @@ from tickloom.llm.frames import (
     utf8,
     with_findings,
 )
-from tickloom.llm.induced_sort import MAX_DEPTH, Spill, suffix_array
+from tickloom.llm.induced_sort import MAX_DEPTH, suffix_array
+from tickloom.llm.tapes import Buckets, Spill, Tape, packed
 from tickloom.llm.texts import flatten, mix, run_offsets, window_starts
 from tickloom.operators.frames import shuffle_partitions
 from tickloom.sources.workspace import materialize, shared_folder
@@ -87,7 +88,7 @@ def remove_repeats(
 
     The other arguments shape the plan, never the result. A shard is dealt about ``shard_bytes`` of
     segments, and at most ``max_variants`` from one anchor. ``spill`` says where shards are sorted:
-    by default in the shared folder if that is a mounted path, else in memory, with a warning.
+    by default in the shared folder, or in memory with a warning if PyArrow can't reach that.
     """
     if not ANCHOR_BYTES <= min_bytes <= MAX_DEPTH:
         raise ValueError(f"min_bytes must be from {ANCHOR_BYTES} to {MAX_DEPTH}")
@@ -99,11 +100,16 @@ def remove_repeats(
 
 
 def _shared_spill(documents: DataFrame) -> Spill:
-    folder = urlparse(shared_folder(documents.sparkSession))
-    if folder.scheme in ("", "file"):
-        return Spill(folder.path)
-    warnings.warn("the shared folder is not mounted, so shards are sorted in memory", stacklevel=3)
-    return Spill()
+    folder = shared_folder(documents.sparkSession)
+    address = urlparse(folder)
+    if address.scheme in ("", "file"):
+        return Spill(address.path)
+    try:
+        FileSystem.from_uri(folder)
+    except (OSError, pa.ArrowException):
+        warnings.warn(f"tasks can't reach {folder}, so shards are sorted in memory", stacklevel=3)
+        return Spill()
+    return Spill(folder)
 
 
 @dataclass(frozen=True)
@@ -239,58 +245,51 @@ def _sorted_repeats(excerpts: DataFrame, min_bytes: int, spill: Spill) -> DataFr
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _shard_repeats(batches, min_bytes, spill)
 
-    shard = Window.partitionBy("shard")
-    sized = excerpts.select(
-        "shard",
-        *_SPAN,
-        "data",
-        F.count("*").over(shard).alias("n_pieces"),
-        F.sum(F.length("data")).over(shard).alias("n_bytes"),
-    )
-    return sized.groupBy("shard").applyInArrow(sort_shard, ", ".join(f"{c} long" for c in _SPAN))
+    shards = excerpts.select("shard", *_SPAN, "data").groupBy("shard")
+    return shards.applyInArrow(sort_shard, ", ".join(f"{name} long" for name in _SPAN))
 
 
 def _shard_repeats(
     batches: Iterator[pa.RecordBatch], min_bytes: int, spill: Spill
 ) -> Iterator[pa.RecordBatch]:
     text, places = _spool(batches, spill)
-    order, common = suffix_array(text, 256 + _FIRST_BYTE, min_bytes, spill)
-    repeated = spill.zeros(len(text), np.bool_)
-    for block in spill.blocks(len(text)):
-        ranks = np.flatnonzero(common[block] == min_bytes) + block.start
-        repeated[order[ranks]] = repeated[order[ranks - 1]] = True
-
-    for block in spill.blocks(len(text)):
-        found = np.flatnonzero(repeated[block]) + block.start
-        piece = np.searchsorted(places["offset"], found, "right") - 1
-        starts = found - places["offset"][piece] + places["start"][piece]
+    repeated, first_piece = _repeated_windows(text, min_bytes), 0
+    for number, symbols in enumerate(text):
+        last_piece = first_piece + np.count_nonzero(symbols == _SEPARATOR)
+        near = places.read(slice(first_piece, min(last_piece + 1, len(places))))
+        found, first_piece = np.sort(repeated.take(number)), last_piece
+        piece = np.searchsorted(near["offset"], found, "right") - 1
+        starts = found - near["offset"][piece] + near["start"][piece]
         # A match that runs over a separator does so at both places, and counts at neither.
-        inside = starts + min_bytes <= places["end"][piece]
+        inside = starts + min_bytes <= near["end"][piece]
         piece, starts = piece[inside], starts[inside]
         runs = run_offsets(piece, starts - np.arange(len(starts)))
-        rows = {name: places[name][piece[runs[:-1]]] for name in _TEXT}
+        rows = {name: near[name][piece[runs[:-1]]] for name in _TEXT}
         ranges = {"start": starts[runs[:-1]], "end": starts[runs[1:] - 1] + min_bytes}
         yield pa.record_batch(rows | ranges)
 
 
-def _spool(
-    batches: Iterator[pa.RecordBatch], spill: Spill
-) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+def _repeated_windows(text: Tape, min_bytes: int) -> Buckets:
+    """The starts of windows that equal a neighbour in the suffix array, by block of the text."""
+    spill, previous = text.spill, 0
+    starts = Buckets(np.int64, spill, lambda positions: positions // spill.block)
+    for suffixes in suffix_array(text, 256 + _FIRST_BYTE, min_bytes):
+        positions = np.append(np.int64(previous), suffixes["position"])
+        equal, previous = suffixes["common"] == min_bytes, positions[-1]
+        starts.add(positions[np.append(equal, False) | np.append(False, equal)])
+    return starts
+
+
+def _spool(batches: Iterator[pa.RecordBatch], spill: Spill) -> tuple[Tape, Tape]:
     """Write a shard's pieces end to end as they arrive, and note where each came from."""
-    first = next(batches)
-    n_pieces, n_bytes = first["n_pieces"][0].as_py(), first["n_bytes"][0].as_py()
-    text = spill.zeros(n_bytes + n_pieces + 1, np.uint16)
-    places = {name: spill.zeros(n_pieces, np.int64) for name in (*_SPAN, "offset")}
-    rows, written = slice(0, 0), 0
-    for batch in chain([first], batches):
-        rows = slice(rows.stop, rows.stop + len(batch))
+    text = Tape(np.int16, spill)
+    places = Tape([(name, np.int64) for name in ("offset", *_SPAN)], spill)
+    for batch in batches:
         data, offsets = flatten(batch["data"])
-        symbols = np.insert(data.astype(np.uint16) + _FIRST_BYTE, offsets[1:], _SEPARATOR)
-        text[written : written + len(symbols)] = symbols
-        places["offset"][rows] = written + offsets[:-1] + np.arange(len(batch))
-        for name in _SPAN:
-            places[name][rows] = batch[name].to_numpy()
-        written += len(symbols)
+        at = len(text) + offsets[:-1] + np.arange(len(batch))
+        places.append(packed(places.dtype, offset=at, **{n: batch[n].to_numpy() for n in _SPAN}))
+        text.append(np.insert(data.astype(np.int16) + _FIRST_BYTE, offsets[1:], _SEPARATOR))
+    text.append(np.array([0]))
     return text, places
 
 
