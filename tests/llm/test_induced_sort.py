@@ -76,12 +76,13 @@ def test_resident_memory_stays_level_on_a_shard_eight_times_larger(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
-def test_a_folder_named_by_a_uri_holds_the_pages_until_they_are_read(tmp_path):
+def test_a_folder_named_by_a_uri_holds_the_pages_only_while_they_are_used(tmp_path):
     spill, text = Spill(tmp_path.as_uri(), block=64), [*prose(1, 200).encode(), 0]
     suffixes = suffix_array(Tape(np.int16, spill, [np.array(text)]), 256, 400)
     assert list(tmp_path.glob("tape-*/*"))
     assert sum(map(len, suffixes)) == len(text)
     assert_sorts(text, 400, spill)
+    del spill
     assert not list(tmp_path.iterdir())
 
 

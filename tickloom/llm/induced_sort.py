@@ -15,13 +15,14 @@ Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external memory
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from functools import partial
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
 from tickloom.llm.suffix_queue import SuffixQueue
-from tickloom.llm.tapes import Buckets, Tape, look_up, packed
+from tickloom.llm.tapes import Buckets, Tape, joined, look_up, packed
 
 MAX_DEPTH = np.iinfo(np.int16).max - 2
 
@@ -72,7 +73,8 @@ class _Level:
     def descending_suffixes(self) -> Tape:
         """All suffixes, largest first, each with the prefix that it shares with the one before."""
         suffixes = Tape(self.suffix, self.spill)
-        for tuples in self._induce(self._sorted_valleys(), _CommonPrefixes):
+        upward = SuffixQueue(self.tuple, self.upward_shares, False, self._sorted_valleys())
+        for tuples in self._induce(upward, partial(_CommonPrefixes, self.depth)):
             positions = tuples["position"] % self.size
             suffixes.append(packed(self.suffix, position=positions, common=tuples["common"]))
         return suffixes
@@ -147,7 +149,10 @@ class _Level:
         spill, pair = self.spill, [("position", self.index), ("from_top", self.index)]
         by_position = Buckets(pair, spill, lambda pairs: pairs["position"] // spill.block)
         n_names, last_origin = 0, -1
-        for tuples in self._induce(self.valleys, _Names):
+        upward = SuffixQueue(self.tuple, self.upward_shares, False)
+        for tuples in self.valleys:
+            upward.push(tuples)
+        for tuples in self._induce(upward, _Names):
             (at,) = (tuples["key"] & ~_keys_before(tuples) & 1).nonzero()
             if len(at):
                 origins, positions = tuples["origin"][at], tuples["position"][at] % self.size
@@ -190,30 +195,21 @@ class _Level:
             matched[pair] = np.append(one == other, False).argmin()
         return matched
 
-    def _induce(
-        self, valleys: Iterable[np.ndarray], tracker: type[_Names | _CommonPrefixes]
-    ) -> Iterator[np.ndarray]:
-        """Extend an order of the valleys to all suffixes, which come out largest first."""
+    def _induce(self, upward: SuffixQueue, tracker: Callable[[], _Tracker]) -> Iterator[np.ndarray]:
+        """Extend the order of the queued valleys to all suffixes, which come out largest first."""
+        falling = Tape(self.tuple, self.spill)
+        for tuples in self._sweep(upward, tracker()):
+            falling.append(tuples.compress(tuples["key"] & 1 == 0))
+        downward = SuffixQueue(self.tuple, self.downward_shares, True, _turned(falling))
+        return self._sweep(downward, tracker())
 
-        def falling() -> Iterator[np.ndarray]:
-            upward = self._sweep(valleys, False, tracker(self.depth))
-            parts = (tuples.compress(tuples["key"] & 1 == 0) for tuples in upward)
-            yield from _turned(Tape(self.tuple, self.spill, parts))
-
-        return self._sweep(falling(), True, tracker(self.depth))
-
-    def _sweep(
-        self, seeds: Iterable[np.ndarray], downward: bool, tracker: _Names | _CommonPrefixes
-    ) -> Iterator[np.ndarray]:
+    def _sweep(self, queue: SuffixQueue, tracker: _Tracker) -> Iterator[np.ndarray]:
         """Pop suffixes in order; each pushes the one before it, if that is of the sweep's kind."""
-        shares = self.downward_shares if downward else self.upward_shares
-        queue = SuffixQueue(self.tuple, shares, downward)
-        for tuples in seeds:
-            queue.push(tuples)
+        batches, size = [], 0
         for popped in queue:
             self._refill(popped)
             keys = _keys_before(popped)
-            (pushing,) = (keys & 1 == downward).nonzero()
+            (pushing,) = (keys & 1 == queue.descending).nonzero()
             pushing = pushing[queue.turns(keys[pushing]).argsort(kind="stable")]
             pushed = popped.take(pushing)
             pushed["key"] = keys[pushing]
@@ -221,7 +217,12 @@ class _Level:
             pushed["left"] -= 1
             tracker.carry(popped, pushing, pushed)
             queue.push(pushed)
-            yield popped
+            if size >= self.spill.block:
+                yield joined(batches)
+                batches, size = [], 0
+            batches.append(popped)
+            size += len(popped)
+        yield joined(batches)
 
     def _refill(self, tuples: np.ndarray) -> None:
         """Give more symbols to the tuples that have used up theirs."""
@@ -254,7 +255,7 @@ class _Names:
     A waiting tuple's ``origin`` is the number of the suffix that pushed it, a popped one's its own.
     """
 
-    def __init__(self, _depth: int) -> None:
+    def __init__(self) -> None:
         self._key, self._origin, self._name = -1, 0, 0
 
     def carry(self, popped: np.ndarray, pushing: np.ndarray, pushed: np.ndarray) -> None:
@@ -324,3 +325,6 @@ class _CommonPrefixes:
             row.append(min(row[-1], self._least.item(number - (1 << level), level)))
         self._least[number, : len(row)] = row
         self._n_batches += 1
+
+
+_Tracker = _Names | _CommonPrefixes

@@ -243,7 +243,7 @@ def _sorted_repeats(excerpts: DataFrame, min_bytes: int, spill: Spill) -> DataFr
     """The ranges covered by windows that occur twice within their shard."""
 
     def sort_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _shard_repeats(batches, min_bytes, spill)
+        yield from _shard_repeats(batches, min_bytes, Spill(spill.folder, spill.block))
 
     shards = excerpts.select("shard", *_SPAN, "data").groupBy("shard")
     return shards.applyInArrow(sort_shard, ", ".join(f"{name} long" for name in _SPAN))

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 
 import numpy as np
 
-from tickloom.llm.tapes import Buckets, Tape, stable_order
+from tickloom.llm.tapes import Buckets, Tape, joined, stable_order
 from tickloom.llm.texts import offsets_of, run_offsets
 
 
@@ -17,10 +17,13 @@ class SuffixQueue:
     ``shares`` says how many tuples each key will get in all, in the order in which keys take their
     turn. The keys are cut into *windows* of about a block of tuples. Only the current window is in
     memory, with a slot for each of its tuples; later ones wait on disk. A key with more than a
-    block of tuples is a window of its own and is streamed.
+    block of tuples is a window of its own and is streamed. The ``seeds`` are tuples that already
+    come in turn, so they are merged in without being stored.
     """
 
-    def __init__(self, dtype: np.dtype, shares: Tape, descending: bool) -> None:
+    def __init__(
+        self, dtype: np.dtype, shares: Tape, descending: bool, seeds: Iterable[np.ndarray] = ()
+    ) -> None:
         borders, last = _window_borders(shares), len(shares) - 1
 
         def turns(keys: np.ndarray) -> np.ndarray:
@@ -29,7 +32,9 @@ class SuffixQueue:
         def windows(tuples: np.ndarray) -> np.ndarray:
             return borders[1:].searchsorted(turns(tuples["key"]), "right")
 
-        self.turns, self._shares, self._borders = turns, shares, borders
+        self.descending, self.turns = descending, turns
+        self._shares, self._borders = shares, borders
+        self._seeds, self._next_seeds = iter(seeds), np.empty(0, dtype)
         self._waiting, self._open = Buckets(dtype, shares.spill, windows), slice(0, 0)
         self._slots, self._filled = np.empty(0, dtype), np.empty(0, np.bool_)
         self._next_slot = np.empty(0, np.int64)
@@ -46,6 +51,7 @@ class SuffixQueue:
         for window, (start, stop) in enumerate(pairwise(self._borders.tolist())):
             if stop - start == 1:
                 self._open = slice(0, 0)
+                yield from self._seeds_before(stop)
                 yield from self._waiting.drain(window)
                 continue
             self._load(window, slice(start, stop))
@@ -54,11 +60,21 @@ class SuffixQueue:
                 yield self._slots[head : head + ready]
                 head += ready
 
+    def _seeds_before(self, turn: int) -> Iterator[np.ndarray]:
+        while (seeds := self._next_seeds) is not None:
+            due = self.turns(seeds["key"]).searchsorted(turn)
+            if due:
+                yield seeds[:due]
+            if due < len(seeds):
+                self._next_seeds = seeds[due:]
+                return
+            self._next_seeds = next(self._seeds, None)
+
     def _load(self, window: int, turns: slice) -> None:
         self._open, self._next_slot = turns, offsets_of(self._shares.read(turns))
         size = self._next_slot[-1]
         self._slots, self._filled = np.empty(size, self._slots.dtype), np.zeros(size + 1, np.bool_)
-        tuples = self._waiting.take(window)
+        tuples = joined([self._waiting.take(window), *self._seeds_before(turns.stop)])
         self._place(tuples.take(stable_order(self.turns(tuples["key"]) - turns.start)))
 
     def _place(self, tuples: np.ndarray) -> None:

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import os
 import tempfile
 import uuid
 import weakref
+from collections import Counter
 from collections.abc import Callable, Iterable, Iterator
-from dataclasses import dataclass
 from itertools import count
 from operator import itemgetter
 
@@ -22,19 +23,36 @@ _PAGE_BYTES_PER_RECORD = 8
 _EXTENT = [("start", np.int64), ("stop", np.int64), ("previous", np.int64)]
 
 
-@dataclass(frozen=True)
 class Spill:
     """Where tapes are kept, and how many records make one ``block`` of work in memory.
 
     ``folder`` is a mounted path, or a URI that PyArrow can write. Without one, all stays in memory.
+    Nothing is opened before a page is full, so each task that gets a copy has files of its own.
     """
 
-    folder: str | None = None
-    block: int = 1 << 16
+    def __init__(self, folder: str | None = None, block: int = 1 << 15) -> None:
+        self.folder, self.block, self.page_bytes = folder, block, _PAGE_BYTES_PER_RECORD * block
+        self._pages, self._n_pages, self._free = None, 0, []
 
     def blocks(self, length: int) -> list[slice]:
         return [slice(at, min(at + self.block, length)) for at in range(0, length, self.block)]
 
+    def write(self, data: memoryview) -> int:
+        """Store a page, in the place of a released one if there is any, and give its number."""
+        if not self._pages:
+            folder, size = self.folder, self.page_bytes
+            self._pages = _RemotePages(folder) if "://" in folder else _MountedPages(folder, size)
+        page = self._free.pop() if self._free else self._n_pages
+        self._n_pages = max(self._n_pages, page + 1)
+        self._pages.write(page, data)
+        return page
+
+    def read(self, page: int, offset: int, target: memoryview) -> None:
+        self._pages.read(page, offset, target)
+
+    def release(self, pages: Iterable[int | None]) -> None:
+        self._free += [page for page in pages if page is not None]
+
 
 class _MountedPages:
     """Pages in one file without a name, which vanishes even if the process is killed."""
@@ -43,24 +61,24 @@ class _MountedPages:
         self._file, self._page_bytes = tempfile.TemporaryFile(dir=folder), page_bytes
         weakref.finalize(self, self._file.close)
 
-    def write(self, page: int, data: bytearray) -> None:
-        self._file.seek(page * self._page_bytes)
-        self._file.write(data)
+    def write(self, page: int, data: memoryview) -> None:
+        if os.pwrite(self._file.fileno(), data, page * self._page_bytes) < len(data):
+            raise OSError("a page was written only in part")
 
     def read(self, page: int, offset: int, target: memoryview) -> None:
-        self._file.seek(page * self._page_bytes + offset)
-        self._file.readinto(target)
+        if os.preadv(self._file.fileno(), [target], page * self._page_bytes + offset) < len(target):
+            raise OSError("a page was read only in part")
 
 
 class _RemotePages:
-    """A file per page, in a new folder, for stores whose files can't be read while they grow."""
+    """A file per page, in a new folder, for stores whose files can't be changed in place."""
 
     def __init__(self, folder: str) -> None:
         self._files, self._folder = FileSystem.from_uri(f"{folder}/tape-{uuid.uuid4().hex}")
         self._files.create_dir(self._folder)
         weakref.finalize(self, self._files.delete_dir, self._folder)
 
-    def write(self, page: int, data: bytearray) -> None:
+    def write(self, page: int, data: memoryview) -> None:
         with self._files.open_output_stream(f"{self._folder}/{page}") as file:
             file.write(data)
 
@@ -74,49 +92,55 @@ class Tape:
 
     def __init__(self, dtype: DTypeLike, spill: Spill, parts: Iterable[np.ndarray] = ()) -> None:
         self.dtype, self.spill = np.dtype(dtype), spill
-        self._page_bytes = _PAGE_BYTES_PER_RECORD * spill.block
-        self._pages, self._n_pages, self._rest = None, 0, bytearray()
+        self._pages, self._rest, self._spent = [], bytearray(), Counter()
+        weakref.finalize(self, spill.release, self._pages)
         for part in parts:
             self.append(part)
 
     def __len__(self) -> int:
-        return (self._n_pages * self._page_bytes + len(self._rest)) // self.dtype.itemsize
+        return (len(self._pages) * self.spill.page_bytes + len(self._rest)) // self.dtype.itemsize
 
     def append(self, records: np.ndarray) -> None:
-        self._rest += np.ascontiguousarray(records, self.dtype).view(np.uint8).data
-        folder, size = self.spill.folder, self._page_bytes
-        while folder and len(self._rest) >= size:
-            if not self._pages:
-                is_uri = "://" in folder
-                self._pages = _RemotePages(folder) if is_uri else _MountedPages(folder, size)
-            self._pages.write(self._n_pages, self._rest[:size])
-            self._n_pages += 1
-            del self._rest[:size]
-
-    def read(self, *ranges: slice) -> np.ndarray:
-        """The records of these ranges, end to end."""
+        data = np.ascontiguousarray(records, self.dtype).view(np.uint8).data
+        while self.spill.folder and len(data) >= (room := self.spill.page_bytes - len(self._rest)):
+            page = memoryview(self._rest + data[:room]) if self._rest else data[:room]
+            self._pages.append(self.spill.write(page))
+            self._rest, data = bytearray(), data[room:]
+        self._rest += data
+
+    def read(self, *ranges: slice, once: bool = False) -> np.ndarray:
+        """The records of these ranges, end to end. If read only ``once``, their room is reused."""
         records = np.empty(sum(rows.stop - rows.start for rows in ranges), self.dtype)
         target, width = records.view(np.uint8).data, self.dtype.itemsize
-        stored = self._n_pages * self._page_bytes
+        stored = len(self._pages) * self.spill.page_bytes
         for rows in ranges:
             at, end = rows.start * width, rows.stop * width
             while at < end:
-                page, offset = divmod(at, self._page_bytes)
-                size = min(end - at, self._page_bytes - offset)
-                if at < stored:
-                    self._pages.read(page, offset, target[:size])
+                page, offset = divmod(at, self.spill.page_bytes)
+                size = min(end - at, self.spill.page_bytes - offset)
+                if page < len(self._pages):
+                    self.spill.read(self._pages[page], offset, target[:size])
                 else:
                     target[:size] = self._rest[at - stored : at - stored + size]
+                if once:
+                    self._spend(page, size)
                 at, target = at + size, target[size:]
         return records
 
+    def _spend(self, page: int, n_bytes: int) -> None:
+        self._spent[page] += n_bytes
+        if self._spent[page] == self.spill.page_bytes and page < len(self._pages):
+            self.spill.release([self._pages[page]])
+            self._pages[page] = None
+            del self._spent[page]
+
     def __iter__(self) -> Iterator[np.ndarray]:
         return map(self.read, self.spill.blocks(len(self)))
 
     def backwards(self) -> Iterator[np.ndarray]:
-        """Blocks of all records, last first."""
+        """Take out all records in blocks, last first."""
         for rows in reversed(self.spill.blocks(len(self))):
-            yield self.read(rows).take(np.arange(rows.stop - rows.start)[::-1])
+            yield self.read(rows, once=True).take(np.arange(rows.stop - rows.start)[::-1])
 
 
 class Buckets:
@@ -146,11 +170,11 @@ class Buckets:
                 while waiting and size < self._block:
                     ranges.append(waiting.pop())
                     size += ranges[-1].stop - ranges[-1].start
-                yield self._tape.read(*ranges)
+                yield self._tape.read(*ranges, once=True)
 
     def take(self, bucket: int) -> np.ndarray:
         """Take out all records of a bucket that is known to be small."""
-        return self._tape.read(*reversed(self._claim(bucket)))
+        return self._tape.read(*reversed(self._claim(bucket)), once=True)
 
     def _claim(self, bucket: int) -> list[slice]:
         """Empty a bucket, and say where its records lie, the latest first."""
@@ -206,6 +230,11 @@ def packed(dtype: DTypeLike, **fields: ArrayLike) -> np.ndarray:
     return records
 
 
+def joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Records end to end, copied as bytes: NumPy would go field by field."""
+    return np.concatenate([part.view(np.uint8) for part in parts]).view(parts[0].dtype)
+
+
 def stable_order(numbers: np.ndarray) -> np.ndarray:
     """The order of non-negative numbers. In their narrowest type, small ones get a radix sort."""
     return numbers.astype(np.min_scalar_type(numbers.max(initial=0))).argsort(kind="stable")
