@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 
 from tests.llm.corpus import prose
 from tickloom.llm.induced_sort import suffix_array
+from tickloom.llm.suffix_queue import SuffixQueue
 from tickloom.llm.tapes import Buckets, Spill, Tape, look_up
 
 STATUS = Path("/proc/self/status")
@@ -68,6 +69,21 @@ def test_stretches_longer_than_a_tuple_carries(tmp_path, block):
     assert_sorts(text, 60, Spill(str(tmp_path), block))
 
 
+@pytest.mark.parametrize("seed", range(12))
+def test_runs_and_periods_shorter_and_longer_than_a_stride(seed):
+    random, text = np.random.default_rng(seed), []
+    for times in random.choice([1, 2, 3, 9, 40, 257, 300], 14):
+        text += random.integers(1, 5, random.integers(1, 4)).tolist() * times
+    assert_sorts([*text, 0], [5, 400, 1000][seed % 3], Spill(None, [600, 5000][seed % 2]))
+
+
+def test_a_periodic_text_is_sorted_in_few_batches(monkeypatch):
+    batches, push = [], SuffixQueue.push
+    monkeypatch.setattr(SuffixQueue, "push", lambda *given: batches.append(push(*given)))
+    assert_sorts([*b"of " * 1000, *b"at " * 1000, 0], 400, Spill())
+    assert len(batches) < 100
+
+
 @pytest.mark.skipif(not STATUS.exists(), reason="resident memory is read from /proc")
 def test_resident_memory_stays_level_on_a_shard_eight_times_larger(tmp_path):
     with multiprocessing.get_context("spawn").Pool(1) as fresh:

@@ -7,7 +7,8 @@ valleys are ordered by recursion on the names of the stretches between them.
 
 Texts, queues and results are tapes, of which memory holds a few blocks. A suffix travels as a tuple
 with the symbols before it and its common-prefix values, so a sweep doesn't consult the text. Only a
-stretch longer than a tuple can carry, which is rare in prose, costs a small extra read.
+stretch longer than a tuple can carry, which is rare in prose, costs a small extra read. A run of
+one symbol, which is what the recursion makes of any periodic text, is crossed in long strides.
 
 See Nong, Zhang and Chan, "Two efficient algorithms for linear time suffix array construction", and
 Bingmann, Fischer and Osipov, "Inducing suffix and LCP arrays in external memory".
@@ -29,6 +30,9 @@ MAX_DEPTH = np.iinfo(np.int16).max - 2
 # How many symbols a tuple carries.
 _CARRIED = 7
 
+# How many symbols of a run one stride crosses at most.
+_STRIDE = 256
+
 
 def suffix_array(text: Tape, n_symbols: int, depth: int) -> Iterator[np.ndarray]:
     """Blocks of all suffixes in order: ``position``, and the prefix in ``common`` with the last.
@@ -208,7 +212,12 @@ class _Level:
         batches, size = [], 0
         for popped in queue:
             self._refill(popped)
-            keys = _keys_before(popped)
+            tracker.settle(popped)
+            keys, n_queued, key = _keys_before(popped), len(popped), popped["key"][-1]
+            if popped["key"][0] == key and key & 1 == queue.descending and queue.gives_whole_keys:
+                popped = self._along_runs(popped, (keys == key).nonzero()[0], tracker)
+                keys = _keys_before(popped)
+                queue.bypass(key, len(popped) - n_queued)
             (pushing,) = (keys & 1 == queue.descending).nonzero()
             pushing = pushing[queue.turns(keys[pushing]).argsort(kind="stable")]
             pushed = popped.take(pushing)
@@ -216,7 +225,7 @@ class _Level:
             pushed["position"] -= 1
             pushed["left"] -= 1
             tracker.carry(popped, pushing, pushed)
-            queue.push(pushed)
+            queue.push(pushed[len(popped) - n_queued :])
             if size >= self.spill.block:
                 yield joined(batches)
                 batches, size = [], 0
@@ -224,6 +233,30 @@ class _Level:
             size += len(popped)
         yield joined(batches)
 
+    def _along_runs(self, popped: np.ndarray, running: np.ndarray, tracker: _Tracker) -> np.ndarray:
+        """All waiting tuples of one key, followed by those that they would push under that key.
+
+        The ``running`` ones stand behind their own first symbol. Lap after lap, each of them grows
+        by one symbol until its run ends, and nothing else can enter the queue between them.
+        """
+        reach = min(self.spill.block // len(popped), _STRIDE)
+        if not 0 < len(running) <= reach:
+            return popped
+        positions = popped["position"][running].tolist()
+        earlier = np.array([self._symbols(at - reach - _CARRIED, at) for at in positions])
+        in_run = earlier[:, : _CARRIED - 1 : -1].T == popped["key"][0] >> 1
+        present = np.zeros((reach + 1, len(popped)), np.bool_)
+        present[0], present[1:, running] = True, np.logical_and.accumulate(in_run)
+        laps, members = present.nonzero()
+
+        tuples, added = popped.take(members), slice(len(popped), None)
+        tuples["position"] -= laps
+        rows, columns = running.searchsorted(members[added]), reach - laps[added]
+        tuples["before"][added] = earlier[rows[:, None], columns[:, None] + np.arange(_CARRIED)]
+        tuples["left"][added] = _CARRIED
+        tracker.settle_laps(tuples, laps, members, len(popped))
+        return tuples
+
     def _refill(self, tuples: np.ndarray) -> None:
         """Give more symbols to the tuples that have used up theirs."""
         (empty,) = (tuples["left"] == 0).nonzero()
@@ -258,12 +291,24 @@ class _Names:
     def __init__(self) -> None:
         self._key, self._origin, self._name = -1, 0, 0
 
-    def carry(self, popped: np.ndarray, pushing: np.ndarray, pushed: np.ndarray) -> None:
+    def settle(self, popped: np.ndarray) -> None:
         keys, origins = popped["key"], popped["origin"]
         is_new = (keys != _shifted(keys, self._key)) | (origins != _shifted(origins, self._origin))
         names = self._name + is_new.cumsum()
         self._key, self._origin, self._name = keys[-1], origins[-1], names[-1]
-        popped["origin"], pushed["origin"] = names, names[pushing]
+        popped["origin"] = names
+
+    def settle_laps(
+        self, tuples: np.ndarray, laps: np.ndarray, members: np.ndarray, n_settled: int
+    ) -> None:
+        """Number later laps of the first tuples, in which the same neighbours are alike."""
+        first, last = tuples["origin"][[0, n_settled - 1]].tolist()
+        spaced = tuples["origin"] + laps * (last - first + (first != self._origin))
+        tuples["origin"] = names = first + (spaced != _shifted(spaced, first)).cumsum()
+        self._origin, self._name = names[members == members[-1]][-2:]
+
+    def carry(self, popped: np.ndarray, pushing: np.ndarray, pushed: np.ndarray) -> None:
+        pushed["origin"] = popped["origin"][pushing]
 
 
 class _CommonPrefixes:
@@ -282,7 +327,7 @@ class _CommonPrefixes:
         self._least = np.zeros((1, 1), np.int16)
 
     def carry(self, popped: np.ndarray, pushing: np.ndarray, pushed: np.ndarray) -> None:
-        longer = np.minimum(self._settle(popped) + 1, self._depth)
+        longer = np.minimum(popped["common"] + 1, self._depth)
         heads = np.minimum.accumulate(longer)
         if len(pushed):
             keys, later = pushed["key"], np.append(longer[1:], np.int16(self._depth))
@@ -294,7 +339,7 @@ class _CommonPrefixes:
             pushed["repeats"] = np.minimum(repeats + 1, self._depth)
         self._add_batch(heads[-1])
 
-    def _settle(self, popped: np.ndarray) -> np.ndarray:
+    def settle(self, popped: np.ndarray) -> None:
         """Complete ``common``, now that each tuple stands behind its neighbour."""
         own = {name: popped[name].copy() for name in self._last}
         previous = {name: _shifted(own[name], last) for name, last in self._last.items()}
@@ -308,13 +353,30 @@ class _CommonPrefixes:
             between = self._between(previous["origin"][apart], own["origin"][apart])
             common[apart] = np.minimum(np.minimum(previous["tail"][apart], between), common[apart])
         popped["common"], popped["origin"] = common, 0
-        return common
+
+    def settle_laps(
+        self, tuples: np.ndarray, laps: np.ndarray, members: np.ndarray, n_settled: int
+    ) -> None:
+        """Complete later laps of the first tuples, in each of which neighbours share one more.
+
+        The prefixes are laid out as if no run ever ended, and the least is taken over each gap.
+        """
+        gaps, last = tuples["common"][:n_settled].astype(np.int64), self._last
+        (between,) = self._between(np.array([last["origin"]]), np.array([self._n_batches]))
+        gaps[0] = min(gaps[0], last["tail"] - 1, between - 1)
+        places = laps * n_settled + members
+        unbroken = np.add.outer(np.arange(laps[-1] + 1), gaps).ravel()[: places[-1] + 1]
+        common = np.minimum.reduceat(unbroken, places[n_settled - 1 : -1] + 1)
+        tuples["common"][n_settled:] = np.minimum(common, self._depth)
+        tuples["repeats"] = np.minimum(tuples["repeats"] + laps, self._depth)
+        last.update(origin=self._n_batches, repeats=tuples["repeats"][-1])
 
     def _between(self, earlier: np.ndarray, later: np.ndarray) -> np.ndarray:
         """The least of the batches that lie strictly between."""
         gaps = later - earlier - 1
         level = np.frexp(gaps | 1)[1] - 1
-        ends = self._least[earlier + (1 << level), level], self._least[later - 1, level]
+        first = earlier + np.minimum(1 << level, gaps)
+        ends = self._least[first, level], self._least[later - 1, level]
         return np.where(gaps, np.minimum(*ends), self._depth)
 
     def _add_batch(self, least: int) -> None:

@@ -37,7 +37,17 @@ class SuffixQueue:
         self._seeds, self._next_seeds = iter(seeds), np.empty(0, dtype)
         self._waiting, self._open = Buckets(dtype, shares.spill, windows), slice(0, 0)
         self._slots, self._filled = np.empty(0, dtype), np.empty(0, np.bool_)
-        self._next_slot = np.empty(0, np.int64)
+        self._next_slot, self._head = np.empty(0, np.int64), 0
+
+    @property
+    def gives_whole_keys(self) -> bool:
+        """Whether the last batch left no tuple of its keys waiting, as a streamed key may."""
+        return self._open.stop > 0
+
+    def bypass(self, key: int, n_tuples: int) -> None:
+        """Count tuples as pushed and popped right behind the last batch, which ended in ``key``."""
+        self._next_slot[self.turns(key) - self._open.start] += n_tuples
+        self._head += n_tuples
 
     def push(self, tuples: np.ndarray) -> None:
         """Add tuples. Once popping has begun, they must come in turn and none may be overdue."""
@@ -55,10 +65,10 @@ class SuffixQueue:
                 yield from self._waiting.drain(window)
                 continue
             self._load(window, slice(start, stop))
-            head = 0
-            while ready := int(self._filled[head:].argmin()):
-                yield self._slots[head : head + ready]
-                head += ready
+            self._head = 0
+            while ready := int(self._filled[self._head :].argmin()):
+                self._head += ready
+                yield self._slots[self._head - ready : self._head]
 
     def _seeds_before(self, turn: int) -> Iterator[np.ndarray]:
         while (seeds := self._next_seeds) is not None:
