@@ -59,6 +59,23 @@ def test_from_a_versioned_store_to_a_forward_test(spark, run, tmp_path, capsys):
     assert max(values(spark.read.parquet(str(tmp_path / "labels")), "ts")) < rows[99][0] + 200
 
 
+def test_another_classifier_is_examined_released_and_traded(spark, run, tmp_path, capsys):
+    rows, choice = sorted(odd_ticks(1, 150), key=lambda row: row[0]), ["--classifier", "prior"]
+    for name, known in (("early", rows[:100]), ("all", rows)):
+        source = write_file(tmp_path / f"{name}.parquet", known, schemas.QUOTE_TICKS)
+        run("quote-features", source, tmp_path / name, "--date", "*")
+    run("importance", "taker", tmp_path / "early", tmp_path / "metrics", *choice)
+    ranks = spark.read.csv(str(tmp_path / "metrics" / "taker_importance_latest"), header=True)
+    assert list(map(float, values(ranks, "importance"))) == pytest.approx([0] * 10)
+
+    run("release", "taker", tmp_path / "early", tmp_path / "release", *choice)
+    capsys.readouterr()
+    run("forward-test", "taker", tmp_path / "all", tmp_path / "release", *choice)
+    assert "AAA" in capsys.readouterr().out
+    with pytest.raises(SystemExit):
+        run("forward-test", "taker", tmp_path / "all", tmp_path / "release")
+
+
 def test_depth_features_show_their_first_eight_bars(run, tmp_path, capsys):
     rows = [level(1000 * second, side, 9.0) for second in range(12) for side in ("bid", "ask")]
     changes = write_file(tmp_path / "levels.parquet", rows, schemas.DEPTH_LEVELS)

@@ -6,6 +6,7 @@ import argparse
 import importlib
 from collections.abc import Callable, Sequence
 
+from pyspark.ml import Estimator
 from pyspark.sql import DataFrame, SparkSession
 
 from tickloom.jobs import evaluation, features, maintenance, models
@@ -13,9 +14,10 @@ from tickloom.jobs.comparison import CLASSIFIERS, compare_classifiers
 from tickloom.jobs.daily import run_daily_build
 from tickloom.jobs.history import version_changes
 from tickloom.jobs.intake import Intake
-from tickloom.jobs.release import release, trade_released
+from tickloom.jobs.release import rank_features, release, trade_released
 from tickloom.jobs.repair import repair_labels
 from tickloom.jobs.research import run_depth_research, run_research
+from tickloom.learning.directions import Learner
 from tickloom.operators.barriers import Barriers, barrier_labels
 from tickloom.operators.bars import preview
 from tickloom.operators.depth import preview_markouts
@@ -150,15 +152,21 @@ def _compare(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return compare_classifiers(rows, named, args.metrics, spec, _fees(args), _folds(args, spec))
 
 
+def _importance(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Rank a model's features by the out-of-fold loss of shuffling each, and publish the ranks."""
+    rows, spec = _bars(spark, args), _spec(args)
+    return rank_features(rows, args.mode, args.metrics, spec, _folds(args, spec), **_swap(args))
+
+
 def _release(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Choose each series' gates by cross-validation, and save them with a final boosted model."""
-    spec = _spec(args)
-    release(_bars(spark, args), args.mode, args.output, spec, _fees(args), _folds(args, spec))
+    """Choose each series' gates by cross-validation, and save them with a final model."""
+    rows, spec = _bars(spark, args), _spec(args)
+    release(rows, args.mode, args.output, spec, _fees(args), _folds(args, spec), **_swap(args))
 
 
 def _forward_test(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
     """Trade the bars that came after a release by its models and gates."""
-    result = trade_released(_bars(spark, args), args.mode, args.output, _spec(args))
+    result = trade_released(_bars(spark, args), args.mode, args.output, _spec(args), **_swap(args))
     return result.write.parquet(args.save) if args.save else result
 
 
@@ -166,7 +174,7 @@ def _evaluate(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Cross-validate a model on stored features and publish its metrics."""
     spec = DEPTH_BARS if args.model == "baseline" else _spec(args)
     rows, fees = open_features(spark, args.features).bars(spec, args.series), _fees(args)
-    swap = {"learner": CLASSIFIERS[args.classifier]()} if args.classifier else {}
+    swap = _swap(args)
     if args.model == "taker":
         grid = evaluation.evaluate_taker(rows, spec, fees, _folds(args, spec), **swap)
         return evaluation.publish_grid(grid, Strategy.taker(spec, fees), args.metrics)
@@ -232,6 +240,10 @@ def _target(spark: SparkSession, args: argparse.Namespace) -> FeatureStore:
     return (VersionedStore if args.versioned else open_features)(spark, args.store)
 
 
+def _swap(args: argparse.Namespace) -> dict[str, Learner | Estimator]:
+    return {"learner": CLASSIFIERS[args.classifier]()} if args.classifier else {}
+
+
 def _spec(args: argparse.Namespace) -> BarSpec:
     return BarSpec.parse(args.width, args.horizon)
 
@@ -310,9 +322,10 @@ def _parser() -> argparse.ArgumentParser:
         subparser.set_defaults(command=command, **defaults)
 
     bars, barriers = ("--width", "--horizon"), ("--move-bps", "--limit-ms", "--silence-ms")
-    testing = ("--taker-fee", "--maker-fee", "--folds", "--embargo")
+    folding = ("--folds", "--embargo")
+    testing = ("--taker-fee", "--maker-fee", *folding)
     study, stream = (*bars, *testing), ("--seconds", "--files-per-batch")
-    trade = ("--series", "--preview", "--versioned")
+    trade, chosen = ("--series", "--preview", "--versioned"), ("--series", "--classifier")
     quote, depth = ("--date", *trade), ("--fallback", "--width", *trade)
     add("ingest", _ingest, "kind", "feed", "store", "--rows-per-file", *stream)
     add("live", _live, "table", "feed", "store", *stream)
@@ -326,10 +339,11 @@ def _parser() -> argparse.ArgumentParser:
     add("changes", _changes, "store", "--version", *bars)
     add("roll-back", _roll_back, "store", "version")
     add("barriers", _barriers, "features", "output", "--series", *barriers, *bars)
-    add("evaluate", _evaluate, "model", "features", "metrics", "--series", "--classifier", *study)
+    add("evaluate", _evaluate, "model", "features", "metrics", *chosen, *study)
     add("compare", _compare, "features", "metrics", "--series", "--classifiers", *study)
-    add("release", _release, "mode", "features", "output", "--series", *study)
-    add("forward-test", _forward_test, "mode", "features", "output", "--series", "--save", *bars)
+    add("importance", _importance, "mode", "features", "metrics", *chosen, *folding, *bars)
+    add("release", _release, "mode", "features", "output", *chosen, *study)
+    add("forward-test", _forward_test, "mode", "features", "output", *chosen, "--save", *bars)
     add("fit", _fit, "features", "store", "--series", *bars)
     add("research", _research, "quotes", "trades", "output", *stream, *study)
     add("depth-research", _depth_research, "feed", "store", "output", *stream, *testing)
