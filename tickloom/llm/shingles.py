@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
+from tickloom.llm import varints
 from tickloom.llm.frames import ROW, expand_texts, join_side, least_rows, named, row_key, utf8
 from tickloom.llm.texts import (
     ascii_lower,
@@ -46,6 +47,9 @@ _POPULAR_IN_PIECE = 4
 _MAX_POPULAR = 1 << 18
 _POPULAR_FREQUENCY = 1 << 30
 
+# Unpacking ids takes some tens of bytes for each packed one, so it goes by small pieces.
+_UNPACKED_BYTES = 1 << 16
+
 
 @dataclass(frozen=True)
 class ShingleSets:
@@ -130,7 +134,7 @@ def _shared_shingles(texts: DataFrame, width: int, popular: pa.Array, n_tasks: i
     """Count the documents of every shingle.
 
     There are as many shingles as words, so they cross the shuffle packed into one pair of arrays
-    per piece and task rather than as rows.
+    per piece and task rather than as rows. Their ids mostly repeat, and shrink to about a byte.
     """
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -145,7 +149,7 @@ def _shared_shingles(texts: DataFrame, width: int, popular: pa.Array, n_tasks: i
                 yield pa.record_batch(
                     {
                         "task": tasks[order[runs[:-1]]].astype(np.int32),
-                        "ids": cut(ids[order], 8 * runs).cast(pa.binary()),
+                        "ids": varints.pack_steps(ids[order], runs),
                         "shingles": cut(shingles[order], 8 * runs).cast(pa.binary()),
                     }
                 )
@@ -168,10 +172,10 @@ def _shared_shingles(texts: DataFrame, width: int, popular: pa.Array, n_tasks: i
 
 def _recurring(packs: pa.Table, popular: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Unpack ids and shingles, without those that a task sees once and that aren't popular."""
-    ids, shingles = (
-        pa.chunked_array([flatten(chunk)[0].view(np.int64) for chunk in packs[name].chunks])
-        for name in ("ids", "shingles")
-    )
+    packed = (part[rows] for part in packs["ids"].chunks for rows in pieces(part, _UNPACKED_BYTES))
+    ids = pa.chunked_array([varints.unpack_steps(piece) for piece in packed])
+    hashes = (flatten(part)[0] for part in packs["shingles"].chunks)
+    shingles = pa.chunked_array([data.view(np.int64) for data in hashes])
     ordered = np.concatenate(shingles.chunks)
     ordered.sort()
     seen_again = ordered[1:][ordered[1:] == ordered[:-1]]

@@ -31,3 +31,18 @@ def unpack(packed: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         (longer,) = (sizes > back).nonzero()
         values[longer] = values[longer] << 7 | data[ends[longer] - back] & 127
     return values, np.searchsorted(ends, offsets)
+
+
+def pack_steps(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """Non-empty lists of any 64-bit integers, as their differences. A close value takes a byte."""
+    steps = np.diff(values, prepend=0)
+    steps[offsets[:-1]] = values[offsets[:-1]]
+    # The sign moves to the lowest bit, so that a small step back is a small number too.
+    return pack((steps << 1 ^ steps >> 63).view(np.uint64), offsets)
+
+
+def unpack_steps(packed: pa.Array) -> np.ndarray:
+    """The values that `pack_steps` was given, end to end."""
+    folded, offsets = unpack(packed)
+    sums = offsets_of((folded.view(np.uint64) >> 1).view(np.int64) ^ -(folded & 1))
+    return sums[1:] - sums[offsets[:-1]].repeat(np.diff(offsets))
