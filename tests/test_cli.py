@@ -66,7 +66,7 @@ def test_another_classifier_is_examined_released_and_traded(spark, run, tmp_path
         run("quote-features", source, tmp_path / name, "--date", "*")
     run("importance", "taker", tmp_path / "early", tmp_path / "metrics", *choice)
     ranks = spark.read.csv(str(tmp_path / "metrics" / "taker_importance_latest"), header=True)
-    assert list(map(float, values(ranks, "importance"))) == pytest.approx([0] * 10)
+    assert list(map(float, values(ranks, "importance"))) == [0] * 10
 
     run("release", "taker", tmp_path / "early", tmp_path / "release", *choice)
     capsys.readouterr()
