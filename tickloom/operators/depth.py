@@ -65,7 +65,7 @@ def preview_markouts(features: DataFrame, n_rows: int = 8) -> DataFrame:
     return preview(features, DEPTH_BARS, n_rows, ["mid", "spread_bps", *returns])
 
 
-def sequenced_messages(levels: DataFrame) -> DataFrame:
+def sequenced_messages(levels: DataFrame, n_tasks: int | None = None) -> DataFrame:
     """The depth messages that have update ids, each with ``prev_u`` and ``prev_event_ms``."""
     order = ("ts_event_ms", "u", "pu")
 
@@ -74,8 +74,11 @@ def sequenced_messages(levels: DataFrame) -> DataFrame:
             {"prev_u": F.lag("u").over(window), "prev_event_ms": F.lag("ts_event_ms").over(window)}
         )
 
-    messages = levels.dropna(subset=["u", "pu"]).select(*SERIES, *order).distinct()
-    return Ordered.by_value(messages, SERIES, order).over_rows(predecessor, behind=1).rows()
+    messages = levels.dropna(subset=["u", "pu"]).select(*SERIES, *order)
+    if n_tasks:
+        messages = messages.repartition(n_tasks, *SERIES, *order)
+    ordered = Ordered.by_value(messages.distinct(), SERIES, order, n_tasks)
+    return ordered.over_rows(predecessor, behind=1).rows()
 
 
 def sequence_gaps(levels: DataFrame) -> DataFrame:

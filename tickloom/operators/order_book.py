@@ -2,29 +2,44 @@
 
 Each change gives a level a *lifetime*: the seconds until it changes again or lost messages void
 the book. The book at a second is the set of lifetimes that cover it. To find the best of them
-without listing every level at every second, lifetimes are cut into aligned *spans* of 1, 8, 64, ...
-seconds, and only the best few levels of each span are kept. A second lies in one span of each
-length, and its best levels are among the best of those spans, so the result is exact while the
-work grows with changes plus seconds, not with their product.
+without listing every level at every second, time is cut into *blocks* of some minutes. The whole
+blocks of a lifetime are tiled with aligned *spans* of 1, 8, 64, ... blocks, and only the best few
+levels of each span are kept. A block then needs only the best of the spans that it lies in, and the
+lifetimes that start or stop within it. So the result is exact, while the work grows with changes
+plus seconds, not with their product.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tickloom.functions import prices
-from tickloom.functions.clock import DAY_MS, SECOND_MS, ceil_div
+from tickloom.functions.clock import DAY_MS, SECOND_MS, ceil_div, floor_div
 from tickloom.operators.depth import on_side, sequenced_messages
+from tickloom.operators.frames import cogrouped
 from tickloom.operators.ordered import Ordered, last_known, running_max
 from tickloom.settings import SERIES
 from tickloom.sources.workspace import materialize
 
+# Changes compress so well that tasks sized by shuffled bytes would each sort millions of them.
+TASK_CHANGES = 300_000
+
 _BOOK_SIDE = (*SERIES, "side")
+_QUOTE = (*_BOOK_SIDE, "price", "size")
+_BLOCK_SECONDS = 1024
 _FAN_OUT = 8
-_SPAN_SECONDS = tuple(_FAN_OUT**tier for tier in range(7))
+_SPAN_SECONDS = tuple(_BLOCK_SECONDS * _FAN_OUT**tier for tier in range(4))
+
+# How many lifetimes are held against the seconds of a block at once.
+_CHUNK_LIFETIMES = 256
 
 
 def book_snapshots(levels: DataFrame, depth: int = 10) -> DataFrame:
@@ -33,33 +48,31 @@ def book_snapshots(levels: DataFrame, depth: int = 10) -> DataFrame:
     Messages apply in the order of their time and ids, and one that follows a gap in the ids starts
     from an empty book. Rows without ids are ignored.
     """
-    seconds = _seconds(levels)
-    span = ["span", "length", *_BOOK_SIDE]
-    rank = F.row_number().over(Window.partitionBy(*span).orderBy(_remoteness()))
-    best_of_span = (
-        _spans(_lifetimes(levels, _with_book_end(seconds)))
-        .withColumn("rank", rank)
-        .where(F.col("rank") <= depth)
-        .groupBy(*span)
-        .agg(F.collect_list(F.struct(_remoteness(), "price", "size")).alias("quotes"))
-    )
-    enclosing = seconds.withColumn("length", F.explode(F.lit(list(_SPAN_SECONDS)))).withColumn(
-        "span", F.floor(F.col("second") / F.col("length"))
-    )
-    ladder = F.slice(F.sort_array(F.flatten(F.collect_list("quotes"))), 1, depth)
-    ladders = (
-        enclosing.join(best_of_span, ["span", "length", *SERIES])
-        .groupBy("second", *_BOOK_SIDE)
-        .agg(ladder.alias("ladder"))
-    )
-    return ladders.select("*", F.posexplode("ladder").alias("position", "quote")).select(
-        *SERIES,
-        F.timestamp_seconds("second").alias("ts"),
-        "side",
-        (F.col("position") + 1).alias("level"),
-        "quote.price",
-        "quote.size",
-    )
+    cores = levels.sparkSession.sparkContext.defaultParallelism
+    n_tasks = max(cores, math.ceil(levels.count() / TASK_CHANGES))
+    seconds = _seconds(levels, n_tasks)
+    lifetimes = materialize(_lifetimes(levels, _with_book_end(seconds), n_tasks))
+    block = ["block", *SERIES]
+    own_block = floor_div(F.col("second"), _BLOCK_SECONDS).alias("block")
+    moments = seconds.select(own_block, *SERIES, "second")
+    candidates = _candidates(lifetimes, moments.select(*block).distinct(), depth)
+
+    def ladders(quotes: pa.Table, asked: pa.Table) -> pa.Table:
+        quotes, times = quotes.sort_by("remoteness"), np.sort(asked["second"].to_numpy())
+        starts, stops = quotes["start"].to_numpy(), quotes["stop"].to_numpy()
+        found = [np.empty((3, 0), np.int64)]
+        for side in quotes["side"].unique():
+            rows = np.flatnonzero(pc.is_in(quotes["side"], pa.array([side], side.type)).to_numpy())
+            found += _standing(rows, starts, stops, times, depth)
+        row, second, level = np.hstack(found)
+        chosen = quotes.select(_QUOTE).take(row).append_column("second", pa.array(second))
+        return chosen.append_column("level", pa.array(level, pa.int32()))
+
+    schema = StructType(list(candidates.select(*_QUOTE).schema))
+    schema = schema.add("second", "long").add("level", "integer")
+    books = cogrouped(candidates, moments, block, n_tasks).applyInArrow(ladders, schema)
+    ts = F.timestamp_seconds("second").alias("ts")
+    return books.select(*SERIES, ts, "side", "level", "price", "size")
 
 
 def depth_pressure(snapshots: DataFrame, depths: Sequence[int] = (1, 5, 10)) -> DataFrame:
@@ -108,10 +121,11 @@ def _message() -> Column:
     return F.struct("ts_event_ms", "u", "pu").alias("message")
 
 
-def _seconds(levels: DataFrame) -> DataFrame:
+def _seconds(levels: DataFrame, n_tasks: int) -> DataFrame:
     """Every second with a message, and as ``reset`` its last message that follows a gap."""
     after_gap = F.col("pu") > F.col("prev_u") + 1
-    seconds = sequenced_messages(levels).groupBy(_second(), *SERIES)
+    messages = sequenced_messages(levels, n_tasks).select("*", _second())
+    seconds = messages.repartition(n_tasks, "second", *SERIES).groupBy("second", *SERIES)
     return materialize(seconds.agg(F.max(F.when(after_gap, _message())).alias("reset")))
 
 
@@ -127,7 +141,7 @@ def _with_book_end(seconds: DataFrame) -> DataFrame:
     return backwards.running(later, include_current=False).rows().withColumn("book_end", book_end)
 
 
-def _lifetimes(levels: DataFrame, seconds: DataFrame) -> DataFrame:
+def _lifetimes(levels: DataFrame, seconds: DataFrame, n_tasks: int) -> DataFrame:
     """Each size that a level had at the end of the seconds ``[start, stop)``."""
     level = ["price", *_BOOK_SIDE]
 
@@ -136,15 +150,18 @@ def _lifetimes(levels: DataFrame, seconds: DataFrame) -> DataFrame:
 
     changes = (
         levels.dropna(subset=["u", "pu"])
-        .groupBy(_second(), *level)
+        .select("*", _second())
+        .repartition(n_tasks, "second", *level)
+        .groupBy("second", *level)
         .agg(F.max(F.struct(_message(), "size")).alias("change"))
     )
-    ordered = Ordered.by_time(changes, level, F.col("second") * SECOND_MS, block_ms=DAY_MS)
+    ordered = Ordered.by_time(changes, level, F.col("second") * SECOND_MS, DAY_MS, n_tasks)
     return (
         ordered.over_rows(until_next, ahead=1)
         .rows()
         .where(F.col("change.size") > 0)
-        .join(seconds, ["second", *SERIES])
+        .repartition(n_tasks, "second", *SERIES)
+        .join(seconds.repartition(n_tasks, "second", *SERIES), ["second", *SERIES])
         .where(F.col("reset").isNull() | (F.col("change.message") >= F.col("reset")))
         .select(
             *level,
@@ -155,8 +172,40 @@ def _lifetimes(levels: DataFrame, seconds: DataFrame) -> DataFrame:
     )
 
 
+def _candidates(lifetimes: DataFrame, blocks: DataFrame, depth: int) -> DataFrame:
+    """Per block, the lifetimes that cover a part of it and the best of those that cover it all."""
+    start, stop, begins = F.col("start"), F.col("stop"), F.col("block") * _BLOCK_SECONDS
+    ends = F.array(floor_div(start, _BLOCK_SECONDS), floor_div(stop - 1, _BLOCK_SECONDS))
+    partly = lifetimes.withColumn("block", F.explode(F.array_distinct(ends))).where(
+        (start > begins) | (stop < begins + _BLOCK_SECONDS)
+    )
+    span = ["span", "length", *SERIES]
+    rank = F.row_number().over(Window.partitionBy(*span, "side").orderBy(_remoteness()))
+    best_of_span = _spans(lifetimes).withColumn("rank", rank).where(F.col("rank") <= depth)
+    enclosing = blocks.withColumn("length", F.explode(F.lit(list(_SPAN_SECONDS))))
+    enclosing = enclosing.withColumn("span", F.floor(begins / F.col("length")))
+    wholly = enclosing.join(best_of_span, span)
+    columns = ["block", *_QUOTE, _remoteness(), "start", "stop"]
+    return partly.select(*columns).union(wholly.select(*columns))
+
+
+def _standing(
+    rows: np.ndarray, starts: np.ndarray, stops: np.ndarray, seconds: np.ndarray, depth: int
+) -> Iterator[np.ndarray]:
+    """Row, second and level of the first ``depth`` lifetimes among ``rows`` that cover a second."""
+    filled = np.zeros(len(seconds), np.int32)
+    for at in range(0, len(rows), _CHUNK_LIFETIMES):
+        some = rows[at : at + _CHUNK_LIFETIMES]
+        covers = (starts[some] <= seconds[:, None]) & (seconds[:, None] < stops[some])
+        level = filled[:, None] + covers.cumsum(axis=1, dtype=np.int32)
+        second, row = (covers & (level <= depth)).nonzero()
+        yield np.array([some[row], seconds[second], level[second, row]])
+        has_room = level[:, -1] < depth
+        seconds, filled = seconds[has_room], level[has_room, -1]
+
+
 def _spans(lifetimes: DataFrame) -> DataFrame:
-    """Tile each lifetime with the longest aligned spans that fit into it."""
+    """Tile the whole blocks of each lifetime with the longest aligned spans that fit into it."""
     start, stop, length = F.col("start"), F.col("stop"), F.col("length")
     first, end = F.ceil(start / length), F.floor(stop / length)
     longer = length * _FAN_OUT
