@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tickloom.functions.clock import quotient
-from tickloom.operators.ordered import Ordered, running_sum
 from tickloom.operators.samples import ORDER_FLOW_FEATURES
 from tickloom.settings import SERIES
+from tickloom.sources.workspace import materialize
 
 # These are sums that often cancel. Rounding keeps their float error from counting as a difference.
 _SUMS = ("ofi_s3", "ofi_s10")
@@ -19,6 +22,18 @@ _SUM_DECIMALS = 6
 _BINS = 10
 _LEAST_SHARE = 1e-4
 
+_KEYS = dict.fromkeys((*SERIES, "feature"), pa.string())
+_SETS = dict.fromkeys(("train", "live"), pa.int64())
+_COUNTS = pa.schema(_KEYS | {"value": pa.float64()} | _SETS)
+_BIN_PARTS = pa.schema(_KEYS | {"bin": pa.int64(), "gap": pa.float64()} | _SETS)
+
+# A run holds the counts of some consecutive distinct values of a feature, and their sums.
+_RUNS = pa.schema(
+    _KEYS
+    | dict.fromkeys(_SETS, pa.list_(pa.int64()))
+    | {f"sum_{name}": pa.int64() for name in _SETS}
+)
+
 
 def feature_drift(
     training: DataFrame, live: DataFrame, features: Sequence[str] = ORDER_FLOW_FEATURES
@@ -27,32 +42,107 @@ def feature_drift(
 
     ``ks`` is the greatest gap between the two cumulative distributions, and ``psi`` the population
     stability index over the training deciles. Both come from running counts along the distinct
-    values, so a value that most bars share is one row and no series is sorted in one task.
+    values. These are shuffled once, by range, so no series is sorted in one task, and a value that
+    most bars share travels as one row per batch. After the sort only their counts are kept.
     """
 
-    def stacked(rows: DataFrame, is_live: bool) -> DataFrame:
+    def marked(rows: DataFrame, own_set: str) -> DataFrame:
         rounded = {name: F.round(name, _SUM_DECIMALS) for name in _SUMS if name in features}
-        values = rows.withColumns(rounded).unpivot(list(SERIES), list(features), "feature", "value")
-        return values.withColumn("is_live", F.lit(is_live))
+        values = [rounded.get(name, F.col(name)).cast("double").alias(name) for name in features]
+        marks = [F.lit(int(name == own_set)).alias(f"_{name}") for name in _SETS]
+        return rows.dropna(subset=list(SERIES)).select(*SERIES, *marks, *values)
 
     def bin_share(name: str) -> Column:
-        return F.greatest(F.sum(name) / F.col(f"n_{name}"), F.lit(_LEAST_SHARE)).alias(name)
+        return F.greatest(F.col(name) / F.col(f"n_{name}"), F.lit(_LEAST_SHARE))
 
-    keys, is_live = [*SERIES, "feature"], F.col("is_live")
-    values = stacked(training, False).union(stacked(live, True)).groupBy("value", *keys)
-    counts = values.agg(F.count_if(~is_live).alias("train"), F.count_if(is_live).alias("live"))
-    running = Ordered.by_value(counts, keys, ["value"]).running(
-        {f"up_to_{name}": running_sum(F.col(name), f"n_{name}") for name in ("train", "live")}
-    )
-    gap = F.col("up_to_train") / F.col("n_train") - F.col("up_to_live") / F.col("n_live")
-    deciles_below = quotient(_BINS * (F.col("up_to_train") - F.col("train")), F.col("n_train"))
+    both = marked(training, "train").union(marked(live, "live"))
+    counts = both.mapInArrow(_counted, from_arrow_schema(_COUNTS))
+    ordered = counts.repartitionByRange(*_KEYS, "value").sortWithinPartitions(*_KEYS, "value")
+    runs = ordered.mapInArrow(_runs, from_arrow_schema(_RUNS))
+    runs = materialize(runs.withColumn("run", F.monotonically_increasing_id()))
+
+    feature = Window.partitionBy(*_KEYS)
+    totals = {f"n_{name}": F.sum(f"sum_{name}").over(feature) for name in _SETS}
+    earlier = {
+        f"before_{name}": F.sum(f"sum_{name}").over(feature.orderBy("run")) - F.col(f"sum_{name}")
+        for name in _SETS
+    }
+    placed = runs.drop(*_SETS).withColumns(totals | earlier).where("n_train > 0 AND n_live > 0")
+    parts = runs.join(placed.select("run", *totals, *earlier), "run")
     bins = (
-        running.rows()
-        .where("n_train > 0 AND n_live > 0")
-        .groupBy(*keys, "n_train", "n_live", F.least(deciles_below, F.lit(_BINS - 1)))
-        .agg(F.max(F.abs(gap)).alias("gap"), bin_share("train"), bin_share("live"))
+        parts.mapInArrow(_bin_parts, from_arrow_schema(_BIN_PARTS))
+        .groupBy(*_KEYS, "bin")
+        .agg(F.max("gap").alias("gap"), *(F.sum(name).alias(name) for name in _SETS))
+        .withColumns({f"n_{name}": F.sum(name).over(feature) for name in _SETS})
     )
-    instability = (F.col("live") - F.col("train")) * F.log(F.col("live") / F.col("train"))
-    return bins.groupBy(*keys, "n_train", "n_live").agg(
+    train_share, live_share = map(bin_share, _SETS)
+    instability = (live_share - train_share) * F.log(live_share / train_share)
+    return bins.groupBy(*_KEYS, "n_train", "n_live").agg(
         F.max("gap").alias("ks"), F.sum(instability).alias("psi")
     )
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often either set shows each value of each feature, batch by batch."""
+    shared = [*SERIES, *(f"_{name}" for name in _SETS)]
+    for batch in batches:
+        for feature in batch.drop_columns(shared).column_names:
+            rows = pa.table(batch.select([*shared, feature]).columns, [*SERIES, *_SETS, "value"])
+            groups = rows.group_by([*SERIES, "value"], use_threads=False)
+            sums = groups.aggregate([(name, "sum") for name in _SETS])
+            named = sums.rename_columns({f"{name}_sum": name for name in _SETS})
+            named = named.append_column("feature", pa.repeat(feature, len(sums)))
+            yield from named.select(_COUNTS.names).cast(_COUNTS).to_batches()
+
+
+def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sorted counts as `_RUNS`."""
+    for rows in _distinct(batches):
+        starts = np.flatnonzero(_starts_feature(rows))
+        offsets = pa.array(np.append(starts, len(rows)), pa.int32())
+        counts = [rows[name].to_numpy() for name in _SETS]
+        lists = [pa.ListArray.from_arrays(offsets, pa.array(each)) for each in counts]
+        sums = [np.add.reduceat(each, starts) for each in counts]
+        keys = rows.select(list(_KEYS)).take(starts).columns
+        yield from pa.table([*keys, *lists, *sums], schema=_RUNS).to_batches()
+
+
+def _distinct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Add up the sorted counts of equal values. A batch's last value may go on in the next one."""
+    held = _COUNTS.empty_table()
+    for batch in batches:
+        rows = pa.concat_tables([held, pa.table(batch).cast(_COUNTS)])
+        values, is_null = rows["value"].to_numpy(), rows["value"].is_null().to_numpy()
+        equal = (values[1:] == values[:-1]) | (np.isnan(values[1:]) & np.isnan(values[:-1]))
+        is_new = _starts_feature(rows)
+        is_new[1:] |= ~equal | (is_null[1:] != is_null[:-1])
+        starts = np.flatnonzero(is_new)
+        sums = [np.add.reduceat(rows[name].to_numpy(), starts) for name in _SETS]
+        firsts = rows.drop_columns(list(_SETS)).take(starts).columns
+        merged = pa.table([*firsts, *sums], schema=_COUNTS)
+        if len(merged) > 1:
+            yield merged[:-1]
+        held = merged[-1:]
+    if len(held):
+        yield held
+
+
+def _starts_feature(rows: pa.Table) -> np.ndarray:
+    differs = [pc.not_equal(rows[key][1:], rows[key][:-1]).to_numpy() for key in _KEYS]
+    return np.append(True, np.any(differs, axis=0))
+
+
+def _bin_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """What each run adds to the training deciles that it reaches, and its greatest gap in each."""
+    for batch in batches:
+        for index, run in enumerate(batch.drop_columns(list(_SETS)).to_pylist()):
+            train, live = (batch[name][index].values.to_numpy() for name in _SETS)
+            up_to_train = run["before_train"] + train.cumsum()
+            up_to_live = run["before_live"] + live.cumsum()
+            gaps = np.abs(up_to_train / run["n_train"] - up_to_live / run["n_live"])
+            deciles_below = np.minimum(_BINS * (up_to_train - train) // run["n_train"], _BINS - 1)
+            bins, starts = np.unique(deciles_below, return_index=True)
+            keys = [[run[key]] * len(bins) for key in _KEYS]
+            sums = [np.add.reduceat(each, starts) for each in (train, live)]
+            columns = [*keys, bins, np.maximum.reduceat(gaps, starts), *sums]
+            yield pa.record_batch(columns, schema=_BIN_PARTS)
