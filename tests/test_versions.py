@@ -9,7 +9,8 @@ import pytest
 
 from tests.builders import quotes, tick, write_file
 from tests.support import DAY, MIDNIGHT, Killed, assert_same_rows, die, values
-from tickloom.jobs.features import build_quote_features, refresh_quote_features
+from tickloom.jobs import history
+from tickloom.jobs.features import build_quote_features, refresh_quote_features, with_changes
 from tickloom.jobs.history import version_changes
 from tickloom.jobs.repair import repair_labels
 from tickloom.operators.bars import quote_features
@@ -99,3 +100,17 @@ def test_a_plain_store_is_not_hidden_behind_versions(spark, tmp_path):
     FeatureStore(spark, str(tmp_path)).overwrite(days(spark, 1.0, 0))
     with pytest.raises(ValueError, match="is a plain store"):
         VersionedStore(spark, str(tmp_path)).overwrite(days(spark, 2.0, 1))
+
+
+def test_only_dates_in_other_files_are_compared(spark, store, monkeypatch):
+    store.overwrite(days(spark, 1.0, 1).union(days(spark, 2.0, 2, 3)))
+    compared = []
+
+    def recording(now, before):
+        compared.append((mids(now), mids(before)))
+        return with_changes(now, before)
+
+    monkeypatch.setattr(history, "with_changes", recording)
+    found = values(version_changes(store, [2]), "date", "n_bars", "n_new", "n_changed")
+    assert [row[1:] for row in found] == [(1, 0, 0), (1, 0, 0), (1, 0, 1), (1, 1, 0)]
+    assert compared == [([1, 2, 2], [1, 1])]

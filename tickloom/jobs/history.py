@@ -9,9 +9,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickloom.jobs.features import with_changes
+from tickloom.operators.frames import broadcast_if_small, lookup
 from tickloom.settings import BarSpec
 from tickloom.sources.store import DAILY
 from tickloom.sources.versions import VersionedStore
+from tickloom.sources.workspace import materialize
 
 
 def version_changes(
@@ -20,7 +22,7 @@ def version_changes(
     """Per version, series and date: the bars, their label balance and their summed mid.
 
     ``n_new`` and ``n_changed`` count the bars that the version before lacks, and those that have
-    another quote or return there.
+    another quote or return there. Dates whose files both versions share need no comparing.
     """
     forward, change = F.col(spec.return_column), F.col("change")
 
@@ -28,17 +30,24 @@ def version_changes(
     def bars(version: int) -> DataFrame:
         return store.at(version).bars(spec)
 
+    def changes(version: int) -> DataFrame:
+        written = store.at(version).written_since(version - 1, resample=spec.resample)
+        dates = broadcast_if_small(materialize(written.select(*DAILY)))
+        now, before = (bars(one).join(dates, list(DAILY), "semi") for one in (version, version - 1))
+        counts = (F.count_if(change == kind).alias(f"n_{kind}") for kind in ("new", "changed"))
+        return with_changes(now, before).groupBy(*DAILY).agg(*counts)
+
     def described(version: int) -> DataFrame:
-        before = bars(version - 1) if version > 1 else bars(version).limit(0)
-        compared = with_changes(bars(version), before)
-        return compared.groupBy(F.lit(version).alias("version"), *DAILY).agg(
+        by_date = bars(version).groupBy(F.lit(version).alias("version"), *DAILY)
+        days = by_date.agg(
             F.count("*").alias("n_bars"),
             F.count_if(forward.isNull()).alias("n_unlabelled"),
             F.count_if(forward > 0).alias("n_up"),
             F.count_if(forward < 0).alias("n_down"),
             F.sum("mid").alias("mid_sum"),
-            F.count_if(change == "new").alias("n_new"),
-            F.count_if(change == "changed").alias("n_changed"),
         )
+        if version <= 1:
+            return days.withColumns({"n_new": F.col("n_bars"), "n_changed": F.lit(0).cast("long")})
+        return lookup(days, changes(version), DAILY).fillna(0, ["n_new", "n_changed"])
 
     return reduce(DataFrame.union, map(described, versions))
