@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import random
+import re
 
 from tests.builders import level, levels
-from tests.support import MIDNIGHT, values
+from tests.support import DAY, MIDNIGHT, plan_of, values
 from tests.test_market import replayed_books
 from tickloom.operators import order_book
 from tickloom.sources.workspace import materialize
@@ -21,3 +22,19 @@ def test_tasks_multiply_with_the_changes_of_a_busy_book(spark, monkeypatch):
     snapshots = materialize(order_book.book_snapshots(levels(spark, rows)))
     assert snapshots.rdd.getNumPartitions() >= n_tasks
     assert values(snapshots, "ts", "side", "level", "price", "size") == replayed_books(rows, 10)
+
+
+def test_every_shuffle_of_level_changes_has_a_set_number_of_tasks(spark, monkeypatch):
+    plans = {}
+
+    def recording(frame):
+        plans[frame.columns[-1]] = plan_of(frame)
+        return materialize(frame)
+
+    monkeypatch.setattr(order_book, "materialize", recording)
+    changes = [(0.0, 1.0), (5.0, 2.0), (-0.0, 0.0), (5.0, 3.0)]
+    rows = [level(MIDNIGHT + DAY * u, "bid", *change, u, u) for u, change in enumerate(changes)]
+    snapshots = order_book.book_snapshots(levels(spark, rows))
+    assert values(snapshots, "ts", "side", "level", "price", "size") == replayed_books(rows, 10)
+    shuffles = re.findall(r"Exchange hashpartitioning\(.*side#.*\), (\w+),", plans["stop"])
+    assert shuffles == ["REPARTITION_BY_NUM"] * 2

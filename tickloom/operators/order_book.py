@@ -148,16 +148,12 @@ def _lifetimes(levels: DataFrame, seconds: DataFrame, n_tasks: int) -> DataFrame
     def until_next(frame: DataFrame, window: WindowSpec) -> DataFrame:
         return frame.withColumn("next_change", F.lead("second").over(window))
 
-    changes = (
-        levels.dropna(subset=["u", "pu"])
-        .select("*", _second())
-        .repartition(n_tasks, "second", *level)
-        .groupBy("second", *level)
-        .agg(F.max(F.struct(_message(), "size")).alias("change"))
-    )
-    ordered = Ordered.by_time(changes, level, F.col("second") * SECOND_MS, DAY_MS, n_tasks)
+    lot, at_ms = F.xxhash64(*level).alias("lot"), F.col("second") * SECOND_MS
+    changes = levels.dropna(subset=["u", "pu"]).select("*", _second(), lot)
+    ordered = Ordered.by_time(changes, ["lot", *level], at_ms, DAY_MS, n_tasks)
     return (
-        ordered.over_rows(until_next, ahead=1)
+        ordered.merged(["second"], F.max(F.struct(_message(), "size")).alias("change"))
+        .over_rows(until_next, ahead=1)
         .rows()
         .where(F.col("change.size") > 0)
         .repartition(n_tasks, "second", *SERIES)
