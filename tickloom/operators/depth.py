@@ -66,7 +66,10 @@ def preview_markouts(features: DataFrame, n_rows: int = 8) -> DataFrame:
 
 
 def sequenced_messages(levels: DataFrame, n_tasks: int | None = None) -> DataFrame:
-    """The depth messages that have update ids, each with ``prev_u`` and ``prev_event_ms``."""
+    """The depth messages that have update ids, each with ``prev_u`` and ``prev_event_ms``.
+
+    With ``n_tasks``, they are dealt in blocks of time, which need be neither sampled nor stored.
+    """
     order = ("ts_event_ms", "u", "pu")
 
     def predecessor(frame: DataFrame, window: WindowSpec) -> DataFrame:
@@ -76,8 +79,10 @@ def sequenced_messages(levels: DataFrame, n_tasks: int | None = None) -> DataFra
 
     messages = levels.dropna(subset=["u", "pu"]).select(*SERIES, *order)
     if n_tasks:
-        messages = messages.repartition(n_tasks, *SERIES, *order)
-    ordered = Ordered.by_value(messages.distinct(), SERIES, order, n_tasks)
+        timed = Ordered.by_time(messages, SERIES, F.col("ts_event_ms"), TICK_BLOCK_MS, n_tasks)
+        ordered = timed.merged(order)
+    else:
+        ordered = Ordered.by_value(messages.distinct(), SERIES, order)
     return ordered.over_rows(predecessor, behind=1).rows()
 
 
