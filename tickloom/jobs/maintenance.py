@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickloom.functions.clock import HOUR_MS, ceil_div, floor_to, utc_date
@@ -64,11 +64,16 @@ def merge_quote_ticks(capture: DataFrame, root: str, series: Sequence[Series] =
     values = ("ts_recv_ms", "bid_px", "ask_px", "bid_sz", "ask_sz")
     anonymous = F.when(F.col("u").isNull(), F.struct(*values)).alias("anonymous")
     update, is_new = F.struct("u", *SERIES, anonymous), F.col("is_new")
+    # All receipts of an update share this number, which sorts far faster than the update itself.
+    lot = F.xxhash64(F.coalesce("u", "ts_recv_ms"), *SERIES)
 
     stored = store.read().select(*QUOTES.columns, F.lit(False).alias("is_new"))
     receipts = only_series(stored.union(capture.select(*QUOTES.columns, F.lit(True))), series)
+    n_alike = F.count("*").over(Window.partitionBy("lot"))
+    counted = receipts.withColumn("lot", lot).withColumn("n_alike", n_alike)
+    contested = counted.where(is_new | (F.col("n_alike") > 1))
     stored_hour = F.when(~is_new, floor_to(F.col("ts_recv_ms"), HOUR_MS))
-    updates = receipts.groupBy("u", *SERIES, anonymous).agg(
+    updates = contested.groupBy("lot", "u", *SERIES, anonymous).agg(
         F.min(F.struct(*values, is_new)).alias("earliest"),
         F.count(stored_hour).alias("n_stored"),
         F.collect_set(stored_hour).alias("stored_hours"),
@@ -78,8 +83,9 @@ def merge_quote_ticks(capture: DataFrame, root: str, series: Sequence[Series] =
 
     involved = F.explode(F.array_append("stored_hours", F.col("ts_recv_ms"))).alias("ts_recv_ms")
     folders = QUOTES.with_folders(winners.select(*SERIES, involved))
-    others = store.read_folders(folders).withColumn("update", update)
-    others = others.join(winners.select(update.alias("update")), "update", "left_anti")
+    identity = lot.alias("lot"), update.alias("update")
+    others = store.read_folders(folders).select("*", *identity)
+    others = others.join(winners.select(*identity), ["lot", "update"], "left_anti")
     merged = others.select(*QUOTES.columns).union(winners.select(*QUOTES.columns))
     store.rewrite(QUOTES.with_folders(merged), folders)
 
@@ -105,16 +111,27 @@ def stored_trade_hours(spark: SparkSession, root: str) -> DataFrame:
 
 def stored_quote_days(spark: SparkSession, root: str) -> DataFrame:
     """What a scan of a quote store finds right now, per series and date, and in how many files."""
-    days = scan_store(spark, root).groupBy(*DAILY, "layout")
+    # Ids are counted exactly as the bits of 64-bit words, so that close ones share a shuffled row.
+    word, bit = F.shiftright("u", 6).alias("word"), F.expr("shiftleft(1L, int(u & 63))")
+    quotes, day = scan_store(spark, root), [*DAILY, "layout"]
+    words = quotes.groupBy(word, *day).agg(F.bit_count(F.bit_or(bit)).alias("n_ids"))
+    files = quotes.groupBy(*day, "file").agg(
+        F.count("*").alias("n_rows"),
+        F.min("ts").alias("first_ts"),
+        F.max("ts").alias("last_ts"),
+        F.sum("bid").alias("bid_sum"),
+        F.sum("ask").alias("ask_sum"),
+    )
+    days = files.unionByName(words, allowMissingColumns=True).groupBy(*day)
     return materialize(
         days.agg(
-            F.count("*").alias("n_rows"),
-            F.count_distinct("u").alias("n_ids"),
-            F.min("ts").alias("first_ts"),
-            F.max("ts").alias("last_ts"),
-            F.sum("bid").alias("bid_sum"),
-            F.sum("ask").alias("ask_sum"),
-            F.count_distinct("file").alias("n_files"),
+            F.sum("n_rows").alias("n_rows"),
+            F.coalesce(F.sum("n_ids"), F.lit(0)).alias("n_ids"),
+            F.min("first_ts").alias("first_ts"),
+            F.max("last_ts").alias("last_ts"),
+            F.sum("bid_sum").alias("bid_sum"),
+            F.sum("ask_sum").alias("ask_sum"),
+            F.count("file").alias("n_files"),
         )
     )
 
