@@ -115,14 +115,16 @@ def stored_quote_days(spark: SparkSession, root: str) -> DataFrame:
     word, bit = F.shiftright("u", 6).alias("word"), F.expr("shiftleft(1L, int(u & 63))")
     quotes, day = scan_store(spark, root), [*DAILY, "layout"]
     words = quotes.groupBy(word, *day).agg(F.bit_count(F.bit_or(bit)).alias("n_ids"))
-    files = quotes.groupBy(*day, "file").agg(
+    files = quotes.select(*day, "file").distinct()
+    totals = quotes.groupBy(*day).agg(
         F.count("*").alias("n_rows"),
         F.min("ts").alias("first_ts"),
         F.max("ts").alias("last_ts"),
         F.sum("bid").alias("bid_sum"),
         F.sum("ask").alias("ask_sum"),
     )
-    days = files.unionByName(words, allowMissingColumns=True).groupBy(*day)
+    counted = words.unionByName(files, allowMissingColumns=True)
+    days = totals.unionByName(counted, allowMissingColumns=True).groupBy(*day)
     return materialize(
         days.agg(
             F.sum("n_rows").alias("n_rows"),
