@@ -92,6 +92,12 @@ def test_resident_memory_stays_level_on_a_shard_eight_times_larger(tmp_path):
     assert not list(tmp_path.iterdir())
 
 
+def test_a_sort_takes_under_forty_bytes_of_disk_per_symbol(tmp_path):
+    spill, size = Spill(str(tmp_path), block=2048), 200_000
+    assert n_repeated(doubled_noise(size, spill)) == size // 2 - 399
+    assert spill._n_pages * spill.page_bytes < 40 * size
+
+
 def test_a_folder_named_by_a_uri_holds_the_pages_only_while_they_are_used(tmp_path):
     spill, text = Spill(tmp_path.as_uri(), block=64), [*prose(1, 200).encode(), 0]
     suffixes = suffix_array(Tape(np.int16, spill, [np.array(text)]), 256, 400)
